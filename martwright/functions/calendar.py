@@ -35,10 +35,26 @@ def month_of(time: ColumnOrName) -> Column:
     return midnight(F.trunc(day_of(time), "month"))
 
 
+def day_index(time: ColumnOrName) -> Column:
+    """The day as a number that rises by one each day."""
+    return F.unix_date(day_of(time))
+
+
+def month_index(time: ColumnOrName) -> Column:
+    """The month as a number that rises by one each month."""
+    return F.year(time) * MONTHS_PER_YEAR + F.month(time) - 1
+
+
+def month_at(index: ColumnOrName) -> Column:
+    """The start of the month with a given :func:`month_index`."""
+    number = as_column(index)
+    year, month = F.floor(number / MONTHS_PER_YEAR), number % MONTHS_PER_YEAR + 1
+    return midnight(F.make_date(year, month, F.lit(1)))
+
+
 def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
     """How many calendar months the month of ``end`` lies after that of ``start``."""
-    years = F.year(end) - F.year(start)
-    return (years * MONTHS_PER_YEAR + F.month(end) - F.month(start)).cast("long")
+    return (month_index(end) - month_index(start)).cast("long")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -21,82 +21,82 @@ ANALYTICS = "analytics"
 
 def orders_enriched(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one wide row per order: customer, delivery, reported amounts, payment and review."""
-    return _publish("orders_enriched", Marketplace.staged(spark, source).orders_enriched(), target)
+    return _publish("orders_enriched", Marketplace.open(spark, source).orders_enriched(), target)
 
 
 def orders_enriched_true_totals(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store the wide order table with each item counted exactly once."""
-    orders = Marketplace.staged(spark, source).orders_enriched(fanout=False)
+    orders = Marketplace.open(spark, source).orders_enriched(fanout=False)
     return _publish("orders_enriched_true_totals", orders, target)
 
 
 def products_enriched(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every product with the English name of its category."""
-    catalogue = Marketplace.staged(spark, source).products_enriched()
+    catalogue = Marketplace.open(spark, source).products_enriched()
     return _publish("products_enriched", catalogue, target)
 
 
 def daily_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store orders, active accounts, GMV and average order value per day."""
-    orders = Marketplace.staged(spark, source).orders(amounts="reported")
+    orders = Marketplace.open(spark, source).orders(amounts="reported")
     return _publish("daily_metrics", periods.daily_metrics(orders), target)
 
 
 def weekly_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store orders, active accounts, GMV and average order value per week."""
-    orders = Marketplace.staged(spark, source).orders(amounts="reported")
+    orders = Marketplace.open(spark, source).orders(amounts="reported")
     return _publish("weekly_metrics", periods.weekly_metrics(orders), target)
 
 
 def monthly_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store orders, accounts, persons, GMV and average order value per month."""
-    orders = Marketplace.staged(spark, source).orders(person=True, amounts="reported")
+    orders = Marketplace.open(spark, source).orders(person=True, amounts="reported")
     return _publish("monthly_metrics", periods.monthly_metrics(orders), target)
 
 
 def customer_cohorts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each person's cohort, order count and lifetime spend."""
-    orders = Marketplace.staged(spark, source).orders(person=True, amounts="reported")
+    orders = Marketplace.open(spark, source).orders(person=True, amounts="reported")
     return _publish("customer_cohorts", cohorts.customer_cohorts(orders), target)
 
 
 def cohort_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store how many persons of each cohort bought in each later month."""
-    orders = Marketplace.staged(spark, source).orders(person=True)
+    orders = Marketplace.open(spark, source).orders(person=True)
     return _publish("cohort_activity", cohorts.cohort_activity(orders), target)
 
 
 def order_funnel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the monthly funnel from created to completed orders."""
-    orders = Marketplace.staged(spark, source).table(ORDERS)
+    orders = Marketplace.open(spark, source).table(ORDERS)
     return _publish("order_funnel", funnel.order_funnel(orders), target)
 
 
 @scratch_scope()
 def rfm_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each person's recency, frequency and monetary quintiles and marketing segment."""
-    orders = Marketplace.staged(spark, source).orders(person=True, amounts="reported")
+    orders = Marketplace.open(spark, source).orders(person=True, amounts="reported")
     return _publish("rfm_segments", rfm.rfm_segments(orders), target)
 
 
 def category_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store sales, delivery time and rating per product category."""
-    market = Marketplace.staged(spark, source)
+    market = Marketplace.open(spark, source)
     lines = market.sold_lines(prices=True, person=True, delivery=True, score=True)
     return _publish("category_performance", products.category_performance(lines), target)
 
 
 def unit_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store revenue, delivery cost and margin per month and customer state."""
-    orders = Marketplace.staged(spark, source).orders(address=True, amounts="reported")
+    orders = Marketplace.open(spark, source).orders(address=True, amounts="reported")
     return _publish("unit_economics", operations.unit_economics(orders), target)
 
 
 def satisfaction_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store monthly ratings, net promoter score, and on-time against delayed ratings."""
-    orders = Marketplace.staged(spark, source).orders(delivery=True, score=True)
+    orders = Marketplace.open(spark, source).orders(delivery=True, score=True)
     return _publish("satisfaction_metrics", operations.satisfaction_metrics(orders), target)
 
 

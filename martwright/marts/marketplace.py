@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.marts import orders as order_mart
 from martwright.marts import products as product_mart
-from martwright.operators.dedup import least_per_key
+from martwright.operators.dedup import dedup_rows, least_per_key
 from martwright.schema import (
     CATEGORIES,
     CUSTOMERS,
@@ -22,7 +22,7 @@ from martwright.schema import (
     Table,
 )
 from martwright.sources.staging import read_staged
-from martwright.sources.store import Snapshot
+from martwright.sources.store import Snapshot, Store
 
 Amounts = Literal["reported", "true"]
 
@@ -40,8 +40,13 @@ class Marketplace:
         self._unique = unique
 
     @classmethod
-    def staged(cls, spark: SparkSession, source: str) -> Marketplace:
-        """The Parquet delivery in the folder ``source``, deduplicated as it is read."""
+    def open(cls, spark: SparkSession, source: str) -> Marketplace:
+        """Open a folder of delivered Parquet tables, or a warehouse's staging or raw layer."""
+        stored = Store(spark, source).snapshot()
+        if ORDERS.name in stored:
+            return cls.loaded(stored)
+        if ORDERS.staging_name in stored:
+            return cls(lambda table: stored.read(table.staging_name))
         return cls(lambda table: read_staged(spark, source, table))
 
     @classmethod
@@ -50,14 +55,16 @@ class Marketplace:
         return cls(lambda table: raw.read(table.name), unique=True)
 
     def table(self, table: Table, *columns: str) -> DataFrame:
-        """A keyed table with one row per key: all columns, or the key and the given ones."""
+        """A table without repeated rows or keys: all columns, or the key and the given ones."""
         wanted = [*table.key, *columns] if columns else table.columns
         rows = self.read(table)
-        if not self._unique:
-            # Rows compare column by column, so those after the last wanted one cannot matter.
-            deciding = table.columns[: max(map(table.columns.index, wanted)) + 1]
-            rows = least_per_key(rows.selectExpr(*deciding), table.key)
-        return rows.selectExpr(*wanted)
+        if self._unique:
+            return rows.selectExpr(*wanted)
+        if not table.key:
+            return dedup_rows(rows).selectExpr(*wanted)
+        # Rows compare column by column, so those after the last wanted one cannot matter.
+        deciding = table.columns[: max(map(table.columns.index, wanted)) + 1]
+        return least_per_key(rows.selectExpr(*deciding), table.key).selectExpr(*wanted)
 
     def orders(
         self,

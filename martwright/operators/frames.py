@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,15 @@ def scalar(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def over_all(aggregate: Column) -> Column:
+    """An aggregate of all rows, placed beside each row without computing the input twice.
+
+    This runs in one task. It is only for finished summaries with a row per calendar period, state,
+    segment or category; use :func:`scalar` on anything that grows with the orders.
+    """
+    return aggregate.over(Window.partitionBy())
+
+
 def decimals_as_doubles(df: DataFrame) -> DataFrame:
     """Present finished figures as doubles. Stored tables keep their exact decimals."""
     return df.selectExpr(

@@ -47,7 +47,7 @@ def rows_at_ranks(
     """The rows that stand at given ranks of each group.
 
     ``ranks`` maps a group's size to the wanted ranks, counted from 1. A rank that is asked for
-    twice gives its row twice.
+    twice gives its row twice. The column ``_size`` holds the size of the row's group.
     """
     sliced = sorted_slices(df, [*groups, *order])
     group = Window.partitionBy(*groups)
@@ -58,16 +58,16 @@ def rows_at_ranks(
             "start",
             "rows",
             (F.sum("rows").over(group.orderBy(SLICE)) - F.col("rows")).alias("before"),
-            F.sum("rows").over(group).alias("size"),
+            F.sum("rows").over(group).alias("_size"),
         )
     )
     step = F.col("rank") - F.col("before") - 1
     wanted = (
-        spans.withColumn("rank", F.explode(F.array(*ranks(F.col("size")))))
+        spans.withColumn("rank", F.explode(F.array(*ranks(F.col("_size")))))
         .where((step >= 0) & (step < F.col("rows")))
-        .select((F.col("start") + step).alias(POSITION))
+        .select((F.col("start") + step).alias(POSITION), "_size")
     )
-    return sliced.join(wanted, POSITION).select(*df.columns)
+    return sliced.join(wanted, POSITION).select(*df.columns, "_size")
 
 
 def with_ntiles(
@@ -102,11 +102,16 @@ def with_ntiles(
 
 
 def medians(
-    df: DataFrame, groups: Sequence[str], measures: Mapping[str, Column], tie_breaker: Column
+    df: DataFrame,
+    groups: Sequence[str],
+    measures: Mapping[str, Column],
+    tie_breaker: Column,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Each group's exact median of each measure, skipping nulls.
 
     An even count gives the mean of the two middle values. A group without any value has no row.
+    ``count_as`` adds the number of values of the group's most complete measure.
     """
 
     def middle_ranks(size: Column) -> list[Column]:
@@ -115,8 +120,9 @@ def medians(
     values = _one_row_per_measure(df, [*groups, tie_breaker.alias("_tie")], measures)
     middles = rows_at_ranks(values, [*groups, "_measure"], ["_value", "_tie"], middle_ranks)
     measure, value = F.col("_measure"), F.col("_value")
+    counts = [F.max("_size").alias(count_as)] if count_as else []
     return middles.groupBy(*groups).agg(
-        *(F.avg(F.when(measure == name, value)).alias(name) for name in measures)
+        *counts, *(F.avg(F.when(measure == name, value)).alias(name) for name in measures)
     )
 
 

@@ -232,6 +232,8 @@ ORDER_UPDATES = Table(
     (Field("update_id", BIGINT), Field("changed_at", WALL_CLOCK), *ORDERS.fields),
     key=("update_id",),
 )
+# Of an order's images, the one that is greatest in these columns is its current state.
+FEED_VERSION = ("changed_at", "update_id")
 
 # Delivered CSV files, split into records but not yet parsed. Record 1 of a file is its header.
 CSV_RECORDS = Table(

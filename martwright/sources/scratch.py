@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint, a
@@ -38,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     tracked = _scope.get()
     if tracked is not None:
         tracked.append((folder, name))
-    df.write.parquet(folder.path(name))
+    df.write.parquet(folder.path(name), partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path(name))
 
 

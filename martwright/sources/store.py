@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from martwright.session import concurrently
 from martwright.sources.folders import Folder
 from martwright.sources.scratch import shared_folder
 
@@ -92,6 +93,11 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(name, rows, kept=[])
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side, and return them as stored."""
+        stored = concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        return dict(zip(tables, stored))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, creating it if need be, and return just those rows as stored."""
         if name in self and self._read(name, []).dtypes != rows.dtypes:
