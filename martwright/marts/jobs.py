@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.marts import cohorts, funnel, operations, periods, products, rfm
+from martwright.marts import cohorts, funnel, operations, periods, products
 from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import decimals_as_doubles
 from martwright.schema import ORDERS
@@ -77,8 +77,7 @@ def order_funnel(spark: SparkSession, source: str, target: str | None = None) ->
 @scratch_scope()
 def rfm_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each person's recency, frequency and monetary quintiles and marketing segment."""
-    orders = Marketplace.open(spark, source).orders(person=True, amounts="reported")
-    return _publish("rfm_segments", rfm.rfm_segments(orders), target)
+    return _publish("rfm_segments", Marketplace.open(spark, source).rfm_segments(), target)
 
 
 def category_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.marts import orders as order_mart
 from martwright.marts import products as product_mart
+from martwright.marts import rfm
 from martwright.operators.dedup import dedup_rows, least_per_key
+from martwright.operators.joins import lookup
 from martwright.schema import (
     CATEGORIES,
     CUSTOMERS,
@@ -124,3 +126,11 @@ class Marketplace:
     def sold_lines(self, prices: bool = False, **parts: bool | Amounts) -> DataFrame:
         """The :meth:`lines` of delivered orders, carrying the chosen parts of their order."""
         return self.lines(self.delivered_orders(**parts), prices)
+
+    def sold_units(self) -> DataFrame:
+        """The items of delivered orders that name a product, listed in the catalogue or not."""
+        items = self.table(ITEMS, "product_id").where("product_id IS NOT NULL")
+        return lookup(items, self.delivered_orders(), "order_id", "inner")
+
+    def rfm_segments(self) -> DataFrame:
+        return rfm.rfm_segments(self.orders(person=True, amounts="reported"))
