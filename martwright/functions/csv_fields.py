@@ -1,11 +1,13 @@
 """Strict reading of CSV fields.
 
-Spark's casts are forgiving: they take ``1e3`` as an amount and ``2024`` as a time. A field is
-therefore matched against its type's plain notation before it is cast.
+Spark's casts are forgiving: they ignore padding and take ``2024`` as a time. A field is therefore
+matched against its type's notation before it is cast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,12 +16,17 @@ from pyspark.sql import types as T
 # text of any length is matched without backtracking.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
-_NOTATION = {
+PLAIN_NOTATION = {
     T.IntegerType: r"[+-]?\d++",
     T.DecimalType: r"[+-]?(?:\d++\.?\d*+|\.\d++)",
     T.TimestampNTZType: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
-_SECOND_FRACTION = r"(?:\.\d{1,6})?"
+
+# Database exports also write fractions of a second, and exponents for very small decimals.
+EXPORT_NOTATION = PLAIN_NOTATION | {
+    T.DecimalType: PLAIN_NOTATION[T.DecimalType] + r"(?:[eE][+-]?\d{1,3})?",
+    T.TimestampNTZType: r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?",
+}
 
 
 def split_record(record: Column) -> Column:
@@ -34,11 +41,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).when(field != "", field)
 
 
-def parse_field(text: Column, data_type: T.DataType, subseconds: bool = False) -> Column:
+def parse_field(
+    text: Column, data_type: T.DataType, notation: Mapping[type, str] = PLAIN_NOTATION
+) -> Column:
     """The typed value, or null if the text does not fit. Surplus decimal places are rounded."""
     if isinstance(data_type, T.StringType):
         return text
-    notation = _NOTATION[type(data_type)]
-    if subseconds and isinstance(data_type, T.TimestampNTZType):
-        notation += _SECOND_FRACTION
-    return F.when(text.rlike(rf"\A{notation}\z"), text.try_cast(data_type.simpleString()))
+    fits = text.rlike(rf"\A{notation[type(data_type)]}\z")
+    return F.when(fits, text.try_cast(data_type.simpleString()))

@@ -47,3 +47,13 @@ def matching(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     """
     keys = [on] if isinstance(on, str) else list(on)
     return lookup(table, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def enrich(
+    batch: DataFrame, dimension: DataFrame, on: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A left :func:`lookup` from a small batch into a large stored dimension.
+
+    ``keys_from`` is a frame with the batch's keys that is cheaper to read than the batch itself.
+    """
+    return lookup(batch, matching(dimension, batch if keys_from is None else keys_from, on), on)

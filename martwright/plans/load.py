@@ -32,10 +32,6 @@ _FAULT_COUNTS = {
 Reader = Callable[[Table], DataFrame]
 
 
-def quarantine_name(table: Table) -> str:
-    return f"{table.name}_quarantine"
-
-
 def candidates(staged: Reader, table: Table) -> DataFrame:
     """The rows up for loading: one per key, every row without a key, and missing categories.
 
@@ -62,10 +58,10 @@ def load_with_quarantine(staged: Reader, store: Store) -> DataFrame:
             judged = integrity.with_faults(
                 candidates(staged, table), table, lambda parent: raw.read(parent.name)
             )
-            destination = F.when(F.isnull("reason"), table.name).otherwise(quarantine_name(table))
+            destination = F.when(F.isnull("reason"), table.name).otherwise(table.quarantine_name)
             stored = raw.split(
                 judged.withColumn(DESTINATION, destination),
-                {table.name: table.columns, quarantine_name(table): [*table.columns, "reason"]},
+                {table.name: table.columns, table.quarantine_name: [*table.columns, "reason"]},
             )
             return _account(stored, table)
 
@@ -94,7 +90,7 @@ def load_all_or_nothing(staged: Reader, store: Store) -> DataFrame:
         tables = {}
         for table in RAW_TABLES:
             rows = tables[table.name] = offered[table].select(*table.columns)
-            tables[quarantine_name(table)] = rows.limit(0).withColumn("reason", F.lit(""))
+            tables[table.quarantine_name] = rows.limit(0).withColumn("reason", F.lit(""))
         with store.transaction() as raw:
             raw.replace_all(tables)
     return report.withColumn("published", F.lit(published))

@@ -70,6 +70,10 @@ class Table:
     key: tuple[str, ...] = ()
     references: tuple[Reference, ...] = ()
 
+    @property
+    def quarantine_name(self) -> str:
+        return f"{self.name}_quarantine"
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.functions.csv_fields import parse_field
+from martwright.functions.csv_fields import EXPORT_NOTATION, parse_field
 
 _DIALECT = {
     "header": True,
@@ -57,4 +57,4 @@ def _typed(field: T.StructField) -> Column:
         return text
     complaint = F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: ")
     misfit = F.when(text.isNotNull(), F.raise_error(F.concat(complaint, text)))
-    return F.coalesce(parse_field(text, field.dataType, subseconds=True), misfit).alias(field.name)
+    return F.coalesce(parse_field(text, field.dataType, EXPORT_NOTATION), misfit).alias(field.name)

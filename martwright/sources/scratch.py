@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import concurrently
 from martwright.sources.folders import Folder
 
 _scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch_scope", default=None)
@@ -42,6 +43,11 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder.path(name))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent frames side by side."""
+    return concurrently(frames[0].sparkSession, materialize, frames)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the scratch tables made inside. Also works as a decorator.

@@ -17,6 +17,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,7 +34,7 @@ class _Manifest:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
 
     def snapshots(self) -> set[str]:
         """The snapshot folders in use; a split write holds several tables in one of them."""
@@ -55,13 +56,17 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest.folders
 
+    @property
+    def version(self) -> int:
+        return self._manifest.version
+
     @property
     def tables(self) -> list[str]:
         return sorted(self._manifest.schemas)
 
     @property
-    def marks(self) -> dict[str, int]:
-        """Counters that are published together with the tables, such as a batch number."""
+    def marks(self) -> dict[str, Any]:
+        """Small values that are published together with the tables, such as a batch number."""
         return self._manifest.marks
 
     def paths(self, name: str) -> list[str]:
@@ -161,13 +166,13 @@ class Store:
         """Publish the block's writes when it ends. If it raises, remove them instead."""
         manifest = self._latest()
         manifest.version += 1
-        earlier = self.folder.own_names()
+        needed = self.folder.own_names()
         try:
             yield Transaction(self.spark, self.folder, manifest)
-        except BaseException:
-            for name in self.folder.own_names() - earlier:
+            needed |= manifest.snapshots()
+        finally:
+            for name in self.folder.own_names() - needed:
                 self.folder.discard(name)
-            raise
         self.folder.create_text(
             f"manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest))
         )
