@@ -117,11 +117,14 @@ class Marketplace:
         products = self.table(PRODUCTS, *columns)
         return product_mart.products_enriched(products, self.table(CATEGORIES))
 
-    def lines(self, orders: DataFrame, prices: bool = False) -> DataFrame:
-        """The categorised items of ``orders``; with ``prices``, their price and freight too."""
+    def categorised_items(self, prices: bool = False) -> DataFrame:
+        """The items of known products with their category; with ``prices``, price and freight."""
         items = self.table(ITEMS, "product_id", *(("price", "freight_value") if prices else ()))
-        products = self.products_enriched("product_category_name")
-        return product_mart.order_lines(items, orders, products)
+        return product_mart.categorised(items, self.products_enriched("product_category_name"))
+
+    def lines(self, orders: DataFrame, prices: bool = False) -> DataFrame:
+        """The categorised items of ``orders``, with the columns of their order."""
+        return product_mart.order_lines(self.categorised_items(prices), orders)
 
     def sold_lines(self, prices: bool = False, **parts: bool | Amounts) -> DataFrame:
         """The :meth:`lines` of delivered orders, carrying the chosen parts of their order."""

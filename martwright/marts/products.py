@@ -27,13 +27,14 @@ def product_categories(enriched_products: DataFrame) -> DataFrame:
     return enriched_products.select("product_id", category.alias("category"))
 
 
-def order_lines(items: DataFrame, orders: DataFrame, enriched_products: DataFrame) -> DataFrame:
-    """The items of the given orders whose product exists, with category and order columns.
+def categorised(items: DataFrame, enriched_products: DataFrame) -> DataFrame:
+    """The items whose product exists, with its ``category``."""
+    return lookup(items, product_categories(enriched_products), "product_id", "inner")
 
-    ``freight_value`` is the item's own, not the order's.
-    """
-    categorised = lookup(items, product_categories(enriched_products), "product_id", "inner")
-    return lookup(categorised, orders.drop("freight_value"), "order_id", "inner")
+
+def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The items of the given orders, with the order's columns. Freight stays the item's own."""
+    return lookup(items, orders.drop("freight_value"), "order_id", "inner")
 
 
 def category_performance(sold_lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:

@@ -55,9 +55,8 @@ def rebuild_marts(market: Marketplace, store: Store, fanout: bool = True) -> Sna
             }
         )
         orders = marts.read("orders_enriched")
-        sold_lines = products.order_lines(
-            market.table(ITEMS), orders.where(is_delivered()), marts.read("products_enriched")
-        )
+        items = products.categorised(market.table(ITEMS), marts.read("products_enriched"))
+        sold_lines = products.order_lines(items, orders.where(is_delivered()))
         build(
             {
                 "rfm_segments": lambda: rfm.rfm_segments(orders),

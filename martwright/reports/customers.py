@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +17,13 @@ from martwright.functions.ratios import mean, percent, percent_true, ratio
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.marts import rfm
 from martwright.marts.cohorts import dated_purchases, purchases
+from martwright.marts.products import order_lines
 from martwright.operators.dedup import least_per_key
 from martwright.operators.frames import over_all, scalar
 from martwright.operators.ranking import top_per_group, with_ntiles
 from martwright.operators.series import fill_gaps
 from martwright.sources.scratch import materialize
 
-# Gives the categorised items of the orders passed to it, like ``Marketplace.lines``.
-LinesOf = Callable[[DataFrame], DataFrame]
-
 
 def order_counts(orders: DataFrame) -> DataFrame:
     """Each person's ``total_orders``: the one column of the cohort mart that needs no amounts."""
@@ -137,14 +133,14 @@ def rfm_segment_migration(orders: DataFrame, days: int = 90) -> DataFrame:
 
 
 def first_purchase_category(
-    orders: DataFrame, lines_of: LinesOf, min_customers: int = 1
+    orders: DataFrame, categorised_items: DataFrame, min_customers: int = 1
 ) -> DataFrame:
     """For each category, what became of the persons whose first order held it."""
     # With the time as their first column, a person's least row is their first order.
     by_time = purchases(orders).select(PERSON, PURCHASED_AT, "order_id", "order_total_value")
     first_orders = least_per_key(by_time, [PERSON], count_as="total_orders")
     return (
-        lines_of(first_orders)
+        order_lines(categorised_items, first_orders)
         .select("category", "order_id", "order_total_value", "total_orders")
         .distinct()
         .groupBy("category")
@@ -158,7 +154,7 @@ def first_purchase_category(
     )
 
 
-def next_order_categories(orders: DataFrame, lines_of: LinesOf) -> DataFrame:
+def next_order_categories(orders: DataFrame, categorised_items: DataFrame) -> DataFrame:
     """Which categories persons buy in their second order, given those of their first."""
     dated = dated_purchases(orders).select(PERSON, PURCHASED_AT, "order_id")
     first_two = top_per_group(dated, [PERSON], [PURCHASED_AT, "order_id"], 2)
@@ -170,7 +166,7 @@ def next_order_categories(orders: DataFrame, lines_of: LinesOf) -> DataFrame:
 
     # Persons who took the same path are counted together before a path is spread out.
     paths = (
-        lines_of(returners.where("taken = 2"))
+        order_lines(categorised_items, returners.where("taken = 2"))
         .groupBy(PERSON)
         .agg(
             categories(1).alias("first"),
