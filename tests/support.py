@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +13,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from martwright.definitions import definition
 from martwright.schema import CSV_RECORDS, DELETE_REQUESTS, ORDER_UPDATES, RAW_TABLES, Table
 from martwright.sources.staging import staged_path
 
@@ -28,6 +31,26 @@ def sample_delivery(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def on_deliveries(*names: str):
+    """Run a test once for each named delivery fixture, which it receives as ``source``."""
+    return pytest.mark.parametrize("source", names, indirect=True)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -70,6 +93,11 @@ def run_sql(source: str, statement: str) -> tuple[list[tuple[str, str]], list[tu
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def query(source: str, name: str, select: str = "SELECT * FROM t") -> list[tuple]:
+    """The rows of ``select``, in which ``t`` stands for the SQL definition called ``name``."""
+    return run_sql(source, f"WITH t AS ({definition(name)}) {select}")[1]
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order; floats may differ in their last digits."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
