@@ -3,6 +3,13 @@
 from martwright.marts.marketplace import Marketplace
 from martwright.session import build_session
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.store import Store, open_layer
+from martwright.sources.store import Store, open_layer, register_warehouse
 
-__all__ = ["Marketplace", "Store", "build_session", "open_layer", "scratch_scope"]
+__all__ = [
+    "Marketplace",
+    "Store",
+    "build_session",
+    "open_layer",
+    "register_warehouse",
+    "scratch_scope",
+]

@@ -1,4 +1,4 @@
-"""The command line: ``martwright list`` and ``martwright run JOB SOURCE``."""
+"""The command line: list the jobs, run one, or query a warehouse in SQL."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from martwright.catalog import JOB_MODULES, all_jobs, jobs_of
 from martwright.session import build_session
 from martwright.sources.scratch import scratch_scope
+from martwright.sources.store import register_warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -17,59 +20,79 @@ def main(arguments: Sequence[str] | None = None) -> None:
     request = parser.parse_args(arguments)
     if request.command == "list":
         _list_jobs()
-        return
-
-    job = all_jobs().get(request.job)
-    if job is None:
-        parser.error(f"there is no job named {request.job}; see 'martwright list'")
-    options = dict(request.option)
-    if request.target:
-        options["target"] = request.target
-    try:
-        inspect.signature(job).bind(None, request.source, **options)
-    except TypeError as mismatch:
-        parser.error(f"{request.job} {mismatch}")
-
-    with scratch_scope():
-        result = job(build_session(request.master), request.source, **options)
-        if request.output:
-            result.write.parquet(request.output)
-        else:
-            result.show(request.rows, truncate=False)
+    elif request.command == "run":
+        _run_job(request, parser)
+    else:
+        spark = _session(request)
+        register_warehouse(spark, request.target)
+        _deliver(spark.sql(request.statement), request)
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", help="write the result to this new Parquet folder")
+    common.add_argument("--rows", type=int, default=40, help="rows to print without --output")
+    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", help="a Spark setting, which overrides the library's", **pairs)
+
     parser = argparse.ArgumentParser(prog="martwright", description="Marketplace analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job")
-    run = commands.add_parser("run", help="run one job")
+    run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job")
     run.add_argument("source", help="a delivery, or a warehouse's staging or raw layer")
     run.add_argument("--target", help="the warehouse, for jobs that store tables")
-    run.add_argument("--output", help="write the result to this new Parquet folder")
-    run.add_argument("--rows", type=int, default=40, help="rows to print without --output")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    run.add_argument(
-        "--option",
-        type=_option,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a keyword argument of the job, such as fanout=false",
-    )
+    run.add_argument("--option", help="a keyword argument of the job, as in fanout=false", **pairs)
+    sql = commands.add_parser("sql", parents=[common], help="query a warehouse")
+    sql.add_argument("target", help="the warehouse")
+    sql.add_argument("statement", help="Spark SQL over tables named <layer>.<table>")
     return parser
 
 
-def _option(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value.lower())
-    except json.JSONDecodeError:
-        return name, value
-
-
 def _list_jobs() -> None:
     for module in JOB_MODULES:
         print(module)
         for name, job in jobs_of(module).items():
             print(f"  {name:<30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(request: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    job = all_jobs().get(request.job)
+    if job is None:
+        parser.error(f"there is no job named {request.job}; see 'martwright list'")
+    options = {name: _typed(value) for name, value in request.option}
+    if request.target:
+        options["target"] = request.target
+    try:
+        inspect.signature(job).bind(None, request.source, **options)
+    except TypeError as mismatch:
+        parser.error(f"{request.job} {mismatch}")
+    with scratch_scope():
+        _deliver(job(_session(request), request.source, **options), request)
+
+
+def _session(request: argparse.Namespace) -> SparkSession:
+    return build_session(request.master, dict(request.conf))
+
+
+def _deliver(result: DataFrame, request: argparse.Namespace) -> None:
+    if request.output:
+        result.write.parquet(request.output)
+    else:
+        result.show(request.rows, truncate=False)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
+def _typed(value: str) -> object:
+    """A number or a boolean if the text reads as one."""
+    try:
+        return json.loads(value.lower())
+    except json.JSONDecodeError:
+        return value

@@ -44,6 +44,11 @@ def is_on_time() -> Column:
     return F.coalesce(kept, F.lit(False))
 
 
+def arrived_late() -> Column:
+    """Whether delivery came after the promised time; null unless both are known."""
+    return F.col(DELIVERED_AT) > F.col(PROMISED_AT)
+
+
 def has_valid_score() -> Column:
     return F.col("review_score").between(*SCORE_RANGE)
 

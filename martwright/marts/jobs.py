@@ -83,8 +83,9 @@ def rfm_segments(spark: SparkSession, source: str, target: str | None = None) ->
 def category_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store sales, delivery time and rating per product category."""
     market = Marketplace.open(spark, source)
-    lines = market.sold_lines(prices=True, person=True, delivery=True, score=True)
-    return _publish("category_performance", products.category_performance(lines), target)
+    orders = market.orders(person=True, delivery=True, score=True)
+    mart = products.category_performance(market.category_totals(prices=True), orders)
+    return _publish("category_performance", mart, target)
 
 
 def unit_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

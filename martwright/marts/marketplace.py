@@ -122,13 +122,18 @@ class Marketplace:
         items = self.table(ITEMS, "product_id", *(("price", "freight_value") if prices else ()))
         return product_mart.categorised(items, self.products_enriched("product_category_name"))
 
-    def lines(self, orders: DataFrame, prices: bool = False) -> DataFrame:
-        """The categorised items of ``orders``, with the columns of their order."""
-        return product_mart.order_lines(self.categorised_items(prices), orders)
-
-    def sold_lines(self, prices: bool = False, **parts: bool | Amounts) -> DataFrame:
-        """The :meth:`lines` of delivered orders, carrying the chosen parts of their order."""
-        return self.lines(self.delivered_orders(**parts), prices)
+    def category_totals(self, prices: bool = False) -> DataFrame:
+        """The items summed per order and category, for orders of any status."""
+        return product_mart.category_totals(self.categorised_items(prices), prices)
+
+    def category_baskets(self) -> DataFrame:
+        """The set of categories in each order of any status."""
+        return product_mart.category_baskets(self.categorised_items())
+
+    def sold_lines(self, prices: bool = False, **parts: bool) -> DataFrame:
+        """The categorised items of delivered orders, one by one, with the chosen parts of those."""
+        orders = self.delivered_orders(**parts)
+        return lookup(self.categorised_items(prices), orders, "order_id", "inner")
 
     def sold_units(self) -> DataFrame:
         """The items of delivered orders that name a product, listed in the catalogue or not."""

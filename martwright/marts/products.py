@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import SECONDS_PER_DAY
-from martwright.functions.ratios import rounded_mean, rounded_ratio
-from martwright.functions.rules import PERSON, UNKNOWN_CATEGORY, delivery_seconds, line_total
+from martwright.functions.ratios import rounded_ratio
+from martwright.functions.rules import (
+    PERSON,
+    UNKNOWN_CATEGORY,
+    delivery_seconds,
+    is_delivered,
+    line_total,
+)
 from martwright.operators.joins import lookup
 
 
@@ -32,27 +38,58 @@ def categorised(items: DataFrame, enriched_products: DataFrame) -> DataFrame:
     return lookup(items, product_categories(enriched_products), "product_id", "inner")
 
 
-def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The items of the given orders, with the order's columns. Freight stays the item's own."""
-    return lookup(items, orders.drop("freight_value"), "order_id", "inner")
+def category_totals(categorised_items: DataFrame, prices: bool = True) -> DataFrame:
+    """One row per order and category: ``items_sold`` and, with ``prices``, the items' own amounts.
+
+    Even a bulk order is now a handful of rows, so this joins to the orders without skew.
+    """
+    amounts = [
+        F.sum("price").alias("revenue"),
+        F.count("price").alias("priced"),
+        F.sum("freight_value").alias("freight"),
+        F.sum(line_total()).alias("gmv"),
+    ]
+    return categorised_items.groupBy("order_id", "category").agg(
+        F.count("*").alias("items_sold"), *(amounts if prices else [])
+    )
+
+
+def category_baskets(categorised_items: DataFrame) -> DataFrame:
+    """Each order's ``basket``: its sorted set of categories, bounded by the translation table."""
+    basket = F.sort_array(F.collect_set("category"))
+    return categorised_items.groupBy("order_id").agg(basket.alias("basket"))
 
 
-def category_performance(sold_lines: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """Sales, delivery time and rating per category; ``measures`` picks some of the columns.
+def category_performance(
+    totals: DataFrame, orders: DataFrame, measures: Sequence[str] = ()
+) -> DataFrame:
+    """Sales, delivery time and rating per category, from :func:`category_totals` and the orders.
 
-    Amounts are the items' own. Means are over lines, so an order weighs by its number of items.
+    Amounts are true ones. Means are over items, so an order weighs by its number of them.
+    ``measures`` picks some of the columns.
     """
-    seconds = delivery_seconds()
+
+    def mean_over_items(value: Column, places: int, unit: int = 1) -> Column:
+        items = F.when(value.isNotNull(), F.col("items_sold"))
+        return rounded_ratio(F.sum(value * items), F.sum(items) * unit, places)
+
     figures = {
-        "orders": F.count_distinct("order_id"),
+        "orders": F.count("*"),
         "customers": F.count_distinct(PERSON),
-        "revenue": F.sum("price"),
-        "avg_item_price": rounded_mean("price"),
-        "total_gmv": F.sum(line_total()),
-        "avg_delivery_days": rounded_ratio(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY, 1),
-        "avg_review_score": rounded_mean("review_score"),
-        "items_sold": F.count("*"),
+        "revenue": F.sum("revenue"),
+        "avg_item_price": rounded_ratio(F.sum("revenue"), F.sum("priced"), 2),
+        "total_gmv": F.sum("gmv"),
+        "avg_delivery_days": mean_over_items(delivery_seconds(), 1, SECONDS_PER_DAY),
+        "avg_review_score": mean_over_items(F.col("review_score"), 2),
+        "items_sold": F.sum("items_sold"),
     }
-    return sold_lines.groupBy("category").agg(
-        *(figures[name].alias(name) for name in measures or figures)
+    return (
+        sold(totals, orders)
+        .groupBy("category")
+        .agg(*(figures[name].alias(name) for name in measures or figures))
     )
+
+
+def sold(per_order: DataFrame, orders: DataFrame) -> DataFrame:
+    """The totals or baskets of delivered orders, with the columns of their order."""
+    return per_order.join(orders.where(is_delivered()), "order_id")

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from martwright.models.training import for_iterating
 from martwright.operators.frames import scalar
+from martwright.sources.scratch import materialize
 
 _AXES = range(3)
 
+# k-means runs on weighted grid cells of this width, in standard deviations. Their number levels off
+# as persons are added, so the persons are read once instead of once per iteration.
+_CELL_WIDTH = 0.02
+
 
 def fit_clusters(measures: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     """One row with the ``mean`` and ``scale`` of each coordinate and the cluster ``centres``.
@@ -21,15 +26,20 @@ def fit_clusters(measures: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     """
     points = measures.select(_point().alias("point")).dropna()
     axes = [F.col("point")[axis] for axis in _AXES]
-    spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in axes]
-    size, mean, scale = points.agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*spreads)).first()
-    mean, scale = F.lit(mean).cast("array<double>"), F.lit(scale)
+    spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1) for axis in axes]
+    moments = points.agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*spreads)).first()
+    size, mean, scale = moments[0], F.lit(moments[1]).cast("array<double>"), F.lit(moments[2])
 
     centres = []
     if size:
-        features = array_to_vector(_standardised(F.col("point"), mean, scale)).alias("features")
-        learner = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3)
-        found = learner.fit(for_iterating(points.select(features), size)).clusterCenters()
+        middle = array_to_vector(F.array(*map(F.avg, axes)))
+        cells = materialize(
+            points.withColumn("point", _standardised(F.col("point"), mean, scale))
+            .groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in axes)).alias("cell"))
+            .agg(F.count("*").alias("persons"), middle.alias("features"))
+        )
+        learner = KMeans(k=k, seed=seed, weightCol="persons", maxIter=100, tol=5e-3)
+        found = learner.fit(for_iterating(cells, cells.count())).clusterCenters()
         centres = sorted((centre.tolist() for centre in found), key=lambda centre: -centre[2])
     return measures.sparkSession.range(0, 1, numPartitions=1).select(
         mean.alias("mean"),

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
+from martwright.functions.rules import PURCHASED_AT, arrived_late
 from martwright.marts.marketplace import Marketplace
 from martwright.models import linear
 from martwright.models.linear import log_ratio, numbers, token
@@ -52,7 +52,7 @@ def lateness_examples(orders: DataFrame) -> DataFrame:
     return orders.select(
         "order_id",
         PURCHASED_AT,
-        (F.col(DELIVERED_AT) > F.col(PROMISED_AT)).alias("is_late"),
+        arrived_late().alias("is_late"),
         _tokens(),
         # A promise twice as long changes the odds far more than any other fact does.
         numbers(*_measures(), 4 * log_ratio("delivery_days_estimated", 20)),

@@ -19,17 +19,18 @@ from martwright.sources.scratch import materialize
 HALF_LIFE_WEEKS = 26
 
 
-def category_demand_forecast(lines: DataFrame, horizon: int = 8) -> DataFrame:
+def category_demand_forecast(totals: DataFrame, orders: DataFrame, horizon: int = 8) -> DataFrame:
     """Forecast the last ``horizon`` full weeks from those before, next to what was really sold.
 
-    The week of the latest purchase is unfinished and is not used.
+    Demand is the category ``totals`` of ``orders`` of any status. The week of the latest purchase
+    is unfinished and is not used.
     """
     weeks_to_end = F.datediff(over_all(F.max("week")), "week") / DAYS_PER_WEEK
     # History ends at step 0, and the horizon runs from step 1.
     weekly = materialize(
-        lines.where(F.isnotnull(PURCHASED_AT))
+        totals.join(orders.where(F.isnotnull(PURCHASED_AT)), "order_id")
         .groupBy("category", week_of(PURCHASED_AT).alias("week"))
-        .agg(F.count("*").alias("units"))
+        .agg(F.sum("items_sold").alias("units"))
         .withColumn("step", (horizon + 1 - weeks_to_end).cast("int"))
     )
     history = weekly.where("step <= 0")

@@ -6,14 +6,29 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import DELIVERED_AT, PERSON, PROMISED_AT, PURCHASED_AT
+from martwright.functions.rules import (
+    DELIVERED_AT,
+    PERSON,
+    PROMISED_AT,
+    PURCHASED_AT,
+    is_called_off,
+    is_delivered,
+)
 from martwright.marts.cohorts import dated_purchases
 from martwright.marts.marketplace import Marketplace
-from martwright.models import clusters, delivery, demand, linear, recommendations, repurchase, reviews
+from martwright.models import (
+    clusters,
+    delivery,
+    demand,
+    linear,
+    recommendations,
+    repurchase,
+    reviews,
+)
 from martwright.models.training import HOLDOUT_DAYS, TRAIN, train_or_test, with_age
 from martwright.schema import ORDERS, REVIEWS
 from martwright.sources.scratch import materialize, scratch_scope
-from martwright.sources.store import Snapshot, Transaction, open_layer
+from martwright.sources.store import Snapshot, Transaction, open_layer, warehouse_root
 
 MODELS = "models"
 
@@ -37,6 +52,25 @@ def late_delivery_model(spark: SparkSession, source: str, target: str | None = N
     return _publish_classifier("late_delivery", model, examples, "order_id", "is_late", target)
 
 
+@scratch_scope()
+def open_order_risk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Score the orders still under way for lateness, so that they can be hurried or announced.
+
+    Uses the target's stored late-delivery model, and fits one first if there is none.
+    """
+    root = warehouse_root(spark, target)
+    models = open_layer(spark, root, MODELS)
+    if "late_delivery_model" not in models.snapshot():
+        late_delivery_model(spark, source, root)
+    market = Marketplace.open(spark, source)
+    is_closed = is_called_off() | is_delivered() | F.isnotnull(DELIVERED_AT)
+    orders = market.orders(address=True, delivery=True).dropna(subset=[PURCHASED_AT, PROMISED_AT])
+    facts = delivery.with_purchase_facts(orders.where(~is_closed.eqNullSafe(True)), market)
+    model = load_model(models.snapshot(), "late_delivery")
+    risks = linear.with_probability(delivery.lateness_examples(facts), model)
+    return models.replace("open_order_risk", risks.select("order_id", PURCHASED_AT, "probability"))
+
+
 @scratch_scope()
 def delivery_time_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predict each order's delivery time, and a promise that nine orders in ten will keep."""
@@ -71,8 +105,8 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend ten products to each buyer, for win-back and welcome mails.
 
-    The last ``holdout_days`` are left out so that the lists can be checked against them. Set it to 0
-    for a mailing.
+    The last ``holdout_days`` are left out so that the lists can be checked against them. For a
+    mailing, set it to 0.
     """
     lines = dated_purchases(Marketplace.open(spark, source).sold_lines(person=True))
     lines = materialize(lines.select(PERSON, "product_id", "category", PURCHASED_AT))
@@ -97,7 +131,7 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Forecast each category's weekly units eight weeks ahead, beside the units really ordered."""
     market = Marketplace.open(spark, source)
-    forecast = demand.category_demand_forecast(market.lines(market.orders()))
+    forecast = demand.category_demand_forecast(market.category_totals(), market.orders())
     return open_layer(spark, target, MODELS).replace("category_demand_forecast", forecast)
 
 

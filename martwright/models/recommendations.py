@@ -8,8 +8,8 @@ their next purchase::
         * the product's share of its category
 
 Within a category, and among all categories a person has not bought, scores follow popularity. The
-exact best products are therefore at the front of a few *shelves*: one per own category and one, with
-a null name, for the whole market. No person is compared with the whole catalogue.
+exact best products are therefore at the front of a few *shelves*: one per own category and one,
+with a null name, for the whole market. No person is compared with the whole catalogue.
 """
 
 from __future__ import annotations

@@ -44,7 +44,8 @@ def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFra
             F.count("*").alias("items"),
         )
     )
-    described = with_payments(first_orders.join(contents, "order_id", "left"), market.table(PAYMENTS))
+    filled = first_orders.join(contents, "order_id", "left")
+    described = with_payments(filled, market.table(PAYMENTS))
     age = F.col("age")
     split = F.when(age >= 2 * within_days, TRAIN).when(age >= within_days, TEST).otherwise(OPEN)
     returned = (F.col("wait") <= within_days).eqNullSafe(True)
@@ -54,7 +55,9 @@ def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFra
         split.alias("split"),
         F.when(age >= within_days, returned).alias("returned"),
         F.concat(circumstances, F.coalesce("categories", F.array())).alias("tokens"),
-        numbers(log_ratio("value", 100), log_ratio("items", 1), log_ratio("payment_installments", 1)),
+        numbers(
+            log_ratio("value", 100), log_ratio("items", 1), log_ratio("payment_installments", 1)
+        ),
     )
 
 

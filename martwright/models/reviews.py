@@ -1,4 +1,4 @@
-"""Learning from what reviewers write: who is a detractor, and what they complain about."""
+"""Learning from the text of reviews: who is a detractor, and what they complain about."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import month_of
-from martwright.functions.rules import DELIVERED_AT, PROMISED_AT, has_valid_score, is_detractor
+from martwright.functions.rules import arrived_late, has_valid_score, is_detractor
 from martwright.functions.text import word_pairs, words
 from martwright.models import linear
 from martwright.models.linear import log_ratio, numbers
@@ -55,7 +55,11 @@ def fit_detractors(train: DataFrame) -> PipelineModel:
 
 
 def complaint_topics(
-    reviews: DataFrame, orders: DataFrame, topics: int = 4, language: str = "english", seed: int = 42
+    reviews: DataFrame,
+    orders: DataFrame,
+    topics: int = 4,
+    language: str = "english",
+    seed: int = 42,
 ) -> DataFrame:
     """Themes in detractors' reviews, found by latent Dirichlet allocation, and their shares.
 
@@ -63,7 +67,7 @@ def complaint_topics(
     delivery or promise is unknown. ``reviews`` counts the complaints in that month and class, and
     ``share_pct`` is the theme's mean weight in them, since one review can raise several themes.
     """
-    late = orders.select("order_id", (F.col(DELIVERED_AT) > F.col(PROMISED_AT)).alias("late_delivery"))
+    late = orders.select("order_id", arrived_late().alias("late_delivery"))
     written = reviews.where(is_detractor()).select(
         "order_id", month_of("review_creation_date").alias("month"), _words()
     )
@@ -81,7 +85,8 @@ def complaint_topics(
 
     counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(complaints)
     counted = materialize(counter.transform(complaints).drop("terms"))
-    model = LDA(k=topics, seed=seed, **_LDA_SETTINGS).fit(for_iterating(counted, count))
+    learner = LDA(k=topics, seed=seed, **_LDA_SETTINGS)
+    model = learner.fit(for_iterating(counted, count, rows_per_task=2_000))
     vocabulary = counter.vocabulary
     labels = [
         ", ".join(vocabulary[index] for index in topic.termIndices)

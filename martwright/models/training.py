@@ -11,8 +11,6 @@ from martwright.operators.frames import scalar
 TRAIN, TEST, OPEN = "train", "test", "open"
 HOLDOUT_DAYS = 180
 
-_LEAST_ROWS_PER_TASK = 50_000
-
 
 def with_age(rows: DataFrame, time: str) -> DataFrame:
     """Add to a stored table the ``age`` of each row: the days from its date to the latest one."""
@@ -23,6 +21,6 @@ def train_or_test() -> Column:
     return F.when(F.col("age") >= HOLDOUT_DAYS, TRAIN).otherwise(TEST)
 
 
-def for_iterating(rows: DataFrame, count: int) -> DataFrame:
+def for_iterating(rows: DataFrame, count: int, rows_per_task: int = 50_000) -> DataFrame:
     """Merge partitions that hold too few of the ``count`` rows to repay a task per iteration."""
-    return rows.coalesce(count // _LEAST_ROWS_PER_TASK + 2)
+    return rows.coalesce(count // rows_per_task + 2)

@@ -81,32 +81,31 @@ def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame
     No pair is formed. In each step the items pour their score into their baskets and draw out what
     the others poured in, which costs time in proportion to the members.
     """
-    shared = materialize(lookup(members, _sizes(members).where("size > 1"), "basket", "inner"))
+    # The steps join on numbers. They are stored as soon as assigned, so no retry can alter them.
+    number = F.monotonically_increasing_id()
+    baskets = materialize(_sizes(members).where("size > 1").withColumn("pool", number))
+    shared = lookup(members, baskets, "basket", "inner")
     items = materialize(
-        shared.groupBy("item").agg(
-            F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets")
-        )
+        shared.groupBy("item")
+        .agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
+        .withColumn("node", number)
     )
     # Drawing from a basket returns the item's own share too. A private basket, drawn from
     # negatively once per real one, takes that back without reading the scores a second time.
-    real = lookup(shared, items, "item", "inner").selectExpr(
-        "item", "strength", "false AS private", "basket", "1L AS draws"
-    )
-    private = items.selectExpr(
-        "item", "strength", "true AS private", "item AS basket", "-baskets AS draws"
-    )
+    real = lookup(shared, items, "item").selectExpr("node", "strength", "pool", "1L AS draws")
+    private = items.selectExpr("node", "strength", "-node - 1 AS pool", "-baskets AS draws")
     flows = materialize(real.unionByName(private))
 
     size = max(items.count(), 1)
-    scores = items.select("item", F.lit(1 / size).alias("score"))
-    poured = F.sum(F.col("score") / F.col("strength")).alias("pool")
-    drawn = ((1 - damping) / size + damping * F.sum(F.col("draws") * F.col("pool"))).alias("score")
+    scores = items.select("node", F.lit(1 / size).alias("score"))
+    poured = F.sum(F.col("score") / F.col("strength")).alias("level")
+    drawn = (1 - damping) / size + damping * F.sum(F.col("draws") * F.col("level"))
     for done in range(steps):
         if done and done % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-        pools = lookup(flows, scores, "item").groupBy("private", "basket").agg(poured)
-        scores = lookup(flows, pools, ["private", "basket"]).groupBy("item").agg(drawn)
-    return scores
+        pools = lookup(flows, scores, "node").groupBy("pool").agg(poured)
+        scores = lookup(flows, pools, "pool").groupBy("node").agg(drawn.alias("score"))
+    return scores.join(items, "node").select("item", "score")
 
 
 def _sizes(members: DataFrame) -> DataFrame:

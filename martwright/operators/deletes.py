@@ -34,10 +34,10 @@ def delete_with_references(tables: Mapping[Table, DataFrame], requests: DataFram
     outcomes = []
     for parent in reversed(RAW_TABLES):
         children = {
-            child: reference.on_delete
+            child: link.on_delete
             for child in current
-            for reference in child.references
-            if reference.parent == parent
+            for link in child.foreign_keys
+            if link.parent == parent
         }
         if parent not in current or not children:
             continue

@@ -123,9 +123,9 @@ def with_faults(
     if domains:
         rules += domain_rules(table.fields)
     marked = rows
-    for reference in table.references:
-        column, found = reference.column, f"_found_{reference.column}"
-        parent = parent_keys(reference.parent).select(column, F.lit(True).alias(found))
+    for link in table.foreign_keys:
+        column, found = link.column, f"_found_{link.column}"
+        parent = parent_keys(link.parent).select(column, F.lit(True).alias(found))
         marked = lookup(marked, parent, column)
         rules.append(Rule(ORPHAN, column, F.isnotnull(column) & F.isnull(found)))
     listed = F.concat_ws(", ", *(rule.fault() for rule in rules))

@@ -26,8 +26,8 @@ def newer_images(
 ) -> DataFrame:
     """The latest image of each key for which the feed is ahead of the stored table.
 
-    Both have the same columns; a stored row with a null version is older than any image. Adds
-    ``merge_action`` (``inserted``, ``updated`` or ``unchanged``) and the stored row as ``previous``.
+    Both have the same columns; a stored row with a null version is older than any image. Adds the
+    stored row as ``previous``, and ``merge_action``: inserted, updated or unchanged.
     """
     content = [name for name in feed.columns if name not in (*keys, *version)]
     before = matching(stored, feed, keys).select(

@@ -38,18 +38,14 @@ def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
-def rows_at_ranks(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[ColumnOrName],
-    ranks: Callable[[Column], Sequence[Column]],
+def positions_of_ranks(
+    sliced: DataFrame, groups: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
-    """The rows that stand at given ranks of each group.
+    """The ``_position`` of given ranks in each group, with the group's ``_size``.
 
-    ``ranks`` maps a group's size to the wanted ranks, counted from 1. A rank that is asked for
-    twice gives its row twice. The column ``_size`` holds the size of the row's group.
+    The slices must be sorted by ``groups`` first. ``ranks`` maps a group's size to the wanted
+    ranks, counted from 1. A rank that is asked for twice is returned twice.
     """
-    sliced = sorted_slices(df, [*groups, *order])
     group = Window.partitionBy(*groups)
     spans = (
         sliced.groupBy(SLICE, *groups)
@@ -62,12 +58,11 @@ def rows_at_ranks(
         )
     )
     step = F.col("rank") - F.col("before") - 1
-    wanted = (
+    return (
         spans.withColumn("rank", F.explode(F.array(*ranks(F.col("_size")))))
         .where((step >= 0) & (step < F.col("rows")))
         .select((F.col("start") + step).alias(POSITION), "_size")
     )
-    return sliced.join(wanted, POSITION).select(*df.columns, "_size")
 
 
 def with_ntiles(
@@ -85,8 +80,10 @@ def with_ntiles(
         return [each * tile + F.least(larger, F.lit(tile)) for tile in range(1, tiles)]
 
     values = _one_row_per_measure(df, [tie_breaker], measures)
-    # At most tiles - 1 rows per measure, whatever the size of the table.
-    edges = rows_at_ranks(values, ["_measure"], ["_value", tie_breaker], last_ranks).collect()
+    sliced = sorted_slices(values, ["_measure", "_value", tie_breaker])
+    # Both lists have at most tiles - 1 entries per measure, whatever the size of the table.
+    ends = [row[POSITION] for row in positions_of_ranks(sliced, ["_measure"], last_ranks).collect()]
+    edges = sliced.where(F.col(POSITION).isin(ends)).collect()
 
     def tile_of(name: str) -> Column:
         value, tie = measures[name].cast("double"), F.col(tie_breaker)
@@ -118,7 +115,10 @@ def medians(
         return [F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1]
 
     values = _one_row_per_measure(df, [*groups, tie_breaker.alias("_tie")], measures)
-    middles = rows_at_ranks(values, [*groups, "_measure"], ["_value", "_tie"], middle_ranks)
+    sliced = sorted_slices(values, [*groups, "_measure", "_value", "_tie"])
+    # Stored first, so that Spark knows whether the positions are few enough to broadcast.
+    wanted = materialize(positions_of_ranks(sliced, [*groups, "_measure"], middle_ranks))
+    middles = sliced.join(wanted, POSITION)
     measure, value = F.col("_measure"), F.col("_value")
     counts = [F.max("_size").alias(count_as)] if count_as else []
     return middles.groupBy(*groups).agg(
@@ -154,7 +154,8 @@ def with_running_totals(
         local[f"_local_{name}"] = F.sum(total.value).over(
             inside.rowsBetween(Window.unboundedPreceding, 0)
         )
-    joined = lookup(sliced.withColumns(local), sums.withColumns(carried), keys, nulls_match=True)
+    offsets = materialize(sums.withColumns(carried))
+    joined = lookup(sliced.withColumns(local), offsets, keys, nulls_match=True)
     return joined.select(
         *df.columns,
         *((F.zeroifnull(name) + F.zeroifnull(f"_local_{name}")).alias(name) for name in totals),

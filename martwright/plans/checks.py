@@ -43,15 +43,15 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find references to rows that the delivery does not hold."""
     read = Marketplace.open(spark, source).read
     return union_all(
-        integrity.check_foreign_key(read(table), read(reference.parent), reference.column).select(
+        integrity.check_foreign_key(read(table), read(link.parent), link.column).select(
             _label(table),
-            F.lit(reference.column).alias("column_name"),
+            F.lit(link.column).alias("column_name"),
             "missing_value",
-            F.lit(reference.parent.staging_name).alias("parent_table"),
+            F.lit(link.parent.staging_name).alias("parent_table"),
             "row_count",
         )
         for table in RAW_TABLES
-        for reference in table.references
+        for link in table.foreign_keys
     )
 
 

@@ -10,7 +10,7 @@ from martwright.functions.ratios import mean, percent, percent_true
 from martwright.functions.rules import PERSON, is_delivered, is_on_time, mean_delivery_days
 from martwright.marts.jobs import ANALYTICS
 from martwright.marts.marketplace import Marketplace
-from martwright.marts.products import categorised
+from martwright.marts.products import categorised, category_baskets
 from martwright.operators.frames import over_all, table_row_counts, union_all
 from martwright.operators.joins import lookup
 from martwright.plans.rebuild import rebuild_marts
@@ -39,13 +39,13 @@ HEADLINES = {
 def standing_reports(marts: Snapshot, items: DataFrame) -> dict[str, DataFrame]:
     """The ten standing reports, all on one snapshot of the marts and the items behind it."""
     orders, persons = marts.read("orders_enriched"), marts.read("customer_cohorts")
-    lines = categorised(items, marts.read("products_enriched"))
+    baskets = category_baskets(categorised(items, marts.read("products_enriched")))
     return {
         "repeat_rate": customers.repeat_rate(persons),
         "retention_curve": customers.retention_curve(marts.read("cohort_activity")),
         "order_count_distribution": customers.order_count_distribution(persons),
         "rfm_segment_summary": customers.rfm_segment_summary(marts.read("rfm_segments")),
-        "first_purchase_category": customers.first_purchase_category(orders, lines),
+        "first_purchase_category": customers.first_purchase_category(orders, baskets),
         "funnel_summary": fulfilment.funnel_summary(marts.read("order_funnel")),
         "top_categories": sales.top_categories(marts.read("category_performance")),
         "delivery_kpis": fulfilment.delivery_kpis(orders),

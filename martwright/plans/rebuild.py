@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import is_delivered
 from martwright.marts import cohorts, funnel, operations, periods, products, rfm
 from martwright.marts.jobs import ANALYTICS
 from martwright.marts.marketplace import Marketplace
@@ -56,7 +55,7 @@ def rebuild_marts(market: Marketplace, store: Store, fanout: bool = True) -> Sna
         )
         orders = marts.read("orders_enriched")
         items = products.categorised(market.table(ITEMS), marts.read("products_enriched"))
-        sold_lines = products.order_lines(items, orders.where(is_delivered()))
+        totals = products.category_totals(items)
         build(
             {
                 "rfm_segments": lambda: rfm.rfm_segments(orders),
@@ -65,7 +64,7 @@ def rebuild_marts(market: Marketplace, store: Store, fanout: bool = True) -> Sna
                 "monthly_metrics": lambda: periods.monthly_metrics(orders),
                 "customer_cohorts": lambda: cohorts.customer_cohorts(orders),
                 "cohort_activity": lambda: cohorts.cohort_activity(orders),
-                "category_performance": lambda: products.category_performance(sold_lines),
+                "category_performance": lambda: products.category_performance(totals, orders),
                 "unit_economics": lambda: operations.unit_economics(orders),
                 "satisfaction_metrics": lambda: operations.satisfaction_metrics(orders),
             }

@@ -16,19 +16,13 @@ from martwright.operators.frames import scalar
 from martwright.sources.scratch import materialize
 
 
-def category_baskets(sold_lines: DataFrame) -> DataFrame:
-    """Each order's sorted set of categories, which is bounded by the translation table."""
-    basket = F.sort_array(F.collect_set("category"))
-    return sold_lines.groupBy("order_id").agg(basket.alias("basket")).select("basket")
-
-
-def category_cross_sell(sold_lines: DataFrame) -> DataFrame:
+def category_cross_sell(sold_baskets: DataFrame) -> DataFrame:
     """Support, confidence and lift of every two categories that share an order.
 
     Orders with the same set of categories are counted first. Pairs come from the distinct sets,
     whose number does not grow in step with the orders.
     """
-    baskets = materialize(category_baskets(sold_lines).groupBy("basket").count())
+    baskets = materialize(sold_baskets.groupBy("basket").count())
     members = baskets.withColumn("category_a", F.explode("basket"))
     singles = members.groupBy("category_a").agg(F.sum("count").alias("with_a"))
     later = F.filter("basket", lambda category: category > F.col("category_a"))
@@ -53,10 +47,10 @@ def category_cross_sell(sold_lines: DataFrame) -> DataFrame:
 
 
 def frequent_category_sets(
-    sold_lines: DataFrame, min_support: float = 0.002, min_orders: int = 3
+    sold_baskets: DataFrame, min_support: float = 0.002, min_orders: int = 3
 ) -> DataFrame:
     """Every set of categories, of any size, that enough orders hold. Uses parallel FP-growth."""
-    baskets = materialize(category_baskets(sold_lines))
+    baskets = materialize(sold_baskets.select("basket"))
     total = baskets.count()
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * total), 1)
     # FP-growth takes a share and rounds it up to a count; aiming between two counts is exact.

@@ -44,16 +44,16 @@ def reactivation_potential(segments: DataFrame, rates_pct: Sequence[int] = (10,
     )
 
 
-def winback_offers(audience: DataFrame, sold_lines: DataFrame, offers: int = 3) -> DataFrame:
+def winback_offers(audience: DataFrame, sold_totals: DataFrame, offers: int = 3) -> DataFrame:
     """Each person's promo categories: those they bought most, then the most popular ones.
 
     A category a person never bought can only make their list if it is among the ``offers`` most
     popular, so those and the person's own are the only ones ranked.
     """
     bought = materialize(
-        sold_lines.where(F.col("category") != UNKNOWN_CATEGORY)
+        sold_totals.where(F.col("category") != UNKNOWN_CATEGORY)
         .groupBy(PERSON, "category")
-        .agg(F.count("*").alias("own_items"))
+        .agg(F.sum("items_sold").alias("own_items"))
     )
     popularity = materialize(bought.groupBy("category").agg(F.sum("own_items").alias("popularity")))
     by_popularity = [F.desc("popularity"), F.asc("category")]

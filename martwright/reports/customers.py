@@ -17,7 +17,6 @@ from martwright.functions.ratios import mean, percent, percent_true, ratio
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.marts import rfm
 from martwright.marts.cohorts import dated_purchases, purchases
-from martwright.marts.products import order_lines
 from martwright.operators.dedup import least_per_key
 from martwright.operators.frames import over_all, scalar
 from martwright.operators.ranking import top_per_group, with_ntiles
@@ -133,16 +132,15 @@ def rfm_segment_migration(orders: DataFrame, days: int = 90) -> DataFrame:
 
 
 def first_purchase_category(
-    orders: DataFrame, categorised_items: DataFrame, min_customers: int = 1
+    orders: DataFrame, baskets: DataFrame, min_customers: int = 1
 ) -> DataFrame:
     """For each category, what became of the persons whose first order held it."""
     # With the time as their first column, a person's least row is their first order.
     by_time = purchases(orders).select(PERSON, PURCHASED_AT, "order_id", "order_total_value")
     first_orders = least_per_key(by_time, [PERSON], count_as="total_orders")
     return (
-        order_lines(categorised_items, first_orders)
-        .select("category", "order_id", "order_total_value", "total_orders")
-        .distinct()
+        first_orders.join(baskets, "order_id")
+        .withColumn("category", F.explode("basket"))
         .groupBy("category")
         .agg(
             F.count("*").alias("customers"),
@@ -154,27 +152,25 @@ def first_purchase_category(
     )
 
 
-def next_order_categories(orders: DataFrame, categorised_items: DataFrame) -> DataFrame:
+def next_order_categories(orders: DataFrame, baskets: DataFrame) -> DataFrame:
     """Which categories persons buy in their second order, given those of their first."""
     dated = dated_purchases(orders).select(PERSON, PURCHASED_AT, "order_id")
     first_two = top_per_group(dated, [PERSON], [PURCHASED_AT, "order_id"], 2)
     returners = first_two.withColumn("taken", F.count("*").over(Window.partitionBy(PERSON)))
-
-    def categories(rank: int) -> Column:
-        # A set holds each category once, so it is bounded by the translation table.
-        return F.sort_array(F.collect_set(F.when(F.col("rank") == rank, F.col("category"))))
-
+    following = F.lead(F.struct("basket", PURCHASED_AT)).over(
+        Window.partitionBy(PERSON).orderBy("rank")
+    )
     # Persons who took the same path are counted together before a path is spread out.
     paths = (
-        order_lines(categorised_items, returners.where("taken = 2"))
-        .groupBy(PERSON)
+        returners.where("taken = 2")
+        .join(baskets, "order_id")
+        .withColumn("second", following)
+        .where(F.isnotnull("second"))
+        .groupBy(F.col("basket").alias("first"), F.col("second.basket").alias("next"))
         .agg(
-            categories(1).alias("first"),
-            categories(2).alias("next"),
-            seconds_between(F.min(PURCHASED_AT), F.max(PURCHASED_AT)).alias("seconds"),
+            F.count("*").alias("persons"),
+            F.sum(seconds_between(PURCHASED_AT, f"second.{PURCHASED_AT}")).alias("seconds"),
         )
-        .groupBy("first", "next")
-        .agg(F.count("*").alias("persons"), F.sum("seconds").alias("seconds"))
     )
     steps = (
         paths.withColumn("first_category", F.explode("first"))
@@ -202,12 +198,16 @@ def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
         _buyer_months(dated_purchases(orders))
         .withColumn("cohort", F.min("month").over(Window.partitionBy(PERSON)))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("buyers"), F.sum("orders").alias("orders"), F.sum("gmv").alias("gmv"))
-        .withColumns({"gmv": F.zeroifnull("gmv"), "last_month": over_all(F.max("month"))})
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("orders").alias("orders"),
+            F.zeroifnull(F.sum("gmv")).alias("gmv"),
+        )
     )
     to_date = Window.partitionBy("cohort").orderBy("month")
     size, spent = F.first("buyers").over(to_date), F.sum("gmv").over(to_date)
-    filled = fill_gaps(cells, ["cohort"], "month", zeroed=["orders", "gmv"], last=F.col("last_month"))
+    last_month = over_all(F.max("month"))
+    filled = fill_gaps(cells, ["cohort"], "month", zeroed=["orders", "gmv"], last=last_month)
     return filled.select(
         month_at("cohort").alias("cohort_month"),
         (F.col("month") - F.col("cohort")).cast("long").alias("month_offset"),

@@ -112,14 +112,15 @@ def approx_best_sellers(sold_units: DataFrame, min_share: float = 0.01) -> DataF
     )
 
 
-def approx_category_overlap(sold_lines: DataFrame) -> DataFrame:
+def approx_category_overlap(sold_baskets: DataFrame) -> DataFrame:
     """For every two categories, the persons who bought either and those who bought both.
 
     Persons are never paired up. Each category is reduced to one theta sketch, and the sketches, as
     many as the translation table has names, are compared with each other.
     """
     sketches = (
-        sold_lines.where(F.isnotnull(PERSON))
+        sold_baskets.where(F.isnotnull(PERSON))
+        .withColumn("category", F.explode("basket"))
         .groupBy("category")
         .agg(F.theta_sketch_agg(_buyer(), SKETCH_BITS).alias("buyers"))
         .withColumn("position", F.row_number().over(Window.orderBy("category")))

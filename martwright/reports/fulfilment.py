@@ -100,14 +100,11 @@ def rating_delay_regression(orders: DataFrame) -> DataFrame:
     )
 
 
-def express_delivery_candidates(sold_lines: DataFrame, slow_after_days: int = 14) -> DataFrame:
+def express_delivery_candidates(sold_totals: DataFrame, slow_after_days: int = 14) -> DataFrame:
     """Mark the dearer-than-average categories that lose half a point or more to slow delivery."""
-    is_slow = F.when(_is_rated_and_timed(), F.col("delivery_days_actual") > slow_after_days)
-    orders = sold_lines.groupBy("category", "order_id", "review_score", is_slow.alias("slow")).agg(
-        F.sum("price").alias("revenue"), F.count("price").alias("priced")
-    )
-    score, slow = F.col("review_score"), F.col("slow")
-    sums = orders.groupBy("category").agg(
+    score = F.col("review_score")
+    slow = F.when(score.isNotNull(), F.col("delivery_days_actual") > slow_after_days)
+    sums = sold_totals.groupBy("category").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("priced").alias("priced"),
         F.count_if(~slow).alias("fast_orders"),

@@ -46,7 +46,7 @@ def top_states(unit_economics: DataFrame, k: int = 3) -> DataFrame:
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
-    """One location per zip prefix: the median of its distinct points, which outliers cannot move."""
+    """One location per zip prefix: the median of its distinct points, which resists outliers."""
     points = (
         geolocation.selectExpr(
             "geolocation_zip_code_prefix AS zip_code_prefix",
@@ -83,7 +83,11 @@ def shipments(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFr
 
 
 def delivery_by_distance(
-    items: DataFrame, orders: DataFrame, sellers: DataFrame, centroids: DataFrame, band_km: int = 250
+    items: DataFrame,
+    orders: DataFrame,
+    sellers: DataFrame,
+    centroids: DataFrame,
+    band_km: int = 250,
 ) -> DataFrame:
     """Freight, delivery time and rating per band of distance between seller and customer."""
     located = shipments(

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.marts.marketplace import Marketplace
+from martwright.marts.products import sold
 from martwright.reports import baskets
 
 
 def category_cross_sell(spark: SparkSession, source: str) -> DataFrame:
     """Find categories bought in the same order, with support, confidence and lift."""
-    return baskets.category_cross_sell(Marketplace.open(spark, source).sold_lines())
+    market = Marketplace.open(spark, source)
+    return baskets.category_cross_sell(sold(market.category_baskets(), market.orders()))
 
 
 def frequent_category_sets(spark: SparkSession, source: str) -> DataFrame:
     """Find all sets of categories that are often bought in one order."""
-    return baskets.frequent_category_sets(Marketplace.open(spark, source).sold_lines())
+    market = Marketplace.open(spark, source)
+    return baskets.frequent_category_sets(sold(market.category_baskets(), market.orders()))
 
 
 def copurchase_groups(spark: SparkSession, source: str) -> DataFrame:

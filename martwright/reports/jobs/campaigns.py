@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.marts.marketplace import Marketplace
+from martwright.marts.products import sold
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import campaigns
 from martwright.sources.scratch import scratch_scope
@@ -26,7 +27,8 @@ def winback_offers(spark: SparkSession, source: str, target: str | None = None)
     """Store three promo-code categories for each person in the win-back audience."""
     market = Marketplace.open(spark, source)
     audience = campaigns.winback_audience(market.rfm_segments())
-    offers = campaigns.winback_offers(audience, market.sold_lines(person=True))
+    bought = sold(market.category_totals(), market.orders(person=True))
+    offers = campaigns.winback_offers(audience, bought)
     return open_layer(spark, target, CAMPAIGNS).replace("winback_offers", offers)
 
 

@@ -44,13 +44,13 @@ def first_purchase_category(spark: SparkSession, source: str) -> DataFrame:
     """Report how the category of a first order relates to the person coming back."""
     market = Marketplace.open(spark, source)
     orders = market.orders(person=True, amounts="reported")
-    return customers.first_purchase_category(orders, market.categorised_items())
+    return customers.first_purchase_category(orders, market.category_baskets())
 
 
 def next_order_categories(spark: SparkSession, source: str) -> DataFrame:
     """Report what persons buy in their second order given their first, for welcome mails."""
     market = Marketplace.open(spark, source)
-    return customers.next_order_categories(market.orders(person=True), market.categorised_items())
+    return customers.next_order_categories(market.orders(person=True), market.category_baskets())
 
 
 def cohort_lifetime_value(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.marts.marketplace import Marketplace
+from martwright.marts.products import sold
 from martwright.marts.rfm import rfm_measures
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import estimates
@@ -43,5 +44,6 @@ def approx_best_sellers(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_category_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many buyers every two categories share, to size cross-sell audiences."""
-    lines = Marketplace.open(spark, source).sold_lines(person=True)
-    return estimates.approx_category_overlap(lines)
+    market = Marketplace.open(spark, source)
+    baskets = sold(market.category_baskets(), market.orders(person=True))
+    return estimates.approx_category_overlap(baskets)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.marts.funnel import order_funnel
 from martwright.marts.marketplace import Marketplace
+from martwright.marts.products import sold
 from martwright.reports import fulfilment
 from martwright.schema import ORDERS
 
@@ -35,8 +36,9 @@ def rating_delay_regression(spark: SparkSession, source: str) -> DataFrame:
 
 def express_delivery_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Find the high-priced categories whose ratings suffer most from slow delivery."""
-    lines = Marketplace.open(spark, source).sold_lines(prices=True, delivery=True, score=True)
-    return fulfilment.express_delivery_candidates(lines)
+    market = Marketplace.open(spark, source)
+    totals = sold(market.category_totals(prices=True), market.orders(delivery=True, score=True))
+    return fulfilment.express_delivery_candidates(totals)
 
 
 def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:

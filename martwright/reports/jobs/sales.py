@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.marts.jobs import ANALYTICS
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.periods import daily_metrics
-from martwright.marts.products import category_performance
+from martwright.marts.products import category_performance, sold
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import sales
 from martwright.schema import ITEMS, PAYMENTS, SELLERS
@@ -16,8 +16,9 @@ from martwright.sources.store import open_layer
 
 def top_categories(spark: SparkSession, source: str) -> DataFrame:
     """Report the three leading categories by orders, revenue, item price and rating."""
-    lines = Marketplace.open(spark, source).sold_lines(prices=True, score=True)
-    return sales.top_categories(category_performance(lines, list(sales.CATEGORY_RANKINGS)))
+    market = Marketplace.open(spark, source)
+    totals, orders = market.category_totals(prices=True), market.orders(score=True)
+    return sales.top_categories(category_performance(totals, orders, list(sales.CATEGORY_RANKINGS)))
 
 
 def sales_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -28,8 +29,9 @@ def sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def category_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     """Report each category's monthly sales, market share, rank and growth."""
-    lines = Marketplace.open(spark, source).sold_lines(prices=True)
-    return decimals_as_doubles(sales.category_sales_trend(lines))
+    market = Marketplace.open(spark, source)
+    totals = sold(market.category_totals(prices=True), market.orders())
+    return decimals_as_doubles(sales.category_sales_trend(totals))
 
 
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
@@ -40,7 +42,8 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store sales by month, state and category with all subtotals, for dashboard filters."""
-    cube = sales.sales_cube(Marketplace.open(spark, source).sold_lines(prices=True, address=True))
+    market = Marketplace.open(spark, source)
+    cube = sales.sales_cube(sold(market.category_totals(prices=True), market.orders(address=True)))
     return decimals_as_doubles(open_layer(spark, target, ANALYTICS).replace("sales_cube", cube))
 
 

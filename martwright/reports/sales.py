@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.calendar import day_index, month_at, month_index, month_of
 from martwright.functions.ratios import mean, percent, percent_true, ratio
 from martwright.functions.rules import PERSON, PURCHASED_AT, SHIPPED_AT, is_delivered, is_on_time
+from martwright.operators.cubes import cube_with_distinct
 from martwright.operators.frames import over_all, scalar
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import RunningTotal, top_per_group, with_running_totals
@@ -77,12 +78,12 @@ def sales_trend(daily_metrics: DataFrame) -> DataFrame:
     )
 
 
-def category_sales_trend(sold_lines: DataFrame) -> DataFrame:
+def category_sales_trend(sold_totals: DataFrame) -> DataFrame:
     """Every category's sales, market share, rank and growth in every month."""
     sold = (
-        sold_lines.where(F.isnotnull(PURCHASED_AT))
+        sold_totals.where(F.isnotnull(PURCHASED_AT))
         .groupBy("category", month_index(PURCHASED_AT).alias("index"))
-        .agg(F.count("*").alias("items_sold"), F.zeroifnull(F.sum("price")).alias("revenue"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("items_sold", "revenue")))
     )
     grid = fill_gaps(
         sold,
@@ -133,37 +134,28 @@ def product_abc_classes(sold_lines: DataFrame, a_pct: int = 80, b_pct: int = 95)
     ).drop("through", "total")
 
 
-def sales_cube(sold_lines: DataFrame) -> DataFrame:
+def sales_cube(sold_totals: DataFrame) -> DataFrame:
     """Sales for every combination of month, state and category, with all subtotals.
 
-    Distinct orders and persons are exact at every level. A plain cube with two distinct counts
-    would shuffle each line 24 times. An order has one month and one state, though, so it only needs
-    counting with and without its category; the other levels are formed per person afterwards.
+    Orders and persons are exact distinct counts at every level. An order has one month and one
+    state, so across categories it suffices to count it on one of its rows.
     """
-    sums = [F.sum(name).alias(name) for name in ("items_sold", "revenue", "freight")]
-    order = ["order_id", PERSON, "month", "customer_state"]
-    orders = (
-        sold_lines.withColumn("month", month_of(PURCHASED_AT))
-        .groupingSets([[*order, "category"], order], *order, "category")
-        .agg(
-            (F.grouping("category") == 0).alias("by_category"),
-            F.count("*").alias("items_sold"),
-            F.sum("price").alias("revenue"),
-            F.sum("freight_value").alias("freight"),
-        )
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    rows = sold_totals.withColumns(
+        {"month": month_of(PURCHASED_AT), "in_category": F.lit(1), "overall": is_first.cast("int")}
     )
-    buyer = [PERSON, "by_category", "category"]
-    places = [["month", "customer_state"], ["month"], ["customer_state"], []]
-    buyers = orders.groupingSets([buyer + place for place in places], *buyer, *places[0]).agg(
-        (F.grouping("month") == 0).alias("by_month"),
-        (F.grouping("customer_state") == 0).alias("by_state"),
-        F.count("*").alias("orders"),
+    sums = ["items_sold", "revenue", "freight"]
+    dimensions = ["month", "customer_state", "category"]
+    cube = cube_with_distinct(rows, dimensions, PERSON, ["in_category", "overall", *sums])
+    return cube.selectExpr(
+        "by_month",
+        "by_customer_state AS by_state",
+        "by_category",
+        *dimensions,
+        "if(by_category, in_category, overall) AS orders",
+        "distinct_count AS customers",
         *sums,
     )
-    cell = ["by_month", "by_state", "by_category", "month", "customer_state", "category"]
-    return buyers.groupBy(*cell).agg(
-        F.sum("orders").alias("orders"), F.count(PERSON).alias("customers"), *sums
-    )
 
 
 def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A foreign key. The referring column has the name of the parent's key."""
 
     parent: Table
@@ -68,7 +68,7 @@ class Table:
     staging_name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    references: tuple[Reference, ...] = ()
+    foreign_keys: tuple[ForeignKey, ...] = ()
 
     @property
     def quarantine_name(self) -> str:
@@ -150,7 +150,7 @@ PRODUCTS = Table(
         Field("product_width_cm", INTEGER),
     ),
     key=("product_id",),
-    references=(Reference(CATEGORIES, OnDelete.SET_NULL),),
+    foreign_keys=(ForeignKey(CATEGORIES, OnDelete.SET_NULL),),
 )
 
 ORDERS = Table(
@@ -167,7 +167,7 @@ ORDERS = Table(
         Field("order_estimated_delivery_date", WALL_CLOCK),
     ),
     key=("order_id",),
-    references=(Reference(CUSTOMERS, OnDelete.RESTRICT),),
+    foreign_keys=(ForeignKey(CUSTOMERS, OnDelete.RESTRICT),),
 )
 
 ITEMS = Table(
@@ -183,10 +183,10 @@ ITEMS = Table(
         Field("freight_value", MONEY),
     ),
     key=("order_id", "order_item_id"),
-    references=(
-        Reference(ORDERS, OnDelete.CASCADE),
-        Reference(PRODUCTS, OnDelete.RESTRICT),
-        Reference(SELLERS, OnDelete.RESTRICT),
+    foreign_keys=(
+        ForeignKey(ORDERS, OnDelete.CASCADE),
+        ForeignKey(PRODUCTS, OnDelete.RESTRICT),
+        ForeignKey(SELLERS, OnDelete.RESTRICT),
     ),
 )
 
@@ -201,7 +201,7 @@ PAYMENTS = Table(
         Field("payment_value", MONEY),
     ),
     key=("order_id", "payment_sequential"),
-    references=(Reference(ORDERS, OnDelete.CASCADE),),
+    foreign_keys=(ForeignKey(ORDERS, OnDelete.CASCADE),),
 )
 
 REVIEWS = Table(
@@ -217,7 +217,7 @@ REVIEWS = Table(
         Field("review_answer_timestamp", WALL_CLOCK),
     ),
     key=("review_id",),
-    references=(Reference(ORDERS, OnDelete.RESTRICT),),
+    foreign_keys=(ForeignKey(ORDERS, OnDelete.RESTRICT),),
 )
 
 # Tables of one level refer only to earlier levels, so each level can be loaded side by side.

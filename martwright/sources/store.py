@@ -78,10 +78,19 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self._read(name, self.paths(name))
 
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
+    def register(self, database: str) -> None:
+        """Point a catalog view ``<database>.<table>`` at each table, for SQL and BI tools."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
+            types = self._read(name, []).dtypes
+            # The first branch declares the columns, also for a table that has no files.
+            declared = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in types)
+            columns = ", ".join(f"`{column}`" for column, _ in types)
+            branches = [f"SELECT {declared} WHERE false"]
+            branches += [f"SELECT {columns} FROM parquet.`{path}`" for path in self.paths(name)]
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {' UNION ALL '.join(branches)}"
+            )
 
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = T.StructType.fromJson(self._manifest.schemas[name])
@@ -213,3 +222,11 @@ def warehouse_root(spark: SparkSession, target: str | None) -> str:
 def open_layer(spark: SparkSession, target: str | None, layer: str) -> Store:
     """One layer of the warehouse at ``target``, such as ``raw`` or ``analytics``."""
     return Store(spark, f"{warehouse_root(spark, target)}/{layer}")
+
+
+def register_warehouse(spark: SparkSession, target: str) -> None:
+    """Make the published tables available to SQL, as in ``analytics.daily_metrics``."""
+    for layer in Folder(spark, target).children("."):
+        snapshot = open_layer(spark, target, layer).snapshot()
+        if snapshot.tables:
+            snapshot.register(layer)

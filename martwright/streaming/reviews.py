@@ -10,7 +10,7 @@ from martwright.functions.calendar import SECONDS_PER_DAY, day_index, hours_betw
 from martwright.functions.ratios import mean, percent
 from martwright.functions.rules import (
     DELIVERED_AT,
-    PROMISED_AT,
+    arrived_late,
     has_valid_score,
     is_delivered,
     is_detractor,
@@ -76,7 +76,7 @@ def keep_late_delivery_reviews(
         return F.floor(day_index(time) / within_days)
 
     late = (
-        updates.where(is_delivered() & (F.col(DELIVERED_AT) > F.col(PROMISED_AT)))
+        updates.where(is_delivered() & arrived_late())
         .select("order_id", F.col(DELIVERED_AT).alias("delivered_at"))
         .dropna()
         .dropDuplicates()

@@ -198,12 +198,14 @@ class _Draw:
     def order_row(self) -> tuple:
         status = self.of(*["delivered"] * 12, "canceled", "unavailable", "shipped", "Delivered", "")
         bought = self.time()
-        later = (bought + timedelta(days=self.of(-1, 0, 0.5, 7, 14, 14.5, 21, 30, 45)) for _ in "1234")
+        waits = (self.of(-1, 0, 0.5, 7, 14, 14.5, 21, 30, 45) for _ in range(4))
+        later = (bought + timedelta(days=wait) for wait in waits)
         return self.order(), self.customer(), status, bought, *later
 
     def item_row(self) -> tuple:
         position, product = self.of(1, 2, 3, 4), self.key("p", 30)
-        return self.order(), position, product, self.seller(), self.time(), self.amount(), self.amount()
+        line = self.order(), position, product, self.seller(), self.time()
+        return *line, self.amount(), self.amount()
 
     def payment_row(self) -> tuple:
         kind = self.of("voucher", "VOUCHER", "credit_card", "t" * 21)

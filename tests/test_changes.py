@@ -14,12 +14,8 @@ from tests.support import assert_rows, query, write_delivery
 def instalments(tmp_path_factory):
     """The messy delivery three times over, each with a third of the feed."""
     rows = messy_rows(seed=1)
-    return [
-        write_delivery(
-            tmp_path_factory.mktemp("instalment"), {**rows, ORDER_UPDATES: rows[ORDER_UPDATES][n::3]}
-        )
-        for n in range(3)
-    ]
+    parts = [{**rows, ORDER_UPDATES: rows[ORDER_UPDATES][n::3]} for n in range(3)]
+    return [write_delivery(tmp_path_factory.mktemp("instalment"), part) for part in parts]
 
 
 @pytest.mark.parametrize("job", [changes.upsert_orders, changes.refresh_daily_metrics])
@@ -57,9 +53,14 @@ def test_only_touched_dates_are_recomputed(spark, six_orders, tmp_path, target):
         (2, "2018-03-01", "o6", "c6", "delivered", "2018-02-05"),
     ]
     # Without any items, every date that is recomputed loses its GMV.
-    changes.refresh_daily_metrics(spark, write_delivery(tmp_path / "feed", {ORDER_UPDATES: feed}), target)
+    feed_only = write_delivery(tmp_path / "feed", {ORDER_UPDATES: feed})
+    changes.refresh_daily_metrics(spark, feed_only, target)
     mart = open_layer(spark, target, changes.INCREMENTAL).read("daily_metrics")
     assert_rows(
         mart.selectExpr("string(date)", "orders", "gmv", "refreshed"),
-        [("2017-01-01", 1, 660, False), ("2017-01-20", 1, None, False), ("2018-02-05", 2, None, True)],
+        [
+            ("2017-01-01", 1, 660, False),
+            ("2017-01-20", 1, None, False),
+            ("2018-02-05", 2, None, True),
+        ],
     )

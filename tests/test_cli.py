@@ -31,6 +31,15 @@ def test_options_target_and_output_reach_the_job(spark, six_orders, tmp_path, ta
     assert len(open_layer(spark, target, "analytics").snapshot().tables) == 12
 
 
+def test_the_warehouse_answers_sql(spark, six_orders, target, capsys):
+    main(["run", "load_raw_layer", six_orders, "--target", target])
+    main(["run", "monthly_metrics", f"{target}/raw", "--target", target])
+    statement = "SELECT (SELECT count(*) FROM raw.orders), sum(gmv) FROM analytics.monthly_metrics"
+    capsys.readouterr()
+    main(["sql", target, statement])
+    assert "|6|792.00|" in capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [(["no_such_job", "x"], "no job named"), (["repeat_rate", "x", "--target", "y"], "'target'")],

@@ -84,7 +84,8 @@ def test_fields_bind_by_position(spark, tmp_path, line_end, multiline):
 
 
 @pytest.mark.parametrize(
-    "record", ["o,1,card,1,1.00,extra", "o,1,card", "o,one,card,1,1", 'o,"",card,1,1', 'o,1,"ca"rd,1,1']
+    "record",
+    ["o,1,card,1,1.00,extra", "o,1,card", "o,one,card,1,1", 'o,"",card,1,1', 'o,1,"ca"rd,1,1'],
 )
 def test_one_bad_record_fails_the_file(spark, tmp_path, record):
     file = tmp_path / "payments.csv"
@@ -139,7 +140,8 @@ def test_a_refused_file_stages_no_row(spark, tmp_path, target):
 def test_review_text_stays_intact_beside_a_bad_record(spark, tmp_path, target):
     texts = [None, *AWKWARD_TEXTS, LONG_TEXT]
     records = [csv_record((None, "o1", 10, None, text, None, None)) for text in texts]
-    source = deliver(tmp_path / "delivery", {("r.csv", REVIEWS.staging_name): [*records, "r,o,x,,,,"]})
+    records.append("r,o,x,,,,")
+    source = deliver(tmp_path / "delivery", {("r.csv", REVIEWS.staging_name): records})
     reviews = read_review_csv(spark, source, target)
     assert_rows(reviews.select("record_no", "review_comment_message"), enumerate(texts, 2))
     rejected = open_layer(spark, target, "staging").read("rejected_review_records")

@@ -99,7 +99,7 @@ def test_best_sellers(spark, source):
 def test_best_sellers_among_far_more_products_than_counters(spark):
     units = spark.range(400_000).selectExpr(
         "TIMESTAMP_NTZ '2024-01-01' AS order_purchase_timestamp",
-        "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 202 = 1 THEN 'out' ELSE string(id) END product_id",
+        "if(id % 100 = 0, 'in', if(id % 202 = 1, 'out', string(id))) AS product_id",
     )
     (leader,) = estimates.approx_best_sellers(units).collect()
     assert leader.product_id == "in"
@@ -119,22 +119,25 @@ def assert_overlaps(found, buyers):
 @ALL
 def test_category_overlap(spark, source):
     buyers = defaultdict(set)
-    for category, person in query(source, "sold_lines", "SELECT category, customer_unique_id FROM t"):
-        if person is not None:
-            buyers[category].add(person)
+    known = "SELECT category, customer_unique_id FROM t WHERE customer_unique_id IS NOT NULL"
+    for category, person in query(source, "sold_lines", known):
+        buyers[category].add(person)
     assert_overlaps(jobs.approx_category_overlap(spark, source), buyers)
 
 
 def test_category_overlap_of_far_more_buyers_than_a_sketch_holds(spark):
-    lines = spark.range(600_000).selectExpr("string(id) customer_unique_id", "explode(array(1, 2, 3))")
-    lines = lines.where("customer_unique_id % col = 0").selectExpr("*", "string(col) AS category")
+    baskets = spark.range(600_000).selectExpr(
+        "string(id) AS customer_unique_id",
+        "filter(array('1', '2', '3'), n -> id % n = 0) AS basket",
+    )
     buyers = {str(step): set(range(0, 600_000, step)) for step in (1, 2, 3)}
-    assert_overlaps(estimates.approx_category_overlap(lines), buyers)
+    assert_overlaps(estimates.approx_category_overlap(baskets), buyers)
 
 
 @ALL
 def test_every_segment_and_score_gets_its_share_of_controls(spark, source):
-    persons = query(source, "rfm_segments", "SELECT customer_unique_id, segment, r_score, m_score FROM t")
+    groups = "SELECT customer_unique_id, segment, r_score, m_score FROM t"
+    persons = query(source, "rfm_segments", groups)
     drawn = campaign_holdout(spark, source)
     assert_rows(drawn.drop("arm"), [row[:2] for row in persons])
     assert_rows(campaigns.campaign_holdout(drawn.repartition(5)), drawn.collect())

@@ -1,7 +1,5 @@
 """Deduplication, the two loading policies, and deletions."""
 
-import pytest
-
 from martwright import Marketplace, open_layer
 from martwright.operators.dedup import insert_if_absent, least_per_key
 from martwright.plans import checks

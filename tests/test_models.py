@@ -1,5 +1,6 @@
 """The models: right rows and splits, accuracy on held-out rows, and nothing learned from those."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -57,7 +58,7 @@ def area_under_curve(rows):
     positive, negative = (
         np.sort([row.probability for row in rows if row[2] == label]) for label in (True, False)
     )
-    below = np.searchsorted(negative, positive, "left") + np.searchsorted(negative, positive, "right")
+    below = sum(np.searchsorted(negative, positive, side) for side in ("left", "right"))
     return below.sum() / (2 * len(positive) * len(negative))
 
 
@@ -95,9 +96,9 @@ def test_what_happens_to_test_orders_changes_no_prediction(spark, job, messy, tm
     assert tested
 
     def delayed(order):
-        later = (time and time + timedelta(days=40) for time in order[4:7])
-        has_positive_duration = None not in (order[3], order[6]) and order[6] > order[3]
-        return (*order[:4], *later, order[7]) if order[0] in tested and has_positive_duration else order
+        if order[0] not in tested:
+            return order
+        return (*order[:4], *(time and time + timedelta(days=40) for time in order[4:7]), order[7])
 
     rows = messy_rows(seed=1)
     rows[ORDERS] = list(map(delayed, query(messy, "unique_orders")))
@@ -108,11 +109,23 @@ def test_what_happens_to_test_orders_changes_no_prediction(spark, job, messy, tm
         assert row[3:] == pytest.approx(predictions[row.order_id], rel=1e-6)
 
 
+def test_an_open_order_gets_the_risk_it_will_be_judged_by(spark, messy, tmp_path, target):
+    judged = jobs.late_delivery_model(spark, messy, target).select("order_id", "probability")
+    known = dict(judged.collect())
+    rows = messy_rows(seed=1)
+    rows[ORDERS] = [
+        (*order[:2], "shipped" if order[0] in known else "canceled", *order[3:6], None, order[7])
+        for order in query(messy, "unique_orders")
+    ]
+    risks = jobs.open_order_risk(spark, write_delivery(tmp_path / "reopened", rows), target)
+    assert_rows(risks.select("order_id", "probability"), known.items())
+
+
 def test_a_stored_model_scores_new_text_whatever_its_case(spark, sample, target):
     jobs.review_text_model(spark, sample, target)
     model = jobs.load_model(open_layer(spark, target, "models").snapshot(), "review_text")
     # Made-up reviews; the last hides its complaint behind a long preamble.
-    messages = ["the parcel never turned up", "  THE Parcel NEVER turned up ", "the finish is lovely"]
+    messages = ["the box never turned up", "  THE Box NEVER turned up ", "the finish is lovely"]
     messages += ["hm " * 5000 + ending for ending in messages[1:]]
     rows = [(str(n), None, None, None, message) for n, message in enumerate(messages)]
     examples = reviews.detractor_examples(spark.createDataFrame(arrow_rows(REVIEWS, rows)))
@@ -232,8 +245,41 @@ def test_demand_forecast(spark, source, large_sample):
 
 def test_the_forecast_learns_nothing_from_its_horizon(spark, sample):
     market = Marketplace.open(spark, sample)
-    lines = market.lines(market.orders())
-    forecast = demand.category_demand_forecast(lines).drop("actual_units").collect()
+    totals, orders = market.category_totals(), market.orders()
+    forecast = demand.category_demand_forecast(totals, orders).drop("actual_units").collect()
     start = min(row.week for row in forecast)
-    doubled = lines.union(lines.where(f"order_purchase_timestamp >= TIMESTAMP_NTZ '{start}'"))
-    assert_rows(demand.category_demand_forecast(doubled).drop("actual_units"), forecast)
+    doubled = orders.union(orders.where(f"order_purchase_timestamp >= TIMESTAMP_NTZ '{start}'"))
+    assert_rows(demand.category_demand_forecast(totals, doubled).drop("actual_units"), forecast)
+
+
+@ALL
+def test_theme_shares_add_up_in_every_month(spark, source):
+    shares = Counter()
+    for row in jobs.complaint_topics(spark, source).collect():
+        shares[row.month, row.late_delivery, row.reviews] += row.share_pct
+    assert list(shares.values()) == pytest.approx([100] * len(shares))
+
+
+def test_planted_themes_are_found_and_tied_to_lateness(spark, tmp_path):
+    draw = random.Random(0)
+    # Made-up complaints: late orders draw on one vocabulary, and punctual ones on another.
+    vocabularies = {
+        True: "courier depot waiting weeks tracking missing".split(),
+        False: "cracked flimsy colour broken scratched faulty".split(),
+    }
+    rows = {ORDERS: [], REVIEWS: []}
+    for number in range(200):
+        late, key = number % 2 == 0, str(number)
+        arrival = "2024-01-20" if late else "2024-01-05"
+        rows[ORDERS].append((key, None, "delivered", None, None, None, arrival, "2024-01-10"))
+        message = "The " + " and ".join(draw.sample(vocabularies[late], 4))
+        rows[REVIEWS].append((key, key, 1, None, message, "2024-01-21"))
+        rows[REVIEWS].append((f"praise{key}", key, 5, None, "wonderful", "2024-01-21"))
+    market = Marketplace.open(spark, write_delivery(tmp_path / "planted", rows))
+
+    themes = reviews.complaint_topics(market.table(REVIEWS), market.table(ORDERS), topics=2)
+    found = {
+        row.late_delivery: (row.reviews, set(row.top_words.split(", ")))
+        for row in themes.where("share_pct > 80").collect()
+    }
+    assert found == {late: (100, set(words)) for late, words in vocabularies.items()}

@@ -33,7 +33,8 @@ def test_runs_are_joined_up_across_slices(spark, slices):
 
 def test_gaps_repeat_the_row_before_with_zeroes(spark):
     series = spark.createDataFrame(
-        [("a", 2, 5, "x"), ("a", 4, 7, "y"), (None, 5, 1, "z")], "g string, t int, n int, tag string"
+        [("a", 2, 5, "x"), ("a", 4, 7, "y"), (None, 5, 1, "z")],
+        "g string, t int, n int, tag string",
     )
     filled = fill_gaps(series, ["g"], "t", zeroed=["n"], first=F.lit(1), last=F.lit(5))
     own = [(1, 0, "x"), (2, 5, "x"), (3, 0, "x"), (4, 7, "y"), (5, 0, "y")]

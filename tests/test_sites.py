@@ -63,7 +63,8 @@ def test_warehouse_sites_are_nearly_the_best(spark, source):
         source,
         "delivered_orders",
         f"""SELECT customer_state, lat, lng, count(*)
-            FROM t JOIN ({definition("zip_centroids")}) ON zip_code_prefix = customer_zip_code_prefix
+            FROM t
+            JOIN ({definition("zip_centroids")}) ON zip_code_prefix = customer_zip_code_prefix
             WHERE customer_state IS NOT NULL GROUP BY ALL""",
     )
     assert_nearly_best(warehouse_sites(spark, source).collect(), located)

@@ -73,8 +73,8 @@ def test_append_keeps_earlier_rows_and_their_columns(spark, store):
         assert_rows(change.append("a", spark.range(5, 6)), [(5,)])
         with pytest.raises(ValueError, match="columns"):
             change.append("a", spark.range(1).toDF("other"))
-    store.snapshot().create_views()
-    assert_rows(spark.sql("SELECT * FROM a"), [(0,), (5,)])
+    store.snapshot().register("appended")
+    assert_rows(spark.table("appended.a"), [(0,), (5,)])
 
 
 def test_split_empties_a_table_that_gets_no_rows(spark, store):
@@ -85,6 +85,9 @@ def test_split_empties_a_table_that_gets_no_rows(spark, store):
     assert_rows(store.read("good"), [(0,), (1,)])
     assert store.read("bad").columns == ["id", "reason"]
     assert store.read("bad").isEmpty()
+    store.snapshot().register("split")
+    assert_rows(spark.table("split.good"), [(0,), (1,)])
+    assert spark.table("split.bad").dtypes == [("id", "bigint"), ("reason", "string")]
 
 
 def test_a_missing_table_is_named(store):

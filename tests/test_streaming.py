@@ -99,7 +99,7 @@ def test_each_sound_item_key_is_loaded_once(spark, landing, messy, target, monke
     }
     assert_rows(loaded.select(*ITEMS.key), {row[:2] for row in sound})
     assert set(map(tuple, loaded.collect())) <= sound
-    quarantine = open_layer(spark, target, "live/order_items").read(ITEMS.quarantine_name)
+    quarantine = open_layer(spark, target, "live_order_items").read(ITEMS.quarantine_name)
     assert_rows(quarantine.drop("reason"), [row for row in rows[ITEMS] if row not in sound])
 
 
