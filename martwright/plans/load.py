@@ -59,8 +59,9 @@ def load_with_quarantine(staged: Reader, store: Store) -> DataFrame:
                 candidates(staged, table), table, lambda parent: raw.read(parent.name)
             )
             destination = F.when(F.isnull("reason"), table.name).otherwise(table.quarantine_name)
+            routed = judged.withColumn(DESTINATION, destination)
             stored = raw.split(
-                judged.withColumn(DESTINATION, destination),
+                routed.sortWithinPartitions(DESTINATION, *table.searched_by),
                 {table.name: table.columns, table.quarantine_name: [*table.columns, "reason"]},
             )
             return _account(stored, table)
@@ -89,7 +90,8 @@ def load_all_or_nothing(staged: Reader, store: Store) -> DataFrame:
     if published:
         tables = {}
         for table in RAW_TABLES:
-            rows = tables[table.name] = offered[table].select(*table.columns)
+            rows = offered[table].select(*table.columns)
+            tables[table.name] = rows.sortWithinPartitions(*(table.searched_by or table.key))
             tables[table.quarantine_name] = rows.limit(0).withColumn("reason", F.lit(""))
         with store.transaction() as raw:
             raw.replace_all(tables)

@@ -62,13 +62,18 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table, known as ``staging_name`` when delivered and as ``name`` once loaded."""
+    """A table, known as ``staging_name`` when delivered and as ``name`` once loaded.
+
+    Loaded files are sorted by the columns the table is most often ``searched_by``, so that
+    Parquet's statistics let a filter skip most of each file.
+    """
 
     name: str
     staging_name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    searched_by: tuple[str, ...] = ()
 
     @property
     def quarantine_name(self) -> str:
@@ -109,6 +114,7 @@ CUSTOMERS = Table(
         Field("customer_state", TEXT, STATE_LENGTH),
     ),
     key=("customer_id",),
+    searched_by=("customer_zip_code_prefix",),
 )
 
 SELLERS = Table(
@@ -121,6 +127,7 @@ SELLERS = Table(
         Field("seller_state", TEXT, STATE_LENGTH),
     ),
     key=("seller_id",),
+    searched_by=("seller_zip_code_prefix",),
 )
 
 GEOLOCATION = Table(
@@ -133,6 +140,7 @@ GEOLOCATION = Table(
         Field("geolocation_city", TEXT, NAME_LENGTH),
         Field("geolocation_state", TEXT, STATE_LENGTH),
     ),
+    searched_by=("geolocation_zip_code_prefix",),
 )
 
 PRODUCTS = Table(
@@ -168,6 +176,7 @@ ORDERS = Table(
     ),
     key=("order_id",),
     foreign_keys=(ForeignKey(CUSTOMERS, OnDelete.RESTRICT),),
+    searched_by=("order_purchase_timestamp",),
 )
 
 ITEMS = Table(
@@ -188,6 +197,7 @@ ITEMS = Table(
         ForeignKey(PRODUCTS, OnDelete.RESTRICT),
         ForeignKey(SELLERS, OnDelete.RESTRICT),
     ),
+    searched_by=("seller_id", "product_id"),
 )
 
 PAYMENTS = Table(
@@ -218,6 +228,7 @@ REVIEWS = Table(
     ),
     key=("review_id",),
     foreign_keys=(ForeignKey(ORDERS, OnDelete.RESTRICT),),
+    searched_by=("review_score",),
 )
 
 # Tables of one level refer only to earlier levels, so each level can be loaded side by side.

@@ -1,12 +1,14 @@
 """CSV exports, read and written so that no value changes on the way.
 
 The dialect is that of RFC 4180 with a header. An empty field is null, a quoted empty field is the
-empty string, quotes are doubled, and a backslash is an ordinary character.
+empty string, quotes are doubled, and a backslash is an ordinary character. Lines are written with a
+line feed. Files whose lines end in CR LF are read too, but there a quoted CR LF becomes a line feed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,25 @@ def read_typed_csv(
     return texts.select(*(_typed(field) for field in schema))
 
 
+def require_closed_quotes(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Raise if a file holds an odd number of quotes.
+
+    Spark's parser would take everything after an unclosed quote for one field, and so lose the
+    records in it without a word. Counting works on plain lines, so files are split among tasks.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unclosed = (
+        spark.read.text(list(paths))
+        .where(F.col("value").contains('"'))
+        .groupBy("_metadata.file_path")
+        .agg(F.sum(quotes).alias("quotes"))
+        .where("quotes % 2 = 1")
+        .first()
+    )
+    if unclosed:
+        raise ValueError(f"{unclosed.file_path} has a stray or unclosed quote")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Export to a new folder from which :func:`read_typed_csv` gives back the same rows."""
     df.write.options(

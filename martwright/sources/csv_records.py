@@ -69,10 +69,11 @@ def file_verdicts(judged: DataFrame) -> DataFrame:
     """One row per file, which is ``accepted`` only if none of its records is bad."""
     records, accepted = F.count_if(is_data()), F.count("reason") == 0
     nulls = F.when(is_data(), F.size(F.filter("fields", F.isnull))).otherwise(0)
+    bad_position = F.when(F.isnotnull("reason"), F.col("record_no"))
     return judged.groupBy(*FILE).agg(
         records.alias("records"),
         F.count("reason").alias("bad_records"),
-        F.min(F.when(F.isnotnull("reason"), F.col("record_no"))).alias("first_bad_record"),
+        F.min(bad_position).cast("long").alias("first_bad_record"),
         accepted.alias("accepted"),
         F.when(accepted, records).otherwise(0).alias("staged_rows"),
         F.when(accepted, F.sum(nulls)).otherwise(0).alias("null_fields"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.schema import Table
 
 
-def staged_path(source: str, table: Table) -> str:
-    """Where a delivery keeps a table: one Parquet file, or a folder of them."""
-    return f"{str(source).rstrip('/')}/{table.staging_name}.parquet"
+def staged_path(source: str, table: Table, extension: str = "parquet") -> str:
+    """Where a delivery keeps a table: one file, or a folder of them."""
+    return f"{str(source).rstrip('/')}/{table.staging_name}.{extension}"
 
 
 def read_staged(spark: SparkSession, source: str, table: Table) -> DataFrame:

@@ -11,13 +11,13 @@ from martwright.plans.publish import dashboard_datasets, publish_reports
 from martwright.plans.rebuild import CONTROL_COLUMNS, build_marts, full_refresh
 from martwright.schema import RAW_TABLES
 from martwright.sources.csv_files import write_csv
-from martwright.sources.staging import read_staged
+from martwright.sources.staging import read_staged, staged_path
 from tests.support import assert_rows, at, on_deliveries, query, write_delivery
 
 
 def export(spark, source, folder):
     for table in RAW_TABLES:
-        write_csv(read_staged(spark, source, table), f"{folder}/{table.staging_name}.csv")
+        write_csv(read_staged(spark, source, table), staged_path(folder, table, "csv"))
     return str(folder)
 
 
@@ -46,11 +46,21 @@ def test_full_refresh_builds_marts_from_loaded_rows_only(spark, source, tmp_path
     )
 
 
-def test_an_unreadable_record_replaces_nothing(spark, six_orders, tmp_path, target):
+# Deliberately corrupt files.
+@pytest.mark.parametrize(
+    ("table", "text", "complaint"),
+    [
+        ("payments_stg", "a,b,c,d,e\no1,3,card,1,a lot\n", "payment_value is not a valid"),
+        ("categories_stg", 'a,b\nk1,"open\nk2,swallowed\n', "more.csv has a stray or unclosed"),
+    ],
+    ids=["wrong type", "unclosed quote"],
+)
+def test_an_unreadable_record_replaces_nothing(
+    spark, six_orders, tmp_path, target, table, text, complaint
+):
     exports = export(spark, six_orders, tmp_path / "csv")
-    # A deliberately corrupt file.
-    Path(exports, "payments_stg.csv", "more.csv").write_text("a,b,c,d,e\no1,3,card,1,a lot\n")
-    with pytest.raises(Exception, match="payment_value is not a valid"):
+    Path(exports, f"{table}.csv", "more.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
         full_refresh(spark, exports, target)
     assert open_layer(spark, target, "raw").snapshot().tables == []
 
