@@ -27,20 +27,22 @@ def fit_clusters(measures: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     points = measures.select(_point().alias("point")).dropna()
     axes = [F.col("point")[axis] for axis in _AXES]
     spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(1) for axis in axes]
-    moments = points.agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*spreads)).first()
-    size, mean, scale = moments[0], F.lit(moments[1]).cast("array<double>"), F.lit(moments[2])
+    moments = points.agg(F.array(*map(F.avg, axes)), F.array(*spreads)).first()
+    mean, scale = (F.lit(values).cast("array<double>") for values in moments)
 
-    centres = []
-    if size:
-        middle = array_to_vector(F.array(*map(F.avg, axes)))
-        cells = materialize(
-            points.withColumn("point", _standardised(F.col("point"), mean, scale))
-            .groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in axes)).alias("cell"))
-            .agg(F.count("*").alias("persons"), middle.alias("features"))
-        )
+    middle = array_to_vector(F.array(*map(F.avg, axes)))
+    cells = materialize(
+        points.withColumn("point", _standardised(F.col("point"), mean, scale))
+        .groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in axes)).alias("cell"))
+        .agg(F.count("*").alias("persons"), middle.alias("features"))
+    )
+    occupied = cells.count()
+    if occupied > k:
         learner = KMeans(k=k, seed=seed, weightCol="persons", maxIter=100, tol=5e-3)
-        found = learner.fit(for_iterating(cells, cells.count())).clusterCenters()
-        centres = sorted((centre.tolist() for centre in found), key=lambda centre: -centre[2])
+        found = learner.fit(for_iterating(cells, occupied)).clusterCenters()
+    else:
+        found = [cell.features for cell in cells.collect()]
+    centres = sorted((centre.tolist() for centre in found), key=lambda centre: -centre[2])
     return measures.sparkSession.range(0, 1, numPartitions=1).select(
         mean.alias("mean"),
         scale.alias("scale"),

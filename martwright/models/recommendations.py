@@ -32,9 +32,9 @@ _STRETCH = 4096
 def product_recommendations(history: DataFrame, k: int = 10) -> DataFrame:
     """For each person in the lines of ``history``, the ``k`` best products they have not bought."""
     bought = materialize(history.select(PERSON, "product_id", "category").distinct())
-    offers = lookup(
-        _places_to_look(bought, k), _shelves(bought), ["shelf", "place"], "inner", nulls_match=True
-    )
+    # A left join, because Spark underrates the exploded places and must not broadcast them.
+    shelves = materialize(_shelves(bought))
+    offers = lookup(_places_to_look(bought, k), shelves, ["shelf", "place"], nulls_match=True)
     taste = F.col("own_in_category") * F.col("category_share") + PRIOR * F.col("market_share")
     scored = union_all(
         [
@@ -46,7 +46,7 @@ def product_recommendations(history: DataFrame, k: int = 10) -> DataFrame:
     candidates = (
         scored.groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
-        .where("owned = 0")
+        .where("owned = 0 AND score IS NOT NULL")
     )
     best = top_per_group(candidates, [PERSON], [F.desc("score"), "product_id"], k)
     return best.select(PERSON, "rank", "product_id", "score")

@@ -25,14 +25,14 @@ def lookup(
     Adaptive execution spreads an oversized partition over many tasks, but only if both sides come
     straight from a shuffle and no later step counts on the join's partitioning. A plain join to a
     freshly deduplicated table reuses that table's partitioning and is therefore never split. Here
-    each key is wrapped in ``greatest(key, key)``, the same value under an expression that no
-    neighbouring step is partitioned by, so both conditions always hold.
+    ``greatest(key, key)`` is joined to ``least(key, key)``: the same values, under expressions that
+    no neighbouring step is partitioned by, so both conditions hold.
     """
     keys = [on] if isinstance(on, str) else list(on)
     matched = {key: f"_matched_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(
-        f"greatest(`{key}`, `{key}`) {equals} greatest(`{other}`, `{other}`)"
+        f"greatest(`{key}`, `{key}`) {equals} least(`{other}`, `{other}`)"
         for key, other in matched.items()
     )
     joined = facts.join(dimension.withColumnsRenamed(matched), F.expr(condition), how)

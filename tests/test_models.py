@@ -9,7 +9,7 @@ import pytest
 
 from martwright import Marketplace, open_layer
 from martwright.definitions import definition
-from martwright.models import demand, jobs, linear, recommendations, reviews
+from martwright.models import clusters, demand, jobs, linear, recommendations, reviews
 from martwright.schema import ORDERS, REVIEWS
 from tests.deliveries import messy_rows
 from tests.support import arrow_rows, assert_rows, on_deliveries, query, write_delivery
@@ -210,6 +210,12 @@ def test_clusters_are_tight_and_settled(spark, source, large_sample):
         assert own.sum() <= 0.35 * (points**2).sum()
 
 
+def test_persons_who_are_all_alike_form_one_cluster(spark):
+    alike = spark.range(9).selectExpr("30 AS recency_days", "1 AS frequency", "9.99 AS monetary")
+    found = clusters.with_clusters(alike, clusters.fit_clusters(alike))
+    assert_rows(found.select("cluster"), [(1,)] * 9)
+
+
 @ALL
 def test_demand_forecast(spark, source, large_sample):
     sold = query(

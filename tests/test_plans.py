@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright import Marketplace
 from martwright.marts.orders import with_customer
 from martwright.operators.dedup import least_per_key
+from martwright.operators.joins import enrich
 from martwright.operators.ranking import top_per_group
 from martwright.plans.load import load_raw_layer
 from martwright.reports.jobs.fulfilment import rating_by_delivery_time
@@ -45,6 +46,12 @@ def test_a_join_to_a_deduplicated_table_splits_the_hot_key(spark, orders):
     assert "skew=true" in executed_plan(by_account)
 
 
+def test_a_hot_key_in_a_large_batch_is_split_too(spark, orders):
+    customers = spark.range(SIZE).selectExpr("string(id) AS customer_id", "id AS number")
+    enriched = enrich(orders, customers, "customer_id")
+    assert "skew=true" in executed_plan(enriched.agg(F.max("order_id"), F.max("number")))
+
+
 def test_repeats_are_reduced_before_the_only_shuffle(orders):
     _, before_shuffle = executed_plan(least_per_key(orders, ["customer_id"])).split("Exchange")
     assert "partial_min" in before_shuffle
