@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.marts import cohorts, funnel, operations, periods, products
 from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import decimals_as_doubles
@@ -16,8 +17,6 @@ from martwright.schema import ORDERS
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import open_layer
 
-ANALYTICS = "analytics"
-
 
 def orders_enriched(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one wide row per order: customer, delivery, reported amounts, payment and review."""
@@ -62,10 +61,12 @@ def customer_cohorts(spark: SparkSession, source: str, target: str | None = None
     return _publish("customer_cohorts", cohorts.customer_cohorts(orders), target)
 
 
-def cohort_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def cohort_activity(
+    spark: SparkSession, source: str, target: str | None = None, *, wrap_months: bool = True
+) -> DataFrame:
     """Store how many persons of each cohort bought in each later month."""
     orders = Marketplace.open(spark, source).orders(person=True)
-    return _publish("cohort_activity", cohorts.cohort_activity(orders), target)
+    return _publish("cohort_activity", cohorts.cohort_activity(orders, wrap_months), target)
 
 
 def order_funnel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -90,7 +91,7 @@ def category_performance(spark: SparkSession, source: str, target: str | None =
 
 def unit_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store revenue, delivery cost and margin per month and customer state."""
-    orders = Marketplace.open(spark, source).orders(address=True, amounts="reported")
+    orders = Marketplace.open(spark, source).orders(state=True, amounts="reported")
     return _publish("unit_economics", operations.unit_economics(orders), target)
 
 
@@ -101,4 +102,5 @@ def satisfaction_metrics(spark: SparkSession, source: str, target: str | None =
 
 
 def _publish(name: str, mart: DataFrame, target: str | None) -> DataFrame:
-    return decimals_as_doubles(open_layer(mart.sparkSession, target, ANALYTICS).replace(name, mart))
+    analytics = open_layer(mart.sparkSession, target, layers.ANALYTICS)
+    return decimals_as_doubles(analytics.replace(name, mart))

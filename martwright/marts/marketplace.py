@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.marts import orders as order_mart
 from martwright.marts import products as product_mart
@@ -24,43 +25,63 @@ from martwright.schema import (
     Table,
 )
 from martwright.sources.staging import read_staged
-from martwright.sources.store import Snapshot, Store
+from martwright.sources.store import Snapshot, Store, open_layer
 
 Amounts = Literal["reported", "true"]
 
 
 class Marketplace:
-    """Lazy views of one delivery or of a loaded raw layer.
+    """Lazy views of a delivery or of a warehouse.
 
     A view reads, deduplicates and joins only the parts it is asked for, so a question about persons
-    never touches items, and one about scores never shuffles review texts.
+    never touches items, and one about scores never shuffles review texts. Where a stored mart was
+    built from the very same raw tables and holds the answer, it is read instead.
     """
 
-    def __init__(self, read: Callable[[Table], DataFrame], unique: bool = False):
-        """``read`` gives a table's rows; ``unique`` promises that they have one row per key."""
+    def __init__(
+        self,
+        read: Callable[[Table], DataFrame],
+        load_id: str | None = None,
+        marts: Snapshot | None = None,
+    ):
+        """``read`` gives a table's rows. Tables with a ``load_id`` are known to have no repeats."""
         self.read = read
-        self._unique = unique
+        self._load_id = load_id
+        self._marts = marts
 
     @classmethod
     def open(cls, spark: SparkSession, source: str) -> Marketplace:
-        """Open a folder of delivered Parquet tables, or a warehouse's staging or raw layer."""
-        stored = Store(spark, source).snapshot()
-        if ORDERS.name in stored:
-            return cls.loaded(stored)
-        if ORDERS.staging_name in stored:
-            return cls(lambda table: stored.read(table.staging_name))
+        """Open a folder of delivered Parquet tables, a warehouse, or one layer of a warehouse."""
+        layer = Store(spark, source).snapshot()
+        if ORDERS.name in layer:
+            return cls.loaded(layer)
+        if ORDERS.staging_name in layer:
+            return cls(lambda table: layer.read(table.staging_name))
+        raw = open_layer(spark, source, layers.RAW).snapshot()
+        if ORDERS.name in raw:
+            return cls.loaded(raw, open_layer(spark, source, layers.ANALYTICS).snapshot())
         return cls(lambda table: read_staged(spark, source, table))
 
     @classmethod
-    def loaded(cls, raw: Snapshot) -> Marketplace:
-        """A loaded raw layer, which needs no deduplication."""
-        return cls(lambda table: raw.read(table.name), unique=True)
+    def loaded(cls, raw: Snapshot, marts: Snapshot | None = None) -> Marketplace:
+        return cls(lambda table: raw.read(table.name), raw.id, marts)
+
+    def provenance(self, amounts: Amounts) -> str | None:
+        """The mark of a mart built from these tables. A delivery has none, as it can change."""
+        return self._load_id and f"{amounts} amounts of load {self._load_id}"
+
+    def current_marts(self, *names: str, amounts: Amounts | None = None) -> Snapshot | None:
+        """The stored marts, if the named ones were built from these tables, with these amounts."""
+        usable = {self.provenance(kind) for kind in get_args(Amounts) if amounts in (None, kind)}
+        if self._marts and all(self._marts.marks.get(name) in usable for name in names):
+            return self._marts
+        return None
 
     def table(self, table: Table, *columns: str) -> DataFrame:
         """A table without repeated rows or keys: all columns, or the key and the given ones."""
         wanted = [*table.key, *columns] if columns else table.columns
         rows = self.read(table)
-        if self._unique:
+        if self._load_id:
             return rows.selectExpr(*wanted)
         if not table.key:
             return dedup_rows(rows).selectExpr(*wanted)
@@ -72,22 +93,32 @@ class Marketplace:
         self,
         *,
         person: bool = False,
+        state: bool = False,
         address: bool = False,
         delivery: bool = False,
+        timeline: bool = False,
         score: bool = False,
         amounts: Amounts | None = None,
     ) -> DataFrame:
         """Orders of any status, with id, account, status, purchase time and the chosen parts.
 
         :param person: add ``customer_unique_id``.
+        :param state: add the person and ``customer_state``.
         :param address: add the person and the account's zip prefix, city and state.
-        :param delivery: add the order's later times and its actual and promised delivery days.
+        :param delivery: add the actual and the promised delivery, as times and in days.
+        :param timeline: add the delivery and the times of approval and handover.
         :param score: add the highest valid ``review_score``.
         :param amounts: add the order's value, freight, total and item count, as reported or true.
         """
         if amounts not in (None, "reported", "true"):
             raise ValueError(f"amounts must be 'reported' or 'true', not {amounts!r}")
-        if delivery:
+        marts = self.current_marts("orders_enriched", amounts=amounts)
+        if marts and not (address or timeline):
+            # Unwanted summaries would clash with the columns of items and payments.
+            stored = marts.read("orders_enriched").drop("payment_type", "payment_installments")
+            return stored if amounts else stored.drop(*order_mart.AMOUNTS)
+
+        if delivery or timeline:
             orders = order_mart.with_delivery_days(self.table(ORDERS))
         else:
             orders = self.table(ORDERS, "customer_id", "order_status", PURCHASED_AT)
@@ -99,9 +130,10 @@ class Marketplace:
             orders = order_mart.with_reviews(orders, reviews, dated=False)
         if amounts == "reported":
             orders = order_mart.as_reported(order_mart.with_payments(orders, self.table(PAYMENTS)))
-        if person or address:
-            customers = self.table(CUSTOMERS) if address else self.table(CUSTOMERS, PERSON)
-            orders = order_mart.with_customer(orders, customers)
+        if state or address:
+            orders = order_mart.with_customer(orders, self.table(CUSTOMERS))
+        elif person:
+            orders = order_mart.with_customer(orders, self.table(CUSTOMERS, PERSON))
         return orders
 
     def delivered_orders(self, **parts: bool | Amounts) -> DataFrame:
@@ -141,4 +173,6 @@ class Marketplace:
         return lookup(items, self.delivered_orders(), "order_id", "inner")
 
     def rfm_segments(self) -> DataFrame:
+        if marts := self.current_marts("rfm_segments", amounts="reported"):
+            return marts.read("rfm_segments")
         return rfm.rfm_segments(self.orders(person=True, amounts="reported"))

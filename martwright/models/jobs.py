@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import layers
 from martwright.functions.rules import (
     DELIVERED_AT,
     PERSON,
@@ -30,8 +31,6 @@ from martwright.schema import ORDERS, REVIEWS
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import Snapshot, Transaction, open_layer, warehouse_root
 
-MODELS = "models"
-
 
 @scratch_scope()
 def repeat_purchase_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -59,7 +58,7 @@ def open_order_risk(spark: SparkSession, source: str, target: str | None = None)
     Uses the target's stored late-delivery model, and fits one first if there is none.
     """
     root = warehouse_root(spark, target)
-    models = open_layer(spark, root, MODELS)
+    models = open_layer(spark, root, layers.MODELS)
     if "late_delivery_model" not in models.snapshot():
         late_delivery_model(spark, source, root)
     market = Marketplace.open(spark, source)
@@ -78,7 +77,7 @@ def delivery_time_model(spark: SparkSession, source: str, target: str | None = N
     timed = market.delivered_orders(address=True, delivery=True).where("delivery_days_actual > 0")
     examples = _split(delivery.duration_examples(delivery.with_purchase_facts(timed, market)))
     model, factors = delivery.fit_duration(_train(examples))
-    with open_layer(spark, target, MODELS).transaction() as models:
+    with open_layer(spark, target, layers.MODELS).transaction() as models:
         _save(models, "delivery_time", model)
         factors = models.replace("delivery_time_factors", factors)
         estimates = delivery.with_delivery_estimates(examples, model, factors).select(
@@ -112,14 +111,14 @@ def product_recommendations(
     lines = materialize(lines.select(PERSON, "product_id", "category", PURCHASED_AT))
     history = with_age(lines, PURCHASED_AT).where(F.col("age") >= holdout_days)
     lists = recommendations.product_recommendations(history)
-    return open_layer(spark, target, MODELS).replace("product_recommendations", lists)
+    return open_layer(spark, target, layers.MODELS).replace("product_recommendations", lists)
 
 
 @scratch_scope()
 def customer_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn six customer clusters from recency, frequency and spend, beside the RFM segments."""
     segments = Marketplace.open(spark, source).rfm_segments()
-    with open_layer(spark, target, MODELS).transaction() as models:
+    with open_layer(spark, target, layers.MODELS).transaction() as models:
         fitted = models.replace("cluster_centres", clusters.fit_clusters(segments))
         assigned = clusters.with_clusters(segments, fitted).select(PERSON, "segment", "cluster")
         return models.replace("customer_clusters", assigned)
@@ -132,7 +131,7 @@ def category_demand_forecast(
     """Forecast each category's weekly units eight weeks ahead, beside the units really ordered."""
     market = Marketplace.open(spark, source)
     forecast = demand.category_demand_forecast(market.category_totals(), market.orders())
-    return open_layer(spark, target, MODELS).replace("category_demand_forecast", forecast)
+    return open_layer(spark, target, layers.MODELS).replace("category_demand_forecast", forecast)
 
 
 @scratch_scope()
@@ -140,7 +139,7 @@ def complaint_topics(spark: SparkSession, source: str, target: str | None = None
     """Find what detractors complain about, by month and by whether their delivery was late."""
     market = Marketplace.open(spark, source)
     themes = reviews.complaint_topics(market.table(REVIEWS), market.table(ORDERS))
-    return open_layer(spark, target, MODELS).replace("complaint_topics", themes)
+    return open_layer(spark, target, layers.MODELS).replace("complaint_topics", themes)
 
 
 def load_model(models: Snapshot, name: str) -> PipelineModel:
@@ -165,6 +164,6 @@ def _publish_classifier(
     name: str, model: PipelineModel, examples: DataFrame, key: str, label: str, target: str | None
 ) -> DataFrame:
     scores = linear.with_probability(examples, model).select(key, "split", label, "probability")
-    with open_layer(examples.sparkSession, target, MODELS).transaction() as models:
+    with open_layer(examples.sparkSession, target, layers.MODELS).transaction() as models:
         _save(models, name, model)
         return models.replace(f"{name}_scores", scores)

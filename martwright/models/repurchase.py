@@ -25,7 +25,7 @@ def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFra
     The outcome of a first order younger than ``within_days`` is still open. Training orders are at
     least twice as old, so their outcomes were all known before the first test order was placed.
     """
-    bought = dated_purchases(market.orders(address=True))
+    bought = dated_purchases(market.orders(state=True))
     bought = materialize(bought.select(PERSON, PURCHASED_AT, "order_id", "customer_state"))
     first_two = top_per_group(
         with_age(bought, PURCHASED_AT), [PERSON], [PURCHASED_AT, "order_id"], 2

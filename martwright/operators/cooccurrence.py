@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
+from martwright.operators.ranking import top_per_group
 from martwright.sources.scratch import materialize
 
 # Baskets up to this size are ordinary: an item in one has fewer partners there than this.
@@ -38,14 +39,14 @@ def linked_items(members: DataFrame, min_shared: int, ordinary_size: int = ORDIN
     items with one mask form a class that is counted and connected as a whole. The other baskets
     contribute only the links that the masks do not already imply.
     """
-    bulk = (
-        _sizes(members)
-        .where(F.col("size") > ordinary_size)
-        .orderBy(F.desc("size"), "basket")
-        .take(_MASK_BITS)
-    )
+    large = _large_baskets(members, ordinary_size)
+    # Of identical baskets, min_shared already make every link that all of them make.
+    needed = top_per_group(large, ["size", "fingerprint"], ["basket"], min_shared)
+    bulk = needed.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
     bit = F.lit(0).cast("long")
     if bulk:
+        surplus = materialize(large.join(needed, "basket", "left_anti"))
+        members = lookup(members, surplus, "basket", "left_anti")
         bits = F.map_from_arrays(
             F.lit([row.basket for row in bulk]), F.lit([1 << n for n in range(len(bulk))])
         )
@@ -112,6 +113,16 @@ def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
+def _large_baskets(members: DataFrame, ordinary_size: int) -> DataFrame:
+    """The baskets above the ordinary size, with a 128-bit ``fingerprint`` of their items."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)]
+    return materialize(
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+        .where(F.col("size") > ordinary_size)
+    )
+
+
 def _class_links(items: DataFrame, bits: int, min_shared: int, tile_size: int) -> Links:
     """The links that the bulk baskets alone make, worked out on classes of equal masks."""
     classes = materialize(

@@ -31,6 +31,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     matched = {key: f"_matched_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
+    if not nulls_match:
+        dimension = dimension.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     condition = " AND ".join(
         f"greatest(`{key}`, `{key}`) {equals} least(`{other}`, `{other}`)"
         for key, other in matched.items()

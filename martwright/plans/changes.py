@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import layers
 from martwright.functions.calendar import day_of
 from martwright.functions.rules import PURCHASED_AT, is_delivered
 from martwright.marts.marketplace import Marketplace
@@ -18,20 +19,18 @@ from martwright.operators.frames import decimals_as_doubles
 from martwright.operators.joins import lookup, matching
 from martwright.operators.merge import newer_images, replace_rows
 from martwright.operators.series import consecutive_runs
-from martwright.plans.tables import KEYED
 from martwright.schema import FEED_VERSION, ORDER_UPDATES, ORDERS, REVIEWS, Table
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import read_staged
 from martwright.sources.store import Transaction, open_layer
 
-INCREMENTAL = "incremental"
 FIRST_SEEN_ORDERS = "orders_first_seen"
 CURRENT_ORDERS = "orders_current"
 
 
 def insert_absent_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the first arrival of each order that the stored table lacks. Stored rows never change."""
-    with open_layer(spark, target, KEYED).transaction() as keyed:
+    with open_layer(spark, target, layers.KEYED).transaction() as keyed:
         if FIRST_SEEN_ORDERS not in keyed:
             exported = Marketplace.open(spark, source).table(ORDERS)
             keyed.replace(FIRST_SEEN_ORDERS, exported.withColumn("origin", F.lit("existing")))
@@ -47,7 +46,7 @@ def insert_absent_orders(spark: SparkSession, source: str, target: str | None =
 @scratch_scope()
 def upsert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring each stored order up to its latest image, and say what this run did to it."""
-    with open_layer(spark, target, KEYED).transaction() as keyed:
+    with open_layer(spark, target, layers.KEYED).transaction() as keyed:
         if CURRENT_ORDERS not in keyed:
             keyed.replace(CURRENT_ORDERS, exported_images(Marketplace.open(spark, source)))
         _merge_feed(keyed, read_staged(spark, source, ORDER_UPDATES))
@@ -67,7 +66,7 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
     history = runs.withColumnsRenamed(
         {"run": "version", "start": "valid_from", "end": "valid_to", "length": "updates"}
     )
-    return open_layer(spark, target, KEYED).replace("order_status_history", history)
+    return open_layer(spark, target, layers.KEYED).replace("order_status_history", history)
 
 
 @scratch_scope()
@@ -78,7 +77,7 @@ def refresh_daily_metrics(spark: SparkSession, source: str, target: str | None =
     merged but not counted. ``refreshed`` marks the dates recomputed since the mart was first built.
     """
     market = Marketplace.open(spark, source)
-    with open_layer(spark, target, INCREMENTAL).transaction() as layer:
+    with open_layer(spark, target, layers.INCREMENTAL).transaction() as layer:
         if CURRENT_ORDERS not in layer:
             layer.replace_all(
                 {CURRENT_ORDERS: exported_images(market), "daily_metrics": _daily(market, False)}

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.operators import frames, integrity
 from martwright.operators.dedup import backfill_dimension, dedup_rows, has_key, least_per_key
@@ -19,8 +20,6 @@ from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 from martwright.sources.store import DESTINATION, Store, open_layer
 
-RAW = "raw"
-
 # The columns of the strict load's report, and the problem that each counts.
 _FAULT_COUNTS = {
     "null_rows": integrity.NULL,
@@ -101,13 +100,13 @@ def load_all_or_nothing(staged: Reader, store: Store) -> DataFrame:
 def load_raw_layer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load a delivery into the raw layer, quarantining faulty rows, and report the row counts."""
     staged = Marketplace.open(spark, source).read
-    return load_with_quarantine(staged, open_layer(spark, target, RAW))
+    return load_with_quarantine(staged, open_layer(spark, target, layers.RAW))
 
 
 def load_raw_layer_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load a delivery only if, repeats aside, it breaks no constraint, and report why not."""
     staged = Marketplace.open(spark, source).read
-    return load_all_or_nothing(staged, open_layer(spark, target, RAW))
+    return load_all_or_nothing(staged, open_layer(spark, target, layers.RAW))
 
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:

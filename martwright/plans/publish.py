@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright import layers
 from martwright.functions.calendar import months_apart
 from martwright.functions.ratios import mean, percent, percent_true
 from martwright.functions.rules import PERSON, is_delivered, is_on_time, mean_delivery_days
-from martwright.marts.jobs import ANALYTICS
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import categorised, category_baskets
 from martwright.operators.frames import over_all, table_row_counts, union_all
@@ -18,9 +18,6 @@ from martwright.reports import campaigns, customers, fulfilment, geography, sale
 from martwright.schema import ITEMS
 from martwright.sources.store import Snapshot, open_layer, warehouse_root
 
-REPORTS = "reports"
-DASHBOARDS = "dashboards"
-
 # Each headline figure, with the report, the column and the row that it is read from.
 HEADLINES = {
     "customers": ("repeat_rate", "customers", "true"),
@@ -96,30 +93,26 @@ def dashboards(marts: Snapshot, items: DataFrame) -> dict[str, dict[str, DataFra
     }
 
 
-def publish_reports(
-    spark: SparkSession, source: str, target: str | None = None, *, rebuild: bool = True
-) -> DataFrame:
+def publish_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the ten standing reports in one step, and return the headline figures.
 
-    Turn ``rebuild`` off if the target's marts have already been built from ``source``.
+    Unless ``source`` is a warehouse whose marts are current, they are built first.
     """
     root = warehouse_root(spark, target)
-    reports = standing_reports(*_marts_and_items(spark, source, root, rebuild))
-    with open_layer(spark, root, REPORTS).transaction() as layer:
+    reports = standing_reports(*_marts_and_items(spark, source, root))
+    with open_layer(spark, root, layers.REPORTS).transaction() as layer:
         layer.replace_all(reports)
     return headline_figures(layer)
 
 
-def dashboard_datasets(
-    spark: SparkSession, source: str, target: str | None = None, *, rebuild: bool = True
-) -> DataFrame:
+def dashboard_datasets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the datasets of the three dashboards in one step, and list them with their sizes.
 
-    Turn ``rebuild`` off if the target's marts have already been built from ``source``.
+    Unless ``source`` is a warehouse whose marts are current, they are built first.
     """
     root = warehouse_root(spark, target)
-    boards = dashboards(*_marts_and_items(spark, source, root, rebuild))
-    with open_layer(spark, root, DASHBOARDS).transaction() as layer:
+    boards = dashboards(*_marts_and_items(spark, source, root))
+    with open_layer(spark, root, layers.DASHBOARDS).transaction() as layer:
         stored = layer.replace_all(
             {name: rows for datasets in boards.values() for name, rows in datasets.items()}
         )
@@ -131,11 +124,9 @@ def dashboard_datasets(
     )
 
 
-def _marts_and_items(
-    spark: SparkSession, source: str, root: str, rebuild: bool
-) -> tuple[Snapshot, DataFrame]:
-    market, analytics = Marketplace.open(spark, source), open_layer(spark, root, ANALYTICS)
-    marts = rebuild_marts(market, analytics) if rebuild else analytics.snapshot()
+def _marts_and_items(spark: SparkSession, source: str, root: str) -> tuple[Snapshot, DataFrame]:
+    market, analytics = Marketplace.open(spark, source), open_layer(spark, root, layers.ANALYTICS)
+    marts = market.current_marts(*CONTROL_COLUMNS) or rebuild_marts(market, analytics)
     return marts, market.table(ITEMS, "product_id")
 
 

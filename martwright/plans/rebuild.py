@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import layers
 from martwright.marts import cohorts, funnel, operations, periods, products, rfm
-from martwright.marts.jobs import ANALYTICS
 from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import table_row_counts
-from martwright.plans.load import RAW, load_with_quarantine
+from martwright.plans.load import load_with_quarantine
 from martwright.schema import ITEMS, ORDERS, RAW_TABLES
 from martwright.session import concurrently
 from martwright.sources.csv_files import read_typed_csv, require_closed_quotes
@@ -70,6 +70,8 @@ def rebuild_marts(market: Marketplace, store: Store, fanout: bool = True) -> Sna
                 "satisfaction_metrics": lambda: operations.satisfaction_metrics(orders),
             }
         )
+        provenance = market.provenance("reported" if fanout else "true")
+        marts.marks.update(dict.fromkeys(CONTROL_COLUMNS, provenance))
     return store.snapshot()
 
 
@@ -77,7 +79,7 @@ def build_marts(
     spark: SparkSession, source: str, target: str | None = None, *, fanout: bool = True
 ) -> DataFrame:
     """Rebuild all twelve marts, and report a row count and a control total for each."""
-    store = open_layer(spark, target, ANALYTICS)
+    store = open_layer(spark, target, layers.ANALYTICS)
     marts = rebuild_marts(Marketplace.open(spark, source), store, fanout)
     counts = table_row_counts({name: marts.read(name) for name in CONTROL_COLUMNS}, CONTROL_COLUMNS)
     return counts.withColumnsRenamed({"table_name": "mart", "total": "control_total"})
@@ -100,15 +102,17 @@ def full_refresh(
     parsed = [read_typed_csv(spark, path, table.struct) for table, path in paths.items()]
     staged = dict(zip(paths, materialize_all(*parsed)))
 
-    raw_store = open_layer(spark, root, RAW)
+    raw_store = open_layer(spark, root, layers.RAW)
     load_with_quarantine(staged.__getitem__, raw_store)
     raw = raw_store.snapshot()
-    marts = rebuild_marts(Marketplace.loaded(raw), open_layer(spark, root, ANALYTICS), fanout)
+    analytics = open_layer(spark, root, layers.ANALYTICS)
+    marts = rebuild_marts(Marketplace.loaded(raw), analytics, fanout)
 
     tables = {table.name: raw.read(table.name) for table in RAW_TABLES}
     tables |= {name: marts.read(name) for name in CONTROL_COLUMNS}
     gmv = {name: column for name, column in CONTROL_COLUMNS.items() if column == "gmv"}
-    layer = F.when(F.col("table_name").isin(*CONTROL_COLUMNS), ANALYTICS).otherwise(RAW)
+    is_mart = F.col("table_name").isin(*CONTROL_COLUMNS)
+    layer = F.when(is_mart, layers.ANALYTICS).otherwise(layers.RAW)
     return table_row_counts(tables, gmv).select(
         layer.alias("layer"), "table_name", "row_count", F.col("total").alias("gmv")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.operators.joins import lookup
 from martwright.schema import CSV_RECORDS, RAW_TABLES, REVIEWS
 from martwright.sources.csv_records import (
@@ -17,8 +18,6 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import read_staged
 from martwright.sources.store import open_layer
 
-STAGING = "staging"
-
 
 @scratch_scope()
 def stage_csv_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def stage_csv_files(spark: SparkSession, source: str, target: str | None = None)
     """
     records = read_staged(spark, source, CSV_RECORDS)
     judged = materialize(judge_records(records, RAW_TABLES), "sound_for")
-    with open_layer(spark, target, STAGING).transaction() as staging:
+    with open_layer(spark, target, layers.STAGING).transaction() as staging:
         verdicts = staging.replace("file_verdicts", file_verdicts(judged))
         accepted = lookup(judged, verdicts.where("NOT accepted").select(*FILE), FILE, "left_anti")
         tables = {table.staging_name: typed_rows(accepted, table) for table in RAW_TABLES}
@@ -47,7 +46,7 @@ def read_review_csv(spark: SparkSession, source: str, target: str | None = None)
     records = read_staged(spark, source, CSV_RECORDS)
     reviews = records.where(records.target_table == REVIEWS.staging_name)
     judged = materialize(judge_records(reviews, [REVIEWS]))
-    with open_layer(spark, target, STAGING).transaction() as staging:
+    with open_layer(spark, target, layers.STAGING).transaction() as staging:
         stored = staging.replace_all(
             {
                 "review_records": typed_rows(judged, REVIEWS, "file_name", "record_no"),

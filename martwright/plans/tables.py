@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.operators import deletes
 from martwright.operators.dedup import backfill_dimension, least_per_key
@@ -21,13 +22,11 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import read_staged
 from martwright.sources.store import open_layer
 
-KEYED = "keyed"
-
 
 def dedup_geolocation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the geolocation points without exact repeats. They have no key to go by."""
     points = Marketplace.open(spark, source).table(GEOLOCATION)
-    return open_layer(spark, target, KEYED).replace(GEOLOCATION.name, points)
+    return open_layer(spark, target, layers.KEYED).replace(GEOLOCATION.name, points)
 
 
 def dedup_reviews(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -37,13 +36,13 @@ def dedup_reviews(spark: SparkSession, source: str, target: str | None = None) -
     """
     staged = Marketplace.open(spark, source).read(REVIEWS)
     reviews = least_per_key(staged, REVIEWS.key, count_as="staged_rows")
-    return open_layer(spark, target, KEYED).replace(REVIEWS.name, reviews)
+    return open_layer(spark, target, layers.KEYED).replace(REVIEWS.name, reviews)
 
 
 def backfill_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the categories, adding untranslated those that only the products mention."""
     categories = _complete_categories(Marketplace.open(spark, source))
-    return open_layer(spark, target, KEYED).replace(CATEGORIES.name, categories)
+    return open_layer(spark, target, layers.KEYED).replace(CATEGORIES.name, categories)
 
 
 @scratch_scope()
@@ -63,7 +62,7 @@ def delete_with_references(
     tables = dict(zip(KEYED_TABLES, concurrently(spark, unique, KEYED_TABLES)))
     deletion = deletes.delete_with_references(tables, read_staged(spark, source, DELETE_REQUESTS))
     remaining = {table.name: rows for table, rows in deletion.tables.items()}
-    with open_layer(spark, target, KEYED).transaction() as keyed:
+    with open_layer(spark, target, layers.KEYED).transaction() as keyed:
         stored = keyed.replace_all({**remaining, "delete_outcomes": deletion.outcomes})
     return stored["delete_outcomes"]
 

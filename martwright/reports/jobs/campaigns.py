@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import sold
 from martwright.operators.frames import decimals_as_doubles
@@ -11,32 +12,36 @@ from martwright.reports import campaigns
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import open_layer
 
-CAMPAIGNS = "campaigns"
-
 
 @scratch_scope()
-def winback_audience(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the At Risk persons who have not bought for 60 days or more."""
-    audience = campaigns.winback_audience(Marketplace.open(spark, source).rfm_segments())
-    stored = open_layer(spark, target, CAMPAIGNS).replace("winback_audience", audience)
+def winback_audience(
+    spark: SparkSession, source: str, target: str | None = None, *, min_days: int = 60
+) -> DataFrame:
+    """Store the At Risk persons who have not bought for some time, by default 60 days."""
+    audience = campaigns.winback_audience(Marketplace.open(spark, source).rfm_segments(), min_days)
+    stored = open_layer(spark, target, layers.CAMPAIGNS).replace("winback_audience", audience)
     return decimals_as_doubles(stored)
 
 
 @scratch_scope()
-def winback_offers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def winback_offers(
+    spark: SparkSession, source: str, target: str | None = None, *, min_days: int = 60
+) -> DataFrame:
     """Store three promo-code categories for each person in the win-back audience."""
     market = Marketplace.open(spark, source)
-    audience = campaigns.winback_audience(market.rfm_segments())
+    audience = campaigns.winback_audience(market.rfm_segments(), min_days)
     bought = sold(market.category_totals(), market.orders(person=True))
     offers = campaigns.winback_offers(audience, bought)
-    return open_layer(spark, target, CAMPAIGNS).replace("winback_offers", offers)
+    return open_layer(spark, target, layers.CAMPAIGNS).replace("winback_offers", offers)
 
 
 @scratch_scope()
-def campaign_holdout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def campaign_holdout(
+    spark: SparkSession, source: str, target: str | None = None, *, seed: int = 42
+) -> DataFrame:
     """Store a repeatable 10% control group, against which a campaign can be measured."""
-    arms = campaigns.campaign_holdout(Marketplace.open(spark, source).rfm_segments())
-    return open_layer(spark, target, CAMPAIGNS).replace("campaign_holdout", arms)
+    arms = campaigns.campaign_holdout(Marketplace.open(spark, source).rfm_segments(), seed=seed)
+    return open_layer(spark, target, layers.CAMPAIGNS).replace("campaign_holdout", arms)
 
 
 def reactivation_potential(spark: SparkSession, source: str) -> DataFrame:

@@ -40,11 +40,13 @@ def rfm_segment_migration(spark: SparkSession, source: str) -> DataFrame:
     return decimals_as_doubles(customers.rfm_segment_migration(orders))
 
 
-def first_purchase_category(spark: SparkSession, source: str) -> DataFrame:
+def first_purchase_category(
+    spark: SparkSession, source: str, *, min_customers: int = 1
+) -> DataFrame:
     """Report how the category of a first order relates to the person coming back."""
     market = Marketplace.open(spark, source)
     orders = market.orders(person=True, amounts="reported")
-    return customers.first_purchase_category(orders, market.category_baskets())
+    return customers.first_purchase_category(orders, market.category_baskets(), min_customers)
 
 
 def next_order_categories(spark: SparkSession, source: str) -> DataFrame:

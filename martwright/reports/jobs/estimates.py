@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import sold
 from martwright.marts.rfm import rfm_measures
@@ -11,29 +12,27 @@ from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import estimates
 from martwright.sources.store import open_layer
 
-SUMMARIES = "summaries"
-
 
 def approx_active_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store a buyer sketch per day, and estimate from those the buyers of any longer period."""
     sketches = estimates.daily_buyer_sketches(Marketplace.open(spark, source).orders(person=True))
-    stored = open_layer(spark, target, SUMMARIES).replace("daily_buyer_sketches", sketches)
+    stored = open_layer(spark, target, layers.SUMMARIES).replace("daily_buyer_sketches", sketches)
     return estimates.approx_active_customers(stored)
 
 
 def approx_rfm_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store approximate quintile cut-offs, and score every person against them."""
     measures = rfm_measures(Marketplace.open(spark, source).orders(person=True, amounts="reported"))
-    summaries = open_layer(spark, target, SUMMARIES)
+    summaries = open_layer(spark, target, layers.SUMMARIES)
     cutoffs = summaries.replace("rfm_cutoffs", estimates.rfm_cutoffs(measures))
     return decimals_as_doubles(estimates.approx_rfm_scores(measures, cutoffs))
 
 
 def approx_delivery_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate typical and worst-case delivery times per month and state."""
-    orders = Marketplace.open(spark, source).orders(address=True, delivery=True)
+    orders = Marketplace.open(spark, source).orders(state=True, delivery=True)
     return estimates.approx_delivery_percentiles(orders)
 
 

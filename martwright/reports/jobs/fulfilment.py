@@ -30,7 +30,7 @@ def rating_by_delivery_time(spark: SparkSession, source: str) -> DataFrame:
 
 def rating_delay_regression(spark: SparkSession, source: str) -> DataFrame:
     """Fit what each further week of delivery costs in rating, overall and per state."""
-    orders = Marketplace.open(spark, source).orders(address=True, delivery=True, score=True)
+    orders = Marketplace.open(spark, source).orders(state=True, delivery=True, score=True)
     return fulfilment.rating_delay_regression(orders)
 
 
@@ -43,5 +43,5 @@ def express_delivery_candidates(spark: SparkSession, source: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     """Count the open and the overdue orders for each day and customer state."""
-    orders = Marketplace.open(spark, source).orders(address=True, delivery=True)
+    orders = Marketplace.open(spark, source).orders(state=True, delivery=True)
     return fulfilment.open_order_backlog(orders)

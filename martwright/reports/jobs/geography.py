@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.marts.jobs import ANALYTICS
+from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.operations import unit_economics
 from martwright.operators.frames import decimals_as_doubles
@@ -14,17 +14,17 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import open_layer
 
 
-def top_states(spark: SparkSession, source: str) -> DataFrame:
-    """Report the three customer states with the most delivered orders."""
-    orders = Marketplace.open(spark, source).orders(address=True, amounts="reported")
-    return decimals_as_doubles(geography.top_states(unit_economics(orders)))
+def top_states(spark: SparkSession, source: str, *, k: int = 3) -> DataFrame:
+    """Report the customer states with the most delivered orders."""
+    orders = Marketplace.open(spark, source).orders(state=True, amounts="reported")
+    return decimals_as_doubles(geography.top_states(unit_economics(orders), k))
 
 
 @scratch_scope()
 def zip_centroids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one location per zip prefix, to which customers and sellers can be joined."""
     centroids = geography.zip_centroids(Marketplace.open(spark, source).read(GEOLOCATION))
-    return open_layer(spark, target, ANALYTICS).replace("zip_centroids", centroids)
+    return open_layer(spark, target, layers.ANALYTICS).replace("zip_centroids", centroids)
 
 
 def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
@@ -39,7 +39,7 @@ def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
 def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
     """Report where delivery time goes between each seller state and customer state."""
     market = Marketplace.open(spark, source)
-    orders = market.orders(address=True, delivery=True)
+    orders = market.orders(state=True, timeline=True)
     return geography.shipping_lanes(market.table(ITEMS), orders, market.table(SELLERS))
 
 

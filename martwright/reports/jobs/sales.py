@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.marts.jobs import ANALYTICS
+from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.periods import daily_metrics
 from martwright.marts.products import category_performance, sold
@@ -14,11 +14,12 @@ from martwright.schema import ITEMS, PAYMENTS, SELLERS
 from martwright.sources.store import open_layer
 
 
-def top_categories(spark: SparkSession, source: str) -> DataFrame:
-    """Report the three leading categories by orders, revenue, item price and rating."""
+def top_categories(spark: SparkSession, source: str, *, k: int = 3) -> DataFrame:
+    """Report the leading categories by orders, revenue, item price and rating."""
     market = Marketplace.open(spark, source)
     totals, orders = market.category_totals(prices=True), market.orders(score=True)
-    return sales.top_categories(category_performance(totals, orders, list(sales.CATEGORY_RANKINGS)))
+    performance = category_performance(totals, orders, list(sales.CATEGORY_RANKINGS))
+    return sales.top_categories(performance, k=k)
 
 
 def sales_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -43,15 +44,16 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
 def sales_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store sales by month, state and category with all subtotals, for dashboard filters."""
     market = Marketplace.open(spark, source)
-    cube = sales.sales_cube(sold(market.category_totals(prices=True), market.orders(address=True)))
-    return decimals_as_doubles(open_layer(spark, target, ANALYTICS).replace("sales_cube", cube))
+    cube = sales.sales_cube(sold(market.category_totals(prices=True), market.orders(state=True)))
+    analytics = open_layer(spark, target, layers.ANALYTICS)
+    return decimals_as_doubles(analytics.replace("sales_cube", cube))
 
 
 def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Rate every seller on sales, punctual handover, on-time delivery and reviews."""
     market = Marketplace.open(spark, source)
     items = market.table(ITEMS, "seller_id", "shipping_limit_date", "price")
-    orders = market.orders(delivery=True, score=True)
+    orders = market.orders(timeline=True, score=True)
     return decimals_as_doubles(sales.seller_scorecard(market.table(SELLERS), items, orders))
 
 

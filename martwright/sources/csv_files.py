@@ -2,7 +2,7 @@
 
 The dialect is that of RFC 4180 with a header. An empty field is null, a quoted empty field is the
 empty string, quotes are doubled, and a backslash is an ordinary character. Lines are written with a
-line feed. Files whose lines end in CR LF are read too, but there a quoted CR LF becomes a line feed.
+line feed. Files whose lines end in CR LF are read too, but there a quoted CR LF loses its CR.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ time and any number of readers.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -32,6 +33,7 @@ DESTINATION = "destination"
 @dataclass
 class _Manifest:
     version: int = 0
+    id: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
@@ -60,13 +62,21 @@ class Snapshot:
     def version(self) -> int:
         return self._manifest.version
 
+    @property
+    def id(self) -> str:
+        """Tells this state from every other, of this store or any other."""
+        return self._manifest.id
+
     @property
     def tables(self) -> list[str]:
         return sorted(self._manifest.schemas)
 
     @property
     def marks(self) -> dict[str, Any]:
-        """Small values that are published together with the tables, such as a batch number."""
+        """Small values that are published together with the tables, such as a batch number.
+
+        A mark named after a table describes its present rows, and is dropped when they change.
+        """
         return self._manifest.marks
 
     def paths(self, name: str) -> list[str]:
@@ -149,6 +159,7 @@ class Transaction(Snapshot):
     def _record(self, name: str, schema: T.StructType, folders: list[str]) -> None:
         self._manifest.schemas[name] = schema.jsonValue()
         self._manifest.folders[name] = folders
+        self.marks.pop(name, None)
 
 
 class Store:
@@ -175,6 +186,7 @@ class Store:
         """Publish the block's writes when it ends. If it raises, remove them instead."""
         manifest = self._latest()
         manifest.version += 1
+        manifest.id = uuid.uuid4().hex
         needed = self.folder.own_names()
         try:
             yield Transaction(self.spark, self.folder, manifest)

@@ -1,8 +1,8 @@
 """The live tables as jobs that catch up with what has arrived and return the table.
 
 Streamed tables are read from ``landing``, by default the delivery ``source`` that also holds the
-static ones. Each job keeps its tables and its checkpoint in a layer ``live_<table>``, so a later
-run on the same target goes on where the last one stopped. For a query that keeps running, call the
+static ones. Each job keeps its tables and its checkpoint in a layer of its own, so a later run
+on the same target goes on where the last one stopped. For a query that keeps running, call the
 ``keep_`` functions with an ``interval``.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import layers
 from martwright.functions.rules import PERSON
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.orders import item_totals
@@ -35,7 +36,7 @@ def stream_daily_sales(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep delivered orders and true GMV per day current from the change feed."""
-    store = open_layer(spark, target, "live_daily_sales")
+    store = open_layer(spark, target, layers.live("daily_sales"))
     updates = read_arrivals(spark, landing or source, ORDER_UPDATES, files_per_batch)
     totals = materialize(item_totals(Marketplace.open(spark, source).table(ITEMS)))
     orders.keep_daily_sales(updates, totals, store).awaitTermination()
@@ -51,7 +52,7 @@ def stream_order_funnel(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the monthly funnel current by applying the change feed to the exported orders."""
-    store = open_layer(spark, target, "live_order_funnel")
+    store = open_layer(spark, target, layers.live("order_funnel"))
     updates = read_arrivals(spark, landing or source, ORDER_UPDATES, files_per_batch)
     exported = exported_images(Marketplace.open(spark, source))
     orders.keep_order_funnel(updates, exported, store).awaitTermination()
@@ -67,7 +68,7 @@ def stream_missed_promises(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a list of the orders that missed their promised delivery time."""
-    store = open_layer(spark, target, "live_missed_promises")
+    store = open_layer(spark, target, layers.live("missed_promises"))
     updates = read_arrivals(spark, landing or source, ORDER_UPDATES, files_per_batch)
     orders.keep_missed_promises(updates, store).awaitTermination()
     alerts = store.read(orders.MISSED_PROMISES)
@@ -83,7 +84,7 @@ def stream_load_order_items(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load order items as they arrive: quarantine faulty rows and insert each key once."""
-    store = open_layer(spark, target, "live_order_items")
+    store = open_layer(spark, target, layers.live("order_items"))
     arriving = read_arrivals(spark, landing or source, ITEMS, files_per_batch)
     items.keep_order_items(arriving, Marketplace.open(spark, source).read, store).awaitTermination()
     return store.read(ITEMS.name)
@@ -99,7 +100,7 @@ def stream_category_sales(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep weekly category sales current as order items arrive."""
-    store = open_layer(spark, target, "live_category_sales")
+    store = open_layer(spark, target, layers.live("category_sales"))
     arriving = read_arrivals(spark, landing or source, ITEMS, files_per_batch)
     market = Marketplace.open(spark, source)
     static = materialize_all(
@@ -120,7 +121,7 @@ def stream_customer_cohorts(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each person's cohort, last purchase, order count and true spend current."""
-    store = open_layer(spark, target, "live_customer_cohorts")
+    store = open_layer(spark, target, layers.live("customer_cohorts"))
     arriving = read_arrivals(spark, landing or source, ORDERS, files_per_batch)
     market = Marketplace.open(spark, source)
     static = materialize_all(market.table(CUSTOMERS, PERSON), item_totals(market.table(ITEMS)))
@@ -137,7 +138,7 @@ def stream_rolling_nps(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a rolling four-week rating and net promoter score current as reviews arrive."""
-    store = open_layer(spark, target, "live_rolling_nps")
+    store = open_layer(spark, target, layers.live("rolling_nps"))
     arriving = read_arrivals(spark, landing or source, REVIEWS, files_per_batch)
     reviews.keep_rolling_nps(arriving, store).awaitTermination()
     return store.read(reviews.ROLLING_NPS)
@@ -152,7 +153,7 @@ def stream_late_delivery_reviews(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Match late deliveries with poor reviews as both arrive, so that support can follow up."""
-    store = open_layer(spark, target, "live_late_delivery_reviews")
+    store = open_layer(spark, target, layers.live("late_delivery_reviews"))
     updates = read_arrivals(spark, landing or source, ORDER_UPDATES, files_per_batch)
     answers = read_arrivals(spark, landing or source, REVIEWS, files_per_batch)
     reviews.keep_late_delivery_reviews(updates, answers, store).awaitTermination()

@@ -55,7 +55,7 @@ def test_only_touched_dates_are_recomputed(spark, six_orders, tmp_path, target):
     # Without any items, every date that is recomputed loses its GMV.
     feed_only = write_delivery(tmp_path / "feed", {ORDER_UPDATES: feed})
     changes.refresh_daily_metrics(spark, feed_only, target)
-    mart = open_layer(spark, target, changes.INCREMENTAL).read("daily_metrics")
+    mart = open_layer(spark, target, "incremental").read("daily_metrics")
     assert_rows(
         mart.selectExpr("string(date)", "orders", "gmv", "refreshed"),
         [

@@ -41,6 +41,7 @@ def families(nodes, edges):
 @pytest.mark.parametrize("ordinary_size", [2, 9, 64], ids=["many bulk", "few bulk", "no bulk"])
 def test_links_equal_brute_force(spark, min_shared, ordinary_size):
     baskets = random_baskets(seed=min_shared, count=120, items=160, largest=11)
+    baskets |= {f"copy {n}": baskets[str(n % 4)] for n in range(10)}
     items = {item for basket in baskets.values() for item in basket}
     linked = [pair for pair, weight in pair_weights(baskets).items() if weight >= min_shared]
     partners, family = Counter(a for a, _ in linked), families(items, linked)
@@ -64,6 +65,13 @@ def test_huge_baskets_cost_no_more_than_their_members(spark):
     assert scores.agg(F.min("score"), F.max("score")).first() == pytest.approx((1 / size,) * 2)
 
 
+def test_a_large_basket_that_repeats_is_not_expanded(spark):
+    members = materialize(spark.range(400_000).selectExpr("id % 200 basket", "id div 200 item"))
+    links = linked_items(members, min_shared=2)
+    assert_rows(links.partners, [(item, 1999) for item in range(2000)])
+    assert links.edges.count() <= 2000
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(302).toDF("node")
     chain = spark.range(300).selectExpr("id + 1 AS a", "id AS b")

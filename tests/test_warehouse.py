@@ -5,14 +5,18 @@ from pathlib import Path
 import pytest
 
 from martwright import open_layer
+from martwright.catalog import all_jobs
 from martwright.marts import rfm
 from martwright.operators.frames import decimals_as_doubles
+from martwright.plans.load import load_raw_layer
 from martwright.plans.publish import dashboard_datasets, publish_reports
 from martwright.plans.rebuild import CONTROL_COLUMNS, build_marts, full_refresh
 from martwright.schema import RAW_TABLES
 from martwright.sources.csv_files import write_csv
 from martwright.sources.staging import read_staged, staged_path
-from tests.support import assert_rows, at, on_deliveries, query, write_delivery
+from tests.support import assert_rows, at, executed_plan, on_deliveries, query, write_delivery
+
+JOBS = all_jobs()
 
 
 def export(spark, source, folder):
@@ -85,10 +89,45 @@ def test_a_rebuild_leaves_no_row_of_the_one_before(spark, six_orders, empty, tar
     assert_rows(build_marts(spark, empty, target), [(name, 0, None) for name in CONTROL_COLUMNS])
 
 
-def test_stored_reports_equal_their_definitions(spark, messy, target):
-    build_marts(spark, messy, target)
-    publish_reports(spark, messy, target, rebuild=False)
+@pytest.mark.parametrize("fanout", [True, False])
+def test_a_warehouse_answers_like_its_delivery(spark, six_orders, target, fanout):
+    load_raw_layer(spark, six_orders, target)
+    build_marts(spark, target, target, fanout=fanout)
+    assert "Join" not in executed_plan(JOBS["repeat_rate"](spark, target))
+    for name in (
+        "top_states",
+        "cohort_lifetime_value",
+        "winback_offers",
+        "product_abc_classes",
+        "seller_scorecard",
+        "payment_mix",
+        "gmv_inflation_audit",
+    ):
+        assert_rows(JOBS[name](spark, target), query(six_orders, name))
+
+
+def test_marts_of_other_data_are_not_used(spark, six_orders, empty, target):
+    def buyers():
+        return JOBS["repeat_rate"](spark, target).first().customers
+
+    load_raw_layer(spark, empty, target)
+    build_marts(spark, target, target)
+    JOBS["orders_enriched"](spark, six_orders, target)
+    assert buyers() == 0
+    build_marts(spark, target, target)
+    load_raw_layer(spark, six_orders, target)
+    assert buyers() == 4
+
+
+def test_publishing_reads_current_marts_without_rebuilding_them(spark, six_orders, target):
+    load_raw_layer(spark, six_orders, target)
+    for _ in range(2):
+        assert_rows(publish_reports(spark, target, target), query(six_orders, "publish_reports"))
     assert open_layer(spark, target, "analytics").snapshot().version == 1
+
+
+def test_stored_reports_equal_their_definitions(spark, messy, target):
+    publish_reports(spark, messy, target)
     reports = open_layer(spark, target, "reports").snapshot()
     assert len(reports.tables) == 10
     for name in reports.tables:
