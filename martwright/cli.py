@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe every job")
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job")
-    run.add_argument("source", help="a delivery, or a warehouse's staging or raw layer")
+    run.add_argument("source", help="a delivery, a warehouse or one of its layers")
     run.add_argument("--target", help="the warehouse, for jobs that store tables")
     run.add_argument("--option", help="a keyword argument of the job, as in fanout=false", **pairs)
     sql = commands.add_parser("sql", parents=[common], help="query a warehouse")

@@ -33,6 +33,11 @@ def over_all(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy())
 
 
+def distinct_values(df: DataFrame, period: Column) -> list:
+    """Fetch the values that a column takes. It must have few, like a calendar period."""
+    return [value for (value,) in df.select(period).distinct().collect()]
+
+
 def decimals_as_doubles(df: DataFrame) -> DataFrame:
     """Present finished figures as doubles. Stored tables keep their exact decimals."""
     return df.selectExpr(

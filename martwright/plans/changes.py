@@ -2,11 +2,16 @@
 
 The first run of a job starts its table from the exported orders. Later runs on the same target
 apply whatever the feed then holds, and may safely see rows that they have seen before.
+
+The current orders are kept in one part per purchase month. Changes fall mostly on recent orders,
+so a merge rewrites a few months and leaves the history alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import layers
@@ -15,14 +20,14 @@ from martwright.functions.rules import PURCHASED_AT, is_delivered
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.periods import daily_metrics
 from martwright.operators.dedup import absent_rows
-from martwright.operators.frames import decimals_as_doubles
+from martwright.operators.frames import decimals_as_doubles, distinct_values
 from martwright.operators.joins import lookup, matching
 from martwright.operators.merge import newer_images, replace_rows
 from martwright.operators.series import consecutive_runs
 from martwright.schema import FEED_VERSION, ORDER_UPDATES, ORDERS, REVIEWS, Table
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import read_staged
-from martwright.sources.store import Transaction, open_layer
+from martwright.sources.store import PART, Transaction, open_layer
 
 FIRST_SEEN_ORDERS = "orders_first_seen"
 CURRENT_ORDERS = "orders_current"
@@ -43,14 +48,15 @@ def insert_absent_orders(spark: SparkSession, source: str, target: str | None =
     return keyed.read(FIRST_SEEN_ORDERS)
 
 
-@scratch_scope()
 def upsert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring each stored order up to its latest image, and say what this run did to it."""
     with open_layer(spark, target, layers.KEYED).transaction() as keyed:
         if CURRENT_ORDERS not in keyed:
-            keyed.replace(CURRENT_ORDERS, exported_images(Marketplace.open(spark, source)))
-        _merge_feed(keyed, read_staged(spark, source, ORDER_UPDATES))
-    return keyed.read(CURRENT_ORDERS).select(*ORDERS.columns, "merge_action")
+            _write_months(keyed, exported_images(Marketplace.open(spark, source)))
+        applied = _merge_feed(keyed, read_staged(spark, source, ORDER_UPDATES))
+    actions = applied.select("order_id", "merge_action")
+    orders = keyed.read(CURRENT_ORDERS).select(*ORDERS.columns)
+    return orders.join(actions, "order_id", "left").fillna("unchanged", "merge_action")
 
 
 @scratch_scope()
@@ -79,21 +85,15 @@ def refresh_daily_metrics(spark: SparkSession, source: str, target: str | None =
     market = Marketplace.open(spark, source)
     with open_layer(spark, target, layers.INCREMENTAL).transaction() as layer:
         if CURRENT_ORDERS not in layer:
-            layer.replace_all(
-                {CURRENT_ORDERS: exported_images(market), "daily_metrics": _daily(market, False)}
-            )
-        changes = _merge_feed(layer, read_staged(spark, source, ORDER_UPDATES))
-        old_and_new = F.array(day_of(f"previous.{PURCHASED_AT}"), day_of(PURCHASED_AT))
-        dates = F.when(changes.merge_action == "updated", old_and_new).when(
-            changes.merge_action == "inserted", F.array(day_of(PURCHASED_AT))
-        )
-        touched = materialize(changes.select(F.explode(dates).alias("date")).distinct())
+            _write_months(layer, exported_images(market))
+            layer.replace("daily_metrics", _daily(market, refreshed=False))
+        touched = _touched_dates(_merge_feed(layer, read_staged(spark, source, ORDER_UPDATES)))
 
-        dated = layer.read(CURRENT_ORDERS).withColumn("date", day_of(PURCHASED_AT))
+        nearby = layer.read(CURRENT_ORDERS, distinct_values(touched, _month_part("date")))
+        dated = nearby.where(is_delivered()).withColumn("date", day_of(PURCHASED_AT))
         affected = lookup(dated, touched, "date", "left_semi", nulls_match=True)
-        orders = materialize(affected.where(is_delivered()).select(*ORDERS.columns))
+        recomputed = _daily(_narrowed(market, materialize(affected)), refreshed=True)
         kept = lookup(layer.read("daily_metrics"), touched, "date", "left_anti", nulls_match=True)
-        recomputed = _daily(_narrowed(market, orders), True)
         mart = layer.replace("daily_metrics", kept.unionByName(recomputed))
     return decimals_as_doubles(mart)
 
@@ -106,14 +106,35 @@ def exported_images(market: Marketplace) -> DataFrame:
 
 
 def _merge_feed(layer: Transaction, feed: DataFrame) -> DataFrame:
-    """Merge the feed into the current orders, and return the images that were applied.
+    """Merge the feed into the current orders. Stores and returns the images that were applied.
 
     The table keeps each row's version, so a late image in a later run cannot undo a newer one.
     """
-    stored = layer.read(CURRENT_ORDERS).withColumn("merge_action", F.lit("unchanged"))
-    changes = materialize(newer_images(stored, feed, ORDERS.key, FEED_VERSION))
-    layer.replace(CURRENT_ORDERS, replace_rows(stored, changes, ORDERS.key))
-    return changes
+    newer = newer_images(layer.read(CURRENT_ORDERS), feed, ORDERS.key, FEED_VERSION)
+    applied = layer.replace("orders_last_merged", newer)
+    replaced = applied.where(F.isnotnull("previous"))
+    outdated = distinct_values(replaced, _month_part(f"previous.{PURCHASED_AT}"))
+    merged = replace_rows(layer.read(CURRENT_ORDERS, outdated), applied, ORDERS.key)
+    _write_months(layer, merged, outdated)
+    return applied
+
+
+def _month_part(time: str) -> Column:
+    return F.coalesce(F.trunc(day_of(time), "month").cast("string"), F.lit("undated"))
+
+
+def _write_months(layer: Transaction, orders: DataFrame, outdated: Collection[str] = ()) -> None:
+    # Rebalancing gathers a month into few files, and spreads a large month over many tasks.
+    by_month = orders.withColumn(PART, _month_part(PURCHASED_AT)).hint("rebalance", PART)
+    layer.replace_parts(CURRENT_ORDERS, by_month, outdated)
+
+
+def _touched_dates(applied: DataFrame) -> DataFrame:
+    """The old and new purchase dates of changed orders; null is a date like any other."""
+    old, new = day_of(f"previous.{PURCHASED_AT}"), day_of(PURCHASED_AT)
+    dates = F.when(F.isnull("previous"), F.array(new)).otherwise(F.array(old, new))
+    changed = applied.where(F.col("merge_action") != "unchanged")
+    return materialize(changed.select(F.explode(dates).alias("date")).distinct())
 
 
 def _daily(market: Marketplace, refreshed: bool) -> DataFrame:

@@ -18,7 +18,7 @@ from martwright.operators.dedup import backfill_dimension, dedup_rows, has_key,
 from martwright.schema import CATEGORIES, LOAD_LEVELS, PRODUCTS, RAW_TABLES, Table
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
-from martwright.sources.store import DESTINATION, Store, open_layer
+from martwright.sources.store import PART, Store, open_layer
 
 # The columns of the strict load's report, and the problem that each counts.
 _FAULT_COUNTS = {
@@ -58,9 +58,9 @@ def load_with_quarantine(staged: Reader, store: Store) -> DataFrame:
                 candidates(staged, table), table, lambda parent: raw.read(parent.name)
             )
             destination = F.when(F.isnull("reason"), table.name).otherwise(table.quarantine_name)
-            routed = judged.withColumn(DESTINATION, destination)
+            routed = judged.withColumn(PART, destination)
             stored = raw.split(
-                routed.sortWithinPartitions(DESTINATION, *table.searched_by),
+                routed.sortWithinPartitions(PART, *table.searched_by),
                 {table.name: table.columns, table.quarantine_name: [*table.columns, "reason"]},
             )
             return _account(stored, table)

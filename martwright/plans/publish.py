@@ -13,7 +13,7 @@ from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import categorised, category_baskets
 from martwright.operators.frames import over_all, table_row_counts, union_all
 from martwright.operators.joins import lookup
-from martwright.plans.rebuild import rebuild_marts
+from martwright.plans.rebuild import CONTROL_COLUMNS, rebuild_marts
 from martwright.reports import campaigns, customers, fulfilment, geography, sales
 from martwright.schema import ITEMS
 from martwright.sources.store import Snapshot, open_layer, warehouse_root

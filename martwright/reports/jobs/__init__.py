@@ -1 +1 @@
-"""The reports as jobs on a delivery or a loaded raw layer. Money is returned as doubles."""
+"""The reports as jobs on a delivery or a warehouse. Money is returned as doubles."""

@@ -4,7 +4,7 @@ Spark's own overwrite mode deletes a table before it writes the new one, and han
 time. Here every write goes to a new folder, and one small manifest file, created last, says which
 folders make up which table::
 
-    <root>/tables/<table>/<snapshot>/part-*.parquet
+    <root>/tables/<table>/<snapshot>/*.parquet
     <root>/manifests/0000000007.json
 
 A job that stops before its manifest exists has changed nothing. A store expects one writer at a
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -27,7 +27,8 @@ from martwright.session import concurrently
 from martwright.sources.folders import Folder
 from martwright.sources.scratch import shared_folder
 
-DESTINATION = "destination"
+# The column by which one write is divided into folders.
+PART = "part"
 
 
 @dataclass
@@ -39,9 +40,9 @@ class _Manifest:
     marks: dict[str, Any] = field(default_factory=dict)
 
     def snapshots(self) -> set[str]:
-        """The snapshot folders in use; a split write holds several tables in one of them."""
+        """The snapshot folders in use, wholly or for some of their parts."""
         return {
-            folder.partition(f"/{DESTINATION}=")[0]
+            folder.partition(f"/{PART}=")[0]
             for folders in self.folders.values()
             for folder in folders
         }
@@ -85,8 +86,10 @@ class Snapshot:
             raise KeyError(f"{self._folder.root} holds nothing named {name}")
         return [self._folder.path(folder) for folder in self._manifest.folders[name]]
 
-    def read(self, name: str) -> DataFrame:
-        return self._read(name, self.paths(name))
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table or, if it is kept in parts, only the given ones."""
+        paths = [path for path in self.paths(name) if parts is None or _part_of(path) in parts]
+        return self._read(name, paths)
 
     def register(self, database: str) -> None:
         """Point a catalog view ``<database>.<table>`` at each table, for SQL and BI tools."""
@@ -128,18 +131,26 @@ class Transaction(Snapshot):
             raise ValueError(f"the appended rows do not have the columns of {name}")
         return self._write(name, rows, kept=self._manifest.folders.get(name, []))
 
+    def replace_parts(self, name: str, rows: DataFrame, outdated: Collection[str] = ()) -> None:
+        """Drop a table's ``outdated`` parts, and add each row to the one its ``part`` names.
+
+        The other parts are not rewritten, so a change to a large table costs only what it touches.
+        """
+        folders = self._manifest.folders.get(name, [])
+        kept = [folder for folder in folders if _part_of(folder) not in outdated]
+        written = self._write_parts(self._new_snapshot(name), rows)
+        self._record(name, rows.drop(PART).schema, kept + written)
+
     def split(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
         """Replace several tables in one pass over ``rows``, and return all rows as stored.
 
-        The column ``destination`` names each row's table, and ``tables`` the columns of each.
+        The column ``part`` names each row's table, and ``tables`` the columns of each.
         """
         snapshot = self._new_snapshot(next(iter(tables)))
-        rows.write.partitionBy(DESTINATION).parquet(self._folder.path(snapshot))
-        written = self._folder.children(snapshot)
+        written = self._write_parts(snapshot, rows)
         for name, columns in tables.items():
-            part = f"{DESTINATION}={name}"
             schema = T.StructType([rows.schema[column] for column in columns])
-            self._record(name, schema, [f"{snapshot}/{part}"] if part in written else [])
+            self._record(name, schema, [folder for folder in written if _part_of(folder) == name])
         return self.spark.read.schema(rows.schema).parquet(self._folder.path(snapshot))
 
     def reserve(self, name: str) -> str:
@@ -153,6 +164,11 @@ class Transaction(Snapshot):
         self._record(name, rows.schema, [*kept, snapshot])
         return self._read(name, [self._folder.path(snapshot)])
 
+    def _write_parts(self, snapshot: str, rows: DataFrame) -> list[str]:
+        rows.write.partitionBy(PART).parquet(self._folder.path(snapshot))
+        found = [f"{snapshot}/{child}" for child in self._folder.children(snapshot)]
+        return [folder for folder in found if _part_of(folder)]
+
     def _new_snapshot(self, name: str) -> str:
         return self._folder.new_name(f"tables/{name}/v{self._manifest.version}-")
 
@@ -242,3 +258,7 @@ def register_warehouse(spark: SparkSession, target: str) -> None:
         snapshot = open_layer(spark, target, layer).snapshot()
         if snapshot.tables:
             snapshot.register(layer)
+
+
+def _part_of(folder: str) -> str:
+    return folder.rpartition("/")[2].partition(f"{PART}=")[2]

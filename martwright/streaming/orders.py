@@ -15,12 +15,12 @@ from martwright.functions.rules import (
     is_delivered,
 )
 from martwright.marts import funnel
-from martwright.operators.frames import named, union_all
-from martwright.operators.joins import enrich
+from martwright.operators.frames import distinct_values, named, union_all
+from martwright.operators.joins import enrich, matching
 from martwright.operators.merge import latest_per_key, replace_rows
 from martwright.schema import FEED_VERSION, ORDERS
 from martwright.sources.scratch import materialize
-from martwright.sources.store import DESTINATION, Store, Transaction
+from martwright.sources.store import PART, Store, Transaction
 from martwright.streaming.batches import publish_batches
 from martwright.streaming.state import ChangeLog, running_sums, signed, signed_count
 
@@ -88,7 +88,8 @@ def keep_missed_promises(
 
     Spark's state holds every order's latest image and passes on the changed ones. Orders that can
     still miss their promise wait in ``open_promises``, which is checked against the clock after
-    each batch, so an order that has gone silent is caught as well.
+    each batch, so an order that has gone silent is caught as well. Late deliveries are filed under
+    the month in which they became known, and a month is rewritten only if one of them is corrected.
     """
     watched = ["order_id", "order_status", "promised_at", "delivered_at"]
     images = updates.withColumnsRenamed({PROMISED_AT: "promised_at", DELIVERED_AT: "delivered_at"})
@@ -96,25 +97,29 @@ def keep_missed_promises(
     latest = latest_per_key(images.select(*watched, *FEED_VERSION), ORDERS.key, FEED_VERSION)
 
     def apply(batch: DataFrame, live: Transaction) -> None:
+        is_open, promised = F.isnull("delivered_at"), F.col("promised_at")
+        part = F.when(is_open, "open").otherwise(F.trunc("known_on", "month").cast("string"))
         changed = materialize(batch)
         clock = _advance_clock(live, changed)
-        orders = changed.select(*watched)
+
+        orders, outdated = changed.select(*watched, day_of(clock).alias("known_on")), ["open"]
         if OPEN_PROMISES in live:
-            stored = union_all(map(live.read, (MISSED_PROMISES, OPEN_PROMISES))).select(*watched)
-            orders = replace_rows(stored, orders, ORDERS.key)
+            revised = matching(live.read(MISSED_PROMISES), changed, ORDERS.key)
+            outdated += distinct_values(revised, part)
+            stored = union_all([live.read(MISSED_PROMISES, outdated), live.read(OPEN_PROMISES)])
+            orders = replace_rows(stored.select(*orders.columns), orders, ORDERS.key)
 
-        is_open, promised = F.isnull("delivered_at"), F.col("promised_at")
+        owed = orders.where(F.isnotnull("order_id") & ~is_called_off().eqNullSafe(True))
         as_of = F.coalesce("delivered_at", clock)
-        is_owed = F.isnotnull("order_id") & promised.isNotNull() & ~is_called_off().eqNullSafe(True)
-        unkept = orders.where(is_owed & (is_open | (as_of > promised))).withColumns(
+        alerts = owed.where(as_of > promised).withColumns(
             {
                 "alert": F.when(is_open, "overdue").otherwise("delivered_late"),
                 "days_late": days_between(promised, as_of),
-                DESTINATION: F.when(as_of > promised, MISSED_PROMISES).otherwise(OPEN_PROMISES),
+                PART: part,
             }
         )
-        alerts = [*watched, "alert", "days_late"]
-        live.split(unkept, {MISSED_PROMISES: alerts, OPEN_PROMISES: watched})
+        live.replace_parts(MISSED_PROMISES, alerts, outdated)
+        live.replace(OPEN_PROMISES, owed.where(is_open & (clock <= promised)))
 
     return publish_batches(latest, store, apply, interval, output_mode="update")
 

@@ -64,3 +64,15 @@ def test_only_touched_dates_are_recomputed(spark, six_orders, tmp_path, target):
             ("2018-02-05", 2, None, True),
         ],
     )
+
+
+def test_a_merge_rewrites_only_the_months_it_changes(spark, six_orders, tmp_path, target):
+    def folders():
+        return set(open_layer(spark, target, "keyed").snapshot().paths(changes.CURRENT_ORDERS))
+
+    changes.upsert_orders(spark, six_orders, target)
+    before = folders()
+    feed = {ORDER_UPDATES: [(1, "2018-03-01", "o6", "c6", "canceled", "2017-01-05")]}
+    merged = changes.upsert_orders(spark, write_delivery(tmp_path / "feed", feed), target)
+    assert_rows(merged.groupBy("merge_action").count(), [("unchanged", 5), ("updated", 1)])
+    assert [folder[-10:] for folder in before & folders()] == ["2017-01-01"]

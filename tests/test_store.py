@@ -79,7 +79,7 @@ def test_append_keeps_earlier_rows_and_their_columns(spark, store):
 
 def test_split_empties_a_table_that_gets_no_rows(spark, store):
     store.replace("bad", spark.range(9))
-    rows = spark.range(2).selectExpr("id", "'why' AS reason", "'good' AS destination")
+    rows = spark.range(2).selectExpr("id", "'why' AS reason", "'good' AS part")
     with store.transaction() as change:
         change.split(rows, {"good": ["id"], "bad": ["id", "reason"]})
     assert_rows(store.read("good"), [(0,), (1,)])
@@ -90,6 +90,19 @@ def test_split_empties_a_table_that_gets_no_rows(spark, store):
     assert spark.table("split.bad").dtypes == [("id", "bigint"), ("reason", "string")]
 
 
+def test_parts_are_replaced_or_added_to_one_by_one(spark, store):
+    def rows(*values):
+        return spark.sql(f"SELECT col, left(col, 1) AS part FROM explode(array{values})")
+
+    with store.transaction() as change:
+        change.replace_parts("t", rows("a1", "b1", "c1", "d1"))
+    with store.transaction() as change:
+        change.replace_parts("t", rows("a2", "c2"), outdated=["a", "b"])
+    assert_rows(store.read("t"), [("a2",), ("c1",), ("c2",), ("d1",)])
+    assert_rows(store.snapshot().read("t", ["b", "c"]), [("c1",), ("c2",)])
+    assert store.superseded() == []
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(KeyError, match="nothing named orders"):
         store.read("orders")
