@@ -51,10 +51,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs() -> None:
+    lines = []
     for module in JOB_MODULES:
-        print(module)
+        lines.append(module)
         for name, job in jobs_of(module).items():
-            print(f"  {name:<30}{inspect.getdoc(job).splitlines()[0]}")
+            lines.append(f"  {name:<30}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(lines))
 
 
 def _run_job(request: argparse.Namespace, parser: argparse.ArgumentParser) -> None:

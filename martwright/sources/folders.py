@@ -19,6 +19,13 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """A path that means the same from any working directory."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._locate(name))
+
     def new_name(self, prefix: str) -> str:
         """Reserve a name that nothing has used before."""
         name = f"{prefix}{uuid.uuid4().hex}"
@@ -64,7 +71,7 @@ class Folder:
                 stream.close()
             final = self._locate(name)
             self._fs.mkdirs(final.getParent())
-            if self._fs.exists(final) or not self._fs.rename(self._locate(draft), final):
+            if self.exists(name) or not self._fs.rename(self._locate(draft), final):
                 raise FileExistsError(self.path(name))
         finally:
             self.discard(draft)

@@ -95,19 +95,29 @@ class Snapshot:
         """Point a catalog view ``<database>.<table>`` at each table, for SQL and BI tools."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name in self.tables:
-            types = self._read(name, []).dtypes
             # The first branch declares the columns, also for a table that has no files.
-            declared = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in types)
-            columns = ", ".join(f"`{column}`" for column, _ in types)
-            branches = [f"SELECT {declared} WHERE false"]
-            branches += [f"SELECT {columns} FROM parquet.`{path}`" for path in self.paths(name)]
+            branches = [self._no_rows(name)]
+            columns = ", ".join(f"`{column}`" for column in self._schema(name).names)
+            for folder in self._manifest.folders[name]:
+                branches.append(f"SELECT {columns} FROM parquet.`{self._folder.uri(folder)}`")
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {' UNION ALL '.join(branches)}"
             )
 
+    def _schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self._manifest.schemas[name])
+
+    def _types(self, name: str) -> list[tuple[str, str]]:
+        return [(column.name, column.dataType.simpleString()) for column in self._schema(name)]
+
+    def _no_rows(self, name: str) -> str:
+        nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self._types(name))
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = T.StructType.fromJson(self._manifest.schemas[name])
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not paths:
+            return self.spark.sql(self._no_rows(name))
+        return self.spark.read.schema(self._schema(name)).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -127,7 +137,7 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, creating it if need be, and return just those rows as stored."""
-        if name in self and self._read(name, []).dtypes != rows.dtypes:
+        if name in self and self._types(name) != rows.dtypes:
             raise ValueError(f"the appended rows do not have the columns of {name}")
         return self._write(name, rows, kept=self._manifest.folders.get(name, []))
 

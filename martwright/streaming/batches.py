@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.schema import Table
+from martwright.sources.folders import Folder
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.staging import staged_path
 from martwright.sources.store import Store, Transaction
@@ -18,6 +19,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that arrive for a table, as a stream with its declared schema."""
     folder, _, name = staged_path(landing, table).rpartition("/")
+    if not Folder(spark, folder).exists(name):
+        raise FileNotFoundError(f"there is no {name} to stream from in {folder}")
     reader = spark.readStream.schema(table.struct).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}}}")

@@ -103,6 +103,11 @@ def test_each_sound_item_key_is_loaded_once(spark, landing, messy, target, monke
     assert_rows(quarantine.drop("reason"), [row for row in rows[ITEMS] if row not in sound])
 
 
+def test_a_missing_landing_folder_is_named(landing, empty):
+    with pytest.raises(FileNotFoundError, match="reviews_stg.parquet"):
+        landing.run(jobs.stream_rolling_nps, empty)
+
+
 def test_the_first_sound_item_wins(landing, six_orders):
     for product, price in [("unknown", 1), ("p2", 9), ("p1", 5)]:
         landing.add(ITEMS, ("o1", 1, product, "s1", None, price))
