@@ -125,11 +125,11 @@ class Marketplace:
         if amounts:
             items = self.table(ITEMS, "price", "freight_value")
             orders = order_mart.with_item_totals(orders, items)
-        if score or amounts == "reported":
+        if score:
             reviews = self.table(REVIEWS, "order_id", "review_score")
             orders = order_mart.with_reviews(orders, reviews, dated=False)
         if amounts == "reported":
-            orders = order_mart.as_reported(order_mart.with_payments(orders, self.table(PAYMENTS)))
+            orders = order_mart.as_reported(self.with_fanout(orders))
         if state or address:
             orders = order_mart.with_customer(orders, self.table(CUSTOMERS))
         elif person:
@@ -140,6 +140,10 @@ class Marketplace:
         """The delivered ones among :meth:`orders`."""
         return self.orders(**parts).where(is_delivered())
 
+    def with_fanout(self, orders: DataFrame) -> DataFrame:
+        """Add ``fanout``: how many times the reported amounts count each item of the order."""
+        return order_mart.with_fanout(orders, self.table(PAYMENTS), self.table(REVIEWS, "order_id"))
+
     def orders_enriched(self, fanout: bool = True) -> DataFrame:
         tables = map(self.table, (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS))
         return order_mart.orders_enriched(*tables, fanout=fanout)

@@ -58,7 +58,7 @@ def orders_enriched(
     """One row per order of any status: customer, delivery times, amounts, payment and review."""
     wide = with_reviews(with_payments(with_item_totals(orders, items), payments), reviews)
     if fanout:
-        wide = as_reported(wide)
+        wide = as_reported(wide.withColumn("fanout", _fanout()))
     # The customer comes last: until then every table is partitioned by order.
     return with_customer(with_delivery_days(wide), customers).select(*COLUMNS)
 
@@ -114,12 +114,25 @@ def with_reviews(orders: DataFrame, reviews: DataFrame, dated: bool = True) -> D
     return orders.join(reviews.groupBy("order_id").agg(*figures), "order_id", "left")
 
 
-def fanout_factor() -> Column:
-    """How many times the reported amounts count each of the order's items."""
-    return F.coalesce("payment_rows", F.lit(1)) * F.coalesce("review_rows", F.lit(1))
+def with_fanout(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add just the ``fanout`` factor. Few orders have one above 1, and only those are joined."""
+    rows = payments.selectExpr("order_id", "1 AS payment_rows").unionByName(
+        reviews.selectExpr("order_id", "1 AS review_rows"), allowMissingColumns=True
+    )
+    multiplied = (
+        rows.groupBy("order_id")
+        .agg(*(F.sum(name).alias(name) for name in ("payment_rows", "review_rows")))
+        .select("order_id", _fanout().alias("fanout"))
+        .where("fanout > 1")
+    )
+    return orders.join(multiplied, "order_id", "left").fillna(1, "fanout")
 
 
 def as_reported(orders: DataFrame) -> DataFrame:
-    """Turn the true amounts into the reported ones."""
-    factor = fanout_factor()
-    return orders.withColumns({name: F.col(name) * factor for name in AMOUNTS})
+    """Turn the true amounts into the reported ones, given the column ``fanout``."""
+    return orders.withColumns({name: F.col(name) * F.col("fanout") for name in AMOUNTS})
+
+
+def _fanout() -> Column:
+    """How many times the reported amounts count each of the order's items."""
+    return F.coalesce("payment_rows", F.lit(1)) * F.coalesce("review_rows", F.lit(1))

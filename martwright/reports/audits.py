@@ -16,7 +16,6 @@ from martwright.functions.rules import (
     SHIPPED_AT,
     is_delivered,
 )
-from martwright.marts.orders import fanout_factor
 from martwright.operators.frames import union_all
 
 # Each problem with the time that should come first and the one that should follow it.
@@ -31,9 +30,9 @@ TIMES_OUT_OF_ORDER = {
 def gmv_inflation_audit(orders: DataFrame) -> DataFrame:
     """By how much each month's reported GMV exceeds the true one.
 
-    ``orders`` has true amounts and the numbers of payment and review rows.
+    ``orders`` has true amounts and the ``fanout`` factor.
     """
-    factor = fanout_factor()
+    factor = F.col("fanout")
     reported, true = F.sum(F.col("order_total_value") * factor), F.sum("order_total_value")
     return (
         orders.where(is_delivered())

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.marts.marketplace import Marketplace
-from martwright.marts.orders import with_payments, with_reviews
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import audits
-from martwright.schema import ITEMS, ORDERS, PAYMENTS, REVIEWS
+from martwright.schema import ITEMS, ORDERS, PAYMENTS
 
 
 def gmv_inflation_audit(spark: SparkSession, source: str) -> DataFrame:
     """Measure by month how far counting items once per payment and review overstates GMV."""
     market = Marketplace.open(spark, source)
-    orders = with_payments(market.orders(amounts="true"), market.table(PAYMENTS))
-    orders = with_reviews(orders, market.table(REVIEWS, "order_id", "review_score"), dated=False)
+    orders = market.with_fanout(market.orders(amounts="true"))
     return decimals_as_doubles(audits.gmv_inflation_audit(orders))
 
 

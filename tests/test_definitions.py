@@ -4,12 +4,15 @@ import pytest
 
 from martwright.catalog import all_jobs
 from martwright.definitions import defined_names, definition
-from tests.support import assert_matches_sql, on_deliveries
+from martwright.session import concurrently
+from tests.support import assert_matches_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
 
 
-@on_deliveries("sample", "messy", "empty")
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(spark, name, source):
-    assert_matches_sql(JOBS[name](spark, source), source, definition(name))
+def test_job_matches_its_definition(spark, name, sample, messy, empty):
+    def check(source):
+        assert_matches_sql(JOBS[name](spark, source), source, definition(name))
+
+    concurrently(spark, check, [sample, messy, empty])

@@ -75,5 +75,6 @@ def test_each_loaded_table_is_shuffled_once_and_filters_reach_the_scan(spark, sa
     market = Marketplace.open(spark, f"{target}/raw")
     with session_settings(spark, LIKE_A_CLUSTER):
         plan = executed_plan(market.delivered_orders(amounts="reported"))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id"] * 4
+    # The orders, the items, and the payments together with the reviews.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id"] * 3
     assert "EqualTo(order_status,delivered)" in plan
