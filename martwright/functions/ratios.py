@@ -35,13 +35,13 @@ def percent_true(condition: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """The exact quotient, rounded half away from zero.
 
-    ``round(a / b)`` rounds twice, first to the precision of the division. Truncating twice the
-    scaled quotient instead leaves a whole number that is odd just when the rest is a half or more.
+    ``round(a / b)`` would be rounded twice, first to the precision of the division. Here the
+    quotient is first cut to whole halves of its last place, which is exact and decides the same.
     """
     divisor = F.nullif(as_column(denominator).cast(_EXACT), F.lit(0))
-    halves = F.call_function("div", as_column(numerator).cast(_EXACT) * (2 * 10**places), divisor)
-    units = F.round(halves.cast("decimal(20,0)") / 2)
-    return (units / 10**places).cast(f"decimal(20,{places})")
+    doubled = as_column(numerator).cast(_EXACT) * (2 * 10**places)
+    halves = ((doubled - doubled % divisor) / divisor).cast("decimal(30,0)")
+    return (F.round(halves / 2) / 10**places).cast(f"decimal(30,{places})")
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -1,8 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data.
-
-Nothing here carries a broadcast hint. Spark broadcasts a side when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
-"""
+"""Many-to-one joins that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -11,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Broadcasting this many bytes of keys is worth it if it saves shuffling a larger table.
+BROADCAST_KEY_BYTES = 128 * 2**20
+_OVERHEAD_PER_KEY = 32
+
 
 def lookup(
     facts: DataFrame,
@@ -27,6 +27,8 @@ def lookup(
     freshly deduplicated table reuses that table's partitioning and is therefore never split. Here
     ``greatest(key, key)`` is joined to ``least(key, key)``: the same values, under expressions that
     no neighbouring step is partitioned by, so both conditions hold.
+
+    A dimension under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast as usual.
     """
     keys = [on] if isinstance(on, str) else list(on)
     matched = {key: f"_matched_{key}" for key in keys}
@@ -44,11 +46,15 @@ def lookup(
 def matching(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of a large ``table`` whose key occurs in ``wanted``.
 
-    When ``wanted`` is small the table is only scanned, never shuffled. That makes this the first
-    step of any join from a batch of changes to a stored table.
+    If the wanted keys measure no more than ``BROADCAST_KEY_BYTES`` they are broadcast, and the
+    table is only scanned. That makes this the first step of any join from a batch of changes to a
+    stored table. Beyond that size it is an ordinary shuffled join.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return lookup(table, wanted.select(*keys).distinct(), keys, "left_semi")
+    names = [on] if isinstance(on, str) else list(on)
+    keys = wanted.select(*names).distinct()
+    if _estimated_bytes(table) > BROADCAST_KEY_BYTES >= _measured_bytes(keys):
+        keys = F.broadcast(keys)
+    return lookup(table, keys, names, "left_semi")
 
 
 def enrich(
@@ -59,3 +65,13 @@ def enrich(
     ``keys_from`` is a frame with the batch's keys that is cheaper to read than the batch itself.
     """
     return lookup(batch, matching(dimension, batch if keys_from is None else keys_from, on), on)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate, which costs no job but is no proof."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(keys: DataFrame) -> int:
+    size = F.octet_length(F.concat_ws("", *keys.columns)) + _OVERHEAD_PER_KEY
+    return keys.agg(F.zeroifnull(F.sum(size))).first()[0]

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.calendar import month_of
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.operators.dedup import nulls_last
+from martwright.operators.frames import union_all
 from martwright.operators.joins import enrich, matching
 from martwright.operators.merge import latest_per_key
 from martwright.schema import ORDERS
+from martwright.sources.scratch import materialize
 from martwright.sources.store import Snapshot, Store, Transaction
 from martwright.streaming.batches import publish_batches
 from martwright.streaming.state import ChangeLog, append_compacting, signed, signed_count
@@ -43,8 +45,7 @@ def keep_customer_cohorts(
         valued = enrich(batch, item_totals, "order_id")
         states = enrich(valued, customers, "customer_id", keys_from=batch)
         changes = _LEAST_ORDERS.record(live, batch, states.withColumn("state", state))
-        # A first or last purchase cannot be subtracted, so a changed person is worked out anew.
-        persons = _summarise(matching(_LEAST_ORDERS.history(live), changes, PERSON))
+        persons = _changed_persons(live, changes.where(F.isnotnull(PERSON)))
         versioned = persons.withColumn("version", F.lit(live.version).cast("long"))
         append_compacting(live, COHORT_VERSIONS, versioned, _latest_versions)
 
@@ -53,24 +54,54 @@ def keep_customer_cohorts(
 
 def current_cohorts(live: Snapshot) -> DataFrame:
     """One row for each person who has a delivered order at present."""
-    return _latest_versions(live.read(COHORT_VERSIONS)).drop("version")
+    return _latest_versions(live.read(COHORT_VERSIONS)).drop("priced", "version")
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, [PERSON], ["version"]).where("total_orders > 0")
 
 
-def _summarise(history: DataFrame) -> DataFrame:
-    instants = history.groupBy(PERSON, F.col("row")[PURCHASED_AT].alias("time")).agg(
-        F.sum("sign").alias("orders"),
-        F.sum(signed("order_total_value")).alias("spent"),
-        F.sum(signed_count("order_total_value")).alias("priced"),
+def _changed_persons(live: Snapshot, changes: DataFrame) -> DataFrame:
+    """The persons' stored rows with the changes added.
+
+    A first or last purchase cannot be subtracted. Only the few persons who lose one are worked out
+    anew from their history, so a reseller's is not read again with every batch.
+    """
+    if COHORT_VERSIONS not in live:
+        return _summed(_entries(changes)).drop("lost_an_end")
+    stored = _latest_versions(matching(live.read(COHORT_VERSIONS), changes, PERSON))
+    summed = materialize(_summed(union_all([_entries(changes), stored])))
+    history = matching(_LEAST_ORDERS.history(live), summed.where("lost_an_end"), PERSON)
+    persons = summed.where("NOT lost_an_end").unionByName(_summed(_entries(history)))
+    return persons.drop("lost_an_end")
+
+
+def _entries(signed_orders: DataFrame) -> DataFrame:
+    """The net effect of signed rows for each person and purchase time."""
+    time, net = F.col("time"), F.sum("sign")
+    return (
+        signed_orders.withColumn("time", F.col("row")[PURCHASED_AT])
+        .groupBy(PERSON, "time")
+        .agg(
+            F.when(net > 0, time).alias("first_order_date"),
+            F.when(net > 0, time).alias("last_order_date"),
+            F.when(net < 0, time).alias("withdrawn"),
+            net.alias("total_orders"),
+            F.sum(signed("order_total_value")).alias("total_spent"),
+            F.sum(signed_count("order_total_value")).alias("priced"),
+        )
     )
-    standing = F.when(F.col("orders") > 0, F.col("time"))
-    return instants.groupBy(PERSON).agg(
-        month_of(F.min(standing)).alias("cohort_month"),
-        F.min(standing).alias("first_order_date"),
-        F.max(standing).alias("last_order_date"),
-        F.sum("orders").alias("total_orders"),
-        F.when(F.sum("priced") > 0, F.sum("spent")).alias("total_spent"),
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    first, last = F.min("first_order_date"), F.max("last_order_date")
+    lost_an_end = (F.min("withdrawn") <= first) | (F.max("withdrawn") >= last)
+    return entries.groupBy(PERSON).agg(
+        month_of(first).alias("cohort_month"),
+        first.alias("first_order_date"),
+        last.alias("last_order_date"),
+        F.sum("total_orders").alias("total_orders"),
+        F.when(F.sum("priced") > 0, F.sum("total_spent")).alias("total_spent"),
+        F.sum("priced").alias("priced"),
+        lost_an_end.eqNullSafe(True).alias("lost_an_end"),
     )

@@ -141,7 +141,7 @@ def stream_rolling_nps(
     store = open_layer(spark, target, layers.live("rolling_nps"))
     arriving = read_arrivals(spark, landing or source, REVIEWS, files_per_batch)
     reviews.keep_rolling_nps(arriving, store).awaitTermination()
-    return store.read(reviews.ROLLING_NPS)
+    return store.read(reviews.ROLLING_NPS).drop("points")
 
 
 def stream_late_delivery_reviews(

@@ -1,4 +1,4 @@
-"""Live tables that follow arriving reviews. Nothing is taken back, so Spark's state suffices."""
+"""Live tables that follow arriving reviews. Nothing in them is ever taken back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.calendar import SECONDS_PER_DAY, day_index, hours_between, seconds_between
-from martwright.functions.ratios import mean, percent
+from martwright.functions.ratios import percent, ratio
 from martwright.functions.rules import (
     DELIVERED_AT,
     arrived_late,
@@ -18,7 +18,7 @@ from martwright.functions.rules import (
 )
 from martwright.sources.store import Store, Transaction
 from martwright.streaming.batches import publish_batches
-from martwright.streaming.state import append_compacting
+from martwright.streaming.state import append_compacting, first_sightings, running_sums
 
 ROLLING_NPS = "rolling_nps"
 LATE_DELIVERY_REVIEWS = "late_delivery_reviews"
@@ -38,25 +38,26 @@ def keep_rolling_nps(
         reviews.where(has_valid_score())
         .select("review_id", "review_score", "review_answer_timestamp")
         .dropna()
-        .dropDuplicates()
-    )
-    span = F.window("review_answer_timestamp", f"{weeks} weeks", "1 week", _THURSDAY_TO_MONDAY)
-    promoters, detractors = F.count_if(is_promoter()), F.count_if(is_detractor())
-    windows = answers.groupBy(span).agg(
-        F.count("*").alias("answers"),
-        promoters.alias("promoters"),
-        detractors.alias("detractors"),
-        mean("review_score").alias("avg_score"),
-        percent(promoters - detractors, F.count("*")).alias("nps"),
-    )
-    flat = windows.selectExpr(
-        "window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)"
     )
 
     def apply(batch: DataFrame, live: Transaction) -> None:
-        live.replace(ROLLING_NPS, batch)
-
-    return publish_batches(flat, store, apply, interval, output_mode="complete")
+        span = F.window("review_answer_timestamp", f"{weeks} weeks", "1 week", _THURSDAY_TO_MONDAY)
+        deltas = batch.withColumn("window", span).select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.lit(1).alias("answers"),
+            is_promoter().cast("int").alias("promoters"),
+            is_detractor().cast("int").alias("detractors"),
+            F.col("review_score").alias("points"),
+        )
+        windows = running_sums(live, ROLLING_NPS, deltas, ["window_start", "window_end"])
+        figures = {
+            "avg_score": ratio("points", "answers"),
+            "nps": percent(F.col("promoters") - F.col("detractors"), "answers"),
+        }
+        live.replace(ROLLING_NPS, windows.withColumns(figures))
+
+    return publish_batches(first_sightings(answers), store, apply, interval, output_mode="update")
 
 
 def keep_late_delivery_reviews(

@@ -83,6 +83,17 @@ class ChangeLog:
         )
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Needs update output mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregate reduces them where
+    they are read. In a stream the current timestamp is the batch's, and stays so if it is replayed.
+    """
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch") == F.max("_batch")
+    return seen.agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 def signed(value: ColumnOrName) -> Column:
     """What a signed row adds to the sum of ``value``."""
     return F.col("sign") * as_column(value)

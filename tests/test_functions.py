@@ -18,7 +18,7 @@ def test_rounded_ratio_equals_exact_fractions(spark, places):
     draw = random.Random(places)
     pairs = [(Decimal(draw.randint(-9999, 9999)) / 100, draw.randint(-40, 40)) for _ in range(4000)]
     pairs += [(Decimal(41), 40), (Decimal("99.99"), 19_999), (Decimal(10**22 + 1), 2 * 10**24)]
-    pairs += [(Decimal(10**22 - 1), 2 * 10**24), (None, 1)]
+    pairs += [(Decimal(10**22 - 1), 2 * 10**24), (Decimal(10**24 + 1), 3), (None, 1)]
     rows = spark.createDataFrame(
         [(a, Decimal(b)) for a, b in pairs], "a decimal(30,2), b decimal(30,0)"
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright import Marketplace
 from martwright.marts.orders import with_customer
+from martwright.operators import joins
 from martwright.operators.dedup import least_per_key
-from martwright.operators.joins import enrich
 from martwright.operators.ranking import top_per_group
 from martwright.plans.load import load_raw_layer
 from martwright.reports.jobs.fulfilment import rating_by_delivery_time
@@ -48,10 +48,19 @@ def test_a_join_to_a_deduplicated_table_splits_the_hot_key(spark, orders):
 
 def test_a_hot_key_in_a_large_batch_is_split_too(spark, orders):
     customers = spark.range(SIZE).selectExpr("string(id) AS customer_id", "id AS number")
-    enriched = enrich(orders, customers, "customer_id")
+    enriched = joins.enrich(orders, customers, "customer_id")
     assert "skew=true" in executed_plan(enriched.agg(F.max("order_id"), F.max("number")))
 
 
+@pytest.mark.parametrize(("wanted", "is_broadcast"), [(100, True), (10_000, False)])
+def test_keys_are_broadcast_only_up_to_a_limit(spark, orders, monkeypatch, wanted, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", 100_000)
+    keys = spark.range(wanted).selectExpr("md5(string(id)) AS order_id")
+    found = joins.matching(orders, keys, "order_id")
+    assert ("BroadcastHashJoin" in executed_plan(found)) == is_broadcast
+    assert found.count() == wanted
+
+
 def test_repeats_are_reduced_before_the_only_shuffle(orders):
     _, before_shuffle = executed_plan(least_per_key(orders, ["customer_id"])).split("Exchange")
     assert "partial_min" in before_shuffle

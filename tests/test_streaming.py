@@ -147,6 +147,7 @@ def test_a_lesser_row_moves_an_order_to_another_person(landing, six_orders):
     assert_rows(after("o2", "c3", "delivered", "2018-02-05"), [("u2", at("2018-02-01"), 1, 44.0)])
     assert_rows(after("o2", "c2", "delivered", "2018-02-05"), [("u1", at("2018-02-01"), 1, 44.0)])
     assert_rows(after("o1", "c1", "delivered", "2017-01-01"), [("u1", at("2017-01-01"), 2, 209.0)])
+    assert_rows(after("o1", "c1", "canceled", "2017-01-01"), [("u1", at("2018-02-01"), 1, 44.0)])
 
 
 def test_reviews_match_up_to_exactly_fourteen_days_either_way(landing, empty):
