@@ -14,8 +14,8 @@ from martwright.operators.frames import table_row_counts
 from martwright.plans.load import load_with_quarantine
 from martwright.schema import ITEMS, ORDERS, RAW_TABLES
 from martwright.session import concurrently
-from martwright.sources.csv_files import read_typed_csv, require_closed_quotes
-from martwright.sources.scratch import materialize_all, scratch_scope
+from martwright.sources.csv_files import read_typed_csv
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import staged_path
 from martwright.sources.store import Snapshot, Store, open_layer, warehouse_root
 
@@ -96,12 +96,12 @@ def full_refresh(
     Returns the row count of every stored table, and the GMV of the three period marts.
     """
     root = warehouse_root(spark, target)
-    paths = {table: staged_path(source, table, "csv") for table in RAW_TABLES}
-    require_closed_quotes(spark, list(paths.values()))
-    # Parsed once, in full: the load reads each table more than once.
-    parsed = [read_typed_csv(spark, path, table.struct) for table, path in paths.items()]
-    staged = dict(zip(paths, materialize_all(*parsed)))
 
+    def stage(table: Table) -> DataFrame:
+        # Parsed once and in full, before the load reads it several times.
+        return materialize(read_typed_csv(spark, staged_path(source, table, "csv"), table.struct))
+
+    staged = dict(zip(RAW_TABLES, concurrently(spark, stage, RAW_TABLES)))
     raw_store = open_layer(spark, root, layers.RAW)
     load_with_quarantine(staged.__getitem__, raw_store)
     raw = raw_store.snapshot()

@@ -1,75 +1,113 @@
 """CSV exports, read and written so that no value changes on the way.
 
 The dialect is that of RFC 4180 with a header. An empty field is null, a quoted empty field is the
-empty string, quotes are doubled, and a backslash is an ordinary character. Lines are written with a
-line feed. Files whose lines end in CR LF are read too, but there a quoted CR LF loses its CR.
+empty string, quotes are doubled, and a backslash is an ordinary character.
+
+Spark's ``multiLine`` option is not used. It gives a whole file to one task, and after an unclosed
+quote it takes all further records for one field and loses them without a word.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.csv_fields import EXPORT_NOTATION, parse_field
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True
-) -> DataFrame:
-    """Read a CSV file or folder, binding fields to ``schema`` by position.
 
-    A record with the wrong number of fields, or a field that does not fit its type, fails the query
-    that reads it; only a query that uses every column checks every field.
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV file or folder of any size in parallel, binding fields to ``schema`` by position.
 
-    A file that may hold quoted line breaks is read by a single task, so large exports should come
-    as many files. Turn ``multiline`` off for files known to have none, and Spark splits them too.
+    An unclosed quote raises at once. A record with the wrong number of fields, or a field that does
+    not fit its type, fails the query that reads it, provided that it uses the column.
     """
-    texts = spark.read.options(
+    untyped = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    options = {
         **_DIALECT,
-        multiLine=multiline,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
+        "mode": "FAILFAST",
+        "unescapedQuoteHandling": "RAISE_ERROR",
         # Spark tells "" from an empty field only if the null marker is text that never occurs.
-        nullValue=uuid.uuid4().hex,
-    ).csv(path, schema=T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
+        "nullValue": uuid.uuid4().hex,
+    }
+    lines = _lines(spark, path)
+    if _has_quoted_line_breaks(lines):
+        parsed = F.from_csv("record", untyped.toDDL(), options).alias("fields")
+        texts = _records(lines).select(parsed).select("fields.*")
+    else:
+        texts = spark.read.options(**options, header=True).csv(path, schema=untyped)
     return texts.select(*(_typed(field) for field in schema))
 
 
-def require_closed_quotes(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Raise if a file holds an odd number of quotes.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Export to a new folder from which :func:`read_typed_csv` gives back the same rows."""
+    df.write.options(
+        **_DIALECT,
+        header=True,
+        nullValue="",
+        emptyValue='""',
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+    ).csv(path)
 
-    Spark's parser would take everything after an unclosed quote for one field, and so lose the
-    records in it without a word. Counting works on plain lines, so files are split among tasks.
-    """
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its file and block. One with an odd number of quotes ``flips`` the quoting."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    unclosed = (
-        spark.read.text(list(paths))
-        .where(F.col("value").contains('"'))
-        .groupBy("_metadata.file_path")
-        .agg(F.sum(quotes).alias("quotes"))
-        .where("quotes % 2 = 1")
-        .first()
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+        (quotes % 2).alias("flips"),
     )
-    if unclosed:
-        raise ValueError(f"{unclosed.file_path} has a stray or unclosed quote")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export to a new folder from which :func:`read_typed_csv` gives back the same rows."""
-    df.write.options(
-        **_DIALECT, nullValue="", emptyValue='""', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path)
+def _has_quoted_line_breaks(lines: DataFrame) -> bool:
+    inner_return = F.instr("line", "\r").between(1, F.length("line") - 1)
+    files = lines.where((F.col("flips") == 1) | inner_return).groupBy("file")
+    worst = files.agg((F.sum("flips") % 2).alias("unclosed")).orderBy(F.desc("unclosed")).first()
+    if worst and worst.unclosed:
+        raise ValueError(f"{worst.file} has a stray or unclosed quote")
+    return worst is not None
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, leaving out headers.
+
+    A file's n-th record of several lines runs from its flip 2n - 1 to its flip 2n. Counting flips
+    is a running sum within each block, on top of the totals of the blocks before.
+    """
+    flips = F.sum("flips")
+    blocks = lines.groupBy("file", "block").agg(
+        (F.sum(flips).over(Window.partitionBy("file").orderBy("block")) - flips).alias("earlier")
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    counted = (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .join(blocks, ["file", "block"])
+        .withColumns(
+            {
+                "flipped": F.col("earlier") + flips.over(in_block),
+                "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+            }
+        )
+    )
+    stands_alone = (F.col("flips") == 0) & (F.col("flipped") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
+    joined = (
+        counted.where(~stands_alone)
+        .groupBy("file", F.shiftright(F.col("flipped") + 1, 1))
+        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
+    )
+    return (
+        counted.where(stands_alone)
+        .unionByName(joined, allowMissingColumns=True)
+        .where(~F.col("is_header") & ~F.col("line").isin("", "\r"))
+        .select(F.regexp_replace("line", r"\r\z", "").alias("record"))
+    )
 
 
 def _typed(field: T.StructField) -> Column:

@@ -81,7 +81,7 @@ AWKWARD_TEXTS = [
     "# not a comment",
     "tab\there",
     "café",
-    "café",
+    "cafe\u0301",
     "\U0001f621 never arrived",
     "00123",
 ]
@@ -155,7 +155,8 @@ class _Draw:
 
     def key(self, prefix: str, count: int) -> str:
         if self.random.random() < 0.04:
-            return self.of("", f"{prefix.upper()}1", f"{prefix}1 ", prefix * 33, "～", "\U0001f600")
+            lookalikes = f"{prefix.upper()}1", f"{prefix}1 "
+            return self.of("", *lookalikes, prefix * 33, "\uff5e", "\U0001f600")
         return f"{prefix}{self.random.randrange(count)}"
 
     def order(self) -> str:

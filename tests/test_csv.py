@@ -10,6 +10,7 @@ from martwright.functions.csv_fields import parse_field
 from martwright.plans.load import load_raw_layer
 from martwright.plans.stage import read_review_csv, stage_csv_files
 from martwright.schema import (
+    CATEGORIES,
     CSV_RECORDS,
     INTEGER,
     MONEY,
@@ -22,7 +23,7 @@ from martwright.schema import (
 from martwright.sources.csv_files import read_typed_csv, write_csv
 from martwright.sources.staging import read_staged
 from tests.deliveries import AWKWARD_TEXTS, csv_record
-from tests.support import assert_rows, at, on_deliveries, write_delivery
+from tests.support import assert_rows, at, on_deliveries, session_settings, write_delivery
 
 LONG_TEXT = 'so "very" long,\n' * 20_000
 
@@ -66,31 +67,43 @@ def test_no_value_changes_on_the_way_through_csv(spark, source, tmp_path):
         assert_rows(read_typed_csv(spark, path, table.struct), rows.collect())
 
 
-def test_any_text_survives_in_any_position(spark, tmp_path):
-    texts = [None, *AWKWARD_TEXTS, "\n", "\r", ",", "\x00", "\x01", "﻿mark", "first"]
-    rows = [(a, b) for a in texts for b in texts] + [(LONG_TEXT, LONG_TEXT), ("first", "second")]
-    written = spark.createDataFrame(rows, "first string, second string")
+@pytest.mark.parametrize("breaks", ["", "\r", "\r\n"], ids=["one line", "returns", "line feeds"])
+def test_any_text_survives_in_any_position(spark, tmp_path, breaks):
+    every = [*AWKWARD_TEXTS, "\n", "\r", "\r\r", ",", "\x00", "\x01", "\ufeffmark", "a", "b"]
+    texts = [None, *(text for text in every if set(text) & set("\r\n") <= set(breaks))]
+    rows = [(a, b) for a in texts for b in texts]
+    written = spark.createDataFrame(rows, "a string, b string")
     write_csv(written, str(tmp_path / "texts"))
     assert_rows(read_typed_csv(spark, str(tmp_path / "texts"), written.schema), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("multiline", [True, False])
-def test_fields_bind_by_position(spark, tmp_path, line_end, multiline):
+def test_one_file_is_split_among_tasks_even_inside_a_record(spark, tmp_path, line_end):
+    rows = [(a, b) for a in AWKWARD_TEXTS for b in AWKWARD_TEXTS]
+    rows.insert(100, (LONG_TEXT, "\n\n"))
+    file = tmp_path / "names.csv"
+    file.write_bytes(line_end.join(map(csv_record, [("a long\nheader", "b"), *rows])).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        assert_rows(read_typed_csv(spark, str(file), CATEGORIES.struct), rows)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_fields_bind_by_position(spark, tmp_path, line_end):
     file = tmp_path / "sellers.csv"
     file.write_bytes(line_end.join(["w,x,y,z", 's1,01234,"",', "s2,,a\\,AA", ""]).encode())
-    sellers = read_typed_csv(spark, str(file), SELLERS.struct, multiline)
+    sellers = read_typed_csv(spark, str(file), SELLERS.struct)
     assert_rows(sellers, [("s1", "01234", "", None), ("s2", None, "a\\", "AA")])
 
 
+@pytest.mark.parametrize("kind", ["card", '"gift\ncard"'], ids=["one line", "two lines"])
 @pytest.mark.parametrize(
     "record",
     ["o,1,card,1,1.00,extra", "o,1,card", "o,one,card,1,1", 'o,"",card,1,1', 'o,1,"ca"rd,1,1'],
 )
-def test_one_bad_record_fails_the_file(spark, tmp_path, record):
+def test_one_bad_record_fails_the_file(spark, tmp_path, record, kind):
     file = tmp_path / "payments.csv"
-    file.write_text(f"a,b,c,d,e\no,1,card,1,1.00\n{record}\n")
-    with pytest.raises(Exception, match="is not a valid|MALFORMED|FAILED_READ_FILE"):
+    file.write_text(f"a,b,c,d,e\no,1,{kind},1,1.00\n{record}\n")
+    with pytest.raises(Exception, match="is not a valid|MALFORMED_RECORD|Unescaped quote"):
         read_typed_csv(spark, str(file), PAYMENTS.struct).collect()
 
 
