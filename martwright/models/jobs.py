@@ -26,7 +26,8 @@ from martwright.models import (
     repurchase,
     reviews,
 )
-from martwright.models.training import HOLDOUT_DAYS, TRAIN, train_or_test, with_age
+from martwright.models.training import HOLDOUT_DAYS, TRAIN, train_or_test
+from martwright.operators.series import with_age
 from martwright.schema import ORDERS, REVIEWS
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import Snapshot, Transaction, open_layer, warehouse_root

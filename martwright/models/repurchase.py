@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import day_index
-from martwright.functions.rules import PERSON, PURCHASED_AT
-from martwright.marts.cohorts import dated_purchases
+from martwright.functions.rules import PERSON
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.orders import with_payments
 from martwright.models import linear
 from martwright.models.linear import log_ratio, numbers, token
-from martwright.models.training import OPEN, TEST, TRAIN, with_age
-from martwright.operators.ranking import top_per_group
+from martwright.models.training import OPEN, TEST, TRAIN
+from martwright.reports.customers import first_order_outcomes
 from martwright.schema import PAYMENTS
-from martwright.sources.scratch import materialize
 
 
 def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFrame:
@@ -25,15 +22,6 @@ def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFra
     The outcome of a first order younger than ``within_days`` is still open. Training orders are at
     least twice as old, so their outcomes were all known before the first test order was placed.
     """
-    bought = dated_purchases(market.orders(state=True))
-    bought = materialize(bought.select(PERSON, PURCHASED_AT, "order_id", "customer_state"))
-    first_two = top_per_group(
-        with_age(bought, PURCHASED_AT), [PERSON], [PURCHASED_AT, "order_id"], 2
-    )
-    day = day_index(PURCHASED_AT)
-    wait = F.lead(day).over(Window.partitionBy(PERSON).orderBy("rank")) - day
-    first_orders = first_two.withColumn("wait", wait).where("rank = 1")
-
     # The set of categories is bounded by the translation table.
     contents = (
         market.categorised_items(prices=True)
@@ -44,16 +32,15 @@ def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFra
             F.count("*").alias("items"),
         )
     )
-    filled = first_orders.join(contents, "order_id", "left")
-    described = with_payments(filled, market.table(PAYMENTS))
+    outcomes = first_order_outcomes(market.orders(state=True), within_days, "customer_state")
+    described = with_payments(outcomes.join(contents, "order_id", "left"), market.table(PAYMENTS))
     age = F.col("age")
     split = F.when(age >= 2 * within_days, TRAIN).when(age >= within_days, TEST).otherwise(OPEN)
-    returned = (F.col("wait") <= within_days).eqNullSafe(True)
     circumstances = F.array(token("state", "customer_state"), token("paid_by", "payment_type"))
     return described.select(
         PERSON,
         split.alias("split"),
-        F.when(age >= within_days, returned).alias("returned"),
+        "returned",
         F.concat(circumstances, F.coalesce("categories", F.array())).alias("tokens"),
         numbers(
             log_ratio("value", 100), log_ratio("items", 1), log_ratio("payment_installments", 1)

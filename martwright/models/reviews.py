@@ -14,8 +14,9 @@ from martwright.functions.rules import arrived_late, has_valid_score, is_detract
 from martwright.functions.text import word_pairs, words
 from martwright.models import linear
 from martwright.models.linear import log_ratio, numbers
-from martwright.models.training import OPEN, for_iterating, train_or_test, with_age
+from martwright.models.training import OPEN, for_iterating, train_or_test
 from martwright.operators.joins import lookup
+from martwright.operators.series import with_age
 from martwright.sources.scratch import materialize
 
 # Every pass reads every complaint, so no early pass needs damping.

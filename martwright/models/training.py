@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import day_index
-from martwright.operators.frames import scalar
-
 TRAIN, TEST, OPEN = "train", "test", "open"
 HOLDOUT_DAYS = 180
 
 
-def with_age(rows: DataFrame, time: str) -> DataFrame:
-    """Add to a stored table the ``age`` of each row: the days from its date to the latest one."""
-    return rows.withColumn("age", scalar(rows, F.max(day_index(time))) - day_index(time))
-
-
 def train_or_test() -> Column:
     return F.when(F.col("age") >= HOLDOUT_DAYS, TRAIN).otherwise(TEST)
 

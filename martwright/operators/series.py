@@ -1,4 +1,4 @@
-"""Operators on ordered series: closing gaps, and finding runs of equal values."""
+"""Operators on ordered series: ages, gaps, and runs of equal values."""
 
 from __future__ import annotations
 
@@ -7,10 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.calendar import day_index
+from martwright.operators.frames import scalar
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import POSITION, SLICE, sorted_slices
 
 
+def with_age(rows: DataFrame, time: str) -> DataFrame:
+    """Add to a stored table the ``age`` of each row: the days from its date to the latest one."""
+    return rows.withColumn("age", scalar(rows, F.max(day_index(time))) - day_index(time))
+
+
 def fill_gaps(
     series: DataFrame,
     groups: Sequence[str],

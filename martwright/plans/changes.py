@@ -114,6 +114,7 @@ def _merge_feed(layer: Transaction, feed: DataFrame) -> DataFrame:
     applied = layer.replace("orders_last_merged", newer)
     replaced = applied.where(F.isnotnull("previous"))
     outdated = distinct_values(replaced, _month_part(f"previous.{PURCHASED_AT}"))
+    outdated += layer.fragmented(CURRENT_ORDERS)
     merged = replace_rows(layer.read(CURRENT_ORDERS, outdated), applied, ORDERS.key)
     _write_months(layer, merged, outdated)
     return applied

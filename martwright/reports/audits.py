@@ -17,6 +17,9 @@ from martwright.functions.rules import (
     is_delivered,
 )
 from martwright.operators.frames import union_all
+from martwright.operators.joins import lookup
+from martwright.schema import ZIP_LENGTH
+from martwright.sources.scratch import materialize
 
 # Each problem with the time that should come first and the one that should follow it.
 TIMES_OUT_OF_ORDER = {
@@ -26,6 +29,8 @@ TIMES_OUT_OF_ORDER = {
     "delivered_before_purchase": (PURCHASED_AT, DELIVERED_AT),
 }
 
+_ADDRESS = ("zip_code_prefix", "city", "state")
+
 
 def gmv_inflation_audit(orders: DataFrame) -> DataFrame:
     """By how much each month's reported GMV exceeds the true one.
@@ -103,3 +108,52 @@ def order_timeline_audit(orders: DataFrame) -> DataFrame:
         .where(F.isnotnull("problem"))
         .select("order_id", "problem", "order_status", "hours_early")
     )
+
+
+def address_audit(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Address values that look like a misspelling, with the ``suggested`` one and their accounts.
+
+    Text matches exactly everywhere else, so a lower-case state is a market of its own and a zip
+    prefix without its zeros has no location. A city is compared regardless of case, accents and
+    spacing with the others of its state, and the commonest spelling is suggested.
+    """
+    places = materialize(
+        union_all(
+            accounts.selectExpr(*(f"{party}_{part} AS {part}" for part in _ADDRESS), f"1 {party}s")
+            for party, accounts in {"customer": customers, "seller": sellers}.items()
+        )
+        .groupBy(*_ADDRESS)
+        .agg(*_account_counts())
+    )
+    prefix, spaced = F.trim("zip_code_prefix"), F.trim(F.regexp_replace("city", r"\s+", " "))
+    lost_zeros = prefix.rlike(rf"\A\d{{1,{ZIP_LENGTH}}}\z")
+    tidied = places.withColumns(
+        {
+            "right_zip_code_prefix": F.when(lost_zeros, F.lpad(prefix, ZIP_LENGTH, "0")),
+            "right_state": F.upper(F.trim("state")),
+            "spaced": spaced,
+            "town": F.collate(spaced, "UNICODE_CI_AI"),
+        }
+    )
+    town = ["right_state", "town"]
+    spellings = tidied.groupBy(*town, "spaced").agg(F.expr("-sum(customers + sellers) AS rarity"))
+    usual = spellings.groupBy(*town).agg(F.expr("min(struct(rarity, spaced)).spaced AS right_city"))
+    pairs = [
+        F.struct(
+            F.lit(part).alias("part"),
+            F.col(part).alias("written"),
+            F.col(f"right_{part}").alias("suggested"),
+        )
+        for part in _ADDRESS
+    ]
+    return (
+        lookup(tidied, usual, town, nulls_match=True)
+        .select("customers", "sellers", F.inline(F.array(*pairs)))
+        .where("written <> suggested")
+        .groupBy("part", "written", "suggested")
+        .agg(*_account_counts())
+    )
+
+
+def _account_counts() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("customers", "sellers")]

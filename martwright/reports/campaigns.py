@@ -1,18 +1,21 @@
-"""Winning back valuable persons who have stopped buying: whom, with what, and for how much."""
+"""Keeping persons and winning them back: whom to address, with what, and for how much."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.calendar import day_of
 from martwright.functions.ratios import percent, ratio
-from martwright.functions.rules import PERSON, UNKNOWN_CATEGORY
+from martwright.functions.rules import PERSON, PURCHASED_AT, UNKNOWN_CATEGORY
+from martwright.marts.cohorts import dated_purchases
 from martwright.marts.rfm import AT_RISK, MEASURES
 from martwright.operators.frames import scalar
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import top_per_group
+from martwright.operators.series import with_age
 from martwright.sources.scratch import materialize
 
 _LOTS = 1_000_000
@@ -88,3 +91,34 @@ def campaign_holdout(segments: DataFrame, control_share: float = 0.1, seed: int
     lot = F.pmod(F.xxhash64(F.lit(seed), PERSON), F.lit(_LOTS))
     arm = F.when(lot < round(control_share * _LOTS), "control").otherwise("treatment")
     return segments.select(PERSON, "segment", arm.alias("arm"))
+
+
+def loyalty_balances(orders: DataFrame, lapse_days: int = 365) -> DataFrame:
+    """Each person's loyalty points as of the latest purchase date, from their first order on.
+
+    An order earns a point per whole unit of its true value, freight aside. All of a person's points
+    lapse once more than ``lapse_days`` have passed without a purchase.
+    """
+    points = F.greatest(F.floor("order_value").cast("long"), F.lit(0))
+    # One row per person and calendar day keeps the windows below short.
+    days = materialize(
+        dated_purchases(orders)
+        .groupBy(PERSON, day_of(PURCHASED_AT).alias("date"))
+        .agg(F.sum(points).alias("points"))
+    )
+    newest_first = Window.partitionBy(PERSON).orderBy("age")
+    silence_after = F.col("age") - F.lag("age", default=0).over(newest_first)
+    is_valid = F.max("silence").over(newest_first) <= lapse_days
+    balance = F.sum(F.when(F.col("valid"), F.col("points")).otherwise(0))
+    return (
+        with_age(days, "date")
+        .withColumn("silence", silence_after)
+        .withColumn("valid", is_valid)
+        .groupBy(PERSON)
+        .agg(
+            F.sum("points").alias("earned"),
+            (F.sum("points") - balance).alias("lapsed"),
+            balance.alias("balance"),
+            F.when(balance > 0, F.date_add(F.max("date"), lapse_days)).alias("valid_through"),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions import ColumnOrName
 from martwright.functions.calendar import (
     SECONDS_PER_DAY,
     day_index,
@@ -14,13 +15,13 @@ from martwright.functions.calendar import (
     seconds_between,
 )
 from martwright.functions.ratios import mean, percent, percent_true, ratio
-from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
+from martwright.functions.rules import PERSON, PURCHASED_AT, arrived_late, is_delivered
 from martwright.marts import rfm
 from martwright.marts.cohorts import dated_purchases, purchases
 from martwright.operators.dedup import least_per_key
-from martwright.operators.frames import over_all, scalar
+from martwright.operators.frames import over_all
 from martwright.operators.ranking import top_per_group, with_ntiles
-from martwright.operators.series import fill_gaps
+from martwright.operators.series import fill_gaps, with_age
 from martwright.sources.scratch import materialize
 
 
@@ -92,12 +93,8 @@ def rfm_segment_migration(orders: DataFrame, days: int = 90) -> DataFrame:
     The earlier segments are scored afresh on the orders known then. Persons who had none come from
     ``None``.
     """
-    bought = materialize(
-        orders.where(is_delivered()).select(
-            PERSON, day_index(PURCHASED_AT).alias("day"), "order_total_value"
-        )
-    )
-    aged = bought.withColumn("age", scalar(bought, F.max("day")) - F.col("day"))
+    bought = orders.where(is_delivered()).select(PERSON, PURCHASED_AT, "order_total_value")
+    aged = with_age(materialize(bought), PURCHASED_AT)
     moments = {"now": F.lit(True), "then": F.col("age") >= days}
     persons = materialize(
         aged.where(F.isnotnull(PERSON))
@@ -152,6 +149,36 @@ def first_purchase_category(
     )
 
 
+def first_order_outcomes(orders: DataFrame, within_days: int, *keep: ColumnOrName) -> DataFrame:
+    """Each person's first order with its ``age``, and whether they ``returned`` in time.
+
+    The outcome is null for an order younger than ``within_days``, even if the person is already
+    back: counting only the quick returners among recent buyers would flatter any rate.
+    """
+    bought = materialize(dated_purchases(orders).select(PERSON, PURCHASED_AT, "order_id", *keep))
+    by_time = [PURCHASED_AT, "order_id"]
+    first_two = top_per_group(with_age(bought, PURCHASED_AT), [PERSON], by_time, 2)
+    age = F.col("age")
+    wait = age - F.lead(age).over(Window.partitionBy(PERSON).orderBy(*by_time))
+    returned = F.when(age >= within_days, (wait <= within_days).eqNullSafe(True))
+    return first_two.withColumn("returned", returned).where("rank = 1").drop("rank")
+
+
+def first_order_experience(orders: DataFrame, within_days: int = 180) -> DataFrame:
+    """How often persons come back, by whether their first order was late and how they rated it."""
+    experience = [arrived_late().alias("late_delivery"), "review_score"]
+    return (
+        first_order_outcomes(orders, within_days, *experience)
+        .where(F.isnotnull("returned"))
+        .groupBy("late_delivery", "review_score")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("returned").alias("repeat_customers"),
+            percent_true("returned").alias("repeat_rate_pct"),
+        )
+    )
+
+
 def next_order_categories(orders: DataFrame, baskets: DataFrame) -> DataFrame:
     """Which categories persons buy in their second order, given those of their first."""
     dated = dated_purchases(orders).select(PERSON, PURCHASED_AT, "order_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import audits
-from martwright.schema import ITEMS, ORDERS, PAYMENTS
+from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SELLERS
 
 
 def gmv_inflation_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -29,3 +29,9 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def order_timeline_audit(spark: SparkSession, source: str) -> DataFrame:
     """List orders whose times contradict each other or their status."""
     return audits.order_timeline_audit(Marketplace.open(spark, source).table(ORDERS))
+
+
+def address_audit(spark: SparkSession, source: str) -> DataFrame:
+    """List misspelt zip prefixes, cities and states, which split markets and lose locations."""
+    market = Marketplace.open(spark, source)
+    return audits.address_audit(market.table(CUSTOMERS), market.table(SELLERS))

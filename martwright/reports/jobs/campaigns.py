@@ -1,4 +1,4 @@
-"""Win-back campaign jobs. Lists go to the warehouse's ``campaigns`` layer."""
+"""Campaign jobs. Lists go to the warehouse's ``campaigns`` layer."""
 
 from __future__ import annotations
 
@@ -48,3 +48,13 @@ def reactivation_potential(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the revenue from winning back 10% or 20% of the At Risk persons."""
     segments = Marketplace.open(spark, source).rfm_segments()
     return campaigns.reactivation_potential(segments)
+
+
+@scratch_scope()
+def loyalty_balances(
+    spark: SparkSession, source: str, target: str | None = None, *, lapse_days: int = 365
+) -> DataFrame:
+    """Store each person's loyalty points and the day they lapse, for reminders and for costing."""
+    orders = Marketplace.open(spark, source).orders(person=True, amounts="true")
+    balances = campaigns.loyalty_balances(orders, lapse_days)
+    return open_layer(spark, target, layers.CAMPAIGNS).replace("loyalty_balances", balances)

@@ -49,6 +49,12 @@ def first_purchase_category(
     return customers.first_purchase_category(orders, market.category_baskets(), min_customers)
 
 
+def first_order_experience(spark: SparkSession, source: str) -> DataFrame:
+    """Report how a late or poorly rated first order relates to coming back within 180 days."""
+    orders = Marketplace.open(spark, source).orders(person=True, delivery=True, score=True)
+    return customers.first_order_experience(orders)
+
+
 def next_order_categories(spark: SparkSession, source: str) -> DataFrame:
     """Report what persons buy in their second order given their first, for welcome mails."""
     market = Marketplace.open(spark, source)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,9 @@ from martwright.sources.scratch import shared_folder
 # The column by which one write is divided into folders.
 PART = "part"
 
+# A table or part that has grown to this many folders is worth rewriting in one piece.
+MAX_PIECES = 64
+
 
 @dataclass
 class _Manifest:
@@ -91,6 +95,11 @@ class Snapshot:
         paths = [path for path in self.paths(name) if parts is None or _part_of(path) in parts]
         return self._read(name, paths)
 
+    def fragmented(self, name: str) -> list[str]:
+        """The parts that are in too many pieces. A table without parts counts as one."""
+        pieces = Counter(map(_part_of, self._manifest.folders.get(name, [])))
+        return [part for part, count in pieces.items() if count >= MAX_PIECES]
+
     def register(self, database: str) -> None:
         """Point a catalog view ``<database>.<table>`` at each table, for SQL and BI tools."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

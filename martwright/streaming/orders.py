@@ -105,7 +105,7 @@ def keep_missed_promises(
         orders, outdated = changed.select(*watched, day_of(clock).alias("known_on")), ["open"]
         if OPEN_PROMISES in live:
             revised = matching(live.read(MISSED_PROMISES), changed, ORDERS.key)
-            outdated += distinct_values(revised, part)
+            outdated += distinct_values(revised, part) + live.fragmented(MISSED_PROMISES)
             stored = union_all([live.read(MISSED_PROMISES, outdated), live.read(OPEN_PROMISES)])
             orders = replace_rows(stored.select(*orders.columns), orders, ORDERS.key)
 

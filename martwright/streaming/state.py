@@ -18,9 +18,6 @@ from martwright.operators.dedup import has_key
 from martwright.operators.joins import matching
 from martwright.sources.store import Snapshot, Transaction
 
-# An appended table is rewritten in one piece once it has this many.
-MAX_PIECES = 64
-
 
 def append_compacting(
     live: Transaction,
@@ -29,7 +26,7 @@ def append_compacting(
     compact: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> DataFrame:
     """Append ``rows`` and return them as stored, first compacting a table in too many pieces."""
-    if name in live and len(live.paths(name)) >= MAX_PIECES:
+    if live.fragmented(name):
         live.replace(name, compact(live.read(name)))
     return live.append(name, rows)
 

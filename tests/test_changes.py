@@ -19,7 +19,10 @@ def instalments(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [changes.upsert_orders, changes.refresh_daily_metrics])
-def test_a_feed_in_instalments_gives_the_same_table(spark, job, instalments, messy, target):
+def test_a_feed_in_instalments_gives_the_same_table(
+    spark, job, instalments, messy, target, monkeypatch
+):
+    monkeypatch.setattr("martwright.sources.store.MAX_PIECES", 2)
     for source in [*instalments, instalments[0]]:
         result = job(spark, source, target)
     expected = query(messy, job.__name__)

@@ -11,7 +11,7 @@ from martwright import open_layer
 from martwright.schema import ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, SELLERS
 from martwright.sources.folders import Folder
 from martwright.sources.staging import staged_path
-from martwright.streaming import jobs, reviews, state
+from martwright.streaming import jobs, reviews
 from martwright.streaming.batches import read_arrivals
 from tests.deliveries import messy_rows
 from tests.support import arrow_rows, assert_rows, at, query
@@ -53,7 +53,7 @@ def landing(spark, tmp_path, target):
 def run_with_stops(landing, job, source, tables, monkeypatch):
     """Feed the messy rows in four batches, stopping once before and once after a publication."""
     rows, publish = messy_rows(seed=1), Folder.create_text
-    monkeypatch.setattr(state, "MAX_PIECES", 2)
+    monkeypatch.setattr("martwright.sources.store.MAX_PIECES", 2)
 
     def arrive(part):
         for table in tables:
