@@ -8,6 +8,7 @@ from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import audits
 from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SELLERS
+from martwright.sources.scratch import keeps_only_result
 
 
 def gmv_inflation_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -31,6 +32,7 @@ def order_timeline_audit(spark: SparkSession, source: str) -> DataFrame:
     return audits.order_timeline_audit(Marketplace.open(spark, source).table(ORDERS))
 
 
+@keeps_only_result
 def address_audit(spark: SparkSession, source: str) -> DataFrame:
     """List misspelt zip prefixes, cities and states, which split markets and lose locations."""
     market = Marketplace.open(spark, source)

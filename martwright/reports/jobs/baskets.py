@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import sold
 from martwright.reports import baskets
+from martwright.sources.scratch import keeps_only_result
 
 
+@keeps_only_result
 def category_cross_sell(spark: SparkSession, source: str) -> DataFrame:
     """Find categories bought in the same order, with support, confidence and lift."""
     market = Marketplace.open(spark, source)
     return baskets.category_cross_sell(sold(market.category_baskets(), market.orders()))
 
 
+@keeps_only_result
 def frequent_category_sets(spark: SparkSession, source: str) -> DataFrame:
     """Find all sets of categories that are often bought in one order."""
     market = Marketplace.open(spark, source)
     return baskets.frequent_category_sets(sold(market.category_baskets(), market.orders()))
 
 
+@keeps_only_result
 def copurchase_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group products that are repeatedly bought together into families, for bundles."""
     return baskets.copurchase_groups(Marketplace.open(spark, source).sold_units())
 
 
+@keeps_only_result
 def copurchase_rank(spark: SparkSession, source: str) -> DataFrame:
     """Score how central each product is among joint purchases, to pick anchor products."""
     return baskets.copurchase_rank(Marketplace.open(spark, source).sold_units())

@@ -9,7 +9,7 @@ from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import sold
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import campaigns
-from martwright.sources.scratch import scratch_scope
+from martwright.sources.scratch import keeps_only_result, scratch_scope
 from martwright.sources.store import open_layer
 
 
@@ -44,6 +44,7 @@ def campaign_holdout(
     return open_layer(spark, target, layers.CAMPAIGNS).replace("campaign_holdout", arms)
 
 
+@keeps_only_result
 def reactivation_potential(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the revenue from winning back 10% or 20% of the At Risk persons."""
     segments = Marketplace.open(spark, source).rfm_segments()

@@ -8,6 +8,7 @@ from martwright.marts.cohorts import cohort_activity
 from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import customers
+from martwright.sources.scratch import keeps_only_result
 
 
 def repeat_rate(spark: SparkSession, source: str) -> DataFrame:
@@ -28,12 +29,14 @@ def retention_curve(spark: SparkSession, source: str) -> DataFrame:
     return customers.retention_curve(cohort_activity(orders))
 
 
+@keeps_only_result
 def rfm_segment_summary(spark: SparkSession, source: str) -> DataFrame:
     """Report each segment's share of persons and of spend, and its mean lifetime value."""
     segments = Marketplace.open(spark, source).rfm_segments()
     return decimals_as_doubles(customers.rfm_segment_summary(segments))
 
 
+@keeps_only_result
 def rfm_segment_migration(spark: SparkSession, source: str) -> DataFrame:
     """Report how persons moved between segments over the last 90 days."""
     orders = Marketplace.open(spark, source).orders(person=True, amounts="reported")
@@ -49,6 +52,7 @@ def first_purchase_category(
     return customers.first_purchase_category(orders, market.category_baskets(), min_customers)
 
 
+@keeps_only_result
 def first_order_experience(spark: SparkSession, source: str) -> DataFrame:
     """Report how a late or poorly rated first order relates to coming back within 180 days."""
     orders = Marketplace.open(spark, source).orders(person=True, delivery=True, score=True)

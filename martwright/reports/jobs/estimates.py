@@ -10,6 +10,7 @@ from martwright.marts.products import sold
 from martwright.marts.rfm import rfm_measures
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import estimates
+from martwright.sources.scratch import keeps_only_result
 from martwright.sources.store import open_layer
 
 
@@ -22,6 +23,7 @@ def approx_active_customers(
     return estimates.approx_active_customers(stored)
 
 
+@keeps_only_result
 def approx_rfm_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store approximate quintile cut-offs, and score every person against them."""
     measures = rfm_measures(Marketplace.open(spark, source).orders(person=True, amounts="reported"))

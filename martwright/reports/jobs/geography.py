@@ -10,7 +10,7 @@ from martwright.marts.operations import unit_economics
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import geography
 from martwright.schema import GEOLOCATION, ITEMS, SELLERS
-from martwright.sources.scratch import materialize, scratch_scope
+from martwright.sources.scratch import keeps_only_result, materialize, scratch_scope
 from martwright.sources.store import open_layer
 
 
@@ -27,6 +27,7 @@ def zip_centroids(spark: SparkSession, source: str, target: str | None = None) -
     return open_layer(spark, target, layers.ANALYTICS).replace("zip_centroids", centroids)
 
 
+@keeps_only_result
 def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
     """Relate freight, delivery time and rating to the distance between seller and customer."""
     market = Marketplace.open(spark, source)
@@ -36,6 +37,7 @@ def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
     return geography.delivery_by_distance(items, orders, sellers, centroids)
 
 
+@keeps_only_result
 def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
     """Report where delivery time goes between each seller state and customer state."""
     market = Marketplace.open(spark, source)
@@ -43,6 +45,7 @@ def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
     return geography.shipping_lanes(market.table(ITEMS), orders, market.table(SELLERS))
 
 
+@keeps_only_result
 def warehouse_sites(spark: SparkSession, source: str) -> DataFrame:
     """Find for each state the distribution-centre site nearest to its delivered orders."""
     market = Marketplace.open(spark, source)

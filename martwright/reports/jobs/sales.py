@@ -11,6 +11,7 @@ from martwright.marts.products import category_performance, sold
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import sales
 from martwright.schema import ITEMS, PAYMENTS, SELLERS
+from martwright.sources.scratch import keeps_only_result
 from martwright.sources.store import open_layer
 
 
@@ -35,6 +36,7 @@ def category_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     return decimals_as_doubles(sales.category_sales_trend(totals))
 
 
+@keeps_only_result
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Rank all products by revenue and class them A, B or C by cumulative share."""
     lines = Marketplace.open(spark, source).sold_lines(prices=True)

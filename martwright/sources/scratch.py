@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +64,15 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder, name in tracked:
             folder.discard(name)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job that stores nothing, so that its result is the one scratch table it leaves."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, job(*arguments, **options))
+
+    return run

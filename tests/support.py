@@ -46,6 +46,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
+
+
 def on_deliveries(*names: str):
     """Run a test once for each named delivery fixture, which it receives as ``source``."""
     return pytest.mark.parametrize("source", names, indirect=True)

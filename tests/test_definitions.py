@@ -5,7 +5,7 @@ import pytest
 from martwright.catalog import all_jobs
 from martwright.definitions import defined_names, definition
 from martwright.session import concurrently
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, scratch_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
 
@@ -15,4 +15,6 @@ def test_job_matches_its_definition(spark, name, sample, messy, empty):
     def check(source):
         assert_matches_sql(JOBS[name](spark, source), source, definition(name))
 
-    concurrently(spark, check, [sample, messy, empty])
+    before, sources = scratch_tables(spark), [sample, messy, empty]
+    concurrently(spark, check, sources)
+    assert len(scratch_tables(spark) - before) <= len(sources), "more than the results was left"

@@ -1,6 +1,5 @@
 """Publishing tables, and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +8,7 @@ from martwright import Store, scratch_scope
 from martwright.session import concurrently
 from martwright.sources.folders import Folder
 from martwright.sources.scratch import materialize, materialize_all, shared_folder
-from tests.support import assert_rows
+from tests.support import assert_rows, scratch_tables
 
 
 @pytest.fixture
@@ -17,10 +16,6 @@ def store(spark, target):
     return Store(spark, target)
 
 
-def scratch_tables(spark):
-    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
-
-
 def test_writes_become_visible_together(spark, store):
     store.replace("a", spark.range(1))
     with store.transaction() as change:
