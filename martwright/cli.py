@@ -16,6 +16,7 @@ from martwright.sources.store import register_warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out one command; ``arguments`` default to those of the process."""
     parser = _parser()
     request = parser.parse_args(arguments)
     if request.command == "list":

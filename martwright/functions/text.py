@@ -10,6 +10,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
 def words(text: Column) -> Column:
+    """All words of a text, in order and in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 

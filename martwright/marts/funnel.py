@@ -36,6 +36,7 @@ def stages() -> dict[str, Column]:
 
 
 def with_rates(stage_counts: DataFrame) -> DataFrame:
+    """Add the conversion rates, in percent to one decimal."""
     return stage_counts.withColumns({name: rounded_percent(*pair) for name, pair in RATES.items()})
 
 

@@ -64,6 +64,7 @@ def orders_enriched(
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the account's columns, which are null if it is unknown."""
     return lookup(orders, customers, "customer_id")
 
 

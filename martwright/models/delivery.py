@@ -66,6 +66,7 @@ def duration_examples(orders: DataFrame) -> DataFrame:
 
 
 def fit_lateness(train: DataFrame) -> PipelineModel:
+    """A model of ``is_late``."""
     return linear.fit_classifier(train, "is_late", weight_scale=0.5)
 
 

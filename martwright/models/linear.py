@@ -50,11 +50,13 @@ def fit_regressor(examples: DataFrame, label: str, weight_scale: float) -> Pipel
 
 
 def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add a classifier's ``probability`` that the label is true."""
     scored = model.transform(_with_vector(examples))
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def with_prediction(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add a regressor's ``prediction``."""
     return model.transform(_with_vector(examples)).select(*examples.columns, "prediction")
 
 

@@ -49,4 +49,5 @@ def first_order_examples(market: Marketplace, within_days: int = 180) -> DataFra
 
 
 def fit_repurchase(train: DataFrame) -> PipelineModel:
+    """A model of ``returned``. Few persons do, so the prior is tight."""
     return linear.fit_classifier(train, "returned", weight_scale=0.3)

@@ -52,6 +52,7 @@ def detractor_examples(reviews: DataFrame) -> DataFrame:
 
 
 def fit_detractors(train: DataFrame) -> PipelineModel:
+    """A model of ``is_detractor``. Words come in groups, so each alone gets little weight."""
     return linear.fit_classifier(train, "is_detractor", weight_scale=0.3)
 
 

@@ -10,6 +10,7 @@ HOLDOUT_DAYS = 180
 
 
 def train_or_test() -> Column:
+    """The split of a row with an ``age``: the most recent ones are held out."""
     return F.when(F.col("age") >= HOLDOUT_DAYS, TRAIN).otherwise(TEST)
 
 

@@ -16,6 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 

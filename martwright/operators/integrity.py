@@ -35,10 +35,12 @@ class Rule(NamedTuple):
 
 
 def null_rules(columns: Sequence[str]) -> list[Rule]:
+    """One rule per column that must not be null."""
     return [Rule(NULL, name, F.isnull(name)) for name in columns]
 
 
 def domain_rules(fields: Sequence[Field]) -> list[Rule]:
+    """The declared limits on the length and range of the fields."""
     rules = []
     for field in fields:
         if field.max_length is not None:

@@ -16,6 +16,7 @@ from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
 from martwright.marts.cohorts import dated_purchases
 from martwright.marts.rfm import MEASURES, QUINTILES, SCORES
 from martwright.operators.frames import scalar
+from martwright.sources.scratch import materialize
 
 # 2^14 registers or hashes per distinct-count sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -118,7 +119,7 @@ def approx_category_overlap(sold_baskets: DataFrame) -> DataFrame:
     Persons are never paired up. Each category is reduced to one theta sketch, and the sketches, as
     many as the translation table has names, are compared with each other.
     """
-    sketches = (
+    sketches = materialize(
         sold_baskets.where(F.isnotnull(PERSON))
         .withColumn("category", F.explode("basket"))
         .groupBy("category")

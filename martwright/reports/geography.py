@@ -68,6 +68,7 @@ def with_location(rows: DataFrame, party: str, centroids: DataFrame) -> DataFram
 
 
 def shipping_km() -> Column:
+    """The distance from seller to customer, once both are located."""
     return distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
 
 

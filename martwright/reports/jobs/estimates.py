@@ -43,6 +43,7 @@ def approx_best_sellers(spark: SparkSession, source: str) -> DataFrame:
     return estimates.approx_best_sellers(Marketplace.open(spark, source).sold_units())
 
 
+@keeps_only_result
 def approx_category_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many buyers every two categories share, to size cross-sell audiences."""
     market = Marketplace.open(spark, source)

@@ -18,6 +18,7 @@ HEADER_NO = 1
 
 
 def is_data() -> Column:
+    """Whether a record is not its file's header."""
     return F.col("record_no") != HEADER_NO
 
 

@@ -3,7 +3,7 @@
 Streamed tables are read from ``landing``, by default the delivery ``source`` that also holds the
 static ones. Each job keeps its tables and its checkpoint in a layer of its own, so a later run
 on the same target goes on where the last one stopped. For a query that keeps running, call the
-``keep_`` functions with an ``interval``.
+``keep_`` functions with an ``interval``; it sees the static tables as they were when it started.
 """
 
 from __future__ import annotations

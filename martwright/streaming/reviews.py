@@ -16,12 +16,15 @@ from martwright.functions.rules import (
     is_detractor,
     is_promoter,
 )
+from martwright.operators.frames import union_all
+from martwright.operators.joins import matching
 from martwright.sources.store import Store, Transaction
 from martwright.streaming.batches import publish_batches
 from martwright.streaming.state import append_compacting, first_sightings, running_sums
 
 ROLLING_NPS = "rolling_nps"
 LATE_DELIVERY_REVIEWS = "late_delivery_reviews"
+_INCIDENTS = "incidents"
 
 # Spark aligns windows to 1970-01-01, a Thursday.
 _THURSDAY_TO_MONDAY = "4 days"
@@ -69,37 +72,43 @@ def keep_late_delivery_reviews(
 ) -> StreamingQuery:
     """Keep ``late_delivery_reviews``: each late delivery with the poor reviews close to it in time.
 
-    Only late deliveries and poor reviews enter the join's state. They meet by order and by period,
-    so the rows of a much-corrected order are not all compared with each other.
+    Both streams are reduced to their distinct late deliveries and poor reviews, which are stored in
+    ``incidents``. A match is written by the batch that brings its second half. Matching stored
+    rows, unlike a join of two streams, lets Spark spread one much-reviewed order over many tasks.
     """
+    late = updates.where(is_delivered() & arrived_late()).select(
+        "order_id", F.col(DELIVERED_AT).alias("delivered_at")
+    )
+    poor = reviews.where(is_detractor()).selectExpr(
+        "order_id", "review_id", "review_score", "review_answer_timestamp AS answered_at"
+    )
+    incidents = first_sightings(union_all([late.dropna(), poor.dropna()]))
+
+    def matches(deliveries: DataFrame, answers: DataFrame) -> DataFrame:
+        sides = deliveries.select(*late.columns).dropna(), answers.select(*poor.columns).dropna()
+        return _close_in_time(*sides, within_days)
+
+    def apply(batch: DataFrame, live: Transaction) -> None:
+        stored = live.read(_INCIDENTS) if _INCIDENTS in live else None
+        new = append_compacting(live, _INCIDENTS, batch)
+        earlier = new.limit(0) if stored is None else matching(stored, new, "order_id")
+        found = matches(new, new.union(earlier)).union(matches(earlier, new))
+        append_compacting(live, LATE_DELIVERY_REVIEWS, found)
+
+    return publish_batches(incidents, store, apply, interval, output_mode="update")
+
+
+def _close_in_time(deliveries: DataFrame, answers: DataFrame, days: int) -> DataFrame:
+    """Join by order and by period of ``days``, so that only neighbouring periods are compared."""
 
     def period(time: str) -> Column:
-        return F.floor(day_index(time) / within_days)
+        return F.floor(day_index(time) / days)
 
-    late = (
-        updates.where(is_delivered() & arrived_late())
-        .select("order_id", F.col(DELIVERED_AT).alias("delivered_at"))
-        .dropna()
-        .dropDuplicates()
-        .withColumn("period", period("delivered_at"))
-    )
-    answered = period("answered_at")
-    poor = (
-        reviews.where(is_detractor())
-        .selectExpr("order_id", "review_id", "review_score", "review_answer_timestamp answered_at")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.sequence(answered - 1, answered + 1)))
-    )
-    seconds_apart = F.abs(seconds_between("delivered_at", "answered_at"))
-    matches = (
-        late.join(poor, ["order_id", "period"])
-        .where(seconds_apart <= within_days * SECONDS_PER_DAY)
+    around = F.explode(F.sequence(period("answered_at") - 1, period("answered_at") + 1))
+    return (
+        deliveries.withColumn("period", period("delivered_at"))
+        .join(answers.withColumn("period", around), ["order_id", "period"])
+        .where(F.abs(seconds_between("delivered_at", "answered_at")) <= days * SECONDS_PER_DAY)
         .withColumn("hours_after_delivery", hours_between("delivered_at", "answered_at"))
         .drop("period")
     )
-
-    def apply(batch: DataFrame, live: Transaction) -> None:
-        append_compacting(live, LATE_DELIVERY_REVIEWS, batch)
-
-    return publish_batches(matches, store, apply, interval)
