@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or query a warehouse in SQL."""
+"""The command line: list the jobs, run one, or look into a warehouse."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.catalog import JOB_MODULES, all_jobs, jobs_of
 from martwright.session import build_session
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.store import register_warehouse
+from martwright.sources.store import open_layers, register_warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,19 +23,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _list_jobs()
     elif request.command == "run":
         _run_job(request, parser)
-    else:
+    elif request.command == "sql":
         spark = _session(request)
         register_warehouse(spark, request.target)
         _deliver(spark.sql(request.statement), request)
+    else:
+        for layer in open_layers(_session(request), request.target).values():
+            for folder in layer.superseded():
+                print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    session.add_argument("--conf", help="a Spark setting, which overrides the library's", **pairs)
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--output", help="write the result to this new Parquet folder")
     common.add_argument("--rows", type=int, default=40, help="rows to print without --output")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    common.add_argument("--conf", help="a Spark setting, which overrides the library's", **pairs)
 
     parser = argparse.ArgumentParser(prog="martwright", description="Marketplace analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -48,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[common], help="query a warehouse")
     sql.add_argument("target", help="the warehouse")
     sql.add_argument("statement", help="Spark SQL over tables named <layer>.<table>")
+    old = commands.add_parser("superseded", parents=[session], help="list folders no table uses")
+    old.add_argument("target", help="the warehouse")
     return parser
 
 

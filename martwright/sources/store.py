@@ -239,17 +239,22 @@ class Store:
             self.folder.discard(name)
 
     def superseded(self) -> list[str]:
-        """The snapshot folders that no published table uses.
+        """The snapshots, and parts of snapshots, that no published table uses.
 
         Those of earlier runs are never removed here, as a reader may still hold them. This list is
-        for a retention job.
+        for a retention job, which must not run beside a writer: unpublished folders are on it too.
         """
+        manifest = self._latest()
+        in_use = manifest.snapshots()
         found = {
             f"tables/{table}/{snapshot}"
             for table in self.folder.children("tables")
             for snapshot in self.folder.children(f"tables/{table}")
         }
-        return [self.folder.path(name) for name in sorted(found - self._latest().snapshots())]
+        inside = (f"{name}/{child}" for name in in_use for child in self.folder.children(name))
+        found.update(filter(_part_of, inside))
+        unused = found.difference(in_use, *manifest.folders.values())
+        return [self.folder.path(name) for name in sorted(unused)]
 
     def _latest(self) -> _Manifest:
         name = self.folder.last_match("manifests/*.json")
@@ -271,12 +276,17 @@ def open_layer(spark: SparkSession, target: str | None, layer: str) -> Store:
     return Store(spark, f"{warehouse_root(spark, target)}/{layer}")
 
 
+def open_layers(spark: SparkSession, target: str) -> dict[str, Store]:
+    """Every layer that the warehouse at ``target`` has so far."""
+    return {name: open_layer(spark, target, name) for name in Folder(spark, target).children(".")}
+
+
 def register_warehouse(spark: SparkSession, target: str) -> None:
     """Make the published tables available to SQL, as in ``analytics.daily_metrics``."""
-    for layer in Folder(spark, target).children("."):
-        snapshot = open_layer(spark, target, layer).snapshot()
+    for name, layer in open_layers(spark, target).items():
+        snapshot = layer.snapshot()
         if snapshot.tables:
-            snapshot.register(layer)
+            snapshot.register(name)
 
 
 def _part_of(folder: str) -> str:

@@ -40,6 +40,16 @@ def test_the_warehouse_answers_sql(spark, six_orders, target, capsys):
     assert "|6|792.00|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_replaced_snapshots_are_listed_but_kept(spark, six_orders, target, capsys):
+    main(["run", "products_enriched", six_orders, "--target", target])
+    (first,) = open_layer(spark, target, "analytics").snapshot().paths("products_enriched")
+    main(["run", "products_enriched", six_orders, "--target", target])
+    capsys.readouterr()
+    main(["superseded", target])
+    assert capsys.readouterr().out.splitlines() == [first]
+    assert Path(first).exists()
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [(["no_such_job", "x"], "no job named"), (["repeat_rate", "x", "--target", "y"], "'target'")],

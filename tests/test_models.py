@@ -200,7 +200,8 @@ def test_clusters_are_tight_and_settled(spark, source, large_sample):
         return
 
     points = np.array([(row[2], np.log(row[3]), np.log(row[4])) for row in placed])
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    varies = np.ptp(points, axis=0) > 0
+    points = (points - points.mean(axis=0)) / np.where(varies, points.std(axis=0), np.inf)
     _, labels = np.unique([cluster_of[row[0]] for row in placed], return_inverse=True)
     means = np.array([points[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
     squares = ((points[:, None] - means) ** 2).sum(axis=2)

@@ -95,7 +95,8 @@ def test_parts_are_replaced_or_added_to_one_by_one(spark, store):
         change.replace_parts("t", rows("a2", "c2"), outdated=["a", "b"])
     assert_rows(store.read("t"), [("a2",), ("c1",), ("c2",), ("d1",)])
     assert_rows(store.snapshot().read("t", ["b", "c"]), [("c1",), ("c2",)])
-    assert store.superseded() == []
+    assert [folder.rpartition("/")[2] for folder in store.superseded()] == ["part=a", "part=b"]
+    assert not set(store.superseded()) & set(store.snapshot().paths("t"))
 
 
 def test_a_missing_table_is_named(store):
