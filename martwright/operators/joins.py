@@ -50,11 +50,12 @@ def matching(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     table is only scanned. That makes this the first step of any join from a batch of changes to a
     stored table. Beyond that size it is an ordinary shuffled join.
     """
-    names = [on] if isinstance(on, str) else list(on)
-    keys = wanted.select(*names).distinct()
-    if _estimated_bytes(table) > BROADCAST_KEY_BYTES >= _measured_bytes(keys):
-        keys = F.broadcast(keys)
-    return lookup(table, keys, names, "left_semi")
+    return _filter_by_keys(table, wanted, on, "left_semi")
+
+
+def without(table: DataFrame, unwanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` that :func:`matching` would not return, at the same cost."""
+    return _filter_by_keys(table, unwanted, on, "left_anti")
 
 
 def enrich(
@@ -67,6 +68,16 @@ def enrich(
     return lookup(batch, matching(dimension, batch if keys_from is None else keys_from, on), on)
 
 
+def _filter_by_keys(
+    table: DataFrame, others: DataFrame, on: str | Sequence[str], how: str
+) -> DataFrame:
+    names = [on] if isinstance(on, str) else list(on)
+    keys = others.select(*names).distinct()
+    if _estimated_bytes(table) > BROADCAST_KEY_BYTES >= _measured_bytes(keys):
+        keys = F.broadcast(keys)
+    return lookup(table, keys, names, how)
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate, which costs no job but is no proof."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

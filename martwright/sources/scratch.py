@@ -28,6 +28,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the enclosing :func:`scratch_scope` will remove."""
+    folder = shared_folder(spark)
+    name = folder.new_name("scratch-")
+    tracked = _scope.get()
+    if tracked is not None:
+        tracked.append((folder, name))
+    return folder.path(name)
+
+
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
@@ -35,13 +45,9 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     Parquet table lets later steps read only the columns they need, and tells the optimizer its true
     size when it decides what to broadcast.
     """
-    folder = shared_folder(df.sparkSession)
-    name = folder.new_name("scratch-")
-    tracked = _scope.get()
-    if tracked is not None:
-        tracked.append((folder, name))
-    df.write.parquet(folder.path(name), partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path(name))
+    path = scratch_path(df.sparkSession)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
