@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from martwright.llm.rows import uniform
 from martwright.llm.texts import map_texts
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_scope
 
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
@@ -89,6 +89,7 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
 
 
+@scratch_scope()
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
