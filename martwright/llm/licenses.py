@@ -30,6 +30,9 @@ _WORD = re.compile(r"^[^\w\n]{0,12}\d{1,2}[.)] |(\d+(?:\.\d+)*|[^\W\d_]+)", re.M
 _NEGATIONS = frozenset({"not", "never", "nor"})
 # One block serves all cues within this many words.
 _STRIDE = 6
+# Zstandard stops entropy coding below 64 literals, so a short block can grow by losing a phrase to
+# the dictionary. This filler, which no template matches, keeps every block clear of that step.
+_FILLER = bytes(range(256))
 
 
 def scan_licenses(
@@ -117,7 +120,7 @@ class _Scanner:
         """What the template saves, per byte of its own, on a block of its extent around a cue."""
         start = at - template.first_cue
         stretch = words[max(start - _STRIDE, 0) : start + len(template.words) + _STRIDE]
-        block = " ".join(filter(None, stretch)).encode()
+        block = " ".join(filter(None, stretch)).encode() + _FILLER
         saved = len(self._plain.compress(block)) - len(template.compressor.compress(block))
         return saved / template.size
 
