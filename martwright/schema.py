@@ -271,3 +271,31 @@ DELETE_REQUESTS = Table(
     (Field("request_id", BIGINT), Field("target_table", TEXT), Field("key_value", TEXT)),
     key=("request_id",),
 )
+
+# The mailing tool's log: each row puts a person into the treatment or control arm of a campaign.
+CAMPAIGN_SENDS = Table(
+    "campaign_sends",
+    "campaign_sends",
+    (
+        Field("send_id", BIGINT),
+        Field("campaign", TEXT),
+        Field("customer_unique_id", TEXT),
+        Field("arm", TEXT),
+        Field("sent_at", WALL_CLOCK),
+    ),
+    key=("send_id",),
+)
+
+# Orders placed after the export, with their true value.
+FOLLOWUP_ORDERS = Table(
+    "followup_orders",
+    "followup_orders",
+    (
+        Field("order_no", BIGINT),
+        Field("customer_id", TEXT),
+        Field("order_status", TEXT),
+        Field("order_purchase_timestamp", WALL_CLOCK),
+        Field("order_total_value", MONEY),
+    ),
+    key=("order_no",),
+)

@@ -43,10 +43,9 @@ class Folder:
         self._fs.delete(self._locate(name), True)
         self._own.remove(name)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The file name that sorts last among those matching a glob, if any does."""
-        matches = self._fs.globStatus(self._locate(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def children(self, name: str) -> list[str]:
         """The names directly inside a subfolder, which need not exist."""

@@ -14,11 +14,13 @@ time and any number of readers.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,13 @@ from martwright.sources.scratch import shared_folder
 # The column by which one write is divided into folders.
 PART = "part"
 
-# A table or part that has grown to this many folders is worth rewriting in one piece.
+# A table or part that has grown to this many folders is worth compacting.
 MAX_PIECES = 64
 
+# The Spark setting for how long a running job keeps a snapshot that it has replaced.
+RETENTION_SETTING = "spark.martwright.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 6 * 3600
+
 
 @dataclass
 class _Manifest:
@@ -135,6 +141,12 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
+    abandoned = False
+
+    def abandon(self) -> None:
+        """Have all of these writes removed when the block ends, instead of published."""
+        self.abandoned = True
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(name, rows, kept=[])
@@ -144,12 +156,35 @@ class Transaction(Snapshot):
         stored = concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, creating it if need be, and return just those rows as stored."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame] = lambda pieces: pieces.hint("rebalance"),
+    ) -> DataFrame:
+        """Add ``rows`` to a table, creating it if need be, and return just those rows as stored.
+
+        A table in too many pieces is first given to :meth:`compact`.
+        """
         if name in self and self._types(name) != rows.dtypes:
             raise ValueError(f"the appended rows do not have the columns of {name}")
+        if self.fragmented(name):
+            self.compact(name, merge)
         return self._write(name, rows, kept=self._manifest.folders.get(name, []))
 
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a table's small pieces as one, passing their rows through ``merge``.
+
+        A piece larger than all smaller ones together is left alone. So a row is only rewritten when
+        its piece doubles, which is a few times over the life of a table.
+        """
+        pieces = sorted((self._folder.size(piece), piece) for piece in self._manifest.folders[name])
+        sizes, folders = zip(*pieces)
+        joining = [n for n, total in enumerate(accumulate(sizes), 1) if 2 * sizes[n - 1] <= total]
+        count = max(joining, default=2)
+        small = self._read(name, [self._folder.path(folder) for folder in folders[:count]])
+        self._write(name, merge(small), kept=list(folders[count:]))
+
     def replace_parts(self, name: str, rows: DataFrame, outdated: Collection[str] = ()) -> None:
         """Drop a table's ``outdated`` parts, and add each row to the one its ``part`` names.
 
@@ -172,6 +207,11 @@ class Transaction(Snapshot):
             self._record(name, schema, [folder for folder in written if _part_of(folder) == name])
         return self.spark.read.schema(rows.schema).parquet(self._folder.path(snapshot))
 
+    def drop(self, name: str) -> None:
+        """Unpublish a table, if there is one. Its files stay for earlier snapshots."""
+        for entries in (self._manifest.folders, self._manifest.schemas, self.marks):
+            entries.pop(name, None)
+
     def reserve(self, name: str) -> str:
         """A new path at which the caller saves something that is not a table, such as a model."""
         self._manifest.folders[name] = [self._new_snapshot(name)]
@@ -203,9 +243,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._last_seen = 0
+        self._replaced_at: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
-        """The published tables. Later writes do not change what it reads."""
+        """The published tables. Later writes do not change what it reads; see :meth:`prune`."""
         return Snapshot(self.spark, self.folder, self._latest())
 
     def read(self, name: str) -> DataFrame:
@@ -223,20 +265,28 @@ class Store:
         manifest.version += 1
         manifest.id = uuid.uuid4().hex
         needed = self.folder.own_names()
+        transaction = Transaction(self.spark, self.folder, manifest)
         try:
-            yield Transaction(self.spark, self.folder, manifest)
+            yield transaction
+            if transaction.abandoned:
+                return
             needed |= manifest.snapshots()
         finally:
             for name in self.folder.own_names() - needed:
                 self.folder.discard(name)
-        self.folder.create_text(
-            f"manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest))
-        )
+        self.folder.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
     def prune(self) -> None:
-        """Remove the snapshots that this object wrote and has replaced since."""
+        """Remove the snapshots that this object wrote, and found replaced a retention period ago.
+
+        The period is the session's ``RETENTION_SETTING``, and should exceed the longest read.
+        """
+        now = time.monotonic()
+        seconds = float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS)))
         for name in self.folder.own_names() - self._latest().snapshots():
-            self.folder.discard(name)
+            if now - self._replaced_at.setdefault(name, now) >= seconds:
+                self.folder.discard(name)
+                del self._replaced_at[name]
 
     def superseded(self) -> list[str]:
         """The snapshots, and parts of snapshots, that no published table uses.
@@ -257,10 +307,17 @@ class Store:
         return [self.folder.path(name) for name in sorted(unused)]
 
     def _latest(self) -> _Manifest:
-        name = self.folder.last_match("manifests/*.json")
-        if name is None:
+        """Versions have no gaps, so the last is found by a few probes and without a listing."""
+        version, step = self._last_seen, 1
+        while step:
+            if self.folder.exists(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = version
+        if not version:
             return _Manifest()
-        return _Manifest(**json.loads(self.folder.read_text(f"manifests/{name}")))
+        return _Manifest(**json.loads(self.folder.read_text(_manifest_name(version))))
 
 
 def warehouse_root(spark: SparkSession, target: str | None) -> str:
@@ -289,5 +346,9 @@ def register_warehouse(spark: SparkSession, target: str) -> None:
             snapshot.register(name)
 
 
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:010d}.json"
+
+
 def _part_of(folder: str) -> str:
     return folder.rpartition("/")[2].partition(f"{PART}=")[2]

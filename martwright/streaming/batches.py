@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.schema import Table
 from martwright.sources.folders import Folder
-from martwright.sources.scratch import scratch_scope
+from martwright.sources.scratch import scratch_path, scratch_scope
 from martwright.sources.staging import staged_path
 from martwright.sources.store import Store, Transaction
 
+_CHECKPOINT = "checkpoint"
+
 
 def read_arrivals(
     spark: SparkSession, landing: str, table: Table, files_per_batch: int
@@ -31,31 +34,46 @@ def publish_batches(
     store: Store,
     apply: Callable[[DataFrame, Transaction], object],
     interval: str | None = None,
-    output_mode: str = "append",
-    initial: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` on each micro-batch, inside one transaction of ``store``.
 
-    The batch number is published with the tables. If the query stops after publishing but before
-    Spark has noted it, the batch comes again and is recognised. Without an ``interval`` such as
-    ``"1 minute"``, the query ends once it has caught up. A new store is first given the ``initial``
-    rows, as a batch of their own.
+    The batch number and the query's id are published with the tables. If the query stops after
+    publishing but before Spark has noted it, the batch comes again and is recognised. Tables that
+    do not belong to the checkpoint beside them, as after restoring only one of the two, raise a
+    ``RuntimeError``. Without an ``interval`` such as ``"1 minute"``, the query ends once it has
+    caught up.
     """
-    if initial is not None and store.snapshot().version == 0:
-        with scratch_scope(), store.transaction() as live:
-            apply(initial, live)
+    owner = store.snapshot().marks.get("query")
+    if owner not in (None, _query_id(store)):
+        raise RuntimeError(_out_of_step(store, "were written under another checkpoint"))
 
     @scratch_scope()
     def publish(batch: DataFrame, number: int) -> None:
-        if number <= store.snapshot().marks.get("batch", -1):
-            # Stateful operators save their state only as their output is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        store.prune()
-        with store.transaction() as live:
-            live.marks["batch"] = number
-            apply(batch, live)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+        published = store.snapshot().marks.get("batch", -1)
+        if number not in (published, published + 1):
+            raise RuntimeError(_out_of_step(store, f"hold batch {published}, but {number} is due"))
+        # Writing runs the stateful operators exactly once, which a repeated batch needs as well.
+        path = scratch_path(store.spark)
+        batch.write.parquet(path)
+        if number > published:
+            store.prune()
+            with store.transaction() as live:
+                live.marks.update(batch=number, query=_query_id(store))
+                # Unlike the stream's own session, the caller's can split hot keys adaptively.
+                apply(store.spark.read.schema(batch.schema).parquet(path), live)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=store.folder.path("checkpoint"))
+    return writer.trigger(**trigger).start(checkpointLocation=store.folder.path(_CHECKPOINT))
+
+
+def _query_id(store: Store) -> str | None:
+    name = f"{_CHECKPOINT}/metadata"
+    return json.loads(store.folder.read_text(name))["id"] if store.folder.exists(name) else None
+
+
+def _out_of_step(store: Store, finding: str) -> str:
+    return (
+        f"The tables in {store.folder.root} {finding}. Going on would lose or double rows: "
+        "restore the tables together with their checkpoint, or start in a new folder."
+    )

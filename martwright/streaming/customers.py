@@ -8,19 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.calendar import month_of
 from martwright.functions.rules import PERSON, PURCHASED_AT, is_delivered
-from martwright.operators.dedup import nulls_last
-from martwright.operators.frames import union_all
-from martwright.operators.joins import enrich, matching
-from martwright.operators.merge import latest_per_key
+from martwright.operators.joins import enrich
 from martwright.schema import ORDERS
-from martwright.sources.scratch import materialize
 from martwright.sources.store import Snapshot, Store, Transaction
-from martwright.streaming.batches import publish_batches
-from martwright.streaming.state import ChangeLog, append_compacting, signed, signed_count
+from martwright.streaming.revisions import publish_revisions, revisions
+from martwright.streaming.state import signed, signed_count
 
-COHORT_VERSIONS = "customer_cohort_versions"
-
-_LEAST_ORDERS = ChangeLog("order_changes", ORDERS.key, F.min)
+COHORT_CHANGES = "customer_cohort_changes"
 
 
 def keep_customer_cohorts(
@@ -32,76 +26,46 @@ def keep_customer_cohorts(
 ) -> StreamingQuery:
     """Keep each person's cohort, last purchase, order count and true spend.
 
-    The table is too large to rewrite for every batch, so a batch upserts by appending a new version
-    of the persons it changes. Read it with :func:`current_cohorts`.
+    The table is too large to search or rewrite for every batch, so it is merged on reading: a batch
+    upserts its persons by appending what changed for them. Read it with :func:`current_cohorts`.
     """
 
-    def apply(batch: DataFrame, live: Transaction) -> None:
-        state = F.struct(
-            nulls_last(["customer_id", "order_status", PURCHASED_AT]).alias("row"),
-            F.when(is_delivered(), F.col(PERSON)).alias(PERSON),
-            "order_total_value",
+    def apply(changes: DataFrame, live: Transaction) -> None:
+        sold = changes.where(is_delivered())
+        valued = enrich(sold, item_totals, "order_id")
+        entries = enrich(valued, customers, "customer_id", keys_from=sold).select(
+            PERSON,
+            PURCHASED_AT,
+            F.col("sign").alias("orders"),
+            signed("order_total_value").alias("spent"),
+            signed_count("order_total_value").alias("priced"),
         )
-        valued = enrich(batch, item_totals, "order_id")
-        states = enrich(valued, customers, "customer_id", keys_from=batch)
-        changes = _LEAST_ORDERS.record(live, batch, states.withColumn("state", state))
-        persons = _changed_persons(live, changes.where(F.isnotnull(PERSON)))
-        versioned = persons.withColumn("version", F.lit(live.version).cast("long"))
-        append_compacting(live, COHORT_VERSIONS, versioned, _latest_versions)
+        live.append(COHORT_CHANGES, _netted(entries.dropna(subset=PERSON)), _netted)
 
-    return publish_batches(orders, store, apply, interval)
+    deciding = orders.select("order_id", "customer_id", "order_status", PURCHASED_AT)
+    changes = revisions(deciding, ORDERS.key, min)
+    static = [customers, item_totals]
+    return publish_revisions(changes, store, COHORT_CHANGES, apply, static, interval)
 
 
 def current_cohorts(live: Snapshot) -> DataFrame:
     """One row for each person who has a delivered order at present."""
-    return _latest_versions(live.read(COHORT_VERSIONS)).drop("priced", "version")
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, [PERSON], ["version"]).where("total_orders > 0")
-
-
-def _changed_persons(live: Snapshot, changes: DataFrame) -> DataFrame:
-    """The persons' stored rows with the changes added.
-
-    A first or last purchase cannot be subtracted. Only the few persons who lose one are worked out
-    anew from their history, so a reseller's is not read again with every batch.
-    """
-    if COHORT_VERSIONS not in live:
-        return _summed(_entries(changes)).drop("lost_an_end")
-    stored = _latest_versions(matching(live.read(COHORT_VERSIONS), changes, PERSON))
-    summed = materialize(_summed(union_all([_entries(changes), stored])))
-    history = matching(_LEAST_ORDERS.history(live), summed.where("lost_an_end"), PERSON)
-    persons = summed.where("NOT lost_an_end").unionByName(_summed(_entries(history)))
-    return persons.drop("lost_an_end")
-
-
-def _entries(signed_orders: DataFrame) -> DataFrame:
-    """The net effect of signed rows for each person and purchase time."""
-    time, net = F.col("time"), F.sum("sign")
-    return (
-        signed_orders.withColumn("time", F.col("row")[PURCHASED_AT])
-        .groupBy(PERSON, "time")
-        .agg(
-            F.when(net > 0, time).alias("first_order_date"),
-            F.when(net > 0, time).alias("last_order_date"),
-            F.when(net < 0, time).alias("withdrawn"),
-            net.alias("total_orders"),
-            F.sum(signed("order_total_value")).alias("total_spent"),
-            F.sum(signed_count("order_total_value")).alias("priced"),
-        )
+    first = F.min(PURCHASED_AT)
+    purchases = _netted(live.read(COHORT_CHANGES))
+    return purchases.groupBy(PERSON).agg(
+        month_of(first).alias("cohort_month"),
+        first.alias("first_order_date"),
+        F.max(PURCHASED_AT).alias("last_order_date"),
+        F.sum("orders").alias("total_orders"),
+        F.when(F.sum("priced") > 0, F.sum("spent")).alias("total_spent"),
     )
 
 
-def _summed(entries: DataFrame) -> DataFrame:
-    first, last = F.min("first_order_date"), F.max("last_order_date")
-    lost_an_end = (F.min("withdrawn") <= first) | (F.max("withdrawn") >= last)
-    return entries.groupBy(PERSON).agg(
-        month_of(first).alias("cohort_month"),
-        first.alias("first_order_date"),
-        last.alias("last_order_date"),
-        F.sum("total_orders").alias("total_orders"),
-        F.when(F.sum("priced") > 0, F.sum("total_spent")).alias("total_spent"),
+def _netted(entries: DataFrame) -> DataFrame:
+    """Sums per person and purchase time, since a first or last purchase may yet be taken back."""
+    sums = entries.groupBy(PERSON, PURCHASED_AT).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("spent").cast("decimal(38, 2)").alias("spent"),
         F.sum("priced").alias("priced"),
-        lost_an_end.eqNullSafe(True).alias("lost_an_end"),
     )
+    return sums.where("orders <> 0 OR spent <> 0 OR priced <> 0")

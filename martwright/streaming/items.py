@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.calendar import week_of
 from martwright.functions.rules import PURCHASED_AT, is_delivered
-from martwright.operators.dedup import absent_rows, nulls_last
+from martwright.operators.dedup import absent_rows, has_key, nulls_last
 from martwright.operators.frames import union_all
 from martwright.operators.integrity import with_faults
 from martwright.operators.joins import enrich, matching
@@ -19,16 +19,18 @@ from martwright.sources.scratch import materialize
 from martwright.sources.store import Store, Transaction
 from martwright.streaming.batches import publish_batches
 from martwright.streaming.state import (
-    ChangeLog,
-    append_compacting,
+    FIRST_SEEN,
+    Arrivals,
     running_sums,
     signed,
     signed_count,
+    with_arrival_marks,
 )
 
 CATEGORY_SALES = "category_sales"
 
-_LEAST_ITEMS = ChangeLog("item_changes", ITEMS.key, F.min)
+_LINES = "order_lines"
+_CELL = ("week", "category")
 
 
 def keep_order_items(
@@ -47,13 +49,14 @@ def keep_order_items(
         def referred_to(parent: Table) -> DataFrame:
             return matching(parents(parent).select(*parent.key), batch, parent.key).distinct()
 
-        judged = materialize(with_faults(batch, ITEMS, referred_to, domains=False))
+        arrivals = Arrivals(batch, ITEMS.key)
+        judged = materialize(with_faults(arrivals.rows, ITEMS, referred_to, domains=False))
         sound = judged.where(F.isnull("reason")).drop("reason")
-        stored = live.read(ITEMS.name) if ITEMS.name in live else sound.limit(0)
-        append_compacting(live, ITEMS.name, absent_rows(sound, ITEMS.key, stored))
-        append_compacting(live, ITEMS.quarantine_name, judged.where(F.isnotnull("reason")))
+        stored = arrivals.earlier(live, ITEMS.name, like=sound)
+        arrivals.append(live, ITEMS.name, absent_rows(sound, ITEMS.key, stored))
+        live.append(ITEMS.quarantine_name, judged.drop(FIRST_SEEN).dropna(subset="reason"))
 
-    return publish_batches(items, store, apply, interval)
+    return publish_batches(with_arrival_marks(items, ITEMS.key), store, apply, interval)
 
 
 def keep_category_sales(
@@ -67,41 +70,46 @@ def keep_category_sales(
 
     Of several rows for one item the least holds, as in a batch load, even if it arrives last.
     """
-    cell = ["week", "category"]
 
     def apply(batch: DataFrame, live: Transaction) -> None:
-        state = F.struct(
+        line = F.struct(
             nulls_last(["product_id", "seller_id", "shipping_limit_date", "price"]).alias("row"),
             (is_delivered() & F.isnotnull("category")).alias("sold"),
             week_of(PURCHASED_AT).alias("week"),
             "category",
         )
-        lines = enrich(batch, product_categories, "product_id")
-        states = enrich(lines, orders, "order_id", keys_from=batch).withColumn("state", state)
-        changes = _LEAST_ITEMS.record(live, batch, states).where("sold")
-        line_deltas = changes.select(
-            *cell,
-            F.col("sign").alias("items_sold"),
-            signed("row.price").alias("revenue"),
-            signed_count("row.price").alias("priced"),
-        )
-        order_deltas = _order_deltas(_LEAST_ITEMS.history(live).where("sold"), changes, cell)
-        cells = running_sums(live, CATEGORY_SALES, union_all([order_deltas, line_deltas]), cell)
+        arrivals = Arrivals(batch, ["order_id"])
+        arrived = arrivals.rows.where(has_key(ITEMS.key))
+        arrived = enrich(arrived, product_categories, "product_id", keys_from=batch)
+        arrived = enrich(arrived, orders, "order_id", keys_from=batch)
+        lines = arrived.groupBy(*ITEMS.key, FIRST_SEEN).agg(F.min(line).alias("line"))
+        held = arrivals.earlier(live, _LINES, like=lines)
+        deltas = _sales_deltas(held, arrivals.append(live, _LINES, lines))
+        cells = running_sums(live, CATEGORY_SALES, deltas, _CELL)
         revenue = F.when(cells.priced > 0, cells.revenue)
         live.replace(CATEGORY_SALES, cells.withColumn("revenue", revenue).where("items_sold > 0"))
 
-    return publish_batches(items, store, apply, interval)
+    return publish_batches(with_arrival_marks(items, ["order_id"]), store, apply, interval)
+
 
+def _sales_deltas(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What the touched orders add to each cell now, less what they added before the batch.
 
-def _order_deltas(history: DataFrame, changes: DataFrame, cell: list[str]) -> DataFrame:
-    """An order enters a cell with its first line there, and leaves it with its last."""
-    lines = union_all(
-        [
-            matching(history, changes, "order_id").selectExpr("order_id", *cell, "sign AS held"),
-            changes.selectExpr("order_id", *cell, "sign AS added"),
-        ]
+    An order enters a cell with its first line there, and leaves it with its last.
+    """
+    rivals = union_all([held.withColumn("earlier", F.col("line")), arrived])
+    least = F.min("earlier").alias("old"), F.min("line").alias("new")
+    winners = rivals.groupBy(*ITEMS.key).agg(*least)
+    lines = winners.selectExpr("order_id", "explode(map(-1, old, 1, new)) AS (sign, line)")
+    return (
+        lines.select("order_id", "sign", "line.*")
+        .where("sold")
+        .groupBy("order_id", *_CELL)
+        .agg(
+            F.expr("(min(sign) + max(sign)) div 2").alias("orders"),
+            F.sum("sign").alias("items_sold"),
+            F.sum(signed("row.price")).alias("revenue"),
+            F.sum(signed_count("row.price")).alias("priced"),
+        )
+        .drop("order_id")
     )
-    now = F.sum("held")
-    before = now - F.zeroifnull(F.sum("added"))
-    step = (now > 0).cast("int") - (before > 0).cast("int")
-    return lines.groupBy("order_id", *cell).agg(step.alias("orders")).drop("order_id")

@@ -16,7 +16,6 @@ from martwright.marts.marketplace import Marketplace
 from martwright.marts.orders import item_totals
 from martwright.marts.products import product_categories
 from martwright.operators.frames import decimals_as_doubles
-from martwright.plans.changes import exported_images
 from martwright.schema import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, REVIEWS
 from martwright.sources.scratch import materialize, materialize_all, scratch_scope
 from martwright.sources.store import open_layer
@@ -43,6 +42,7 @@ def stream_daily_sales(
     return decimals_as_doubles(store.read(orders.DAILY_SALES).drop("priced"))
 
 
+@scratch_scope()
 def stream_order_funnel(
     spark: SparkSession,
     source: str,
@@ -54,7 +54,7 @@ def stream_order_funnel(
     """Keep the monthly funnel current by applying the change feed to the exported orders."""
     store = open_layer(spark, target, layers.live("order_funnel"))
     updates = read_arrivals(spark, landing or source, ORDER_UPDATES, files_per_batch)
-    exported = exported_images(Marketplace.open(spark, source))
+    exported = materialize(Marketplace.open(spark, source).table(ORDERS))
     orders.keep_order_funnel(updates, exported, store).awaitTermination()
     return decimals_as_doubles(store.read(orders.ORDER_FUNNEL))
 
@@ -87,7 +87,7 @@ def stream_load_order_items(
     store = open_layer(spark, target, layers.live("order_items"))
     arriving = read_arrivals(spark, landing or source, ITEMS, files_per_batch)
     items.keep_order_items(arriving, Marketplace.open(spark, source).read, store).awaitTermination()
-    return store.read(ITEMS.name)
+    return store.read(ITEMS.name).select(*ITEMS.columns)
 
 
 @scratch_scope()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +21,16 @@ from martwright.operators.frames import distinct_values, named, union_all
 from martwright.operators.joins import enrich, matching
 from martwright.operators.merge import latest_per_key, replace_rows
 from martwright.schema import FEED_VERSION, ORDERS
-from martwright.sources.scratch import materialize
 from martwright.sources.store import PART, Store, Transaction
 from martwright.streaming.batches import publish_batches
-from martwright.streaming.state import ChangeLog, running_sums, signed, signed_count
+from martwright.streaming.revisions import publish_revisions, revisions
+from martwright.streaming.state import running_sums, signed, signed_count
 
 DAILY_SALES = "daily_sales"
 ORDER_FUNNEL = "order_funnel"
 MISSED_PROMISES = "missed_promises"
 OPEN_PROMISES = "open_promises"
 
-_LATEST_IMAGES = ChangeLog("order_changes", ORDERS.key, F.max)
-
 
 def keep_daily_sales(
     updates: DataFrame, item_totals: DataFrame, store: Store, interval: str | None = None
@@ -40,45 +40,42 @@ def keep_daily_sales(
     An order is taken back when its status or its purchase date changes.
     """
 
-    def apply(batch: DataFrame, live: Transaction) -> None:
-        state = F.struct(
-            *FEED_VERSION,
-            is_delivered().alias("delivered"),
+    def apply(changes: DataFrame, live: Transaction) -> None:
+        deltas = enrich(changes.where(is_delivered()), item_totals, "order_id").select(
             day_of(PURCHASED_AT).alias("date"),
-            F.zeroifnull("items_count").alias("items"),
-            "order_total_value",
-        )
-        states = enrich(batch, item_totals, "order_id").withColumn("state", state)
-        changes = _LATEST_IMAGES.record(live, batch, states)
-        deltas = changes.where("delivered").select(
-            "date",
             F.col("sign").alias("orders"),
-            signed("items").alias("items_sold"),
+            signed(F.zeroifnull("items_count")).alias("items_sold"),
             signed("order_total_value").alias("gmv"),
             signed_count("order_total_value").alias("priced"),
         )
         days = running_sums(live, DAILY_SALES, deltas, ["date"]).where("orders > 0")
         live.replace(DAILY_SALES, days.withColumn("gmv", F.when(days.priced > 0, days.gmv)))
 
-    return publish_batches(updates, store, apply, interval)
+    images = updates.select(*FEED_VERSION, "order_id", "order_status", PURCHASED_AT)
+    changes = revisions(images, ORDERS.key, max)
+    return publish_revisions(changes, store, DAILY_SALES, apply, [item_totals], interval)
 
 
 def keep_order_funnel(
     updates: DataFrame, exported: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``order_funnel``, starting from the ``exported`` images on the first run."""
-
-    def apply(batch: DataFrame, live: Transaction) -> None:
-        stages = {name: reached.eqNullSafe(True) for name, reached in funnel.stages().items()}
-        state = F.struct(*FEED_VERSION, month_of(PURCHASED_AT).alias("month"), *named(stages))
-        changes = _LATEST_IMAGES.record(live, batch, batch.withColumn("state", state))
-        deltas = changes.select(
-            "month", *(signed(F.col(stage).cast("int")).alias(stage) for stage in stages)
-        )
+    """Keep ``order_funnel``: the ``exported`` orders, each replaced by its latest image if any."""
+    stages = {name: met.eqNullSafe(True).cast("int") for name, met in funnel.stages().items()}
+    progress = ["order_id", month_of(PURCHASED_AT).alias("month"), *named(stages)]
+    exported = exported.select(*progress)
+
+    def add(orders: DataFrame, live: Transaction) -> None:
+        deltas = orders.select("month", *(signed(stage).alias(stage) for stage in stages))
         months = running_sums(live, ORDER_FUNNEL, deltas, ["month"]).where("orders_created > 0")
         live.replace(ORDER_FUNNEL, funnel.with_rates(months))
 
-    return publish_batches(updates, store, apply, interval, initial=exported)
+    def apply(changes: DataFrame, live: Transaction) -> None:
+        ousted = matching(exported, changes.where("is_first"), ORDERS.key)
+        add(union_all([changes, ousted.withColumn("sign", F.lit(-1))]), live)
+
+    changes = revisions(updates.select(*FEED_VERSION, *progress), ORDERS.key, max)
+    start = partial(add, exported.withColumn("sign", F.lit(1)))
+    return publish_revisions(changes, store, ORDER_FUNNEL, apply, [exported], interval, start)
 
 
 def keep_missed_promises(
@@ -96,10 +93,9 @@ def keep_missed_promises(
     # Rows without an order id form one group, because they too move the clock.
     latest = latest_per_key(images.select(*watched, *FEED_VERSION), ORDERS.key, FEED_VERSION)
 
-    def apply(batch: DataFrame, live: Transaction) -> None:
+    def apply(changed: DataFrame, live: Transaction) -> None:
         is_open, promised = F.isnull("delivered_at"), F.col("promised_at")
         part = F.when(is_open, "open").otherwise(F.trunc("known_on", "month").cast("string"))
-        changed = materialize(batch)
         clock = _advance_clock(live, changed)
 
         orders, outdated = changed.select(*watched, day_of(clock).alias("known_on")), ["open"]
@@ -121,7 +117,7 @@ def keep_missed_promises(
         live.replace_parts(MISSED_PROMISES, alerts, outdated)
         live.replace(OPEN_PROMISES, owed.where(is_open & (clock <= promised)))
 
-    return publish_batches(latest, store, apply, interval, output_mode="update")
+    return publish_batches(latest, store, apply, interval)
 
 
 def _advance_clock(live: Transaction, changed: DataFrame) -> Column:

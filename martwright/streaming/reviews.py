@@ -17,10 +17,15 @@ from martwright.functions.rules import (
     is_promoter,
 )
 from martwright.operators.frames import union_all
-from martwright.operators.joins import matching
+from martwright.sources.scratch import materialize
 from martwright.sources.store import Store, Transaction
 from martwright.streaming.batches import publish_batches
-from martwright.streaming.state import append_compacting, first_sightings, running_sums
+from martwright.streaming.state import (
+    Arrivals,
+    first_sightings,
+    running_sums,
+    with_arrival_marks,
+)
 
 ROLLING_NPS = "rolling_nps"
 LATE_DELIVERY_REVIEWS = "late_delivery_reviews"
@@ -60,7 +65,7 @@ def keep_rolling_nps(
         }
         live.replace(ROLLING_NPS, windows.withColumns(figures))
 
-    return publish_batches(first_sightings(answers), store, apply, interval, output_mode="update")
+    return publish_batches(first_sightings(answers), store, apply, interval)
 
 
 def keep_late_delivery_reviews(
@@ -82,20 +87,20 @@ def keep_late_delivery_reviews(
     poor = reviews.where(is_detractor()).selectExpr(
         "order_id", "review_id", "review_score", "review_answer_timestamp AS answered_at"
     )
-    incidents = first_sightings(union_all([late.dropna(), poor.dropna()]))
+    incidents = with_arrival_marks(union_all([late.dropna(), poor.dropna()]), ["order_id"])
 
     def matches(deliveries: DataFrame, answers: DataFrame) -> DataFrame:
         sides = deliveries.select(*late.columns).dropna(), answers.select(*poor.columns).dropna()
         return _close_in_time(*sides, within_days)
 
     def apply(batch: DataFrame, live: Transaction) -> None:
-        stored = live.read(_INCIDENTS) if _INCIDENTS in live else None
-        new = append_compacting(live, _INCIDENTS, batch)
-        earlier = new.limit(0) if stored is None else matching(stored, new, "order_id")
+        arrivals = Arrivals(batch, ["order_id"])
+        earlier = materialize(arrivals.earlier(live, _INCIDENTS, like=arrivals.rows))
+        new = arrivals.append(live, _INCIDENTS, arrivals.rows.distinct().subtract(earlier))
         found = matches(new, new.union(earlier)).union(matches(earlier, new))
-        append_compacting(live, LATE_DELIVERY_REVIEWS, found)
+        live.append(LATE_DELIVERY_REVIEWS, found)
 
-    return publish_batches(incidents, store, apply, interval, output_mode="update")
+    return publish_batches(incidents, store, apply, interval)
 
 
 def _close_in_time(deliveries: DataFrame, answers: DataFrame, days: int) -> DataFrame:

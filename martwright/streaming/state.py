@@ -1,83 +1,56 @@
-"""Stored state for live tables whose rows can be taken back.
-
-When an order is cancelled, its old contribution has to be subtracted. Spark's streaming aggregates
-emit only new values, so the jobs that need the old ones keep them in a table beside their results.
-A batch scans that table for its own keys, and shuffles and writes only what it changes.
-"""
+"""What live tables need to know of earlier batches, without reading all of them again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
 from martwright.operators.dedup import has_key
-from martwright.operators.joins import matching
+from martwright.operators.frames import distinct_values, union_all
+from martwright.operators.joins import lookup, matching
 from martwright.sources.store import Snapshot, Transaction
 
+FIRST_SEEN = "first_seen"
+
 
-def append_compacting(
-    live: Transaction,
-    name: str,
-    rows: DataFrame,
-    compact: Callable[[DataFrame], DataFrame] = lambda table: table,
-) -> DataFrame:
-    """Append ``rows`` and return them as stored, first compacting a table in too many pieces."""
-    if live.fragmented(name):
-        live.replace(name, compact(live.read(name)))
-    return live.append(name, rows)
+def with_arrival_marks(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, and from Spark's state a mark for each of their keys, for ``Arrivals``."""
+    stamped = stream.where(has_key(keys)).withColumn("_batch", F.unix_micros(F.current_timestamp()))
+    marks = stamped.groupBy(*keys).agg(
+        F.min("_batch").alias(FIRST_SEEN), (F.min("_batch") < F.max("_batch")).alias("_returning")
+    )
+    return union_all([stream, marks])
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """For each key, the state ``before`` and ``after`` every batch that changed it.
+class Arrivals:
+    """A batch of :func:`with_arrival_marks`. Its ``rows`` say when their key was ``first_seen``.
 
-    A state is a struct, and ``best`` (``min`` or ``max``) picks the one that holds. As that choice
-    does not depend on the order of arrival, neither does anything derived from the log.
+    Rows are stored with that time. So the earlier rows of a key lie in the pieces that Parquet's
+    statistics show to hold it, and a batch of new keys reads nothing at all.
     """
 
-    name: str
-    keys: tuple[str, ...]
-    best: Callable[[ColumnOrName], Column]
-
-    def record(self, live: Transaction, batch: DataFrame, states: DataFrame) -> DataFrame:
-        """Log the changes that a batch makes, and return them as signed rows.
-
-        ``states`` has the keys and the ``state`` of each row in ``batch``. Every changed key gives
-        the fields of its old state with ``sign`` -1 and those of its new one with ``sign`` 1.
-        """
-        contenders = states.where(has_key(self.keys)).select(
-            *self.keys, "state", F.lit(False).alias("held")
-        )
-        if self.name in live:
-            held = matching(live.read(self.name), batch, self.keys)
-            contenders = contenders.union(held.select(*self.keys, "after", F.lit(True)))
-        changes = (
-            contenders.groupBy(*self.keys)
-            .agg(
-                self.best(F.when(F.col("held"), F.col("state"))).alias("before"),
-                self.best("state").alias("after"),
-            )
-            .where("NOT before <=> after")
-        )
-        return self._signed(append_compacting(live, self.name, changes, self._compact))
-
-    def history(self, live: Snapshot) -> DataFrame:
-        """All signed rows so far. They cancel out to each key's present state."""
-        return self._signed(live.read(self.name))
-
-    def _signed(self, changes: DataFrame) -> DataFrame:
-        both = changes.selectExpr(*self.keys, "stack(2, -1, before, 1, after) AS (sign, state)")
-        return both.where("state IS NOT NULL").select(*self.keys, "sign", "state.*")
-
-    def _compact(self, log: DataFrame) -> DataFrame:
-        nothing = F.lit(None).cast(log.schema["before"].dataType)
-        return log.groupBy(*self.keys).agg(
-            nothing.alias("before"), self.best("after").alias("after")
-        )
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        marks = batch.where(F.isnotnull(FIRST_SEEN))
+        rows = batch.where(F.isnull(FIRST_SEEN)).drop(FIRST_SEEN, "_returning")
+        self.rows = lookup(rows, marks.select(*keys, FIRST_SEEN), keys)
+        self._keys, self._returning = keys, marks.where("_returning")
+
+    def earlier(self, live: Snapshot, name: str, like: DataFrame) -> DataFrame:
+        """The stored rows of the batch's keys. ``like`` has the table's columns."""
+        # There is one such time per batch, whatever the number of rows.
+        times = distinct_values(self._returning, F.col(FIRST_SEEN))
+        if not times:
+            return like.limit(0)
+        nearby = live.read(name).where(f"{FIRST_SEEN} IN ({', '.join(map(str, times))})")
+        return matching(nearby, self._returning, self._keys)
+
+    def append(self, live: Transaction, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for :meth:`earlier` to find, and return them as stored."""
+        ordered = rows.sortWithinPartitions(FIRST_SEEN)
+        return live.append(name, ordered, lambda pieces: pieces.orderBy(FIRST_SEEN))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

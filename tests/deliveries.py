@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from martwright.schema import (
+    CAMPAIGN_SENDS,
     CATEGORIES,
     CSV_RECORDS,
     CUSTOMERS,
     DELETE_REQUESTS,
+    FOLLOWUP_ORDERS,
     GEOLOCATION,
     ITEMS,
     ORDER_UPDATES,
@@ -112,6 +114,10 @@ def messy_rows(seed: int, orders: int = 240) -> dict[Table, list[tuple]]:
         for n, table in enumerate(asked)
     ]
     rows[CSV_RECORDS] = [(n, *record) for n, record in enumerate(_csv_records(rows, draw))]
+    sends = [(n, *row) for n, row in enumerate(draw.rows(orders * 2, draw.send_row))]
+    lone = (-1, "no holdout", "u1", "treatment", draw.time())
+    rows[CAMPAIGN_SENDS] = [*sends, *sends[::9], lone]
+    rows[FOLLOWUP_ORDERS] = draw.rows(orders * 3, draw.followup_row)
     return rows
 
 
@@ -203,6 +209,15 @@ class _Draw:
         later = (bought + timedelta(days=wait) for wait in waits)
         return self.order(), self.customer(), status, bought, *later
 
+    def send_row(self) -> tuple:
+        arm = self.of("treatment", "treatment", "control", "Control")
+        return self.of("spring", "SPRING", "autumn"), self.person(), arm, self.time()
+
+    def followup_row(self) -> tuple:
+        number, bought = self.random.randrange(self.orders * 4), self.time()
+        status, wait = self.of("delivered", "delivered", "shipped"), timedelta(self.of(0, 0, 30))
+        return number, self.customer(), status, bought + wait, self.amount()
+
     def item_row(self) -> tuple:
         position, product = self.of(1, 2, 3, 4), self.key("p", 30)
         line = self.order(), position, product, self.seller(), self.time()

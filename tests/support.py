@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -19,15 +20,28 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.definitions import definition
-from martwright.schema import CSV_RECORDS, DELETE_REQUESTS, ORDER_UPDATES, RAW_TABLES, Table
+from martwright.schema import (
+    CAMPAIGN_SENDS,
+    CSV_RECORDS,
+    DELETE_REQUESTS,
+    FOLLOWUP_ORDERS,
+    ORDER_UPDATES,
+    RAW_TABLES,
+    Table,
+)
 from martwright.sources.staging import staged_path
 
-DELIVERED_TABLES = (*RAW_TABLES, ORDER_UPDATES, CSV_RECORDS, DELETE_REQUESTS)
+DELIVERED_TABLES = (
+    *RAW_TABLES,
+    *(ORDER_UPDATES, CSV_RECORDS, DELETE_REQUESTS, CAMPAIGN_SENDS, FOLLOWUP_ORDERS),
+)
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def sample_delivery(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample delivery {scale}.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -124,6 +138,34 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Callable[[str, str], int]]:
+    """Gives a function that, after the block, sums a metric over the plan nodes with a pattern."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return status.executionsList().last().executionId()
+
+    def total(metric: str, pattern: str) -> int:
+        counts = []
+        for execution in range(first, last):
+            text = status.executionMetrics(execution).mkString(";").replace(",", "")
+            values = dict(re.findall(r"(\d+) -> (\d+)", text))
+            for node in listed(status.planGraph(execution).allNodes()):
+                if re.search(pattern, node.desc()):
+                    ids = (m.accumulatorId() for m in listed(node.metrics()) if m.name() == metric)
+                    counts += [int(values.get(str(number), 0)) for number in ids]
+        return sum(counts)
+
+    first = last_execution()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield total
+    last = last_execution()
+
+
 def _same_value(left, right) -> bool:
     if None not in (left, right) and (isinstance(left, float) or isinstance(right, float)):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-12)

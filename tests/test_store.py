@@ -8,7 +8,8 @@ from martwright import Store, scratch_scope
 from martwright.session import concurrently
 from martwright.sources.folders import Folder
 from martwright.sources.scratch import materialize, materialize_all, shared_folder
-from tests.support import assert_rows, scratch_tables
+from martwright.sources.store import RETENTION_SETTING
+from tests.support import assert_rows, scratch_tables, session_settings
 
 
 @pytest.fixture
@@ -50,7 +51,8 @@ def test_a_snapshot_outlives_later_runs(spark, store, target):
     later_run = Store(spark, target)
     later_run.replace("a", spark.range(2))
     later_run.replace("a", spark.range(3))
-    later_run.prune()
+    with session_settings(spark, {RETENTION_SETTING: 0}):
+        later_run.prune()
     assert earlier.read("a").count() == 1
     assert later_run.superseded() == earlier.paths("a")
 
@@ -99,6 +101,26 @@ def test_parts_are_replaced_or_added_to_one_by_one(spark, store):
     assert not set(store.superseded()) & set(store.snapshot().paths("t"))
 
 
+def test_compaction_leaves_large_pieces_alone(spark, store):
+    with store.transaction() as change:
+        for rows in (5, 200_000, 6, 7):
+            change.append("t", spark.range(rows, numPartitions=1))
+        large = change.paths("t")[1]
+        change.compact("t", lambda pieces: pieces)
+    assert store.snapshot().paths("t")[:-1] == [large]
+    assert store.read("t").count() == 200_018
+
+
+def test_the_latest_version_is_found_in_few_probes(spark, store, target, monkeypatch):
+    for _ in range(300):
+        with store.transaction():
+            pass
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda *asked: probes.append(asked) or exists(*asked))
+    assert Store(spark, target).snapshot().version == store.snapshot().version == 300
+    assert len(probes) < 40
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(KeyError, match="nothing named orders"):
         store.read("orders")

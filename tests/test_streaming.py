@@ -1,6 +1,8 @@
 """Live tables equal their batch definitions, whatever the batches, stops and restarts."""
 
 import itertools
+import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,13 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright import open_layer
-from martwright.schema import ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, SELLERS
+from martwright.schema import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, SELLERS
 from martwright.sources.folders import Folder
 from martwright.sources.staging import staged_path
+from martwright.sources.store import RETENTION_SETTING
 from martwright.streaming import jobs, reviews
 from martwright.streaming.batches import read_arrivals
-from tests.deliveries import messy_rows
-from tests.support import arrow_rows, assert_rows, at, query
+from tests.deliveries import SIX_ORDERS, messy_rows
+from tests.support import (
+    arrow_rows,
+    assert_rows,
+    at,
+    measured,
+    query,
+    session_settings,
+    write_delivery,
+)
 
 STREAMED = {
     jobs.stream_daily_sales: [ORDER_UPDATES],
@@ -26,6 +37,15 @@ STREAMED = {
     jobs.stream_late_delivery_reviews: [ORDER_UPDATES, REVIEWS],
 }
 
+GROWING = [
+    jobs.stream_daily_sales,
+    jobs.stream_order_funnel,
+    jobs.stream_load_order_items,
+    jobs.stream_category_sales,
+    jobs.stream_customer_cohorts,
+    jobs.stream_late_delivery_reviews,
+]
+
 
 class Landing:
     """A folder in which files arrive, and a warehouse that follows it one file at a time."""
@@ -47,7 +67,9 @@ class Landing:
 
 @pytest.fixture
 def landing(spark, tmp_path, target):
-    return Landing(spark, tmp_path / "landing", target)
+    # Every partition commits a state store in every batch.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield Landing(spark, tmp_path / "landing", target)
 
 
 def run_with_stops(landing, job, source, tables, monkeypatch):
@@ -125,6 +147,18 @@ def test_a_cancellation_is_taken_back_and_a_late_image_does_not_undo_it(landing,
     assert after(3, "2017-01-07", "delivered").isEmpty()
 
 
+def test_an_order_is_taken_back_rightly_after_its_items_have_changed(landing, six_orders, tmp_path):
+    def after(source, *update):
+        landing.add(ORDER_UPDATES, (*update, "2017-01-01"))
+        return landing.run(jobs.stream_daily_sales, source).select("orders", "gmv")
+
+    after(six_orders, 1, "2017-01-06", "o1", "c1", "delivered")
+    extra = ("o1", 9, "p1", "s1", None, 1000, 0)
+    later = write_delivery(tmp_path / "later", {ITEMS: [*SIX_ORDERS[ITEMS], extra]})
+    assert_rows(after(later, 2, "2017-01-06", "o2", "c1", "delivered"), [(2, 1209.0)])
+    assert_rows(after(later, 3, "2017-01-09", "o1", "c1", "canceled"), [(1, 44.0)])
+
+
 def test_a_silent_order_becomes_overdue_until_its_delivery_is_known(landing, empty):
     def after(*update):
         landing.add(ORDER_UPDATES, update)
@@ -160,16 +194,93 @@ def test_reviews_match_up_to_exactly_fourteen_days_either_way(landing, empty):
     assert_rows(matches.select("hours_after_delivery"), [(-336.0,), (336.0,)])
 
 
-def test_a_running_query_stays_current_and_clears_its_old_snapshots(spark, landing, target):
+def test_a_running_query_keeps_old_snapshots_for_the_retention_period(spark, landing, target):
     store = open_layer(spark, target, "nps")
     landing.add(REVIEWS)
     arrivals = read_arrivals(spark, landing.folder, REVIEWS, files_per_batch=1)
     running = reviews.keep_rolling_nps(arrivals, store, interval="100 milliseconds")
+
+    def after_answer(count):
+        landing.add(REVIEWS, answer(count))
+        running.processAllAvailable()
+        return store.read(reviews.ROLLING_NPS).select("answers")
+
     try:
-        for count in (1, 2, 3):
-            landing.add(REVIEWS, (f"r{count}", "o1", 5, None, None, None, "2024-01-01"))
-            running.processAllAvailable()
-            assert_rows(store.read(reviews.ROLLING_NPS).select("answers"), [(count,)] * 4)
+        readers = [after_answer(count) for count in (1, 2, 3, 4)]
+        for count, reader in enumerate(readers, 1):
+            assert_rows(reader, [(count,)] * 4)
+        with session_settings(spark, {RETENTION_SETTING: 0}):
+            assert_rows(after_answer(5), [(5,)] * 4)
     finally:
         running.stop()
     assert len(store.superseded()) == 1
+
+
+def answer(number):
+    return f"r{number}", "o1", 5, None, None, None, "2024-01-01"
+
+
+def test_tables_and_checkpoint_must_be_restored_together(landing, empty, tmp_path):
+    def restore(name, tables, checkpoint=None):
+        landing.target = str(tmp_path / name)
+        shutil.copytree(tables, landing.target, ignore=shutil.ignore_patterns("checkpoint"))
+        if checkpoint:
+            inside = "live_rolling_nps/checkpoint"
+            shutil.copytree(f"{checkpoint}/{inside}", f"{landing.target}/{inside}")
+        return landing.run(jobs.stream_rolling_nps, empty).select("answers")
+
+    landing.add(REVIEWS, answer(1))
+    landing.run(jobs.stream_rolling_nps, empty)
+    old, new = shutil.copytree(landing.target, tmp_path / "backup"), landing.target
+    landing.add(REVIEWS, answer(2))
+    landing.add(REVIEWS, answer(3))
+    landing.run(jobs.stream_rolling_nps, empty)
+    landing.add(REVIEWS, answer(4))
+
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        restore("tables_alone", new)
+    with pytest.raises(StreamingQueryException, match="hold batch 0, but 3 is due"):
+        restore("tables_behind", old, new)
+    with pytest.raises(StreamingQueryException, match="hold batch 2, but 1 is due"):
+        restore("tables_ahead", new, old)
+    assert_rows(restore("both", old, old), [(4,)] * 4)
+
+
+def rows_of_orders(table, numbers):
+    late = ("delivered", "2024-01-01", None, None, "2024-01-15", "2024-01-10")
+    made = {
+        ORDERS: lambda n, key: (key, "c1", *late),
+        ORDER_UPDATES: lambda n, key: (n, "2024-01-15", key, "c1", *late),
+        ITEMS: lambda n, key: (key, 1, "p1", "s1", None, 5),
+        REVIEWS: lambda n, key: (f"r{n}", key, 1, None, None, None, "2024-01-16"),
+    }
+    # Long ids, so that a piece's size shows its rows and not the footers of its files.
+    return [made[table](n, random.Random(n).randbytes(100).hex()) for n in numbers]
+
+
+@pytest.mark.parametrize("job", GROWING)
+def test_a_batch_costs_the_same_after_tenfold_history(spark, landing, job, tmp_path, monkeypatch):
+    monkeypatch.setattr("martwright.sources.store.MAX_PIECES", 4)
+    static = {ORDERS: rows_of_orders(ORDERS, range(2100)), CUSTOMERS: [("c1", "u1")]}
+    static |= {PRODUCTS: [("p1",)], SELLERS: [("s1",)]}
+    source = write_delivery(tmp_path / "static", static)
+
+    def cost(numbers):
+        for table in STREAMED.get(job, [ITEMS]):
+            landing.add(table, *rows_of_orders(table, numbers))
+        files = set(Path(landing.target).glob("*/tables/**/*.parquet"))
+        with measured(spark) as total:
+            landing.run(job, source)
+        written = set(Path(landing.target).glob("*/tables/**/*.parquet")) - files
+        read = total("number of output rows", "FileScan.*/tables/")
+        return read, sum(pq.read_metadata(file).num_rows for file in written)
+
+    # Each measured batch brings ten new orders, and again five from the very first batch.
+    cost(range(200))
+    read_before, written_before = cost([*range(5), *range(2000, 2010)])
+    cost(range(200, 2000))
+    cost(range(2010, 2020))
+    read_after, written_after = cost([*range(5), *range(2020, 2030)])
+    # The last batch also merges the two small pieces of each table.
+    assert 0 < written_before <= written_after <= written_before + 80
+    assert read_after <= read_before + 120
