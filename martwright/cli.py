@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source", help="a delivery, a warehouse or one of its layers")
     run.add_argument("--target", help="the warehouse, for jobs that store tables")
     run.add_argument("--option", help="a keyword argument of the job, as in fanout=false", **pairs)
+    run.add_argument("--file", help="a table's CSV path, as in orders=/in/sales.csv", **pairs)
     sql = commands.add_parser("sql", parents=[common], help="query a warehouse")
     sql.add_argument("target", help="the warehouse")
     sql.add_argument("statement", help="Spark SQL over tables named <layer>.<table>")
@@ -74,6 +75,8 @@ def _run_job(request: argparse.Namespace, parser: argparse.ArgumentParser) -> No
     options = {name: _typed(value) for name, value in request.option}
     if request.target:
         options["target"] = request.target
+    if request.file:
+        options["files"] = dict(request.file)
     try:
         inspect.signature(job).bind(None, request.source, **options)
     except TypeError as mismatch:

@@ -12,9 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Each field with its comma, starting where the last one ended. The quantifiers are possessive, so
-# text of any length is matched without backtracking.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+from martwright.schema import TEXT, Field
+
+MISQUOTED = "stray_or_unclosed_quote"
+
+# The quantifiers are possessive, so text of any length is matched without backtracking.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 PLAIN_NOTATION = {
     T.IntegerType: r"[+-]?\d++",
@@ -29,16 +32,50 @@ EXPORT_NOTATION = PLAIN_NOTATION | {
 }
 
 
-def split_record(record: Column) -> Column:
-    """A record's fields as written, up to the first one with a stray or unclosed quote."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+def is_well_quoted(record: Column, bare_breaks: bool = True) -> Column:
+    """Whether every quote encloses a field or is doubled inside one.
 
+    Without ``bare_breaks``, a line break is allowed only inside quotes.
+    """
+    bare = '[^",]*+' if bare_breaks else r'[^",\r\n]*+'
+    field = f"(?:{_QUOTED}|{bare})"
+    return record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
+def record_fields(record: str, bare_breaks: bool = True) -> Column:
+    """The texts of a record's fields, or null if it is not well quoted.
+
+    An empty field is null, and a quoted empty one the empty string.
+    """
+    text = F.col(record)
+    written = F.when(~text.contains('"') & ~text.contains("\r"), F.split(text, ",")).when(
+        is_well_quoted(text, bare_breaks),
+        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f'({_QUOTED}|[^",]*+),')),
+    )
+    return F.transform(written, _unquote)
 
-def unquote(field: Column) -> Column:
-    """A field's text. An empty field is null, and a quoted empty one the empty string."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).when(field != "", field)
+
+def typed_fields(
+    fields: Sequence[Field], notation: Mapping[type, str] = PLAIN_NOTATION
+) -> list[Column]:
+    """The entries of the column ``fields`` as typed values, by position."""
+    return [
+        parse_field(F.get("fields", position), field.type, notation).alias(field.name)
+        for position, field in enumerate(fields)
+    ]
+
+
+def first_misfit(fields: Sequence[Field], values: Sequence[Column]) -> Column:
+    """The first fault of the column ``fields``, given its typed ``values``; null if it has none."""
+    misfit = F.when(F.isnull("fields"), MISQUOTED)
+    misfit = misfit.when(F.size("fields") != len(fields), "wrong_field_count")
+    for position, (field, value) in enumerate(zip(fields, values)):
+        text = F.get("fields", position)
+        if field.type != TEXT:
+            misfit = misfit.when(F.isnotnull(text) & F.isnull(value), f"wrong_type:{field.name}")
+        elif field.max_length is not None:
+            misfit = misfit.when(F.length(text) > field.max_length, f"too_long:{field.name}")
+    return misfit
 
 
 def parse_field(
@@ -49,3 +86,9 @@ def parse_field(
         return text
     fits = text.rlike(rf"\A{notation[type(data_type)]}\z")
     return F.when(fits, text.try_cast(data_type.simpleString()))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).when(field != "", field)

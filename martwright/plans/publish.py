@@ -9,14 +9,15 @@ from martwright import layers
 from martwright.functions.calendar import months_apart
 from martwright.functions.ratios import mean, percent, percent_true
 from martwright.functions.rules import PERSON, is_delivered, is_on_time, mean_delivery_days
-from martwright.marts.marketplace import Marketplace
+from martwright.marts.marketplace import Amounts, Marketplace
 from martwright.marts.products import categorised, category_baskets
 from martwright.operators.frames import over_all, table_row_counts, union_all
 from martwright.operators.joins import lookup
-from martwright.plans.rebuild import CONTROL_COLUMNS, rebuild_marts
+from martwright.plans.rebuild import CONTROL_COLUMNS, rebuild_marts, stored_amounts
 from martwright.reports import campaigns, customers, fulfilment, geography, sales
 from martwright.schema import ITEMS
-from martwright.sources.store import Snapshot, open_layer, warehouse_root
+from martwright.sources.scratch import scratch_path, scratch_scope
+from martwright.sources.store import Snapshot, Store, open_layer, warehouse_root
 
 # Each headline figure, with the report, the column and the row that it is read from.
 HEADLINES = {
@@ -93,25 +94,33 @@ def dashboards(marts: Snapshot, items: DataFrame) -> dict[str, dict[str, DataFra
     }
 
 
-def publish_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+@scratch_scope()
+def publish_reports(
+    spark: SparkSession, source: str, target: str | None = None, *, amounts: Amounts = "reported"
+) -> DataFrame:
     """Replace the ten standing reports in one step, and return the headline figures.
 
-    Unless ``source`` is a warehouse whose marts are current, they are built first.
+    Unless ``source`` is a warehouse with current marts of these ``amounts``, they are built first.
+    Stored marts with the other kind of amounts are left as they are.
     """
     root = warehouse_root(spark, target)
-    reports = standing_reports(*_marts_and_items(spark, source, root))
+    reports = standing_reports(*_marts_and_items(spark, source, root, amounts))
     with open_layer(spark, root, layers.REPORTS).transaction() as layer:
         layer.replace_all(reports)
     return headline_figures(layer)
 
 
-def dashboard_datasets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+@scratch_scope()
+def dashboard_datasets(
+    spark: SparkSession, source: str, target: str | None = None, *, amounts: Amounts = "reported"
+) -> DataFrame:
     """Replace the datasets of the three dashboards in one step, and list them with their sizes.
 
-    Unless ``source`` is a warehouse whose marts are current, they are built first.
+    Unless ``source`` is a warehouse with current marts of these ``amounts``, they are built first.
+    Stored marts with the other kind of amounts are left as they are.
     """
     root = warehouse_root(spark, target)
-    boards = dashboards(*_marts_and_items(spark, source, root))
+    boards = dashboards(*_marts_and_items(spark, source, root, amounts))
     with open_layer(spark, root, layers.DASHBOARDS).transaction() as layer:
         stored = layer.replace_all(
             {name: rows for datasets in boards.values() for name, rows in datasets.items()}
@@ -124,9 +133,15 @@ def dashboard_datasets(spark: SparkSession, source: str, target: str | None = No
     )
 
 
-def _marts_and_items(spark: SparkSession, source: str, root: str) -> tuple[Snapshot, DataFrame]:
+def _marts_and_items(
+    spark: SparkSession, source: str, root: str, amounts: Amounts
+) -> tuple[Snapshot, DataFrame]:
     market, analytics = Marketplace.open(spark, source), open_layer(spark, root, layers.ANALYTICS)
-    marts = market.current_marts(*CONTROL_COLUMNS) or rebuild_marts(market, analytics)
+    marts = market.current_marts(*CONTROL_COLUMNS, amounts=amounts)
+    if marts is None:
+        if stored_amounts(analytics) not in (None, amounts):
+            analytics = Store(spark, scratch_path(spark))
+        marts = rebuild_marts(market, analytics, fanout=amounts == "reported")
     return marts, market.table(ITEMS, "product_id")
 
 

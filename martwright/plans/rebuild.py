@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import layers
 from martwright.marts import cohorts, funnel, operations, periods, products, rfm
-from martwright.marts.marketplace import Marketplace
+from martwright.marts.marketplace import Amounts, Marketplace
 from martwright.operators.frames import table_row_counts
 from martwright.plans.load import load_with_quarantine
-from martwright.schema import ITEMS, ORDERS, RAW_TABLES
+from martwright.schema import ITEMS, ORDERS, RAW_TABLES, Table
 from martwright.session import concurrently
 from martwright.sources.csv_files import read_typed_csv
-from martwright.sources.scratch import materialize, scratch_scope
-from martwright.sources.staging import staged_path
+from martwright.sources.scratch import scratch_scope
+from martwright.sources.staging import paths_by_table, staged_path
 from martwright.sources.store import Snapshot, Store, open_layer, warehouse_root
 
 # Every mart, with the column whose sum serves as its control total.
@@ -70,11 +70,17 @@ def rebuild_marts(market: Marketplace, store: Store, fanout: bool = True) -> Sna
                 "satisfaction_metrics": lambda: operations.satisfaction_metrics(orders),
             }
         )
-        provenance = market.provenance("reported" if fanout else "true")
-        marts.marks.update(dict.fromkeys(CONTROL_COLUMNS, provenance))
+        amounts = "reported" if fanout else "true"
+        marts.marks.update(dict.fromkeys(CONTROL_COLUMNS, market.provenance(amounts)))
+        marts.marks["amounts"] = amounts
     return store.snapshot()
 
 
+def stored_amounts(analytics: Store) -> Amounts | None:
+    """The kind of amounts with which a layer's marts were last rebuilt, if they ever were."""
+    return analytics.snapshot().marks.get("amounts")
+
+
 def build_marts(
     spark: SparkSession, source: str, target: str | None = None, *, fanout: bool = True
 ) -> DataFrame:
@@ -87,19 +93,25 @@ def build_marts(
 
 @scratch_scope()
 def full_refresh(
-    spark: SparkSession, source: str, target: str | None = None, *, fanout: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    fanout: bool = True,
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse from nine CSV exports: the checked raw tables, then the marts.
 
-    ``source`` holds a file or folder ``<staging table>.csv`` for each table. An unreadable record
-    fails the run before anything is replaced. After a stop at any point, simply run it again.
-    Returns the row count of every stored table, and the GMV of the three period marts.
+    ``files`` may give the path of any table's file or folder; the others are read from
+    ``<source>/<staging table>.csv``. An unreadable record fails the run, with its file and line,
+    before anything is replaced. After a stop at any point, simply run it again. Returns the row
+    count of every stored table, and the GMV of the three period marts.
     """
-    root = warehouse_root(spark, target)
+    root, paths = warehouse_root(spark, target), paths_by_table(files or {})
 
     def stage(table: Table) -> DataFrame:
-        # Parsed once and in full, before the load reads it several times.
-        return materialize(read_typed_csv(spark, staged_path(source, table, "csv"), table.struct))
+        path = paths.get(table) or staged_path(source, table, "csv")
+        return read_typed_csv(spark, path, table.struct)
 
     staged = dict(zip(RAW_TABLES, concurrently(spark, stage, RAW_TABLES)))
     raw_store = open_layer(spark, root, layers.RAW)
@@ -107,12 +119,14 @@ def full_refresh(
     raw = raw_store.snapshot()
     analytics = open_layer(spark, root, layers.ANALYTICS)
     marts = rebuild_marts(Marketplace.loaded(raw), analytics, fanout)
+    gmv = {name: column for name, column in CONTROL_COLUMNS.items() if column == "gmv"}
+    return inventory(raw, marts, gmv).withColumnRenamed("total", "gmv")
+
 
+def inventory(raw: Snapshot, marts: Snapshot, totals: Mapping[str, str]) -> DataFrame:
+    """The ``layer``, ``table_name``, ``row_count`` and chosen ``total`` of all 21 stored tables."""
     tables = {table.name: raw.read(table.name) for table in RAW_TABLES}
     tables |= {name: marts.read(name) for name in CONTROL_COLUMNS}
-    gmv = {name: column for name, column in CONTROL_COLUMNS.items() if column == "gmv"}
     is_mart = F.col("table_name").isin(*CONTROL_COLUMNS)
     layer = F.when(is_mart, layers.ANALYTICS).otherwise(layers.RAW)
-    return table_row_counts(tables, gmv).select(
-        layer.alias("layer"), "table_name", "row_count", F.col("total").alias("gmv")
-    )
+    return table_row_counts(tables, totals).select(layer.alias("layer"), "*")

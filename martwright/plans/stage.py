@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright import layers
+from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
-from martwright.schema import CSV_RECORDS, RAW_TABLES, REVIEWS
+from martwright.schema import CSV_RECORDS, RAW_TABLES, REVIEWS, Table
+from martwright.session import concurrently
+from martwright.sources.csv_files import judge_csv_files
 from martwright.sources.csv_records import (
     FILE,
     bad_records,
@@ -18,6 +25,39 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import read_staged
 from martwright.sources.store import open_layer
 
+REJECTED = "rejected_records"
+
+
+class Staged(NamedTuple):
+    """The typed rows of the accepted files, and the bad records of the refused ones."""
+
+    tables: dict[Table, DataFrame]
+    rejected: DataFrame
+
+
+def stage_records(records: DataFrame) -> tuple[Staged, DataFrame]:
+    """Stage a table of CSV records. Also returns the verdict on each file."""
+    judged = materialize(judge_records(records, RAW_TABLES), "sound_for")
+    verdicts = materialize(file_verdicts(judged))
+    accepted = lookup(judged, verdicts.where("NOT accepted").select(*FILE), FILE, "left_anti")
+    tables = {table: typed_rows(accepted, table) for table in RAW_TABLES}
+    return Staged(tables, bad_records(judged)), verdicts
+
+
+def stage_files(spark: SparkSession, paths: Mapping[Table, str]) -> Staged:
+    """Stage a CSV file, folder or pattern per table. A bad record is numbered by its first line."""
+
+    def stage(table: Table) -> tuple[DataFrame, DataFrame]:
+        judged = judge_csv_files(spark, paths[table], table.fields)
+        bad = judged.where(F.isnotnull("reason"))
+        refused = materialize(bad.select("file_name").distinct())
+        placed = {"target_table": F.lit(table.staging_name), "record_no": F.col("line_no")}
+        accepted = lookup(judged, refused, "file_name", "left_anti")
+        return accepted.select(*table.columns), bad_records(bad.withColumns(placed))
+
+    accepted, rejected = zip(*concurrently(spark, stage, paths))
+    return Staged(dict(zip(paths, accepted)), union_all(rejected))
+
 
 @scratch_scope()
 def stage_csv_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -26,14 +66,11 @@ def stage_csv_files(spark: SparkSession, source: str, target: str | None = None)
     A half-read file would pass for a whole one, so a refused file contributes no row. Its bad
     records are stored in ``rejected_records``. Returns the verdict on each file.
     """
-    records = read_staged(spark, source, CSV_RECORDS)
-    judged = materialize(judge_records(records, RAW_TABLES), "sound_for")
+    staged, verdicts = stage_records(read_staged(spark, source, CSV_RECORDS))
+    tables = {table.staging_name: rows for table, rows in staged.tables.items()}
     with open_layer(spark, target, layers.STAGING).transaction() as staging:
-        verdicts = staging.replace("file_verdicts", file_verdicts(judged))
-        accepted = lookup(judged, verdicts.where("NOT accepted").select(*FILE), FILE, "left_anti")
-        tables = {table.staging_name: typed_rows(accepted, table) for table in RAW_TABLES}
-        staging.replace_all({**tables, "rejected_records": bad_records(judged)})
-    return verdicts
+        staging.replace_all({**tables, REJECTED: staged.rejected, "file_verdicts": verdicts})
+    return staging.read("file_verdicts")
 
 
 @scratch_scope()

@@ -3,51 +3,80 @@
 The dialect is that of RFC 4180 with a header. An empty field is null, a quoted empty field is the
 empty string, quotes are doubled, and a backslash is an ordinary character.
 
-Spark's ``multiLine`` option is not used. It gives a whole file to one task, and after an unclosed
-quote it takes all further records for one field and loses them without a word.
+Spark's CSV reader is not used. It skips blank lines and accepts stray quotes, and with
+``multiLine`` it gives a whole file to one task. Here every record meets the one grammar of
+:mod:`martwright.functions.csv_fields`.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.functions.csv_fields import EXPORT_NOTATION, parse_field
+from martwright.functions.csv_fields import (
+    EXPORT_NOTATION,
+    MISQUOTED,
+    first_misfit,
+    is_well_quoted,
+    record_fields,
+    typed_fields,
+)
+from martwright.operators.joins import lookup
+from martwright.schema import Field
+from martwright.sources.scratch import materialize
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Up to this many blocks of files, their summaries are broadcast. That covers some 100 TB.
+_BROADCAST_BLOCKS = 1_000_000
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file or folder of any size in parallel, binding fields to ``schema`` by position.
+    """Parse a CSV file or folder of any size into a scratch table, binding fields by position.
 
-    An unclosed quote raises at once. A record with the wrong number of fields, or a field that does
-    not fit its type, fails the query that reads it, provided that it uses the column.
+    A ``ValueError`` names the file and line of the first bad record: one with a stray or unclosed
+    quote, the wrong number of fields, as a blank line has, or a field that does not fit its type.
+    """
+    judged = judge_csv_files(spark, path, [Field(each.name, each.dataType) for each in schema])
+    bad = judged.where(F.isnotnull("reason")).select("file_name", "line_no", "reason")
+    if first := bad.orderBy("file_name", "line_no").first():
+        raise ValueError(f"{first.file_name}, line {first.line_no}: {first.reason}")
+    return judged.select(*schema.names)
+
+
+def judge_csv_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """Each record's ``file_name``, ``line_no`` and typed fields, or its ``reason`` and text.
+
+    A header is left out, unless it is misquoted or has the wrong number of fields. Every line is
+    first parsed where it is read, as a record of its own. Only the blocks that turn out to hold
+    part of a longer record are read again and shuffled.
     """
-    untyped = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    options = {
-        **_DIALECT,
-        "mode": "FAILFAST",
-        "unescapedQuoteHandling": "RAISE_ERROR",
-        # Spark tells "" from an empty field only if the null marker is text that never occurs.
-        "nullValue": uuid.uuid4().hex,
-    }
     lines = _lines(spark, path)
-    if _has_quoted_line_breaks(lines):
-        parsed = F.from_csv("record", untyped.toDDL(), options).alias("fields")
-        texts = _records(lines).select(parsed).select("fields.*")
-    else:
-        texts = spark.read.options(**options, header=True).csv(path, schema=untyped)
-    return texts.select(*(_typed(field) for field in schema))
+    parsed = materialize(_judged(lines, fields))
+    blocks = materialize(_blocks(parsed))
+    count, entangled = blocks.agg(F.count("*"), F.count_if("entangled")).first()
+
+    def placed(rows: DataFrame, which: str) -> DataFrame:
+        chosen = blocks.where(which).drop("entangled")
+        return rows.join(F.broadcast(chosen) if count <= _BROADCAST_BLOCKS else chosen, "block")
+
+    columns = ["file_name", "line_no", "reason", "record_text", *(field.name for field in fields)]
+    line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
+    records = placed(parsed, "NOT entangled").withColumn("line_no", line_no).select(*columns)
+    if entangled:
+        rejoined = _judged(_rejoined(placed(lines, "entangled")), fields)
+        records = records.unionByName(materialize(rejoined.select(*columns)))
+    return records.where(f"line_no > 1 OR reason IN ('{MISQUOTED}', 'wrong_field_count')")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export to a new folder from which :func:`read_typed_csv` gives back the same rows."""
     df.write.options(
-        **_DIALECT,
         header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         nullValue="",
         emptyValue='""',
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -55,65 +84,84 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its file and block. One with an odd number of quotes ``flips`` the quoting."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-        (quotes % 2).alias("flips"),
+    """Each line with its place. One with an odd number of quotes ``flips`` the quoting."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
+        "monotonically_increasing_id() AS position",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+        "value AS text",
+    )
+
+
+def _judged(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Replace ``text`` by the typed fields, with ``reason`` and ``record_text`` if it is bad."""
+    return (
+        records.withColumn("text", _without_return("text"))
+        .withColumn("fields", record_fields("text", bare_breaks=False))
+        .select("*", *typed_fields(fields, EXPORT_NOTATION))
+        .withColumn("reason", first_misfit(fields, [F.col(field.name) for field in fields]))
+        .withColumn("record_text", F.when(F.isnotnull("reason"), F.col("text")))
+        .drop("text", "fields")
     )
 
 
-def _has_quoted_line_breaks(lines: DataFrame) -> bool:
-    inner_return = F.instr("line", "\r").between(1, F.length("line") - 1)
-    files = lines.where((F.col("flips") == 1) | inner_return).groupBy("file")
-    worst = files.agg((F.sum("flips") % 2).alias("unclosed")).orderBy(F.desc("unclosed")).first()
-    if worst and worst.unclosed:
-        raise ValueError(f"{worst.file} has a stray or unclosed quote")
-    return worst is not None
+def _blocks(lines: DataFrame) -> DataFrame:
+    """A row per block, which is ``entangled`` if it holds part of a record of several lines."""
+    before = "OVER (PARTITION BY file_name ORDER BY block_start)"
+    sums = lines.groupBy("file_name", "block_start", "block").agg(
+        F.count("*").alias("lines"),
+        F.sum("flips").alias("flips"),
+        F.min("position").alias("first_position"),
+    )
+    return sums.selectExpr(
+        "block",
+        "first_position",
+        f"sum(lines) {before} - lines AS lines_before",
+        f"sum(flips) {before} - flips AS flips_before",
+        "sum(flips) OVER (PARTITION BY file_name) AS flips_in_file",
+        f"flips > 0 OR sum(flips) {before} % 2 = 1 AS entangled",
+    )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, leaving out headers.
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """The records that these lines make up, each under the number of its first line.
 
-    A file's n-th record of several lines runs from its flip 2n - 1 to its flip 2n. Counting flips
-    is a running sum within each block, on top of the totals of the blocks before.
+    A file's n-th record of several lines runs from its flip 2n - 1 to its flip 2n. After a stray
+    flip that count means nothing, so no lines beyond it are joined.
     """
-    flips = F.sum("flips")
-    blocks = lines.groupBy("file", "block").agg(
-        (F.sum(flips).over(Window.partitionBy("file").orderBy("block")) - flips).alias("earlier")
+    in_block = Window.partitionBy("block").orderBy("position")
+    flipped = F.col("flips_before") + F.sum("flips").over(in_block)
+    line_no = F.col("lines_before") + F.row_number().over(in_block)
+    # With the quotes that it lacks at either end, each line can be judged alone.
+    closed = F.concat(
+        F.expr("""repeat('"', int((flipped - flips) % 2))"""),
+        _without_return("text"),
+        F.expr("""repeat('"', int(flipped % 2))"""),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    counted = (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .join(blocks, ["file", "block"])
-        .withColumns(
-            {
-                "flipped": F.col("earlier") + flips.over(in_block),
-                "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-            }
+    never_closed = F.expr("flipped % 2 = 1 AND flipped = flips_in_file")
+    stray = ~is_well_quoted(closed, bare_breaks=False) | never_closed
+    counted = materialize(
+        lines.withColumns({"flipped": flipped, "line_no": line_no}).select(
+            "file_name",
+            "line_no",
+            "text",
+            F.expr("if(flips = 1 OR flipped % 2 = 1, (flipped + 1) div 2, NULL) AS record"),
+            stray.alias("stray"),
         )
     )
-    stands_alone = (F.col("flips") == 0) & (F.col("flipped") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
+    fragments = counted.where("record IS NOT NULL")
+    ends = fragments.where("stray").groupBy("file_name").agg(F.min("line_no").alias("last_line"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     joined = (
-        counted.where(~stands_alone)
-        .groupBy("file", F.shiftright(F.col("flipped") + 1, 1))
-        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
-    )
-    return (
-        counted.where(stands_alone)
-        .unionByName(joined, allowMissingColumns=True)
-        .where(~F.col("is_header") & ~F.col("line").isin("", "\r"))
-        .select(F.regexp_replace("line", r"\r\z", "").alias("record"))
+        lookup(fragments, ends, "file_name")
+        .where("last_line IS NULL OR line_no <= last_line")
+        .groupBy("file_name", "record")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("text"))
     )
+    return counted.where("record IS NULL").drop("stray").unionByName(joined)
 
 
-def _typed(field: T.StructField) -> Column:
-    text = F.col(field.name)
-    if isinstance(field.dataType, T.StringType):
-        return text
-    complaint = F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: ")
-    misfit = F.when(text.isNotNull(), F.raise_error(F.concat(complaint, text)))
-    return F.coalesce(parse_field(text, field.dataType, EXPORT_NOTATION), misfit).alias(field.name)
+def _without_return(line: str) -> Column:
+    return F.expr(f"if(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")

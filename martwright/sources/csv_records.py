@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.csv_fields import parse_field, split_record, unquote
-from martwright.schema import TEXT, Table
+from martwright.functions.csv_fields import first_misfit, record_fields, typed_fields
+from martwright.schema import Table
 
 FILE = ("file_name", "target_table")
 HEADER_NO = 1
@@ -29,17 +29,14 @@ def judge_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     table of each sound one.
     """
     target, text = F.col("target_table"), F.col("record_text")
-    reason = (
-        F.when(~is_data(), None)
-        .when(~target.isin(*(table.staging_name for table in tables)), "unknown_table")
-        .when(F.array_join("written", ",") != text, "stray_or_unclosed_quote")
-    )
+    is_known = target.isin(*(table.staging_name for table in tables))
+    reason = F.when(~is_data(), None).when(~is_known, "unknown_table")
     for table in tables:
-        reason = reason.when(target == table.staging_name, _first_misfit(table))
+        misfit = first_misfit(table.fields, typed_fields(table.fields))
+        reason = reason.when(target == table.staging_name, misfit)
     is_bad = F.isnotnull("reason")
     return (
-        records.withColumn("written", split_record(text))
-        .withColumn("fields", F.transform("written", unquote))
+        records.withColumn("fields", record_fields("record_text"))
         .withColumn("reason", reason)
         .select(
             *FILE,
@@ -54,16 +51,14 @@ def judge_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def typed_rows(judged: DataFrame, table: Table, *keep: str) -> DataFrame:
     """The sound records of one table as typed rows, after the columns to ``keep``."""
-    values = [
-        parse_field(F.get("fields", position), field.type).alias(field.name)
-        for position, field in enumerate(table.fields)
-    ]
-    return judged.where(F.col("sound_for") == table.staging_name).select(*keep, *values)
+    sound = judged.where(F.col("sound_for") == table.staging_name)
+    return sound.select(*keep, *typed_fields(table.fields))
 
 
 def bad_records(judged: DataFrame) -> DataFrame:
     """The bad records as written, with file, position and reason."""
-    return judged.where(F.isnotnull("reason")).select(*FILE, "record_no", "reason", "record_text")
+    position = F.col("record_no").cast("long")
+    return judged.where(F.isnotnull("reason")).select(*FILE, position, "reason", "record_text")
 
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
@@ -79,15 +74,3 @@ def file_verdicts(judged: DataFrame) -> DataFrame:
         F.when(accepted, records).otherwise(0).alias("staged_rows"),
         F.when(accepted, F.sum(nulls)).otherwise(0).alias("null_fields"),
     )
-
-
-def _first_misfit(table: Table) -> Column:
-    misfit = F.when(F.size("fields") != len(table.fields), "wrong_field_count")
-    for position, field in enumerate(table.fields):
-        text = F.get("fields", position)
-        if field.type != TEXT:
-            unreadable = F.isnotnull(text) & F.isnull(parse_field(text, field.type))
-            misfit = misfit.when(unreadable, f"wrong_type:{field.name}")
-        elif field.max_length is not None:
-            misfit = misfit.when(F.length(text) > field.max_length, f"too_long:{field.name}")
-    return misfit

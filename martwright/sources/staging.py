@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.schema import Table
+from martwright.schema import RAW_TABLES, Table
+from martwright.sources.folders import Folder
 
 
 def staged_path(source: str, table: Table, extension: str = "parquet") -> str:
@@ -15,3 +18,16 @@ def staged_path(source: str, table: Table, extension: str = "parquet") -> str:
 def read_staged(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """A table as delivered, with its repeats, nulls and dangling references."""
     return spark.read.schema(table.struct).parquet(staged_path(source, table))
+
+
+def is_staged(spark: SparkSession, source: str, table: Table) -> bool:
+    """Whether a delivery holds a table at all."""
+    return Folder(spark, source).exists(f"{table.staging_name}.parquet")
+
+
+def paths_by_table(files: Mapping[str, str]) -> dict[Table, str]:
+    """Paths that are given under a table's raw or staging name, keyed by the table."""
+    tables = {name: table for table in RAW_TABLES for name in (table.name, table.staging_name)}
+    if unknown := sorted(files.keys() - tables.keys()):
+        raise ValueError(f"there is no table named {', '.join(unknown)}")
+    return {tables[name]: str(path) for name, path in files.items()}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import open_layer
-from martwright.functions.csv_fields import parse_field
+from martwright.functions.csv_fields import MISQUOTED, parse_field
 from martwright.plans.load import load_raw_layer
 from martwright.plans.stage import read_review_csv, stage_csv_files
 from martwright.schema import (
@@ -20,6 +20,8 @@ from martwright.schema import (
     SELLERS,
     WALL_CLOCK,
 )
+from martwright.session import concurrently
+from martwright.sources import csv_files
 from martwright.sources.csv_files import read_typed_csv, write_csv
 from martwright.sources.staging import read_staged
 from tests.deliveries import AWKWARD_TEXTS, csv_record
@@ -95,16 +97,57 @@ def test_fields_bind_by_position(spark, tmp_path, line_end):
     assert_rows(sellers, [("s1", "01234", "", None), ("s2", None, "a\\", "AA")])
 
 
+BAD_RECORDS = {
+    "o,1,card,1,1.00,extra": "wrong_field_count",
+    "o,1,card": "wrong_field_count",
+    "": "wrong_field_count",
+    "   ": "wrong_field_count",
+    "o,one,card,1,1": "wrong_type:payment_sequential",
+    'o,"",card,1,1': "wrong_type:payment_sequential",
+    'o,1,"two\nlines",1,one': "wrong_type:payment_value",
+    'o,1,"ca"rd,1,1': MISQUOTED,
+    'o,1,x"y"z,1,1': MISQUOTED,
+    '"o" ,1,card,1,1': MISQUOTED,
+    'o,1,5" disk\nlost line\n7" disk,1,1': MISQUOTED,
+    'o,1,"never closed,1,1': MISQUOTED,
+    'o,1,"closed\nbad"ly,1,1': MISQUOTED,
+    "o,1,bare\rreturn,1,1": MISQUOTED,
+}
+
+
 @pytest.mark.parametrize("kind", ["card", '"gift\ncard"'], ids=["one line", "two lines"])
-@pytest.mark.parametrize(
-    "record",
-    ["o,1,card,1,1.00,extra", "o,1,card", "o,one,card,1,1", 'o,"",card,1,1', 'o,1,"ca"rd,1,1'],
-)
-def test_one_bad_record_fails_the_file(spark, tmp_path, record, kind):
-    file = tmp_path / "payments.csv"
-    file.write_text(f"a,b,c,d,e\no,1,{kind},1,1.00\n{record}\n")
-    with pytest.raises(Exception, match="is not a valid|MALFORMED_RECORD|Unescaped quote"):
-        read_typed_csv(spark, str(file), PAYMENTS.struct).collect()
+def test_one_bad_record_fails_with_its_file_and_line(spark, tmp_path, kind):
+    sound = f"o,1,{kind},1,1.00\n"
+    before = f"a,b,c,d,e\n{sound * 30}"
+    place = before.count("\n") + 1
+    cases = [(f"{before}{record}\n{sound}", place, why) for record, why in BAD_RECORDS.items()]
+    cases += [(f"\n{before}", 1, "wrong_field_count"), (before.replace("\n", "\r"), 1, MISQUOTED)]
+
+    def check(number):
+        text, line, reason = cases[number]
+        file = tmp_path / f"{number}.csv"
+        file.write_bytes(text.encode())
+        with pytest.raises(ValueError, match=f"/{number}.csv, line {line}: {reason}$"):
+            read_typed_csv(spark, str(file), PAYMENTS.struct)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        concurrently(spark, check, range(len(cases)))
+
+
+def test_only_blocks_with_part_of_a_long_record_are_shuffled(spark, tmp_path, monkeypatch):
+    rows = [(f"k{n}", "two\nlines" if n == 5000 else "one line") for n in range(10_000)]
+    file = tmp_path / "names.csv"
+    file.write_text("\n".join(map(csv_record, [("a", "b"), *rows])))
+    shuffled, rejoin = [], csv_files._rejoined
+
+    def counting(lines):
+        shuffled.append(lines.count())
+        return rejoin(lines)
+
+    monkeypatch.setattr(csv_files, "_rejoined", counting)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        assert_rows(read_typed_csv(spark, str(file), CATEGORIES.struct), rows)
+    assert 0 < sum(shuffled) < 600
 
 
 def deliver(folder, files):

@@ -50,12 +50,37 @@ def test_full_refresh_builds_marts_from_loaded_rows_only(spark, source, tmp_path
     )
 
 
+def test_full_refresh_takes_a_path_per_table(spark, six_orders, tmp_path, target):
+    exports = export(spark, six_orders, tmp_path / "csv")
+    (tmp_path / "any name.txt").write_text("a,b,c,d\ns1,,,\ns2,,,\ns3,,,\n")
+    files = {table.staging_name: staged_path(exports, table, "csv") for table in RAW_TABLES}
+    files["sellers"] = str(tmp_path / "any name.txt")
+    report = full_refresh(spark, str(tmp_path / "unused"), target, files=files)
+    sizes = dict(report.select("table_name", "row_count").collect())
+    assert (sizes["sellers"], sizes["orders_enriched"]) == (3, 6)
+    with pytest.raises(ValueError, match="no table named vendors"):
+        full_refresh(spark, exports, target, files={"vendors": exports})
+
+
+def test_reports_keep_their_kind_of_amounts_beside_true_marts(spark, messy, target):
+    load_raw_layer(spark, messy, target)
+    build_marts(spark, target, target, fanout=False)
+    marts, reports = (open_layer(spark, target, layer) for layer in ("analytics", "reports"))
+    publish_reports(spark, target, target, amounts="true")
+    true_kpis = reports.read("delivery_kpis").collect()
+    publish_reports(spark, target, target)
+    for name in reports.snapshot().tables:
+        assert_rows(decimals_as_doubles(reports.read(name)), JOBS[name](spark, target).collect())
+    assert reports.read("delivery_kpis").collect() != true_kpis
+    assert marts.snapshot().version == 1
+
+
 # Deliberately corrupt files.
 @pytest.mark.parametrize(
     ("table", "text", "complaint"),
     [
-        ("payments_stg", "a,b,c,d,e\no1,3,card,1,a lot\n", "payment_value is not a valid"),
-        ("categories_stg", 'a,b\nk1,"open\nk2,swallowed\n', "more.csv has a stray or unclosed"),
+        ("payments_stg", "a,b,c,d,e\no1,3,card,1,a lot\n", "line 2: wrong_type:payment_value"),
+        ("categories_stg", 'a,b\nk1,"open\nk2,swallowed\n', "more.csv, line 2: stray_or_unclosed"),
     ],
     ids=["wrong type", "unclosed quote"],
 )
