@@ -15,6 +15,7 @@ JOB_MODULES = (
     "martwright.plans.checks",
     "martwright.plans.load",
     "martwright.plans.rebuild",
+    "martwright.plans.upkeep",
     "martwright.plans.publish",
     "martwright.plans.tables",
     "martwright.plans.changes",

@@ -48,7 +48,7 @@ def delete_with_references(tables: Mapping[Table, DataFrame], requests: DataFram
         outcomes.append(_outcome(decisions, parent, F.col("outcome")))
 
         gone = decisions.where(F.col("outcome") == "deleted")
-        current[parent] = lookup(current[parent], gone, key, "left_anti")
+        current[parent] = current[parent].join(gone, key, "left_anti")
         for child, rule in children.items():
             affected = lookup(current[child], gone, key, "left_semi")
             if rule is OnDelete.CASCADE:

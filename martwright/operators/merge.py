@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.dedup import has_key
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import matching
 
 
 def latest_per_key(images: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -49,5 +49,5 @@ def newer_images(
 
 def replace_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with ``rows``, which are unique on the keys, replacing or adding to its own."""
-    kept = lookup(stored, rows.select(*keys), keys, "left_anti")
+    kept = stored.join(rows.select(*keys), list(keys), "left_anti")
     return kept.unionByName(rows.select(*stored.columns))

@@ -3,6 +3,10 @@
 The first run of a job starts its table from the exported orders. Later runs on the same target
 apply whatever the feed then holds, and may safely see rows that they have seen before.
 
+Given a loaded warehouse, as target or else as source, ``insert_absent_orders`` and
+``upsert_orders`` change its raw orders instead and keep their constraints. ``changes`` names the
+folder with the feed if that is not the source.
+
 The current orders are kept in one part per purchase month. Changes fall mostly on recent orders,
 so a merge rewrites a few months and leaves the history alone.
 """
@@ -19,11 +23,12 @@ from martwright.functions.calendar import day_of
 from martwright.functions.rules import PURCHASED_AT, is_delivered
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.periods import daily_metrics
-from martwright.operators.dedup import absent_rows
+from martwright.operators.dedup import absent_rows, least_per_key
 from martwright.operators.frames import decimals_as_doubles, distinct_values
 from martwright.operators.joins import lookup, matching
 from martwright.operators.merge import newer_images, replace_rows
 from martwright.operators.series import consecutive_runs
+from martwright.plans import edits
 from martwright.schema import FEED_VERSION, ORDER_UPDATES, ORDERS, REVIEWS, Table
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.staging import read_staged
@@ -31,16 +36,29 @@ from martwright.sources.store import PART, Transaction, open_layer
 
 FIRST_SEEN_ORDERS = "orders_first_seen"
 CURRENT_ORDERS = "orders_current"
+_LAST_INSERTED = "orders_last_inserted"
+_LAST_MERGED = "orders_last_merged"
 
 
-def insert_absent_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+@scratch_scope()
+def insert_absent_orders(
+    spark: SparkSession, source: str, target: str | None = None, *, changes: str | None = None
+) -> DataFrame:
     """Add the first arrival of each order that the stored table lacks. Stored rows never change."""
+    # The feed's first column is its arrival number, so an order's least row came first.
+    feed = read_staged(spark, changes or source, ORDER_UPDATES)
+    if loaded := edits.loaded_layer(spark, source, target):
+        with loaded.transaction() as raw:
+            arrivals = least_per_key(feed, ORDERS.key).select(*ORDERS.columns)
+            routed = edits.insert_rows(raw, {ORDERS: arrivals})[ORDERS]
+            added = routed.where(F.col(PART) == ORDERS.name).select("order_id")
+            added = raw.replace(_LAST_INSERTED, added.withColumn("origin", F.lit("inserted")))
+            edits.release_quarantined(raw)
+        return _labelled(raw.read(ORDERS.name), added, "origin", "existing")
     with open_layer(spark, target, layers.KEYED).transaction() as keyed:
         if FIRST_SEEN_ORDERS not in keyed:
             exported = Marketplace.open(spark, source).table(ORDERS)
             keyed.replace(FIRST_SEEN_ORDERS, exported.withColumn("origin", F.lit("existing")))
-        # The feed's first column is its arrival number, so an order's least row came first.
-        feed = read_staged(spark, source, ORDER_UPDATES)
         absent = absent_rows(feed, ORDERS.key, keyed.read(FIRST_SEEN_ORDERS))
         keyed.append(
             FIRST_SEEN_ORDERS, absent.select(*ORDERS.columns, F.lit("inserted").alias("origin"))
@@ -48,15 +66,22 @@ def insert_absent_orders(spark: SparkSession, source: str, target: str | None =
     return keyed.read(FIRST_SEEN_ORDERS)
 
 
-def upsert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+@scratch_scope()
+def upsert_orders(
+    spark: SparkSession, source: str, target: str | None = None, *, changes: str | None = None
+) -> DataFrame:
     """Bring each stored order up to its latest image, and say what this run did to it."""
+    feed = read_staged(spark, changes or source, ORDER_UPDATES)
+    if loaded := edits.loaded_layer(spark, source, target):
+        with loaded.transaction() as raw:
+            applied = raw.replace(_LAST_MERGED, edits.merge_orders(raw, feed))
+            edits.release_quarantined(raw)
+        return _labelled(raw.read(ORDERS.name), applied, "merge_action", "unchanged")
     with open_layer(spark, target, layers.KEYED).transaction() as keyed:
         if CURRENT_ORDERS not in keyed:
             _write_months(keyed, exported_images(Marketplace.open(spark, source)))
-        applied = _merge_feed(keyed, read_staged(spark, source, ORDER_UPDATES))
-    actions = applied.select("order_id", "merge_action")
-    orders = keyed.read(CURRENT_ORDERS).select(*ORDERS.columns)
-    return orders.join(actions, "order_id", "left").fillna("unchanged", "merge_action")
+        applied = _merge_feed(keyed, feed)
+    return _labelled(keyed.read(CURRENT_ORDERS), applied, "merge_action", "unchanged")
 
 
 @scratch_scope()
@@ -105,13 +130,18 @@ def exported_images(market: Marketplace) -> DataFrame:
     return market.table(ORDERS).withColumns(unversioned)
 
 
+def _labelled(orders: DataFrame, labels: DataFrame, name: str, default: str) -> DataFrame:
+    joined = orders.join(labels.select("order_id", name), "order_id", "left")
+    return joined.select(*ORDERS.columns, name).fillna(default, name)
+
+
 def _merge_feed(layer: Transaction, feed: DataFrame) -> DataFrame:
     """Merge the feed into the current orders. Stores and returns the images that were applied.
 
     The table keeps each row's version, so a late image in a later run cannot undo a newer one.
     """
     newer = newer_images(layer.read(CURRENT_ORDERS), feed, ORDERS.key, FEED_VERSION)
-    applied = layer.replace("orders_last_merged", newer)
+    applied = layer.replace(_LAST_MERGED, newer)
     replaced = applied.where(F.isnotnull("previous"))
     outdated = distinct_values(replaced, _month_part(f"previous.{PURCHASED_AT}"))
     outdated += layer.fragmented(CURRENT_ORDERS)

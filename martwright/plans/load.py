@@ -18,7 +18,7 @@ from martwright.operators.dedup import backfill_dimension, dedup_rows, has_key,
 from martwright.schema import CATEGORIES, LOAD_LEVELS, PRODUCTS, RAW_TABLES, Table
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
-from martwright.sources.store import PART, Store, open_layer
+from martwright.sources.store import PART, Snapshot, Store, Transaction, open_layer
 
 # The columns of the strict load's report, and the problem that each counts.
 _FAULT_COUNTS = {
@@ -28,6 +28,9 @@ _FAULT_COUNTS = {
     "orphan_rows": integrity.ORPHAN,
 }
 
+# The feed's images that the raw orders have seen. A new load starts without any.
+ORDER_VERSIONS = "order_versions"
+
 Reader = Callable[[Table], DataFrame]
 
 
@@ -52,49 +55,47 @@ def load_with_quarantine(staged: Reader, store: Store) -> DataFrame:
     Parents are judged first, so the children of a quarantined row are quarantined too.
     """
     with store.transaction() as raw:
+        raw.drop(ORDER_VERSIONS)
 
         def load(table: Table) -> DataFrame:
-            judged = integrity.with_faults(
-                candidates(staged, table), table, lambda parent: raw.read(parent.name)
-            )
+            judged = _judged(raw, candidates(staged, table), table)
             destination = F.when(F.isnull("reason"), table.name).otherwise(table.quarantine_name)
-            routed = judged.withColumn(PART, destination)
-            stored = raw.split(
-                routed.sortWithinPartitions(PART, *table.searched_by),
-                {table.name: table.columns, table.quarantine_name: [*table.columns, "reason"]},
-            )
-            return _account(stored, table)
+            return account(_store(raw, table, judged.withColumn(PART, destination)), table)
 
         accounts = [row for level in LOAD_LEVELS for row in concurrently(store.spark, load, level)]
     return frames.union_all(accounts)
 
 
 def load_all_or_nothing(staged: Reader, store: Store) -> DataFrame:
-    """Replace the raw tables only if no candidate is faulty, and count the faults either way."""
-    offered = {table: candidates(staged, table) for table in RAW_TABLES}
-
-    def faults(table: Table) -> DataFrame:
-        return integrity.with_faults(offered[table], table, offered.__getitem__).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("candidate_rows"),
-            *(
-                F.count_if(integrity.has_fault(problem)).alias(name)
-                for name, problem in _FAULT_COUNTS.items()
-            ),
-            (F.count("reason") == 0).alias("passes"),
-        )
-
-    report = materialize(frames.union_all(map(faults, RAW_TABLES)))
-    published = report.where("NOT passes").isEmpty()
-    if published:
-        tables = {}
-        for table in RAW_TABLES:
-            rows = offered[table].select(*table.columns)
-            tables[table.name] = rows.sortWithinPartitions(*(table.searched_by or table.key))
-            tables[table.quarantine_name] = rows.limit(0).withColumn("reason", F.lit(""))
-        with store.transaction() as raw:
-            raw.replace_all(tables)
-    return report.withColumn("published", F.lit(published))
+    """Replace the raw tables only if no candidate is faulty, and count the faults either way.
+
+    The candidates are written once, checked as written, and published only if they pass.
+    """
+    with store.transaction() as raw:
+        raw.drop(ORDER_VERSIONS)
+
+        def write(table: Table) -> None:
+            rows = candidates(staged, table).withColumns(
+                {PART: F.lit(table.name), "reason": F.lit(None).cast("string")}
+            )
+            _store(raw, table, rows)
+
+        def faults(table: Table) -> DataFrame:
+            return _judged(raw, raw.read(table.name), table).select(
+                F.lit(table.name).alias("table_name"),
+                F.count("*").alias("candidate_rows"),
+                *(
+                    F.count_if(integrity.has_fault(problem)).alias(name)
+                    for name, problem in _FAULT_COUNTS.items()
+                ),
+                (F.count("reason") == 0).alias("passes"),
+            )
+
+        concurrently(store.spark, write, RAW_TABLES)
+        report = materialize(frames.union_all(map(faults, RAW_TABLES)))
+        if not report.where("NOT passes").isEmpty():
+            raw.abandon()
+    return report.withColumn("published", F.lit(not raw.abandoned))
 
 
 def load_raw_layer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -115,13 +116,25 @@ def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     return frames.table_row_counts({table.name: market.table(table) for table in RAW_TABLES})
 
 
-def _account(stored: DataFrame, table: Table) -> DataFrame:
+def account(routed: DataFrame, table: Table) -> DataFrame:
+    """One row that accounts for a table's candidates, whose ``part`` says where each went."""
     staged_rows, added_rows = F.zeroifnull(F.sum("copies")), F.count_if(F.col("copies") == 0)
-    return stored.select(
+    return routed.select(
         F.lit(table.name).alias("table_name"),
         staged_rows.alias("staged_rows"),
-        (staged_rows + added_rows - F.count("*")).alias("duplicate_rows"),
+        (staged_rows + added_rows - F.count(PART)).alias("duplicate_rows"),
         added_rows.alias("added_rows"),
-        F.count("reason").alias("quarantined_rows"),
-        F.count_if(F.isnull("reason")).alias("loaded_rows"),
+        F.count_if(F.col(PART) == table.quarantine_name).alias("quarantined_rows"),
+        F.count_if(F.col(PART) == table.name).alias("loaded_rows"),
     )
+
+
+def _store(raw: Transaction, table: Table, routed: DataFrame) -> DataFrame:
+    return raw.split(
+        routed.sortWithinPartitions(PART, *table.searched_by),
+        {table.name: table.columns, table.quarantine_name: [*table.columns, "reason"]},
+    )
+
+
+def _judged(raw: Snapshot, rows: DataFrame, table: Table) -> DataFrame:
+    return integrity.with_faults(rows, table, lambda parent: raw.read(parent.name))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright import layers
 from martwright.marts.marketplace import Marketplace
-from martwright.operators import deletes
 from martwright.operators.dedup import backfill_dimension, least_per_key
+from martwright.plans import edits
 from martwright.schema import (
     CATEGORIES,
     DELETE_REQUESTS,
@@ -17,8 +17,7 @@ from martwright.schema import (
     REVIEWS,
     Table,
 )
-from martwright.session import concurrently
-from martwright.sources.scratch import materialize, scratch_scope
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.staging import read_staged
 from martwright.sources.store import open_layer
 
@@ -47,24 +46,25 @@ def backfill_categories(spark: SparkSession, source: str, target: str | None = N
 
 @scratch_scope()
 def delete_with_references(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, changes: str | None = None
 ) -> DataFrame:
     """Carry out delete requests under the declared cascade, restrict and set-null rules.
 
-    Stores the tables as they stand afterwards, and returns what happened to each affected row.
+    Given a loaded warehouse, as target or else as source, this changes its raw tables. Otherwise
+    the first run stores the source's unique tables in the target. Either way runs add up.
+    ``changes`` names the folder with the requests if that is not the source. Returns what happened
+    to each affected row.
     """
     market = Marketplace.open(spark, source)
 
     def unique(table: Table) -> DataFrame:
         rows = _complete_categories(market) if table == CATEGORIES else market.table(table)
-        return materialize(rows.select(*table.columns))
-
-    tables = dict(zip(KEYED_TABLES, concurrently(spark, unique, KEYED_TABLES)))
-    deletion = deletes.delete_with_references(tables, read_staged(spark, source, DELETE_REQUESTS))
-    remaining = {table.name: rows for table, rows in deletion.tables.items()}
-    with open_layer(spark, target, layers.KEYED).transaction() as keyed:
-        stored = keyed.replace_all({**remaining, "delete_outcomes": deletion.outcomes})
-    return stored["delete_outcomes"]
+        return rows.select(*table.columns)
+
+    store = edits.loaded_layer(spark, source, target) or open_layer(spark, target, layers.KEYED)
+    with store.transaction() as layer:
+        layer.replace_all({t.name: unique(t) for t in KEYED_TABLES if t.name not in layer})
+        return edits.delete_rows(layer, read_staged(spark, changes or source, DELETE_REQUESTS))
 
 
 def _complete_categories(market: Marketplace) -> DataFrame:
