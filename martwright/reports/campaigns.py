@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import day_of
-from martwright.functions.ratios import percent, ratio
-from martwright.functions.rules import PERSON, PURCHASED_AT, UNKNOWN_CATEGORY
+from martwright.functions.ratios import mean, percent, ratio
+from martwright.functions.rules import PERSON, PURCHASED_AT, UNKNOWN_CATEGORY, is_delivered
 from martwright.marts.cohorts import dated_purchases
 from martwright.marts.rfm import AT_RISK, MEASURES
 from martwright.operators.frames import scalar
@@ -19,6 +19,9 @@ from martwright.operators.series import with_age
 from martwright.sources.scratch import materialize
 
 _LOTS = 1_000_000
+_ARMS = ("treatment", "control")
+# A normal variable lies within this many standard deviations of its mean 95 times in 100.
+_Z_95 = 1.96
 
 
 def winback_audience(segments: DataFrame, min_days: int = 60) -> DataFrame:
@@ -93,6 +96,51 @@ def campaign_holdout(segments: DataFrame, control_share: float = 0.1, seed: int
     return segments.select(PERSON, "segment", arm.alias("arm"))
 
 
+def campaign_effect(
+    sends: DataFrame, orders: DataFrame, segments: DataFrame, within_days: int = 30
+) -> DataFrame:
+    """Orders and spend per person in both arms of each campaign, by RFM segment and for ``All``.
+
+    A person stays in the arm of their first send. They are credited with the delivered ``orders``
+    placed from then until ``within_days`` later. The lift is treatment less control, with the
+    bounds of its 95% confidence interval if both arms have two persons or more.
+    """
+    arms = materialize(
+        sends.dropna()
+        .where(F.col("arm").isin(*_ARMS))
+        .groupBy("campaign", PERSON)
+        .agg(F.min(F.struct("sent_at", "send_id", "arm")).alias("first"))
+        .select("campaign", PERSON, "first.sent_at", "first.arm")
+    )
+    closes = f"sent_at + INTERVAL {within_days:d} DAYS"
+    in_time = f"{PURCHASED_AT} >= sent_at AND {PURCHASED_AT} < {closes}"
+    # A person has one row per campaign, so only their orders can be many.
+    responses = (
+        lookup(orders.where(is_delivered()), arms, PERSON, "inner")
+        .where(in_time)
+        .groupBy("campaign", PERSON)
+        .agg(F.count("*").alias("orders"), F.sum("order_total_value").alias("spend"))
+    )
+    persons = arms.join(responses, ["campaign", PERSON], "left")
+    persons = persons.join(segments.select(PERSON, "segment"), PERSON, "left")
+    groups = F.explode(F.array(F.coalesce("segment", F.lit("Unknown")), F.lit("All")))
+
+    figures = [F.count_if(F.col("arm") == arm).alias(f"{arm}_persons") for arm in _ARMS]
+    for outcome in ("orders", "spend"):
+        treated, held = (F.when(F.col("arm") == arm, F.zeroifnull(outcome)) for arm in _ARMS)
+        lift = mean(treated) - mean(held)
+        variance = sum(ratio(F.var_samp(arm), F.count(arm)) for arm in (treated, held))
+        margin = _Z_95 * F.sqrt(variance)
+        figures += [
+            mean(treated).alias(f"treatment_{outcome}"),
+            mean(held).alias(f"control_{outcome}"),
+            lift.alias(f"{outcome}_lift"),
+            (lift - margin).alias(f"{outcome}_low"),
+            (lift + margin).alias(f"{outcome}_high"),
+        ]
+    return persons.withColumn("segment", groups).groupBy("campaign", "segment").agg(*figures)
+
+
 def loyalty_balances(orders: DataFrame, lapse_days: int = 365) -> DataFrame:
     """Each person's loyalty points as of the latest purchase date, from their first order on.
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import layers
+from martwright.functions.rules import PERSON
 from martwright.marts.marketplace import Marketplace
 from martwright.marts.products import sold
+from martwright.operators.dedup import least_per_key
 from martwright.operators.frames import decimals_as_doubles
+from martwright.operators.joins import lookup
 from martwright.reports import campaigns
+from martwright.schema import CAMPAIGN_SENDS, CUSTOMERS, FOLLOWUP_ORDERS
 from martwright.sources.scratch import keeps_only_result, scratch_scope
+from martwright.sources.staging import read_staged
 from martwright.sources.store import open_layer
 
 
@@ -44,6 +49,22 @@ def campaign_holdout(
     return open_layer(spark, target, layers.CAMPAIGNS).replace("campaign_holdout", arms)
 
 
+@keeps_only_result
+def campaign_effect(
+    spark: SparkSession, source: str, *, within_days: int = 30, results: str | None = None
+) -> DataFrame:
+    """Compare each campaign's treatment and control arms on later orders and spend.
+
+    ``results`` names the folder with the sends and the follow-up orders if that is not the source.
+    """
+    market = Marketplace.open(spark, source)
+    sends = read_staged(spark, results or source, CAMPAIGN_SENDS)
+    later = read_staged(spark, results or source, FOLLOWUP_ORDERS)
+    accounts = market.table(CUSTOMERS, PERSON)
+    orders = lookup(least_per_key(later, FOLLOWUP_ORDERS.key), accounts, "customer_id", "inner")
+    return campaigns.campaign_effect(sends, orders, market.rfm_segments(), within_days)
+
+
 @keeps_only_result
 def reactivation_potential(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the revenue from winning back 10% or 20% of the At Risk persons."""
