@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of letters and digits, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
+_CLAUSE_ENDS = ".,;:!?\n"
+
+# The words that reverse the sense of the next one.
+NEGATIONS = {
+    "english": ("not", "no", "never", "nor", "without"),
+    "french": ("pas", "jamais", "sans", "aucun", "aucune"),
+    "german": ("nicht", "nie", "ohne", "kein", "keine", "keinen"),
+    "italian": ("non", "mai", "senza"),
+    "portuguese": ("não", "nao", "nunca", "nem", "sem"),
+    "spanish": ("no", "nunca", "ni", "sin"),
+}
 
 
 def words(text: Column) -> Column:
@@ -18,3 +31,17 @@ def word_pairs(words: Column) -> Column:
     """Each word joined with the next, which keeps "not good" apart from "good"."""
     following = F.slice(words, 2, F.size(words))
     return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def telling_words(text: Column, stop_words: Collection[str], negations: Collection[str]) -> Column:
+    """The lower-case words other than stop words, a negation being one word with what it negates.
+
+    So "isn't very lovely" gives "not lovely". A negation does not reach beyond its clause.
+    """
+    spelled_out = F.regexp_replace(F.lower(text), r"\b(?:\p{L}{1,6}n['’]t|cannot)\b", "not")
+    parts = F.regexp_extract_all(spelled_out, F.lit(f"{_WORD}|[{_CLAUSE_ENDS}]"), 0)
+    ignored = sorted({*stop_words} - {*negations})
+    kept = F.array_join(F.filter(parts, lambda part: ~part.isin(ignored)), " ")
+    negation = f"(?:{'|'.join(negations)})(?: |$)" if negations else "(?!)"
+    term = f"(?<![^ ])(?:{negation})?(?!{negation})[^ {_CLAUSE_ENDS}]+"
+    return F.regexp_extract_all(kept, F.lit(term), 0)

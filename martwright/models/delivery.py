@@ -6,14 +6,23 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import PURCHASED_AT, arrived_late
+from martwright.functions import ColumnOrName
+from martwright.functions.calendar import seconds_between
+from martwright.functions.ratios import percent
+from martwright.functions.rules import (
+    DELIVERED_AT,
+    PROMISED_AT,
+    PURCHASED_AT,
+    arrived_late,
+    is_delivered,
+)
 from martwright.marts.marketplace import Marketplace
 from martwright.models import linear
 from martwright.models.linear import log_ratio, numbers, token
 from martwright.operators.frames import scalar
 from martwright.operators.joins import lookup
-from martwright.reports.geography import shipping_km, with_location, zip_centroids
-from martwright.schema import GEOLOCATION, ITEMS, PRODUCTS, SELLERS
+from martwright.reports.geography import centroids_of, shipping_km, with_location
+from martwright.schema import ITEMS, PRODUCTS, SELLERS
 from martwright.sources.scratch import materialize
 
 # One training order in this many is kept from the regression to measure its errors honestly.
@@ -26,7 +35,7 @@ def with_purchase_facts(orders: DataFrame, market: Marketplace) -> DataFrame:
     An order is described by its farthest and its nearest seller, so its row has the same size
     however many items it has. ``orders`` must carry the customer's address.
     """
-    centroids = materialize(zip_centroids(market.read(GEOLOCATION)))
+    centroids = centroids_of(market)
     placed = materialize(with_location(orders, "customer", centroids))
     sellers = with_location(market.table(SELLERS), "seller", centroids)
     items = market.table(ITEMS, "product_id", "seller_id")
@@ -52,6 +61,7 @@ def lateness_examples(orders: DataFrame) -> DataFrame:
     return orders.select(
         "order_id",
         PURCHASED_AT,
+        PROMISED_AT,
         arrived_late().alias("is_late"),
         _tokens(),
         # A promise twice as long changes the odds far more than any other fact does.
@@ -70,6 +80,39 @@ def fit_lateness(train: DataFrame) -> PipelineModel:
     return linear.fit_classifier(train, "is_late", weight_scale=0.5)
 
 
+def risks_now(scored: DataFrame, orders: DataFrame) -> DataFrame:
+    """Update the ``probability`` that open orders had at purchase to the latest purchase time.
+
+    An order past its promise is ``overdue`` and certainly late. For the others Bayes' rule applies:
+    a late order would still be under way now, but only so many punctual ``orders`` take this much
+    of their promised time. ``basis`` says what the figure rests on. With no promise there is none.
+    """
+    now = F.lit(orders.agg(F.max(PURCHASED_AT).cast("string")).first()[0]).cast("timestamp_ntz")
+    punctual = orders.where(is_delivered() & ~arrived_late()).groupBy(_time_used(DELIVERED_AT))
+    counts = dict(punctual.count().dropna().collect())
+    # One more order that takes all of its time keeps any open one from being given up too early.
+    under_way = [1 + sum(n for used, n in counts.items() if used >= step) for step in range(101)]
+    still_punctual = F.get(F.lit([n / under_way[0] for n in under_way]), _time_used(now))
+
+    prior, overdue = F.col("probability"), F.col(PROMISED_AT) < now
+    updated = F.try_divide(prior, prior + (1 - prior) * F.coalesce(still_punctual, F.lit(1.0)))
+    basis = (
+        F.when(F.isnull(PROMISED_AT), "no_promise")
+        .when(overdue, "overdue")
+        .when(F.isnull(still_punctual), "purchase_facts_only")
+        .otherwise("time_elapsed")
+    )
+    return scored.select(
+        "order_id",
+        PURCHASED_AT,
+        F.col(PROMISED_AT).alias("promised_at"),
+        overdue.alias("overdue"),
+        F.when(overdue, 1.0).when(F.isnotnull(PROMISED_AT), updated).alias("probability"),
+        prior.alias("probability_at_purchase"),
+        basis.alias("basis"),
+    )
+
+
 def fit_duration(train: DataFrame, coverage: float = 0.9) -> tuple[PipelineModel, DataFrame]:
     """A regression on the logarithm of the days, and one row of factors that calibrate it.
 
@@ -101,6 +144,12 @@ def with_delivery_estimates(
     )
 
 
+def _time_used(until: ColumnOrName) -> Column:
+    """The whole percent, 0 to 100, of the time from purchase to promise that has passed."""
+    used = percent(seconds_between(PURCHASED_AT, until), seconds_between(PURCHASED_AT, PROMISED_AT))
+    return F.when(used < 0, 0).when(used > 100, 100).otherwise(used).cast("int")
+
+
 def _tokens() -> Column:
     return F.array(
         token("seller", "farthest.seller_id"),

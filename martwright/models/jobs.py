@@ -56,19 +56,22 @@ def late_delivery_model(spark: SparkSession, source: str, target: str | None = N
 def open_order_risk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score the orders still under way for lateness, so that they can be hurried or announced.
 
-    Uses the target's stored late-delivery model, and fits one first if there is none.
+    Uses the target's stored late-delivery model, and fits one first if there is none. Every open
+    order has a row; the overdue ones come first, and then the others by risk.
     """
     root = warehouse_root(spark, target)
     models = open_layer(spark, root, layers.MODELS)
     if "late_delivery_model" not in models.snapshot():
         late_delivery_model(spark, source, root)
     market = Marketplace.open(spark, source)
+    orders = materialize(market.orders(address=True, delivery=True))
     is_closed = is_called_off() | is_delivered() | F.isnotnull(DELIVERED_AT)
-    orders = market.orders(address=True, delivery=True).dropna(subset=[PURCHASED_AT, PROMISED_AT])
     facts = delivery.with_purchase_facts(orders.where(~is_closed.eqNullSafe(True)), market)
     model = load_model(models.snapshot(), "late_delivery")
-    risks = linear.with_probability(delivery.lateness_examples(facts), model)
-    return models.replace("open_order_risk", risks.select("order_id", PURCHASED_AT, "probability"))
+    at_purchase = linear.with_probability(delivery.lateness_examples(facts), model)
+    risks = delivery.risks_now(at_purchase, orders)
+    stored = models.replace("open_order_risk", risks)
+    return stored.orderBy(F.desc("overdue"), F.desc("probability"), "promised_at", "order_id")
 
 
 @scratch_scope()
@@ -136,10 +139,17 @@ def category_demand_forecast(
 
 
 @scratch_scope()
-def complaint_topics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def complaint_topics(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    topics: int = 4,
+    language: str = "english",
+) -> DataFrame:
     """Find what detractors complain about, by month and by whether their delivery was late."""
     market = Marketplace.open(spark, source)
-    themes = reviews.complaint_topics(market.table(REVIEWS), market.table(ORDERS))
+    themes = reviews.complaint_topics(market.table(REVIEWS), market.table(ORDERS), topics, language)
     return open_layer(spark, target, layers.MODELS).replace("complaint_topics", themes)
 
 

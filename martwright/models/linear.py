@@ -2,24 +2,22 @@
 
 An example has ``tokens``, an array of facts such as ``state=KE``, and ``numbers``, an array of
 measures on a scale of about one. Weights have a normal prior: a seller with a dozen orders stays
-near the average, and one with thousands speaks for itself. A rare or unseen token adds nothing.
+near the average, and one with thousands speaks for itself. Tokens are hashed, so all of them count.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
+from martwright.models.hashing import buckets_for, hashed_vector
 from martwright.models.training import for_iterating
 
-# Rarer tokens would get almost no weight from the prior, yet slow the optimiser several times over.
-_VOCABULARY = {"minDF": 10, "vocabSize": 2**20, "binary": True}
 _OPTIMISER = {"standardization": False, "maxIter": 100, "tol": 1e-3}
 
 
@@ -51,13 +49,13 @@ def fit_regressor(examples: DataFrame, label: str, weight_scale: float) -> Pipel
 
 def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add a classifier's ``probability`` that the label is true."""
-    scored = model.transform(_with_vector(examples))
+    scored = _scored(examples, model)
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def with_prediction(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add a regressor's ``prediction``."""
-    return model.transform(_with_vector(examples)).select(*examples.columns, "prediction")
+    return _scored(examples, model).select(*examples.columns, "prediction")
 
 
 def _fit(learner: Estimator, examples: DataFrame, label: str, weight_scale: float) -> PipelineModel:
@@ -69,21 +67,19 @@ def _fit(learner: Estimator, examples: DataFrame, label: str, weight_scale: floa
     rows = rows.union(prior)
     count = rows.count()
     rows = for_iterating(rows, count)
-    featurisers = [
-        CountVectorizer(inputCol="tokens", outputCol="facts", **_VOCABULARY).fit(rows),
-        VectorAssembler(inputCols=["measured", "facts"], outputCol="features"),
-    ]
-    features = PipelineModel(featurisers).transform(_with_vector(rows))
     learner.setRegParam(1 / (count * weight_scale**2))
-    return PipelineModel([*featurisers, learner.fit(features)])
+    return PipelineModel([learner.fit(_with_features(rows, buckets_for(rows, "tokens")))])
+
+
+def _scored(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    buckets = model.stages[-1].numFeatures - _size(examples)
+    return model.transform(_with_features(examples, buckets))
 
 
 def _size(examples: DataFrame) -> int:
     return examples.schema["numbers"].metadata["size"]
 
 
-def _with_vector(examples: DataFrame) -> DataFrame:
-    # With the size declared, the assembler need not fetch a row to learn it.
-    declared = {"ml_attr": {"num_attrs": _size(examples)}}
-    measured = array_to_vector(F.col("numbers")).alias("measured", metadata=declared)
-    return examples.select("*", measured)
+def _with_features(examples: DataFrame, buckets: int) -> DataFrame:
+    measures = (F.col("numbers")[n] for n in range(_size(examples)))
+    return examples.withColumn("features", hashed_vector("tokens", buckets, *measures))

@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import month_of
 from martwright.functions.rules import arrived_late, has_valid_score, is_detractor
-from martwright.functions.text import word_pairs, words
+from martwright.functions.text import NEGATIONS, telling_words, word_pairs, words
 from martwright.models import linear
+from martwright.models.hashing import MAX_BUCKETS, bucket_of, buckets_for, hashed_vector
 from martwright.models.linear import log_ratio, numbers
 from martwright.models.training import OPEN, for_iterating, train_or_test
 from martwright.operators.joins import lookup
 from martwright.operators.series import with_age
 from martwright.sources.scratch import materialize
 
-# Every pass reads every complaint, so no early pass needs damping.
-_LDA_SETTINGS = {"maxIter": 20, "subsamplingRate": 1.0, "learningOffset": 1.0}
+# Terms that share a bucket blur the labels, so they are given ample room.
+_BUCKETS_PER_TERM = 256
+_LDA_SETTINGS = {
+    "maxIter": 20,
+    # Every pass reads every complaint, so no early pass needs damping.
+    "subsamplingRate": 1.0,
+    "learningOffset": 0.001,
+    # Most buckets are empty, and should draw little of a topic's weight.
+    "topicConcentration": 1 / _BUCKETS_PER_TERM,
+}
 _LABEL_WORDS = 6
 _THEME_COLUMNS = (
     "topic bigint, top_words string, month timestamp_ntz, late_delivery boolean, "
@@ -38,7 +47,7 @@ def detractor_examples(reviews: DataFrame) -> DataFrame:
             "review_id",
             "review_creation_date",
             F.when(has_valid_score(), is_detractor()).alias("is_detractor"),
-            _words(),
+            words(_text()).alias("words"),
         )
     )
     is_open, said = F.isnull("is_detractor") | F.isnull("age"), F.col("words")
@@ -70,43 +79,50 @@ def complaint_topics(
     ``share_pct`` is the theme's mean weight in them, since one review can raise several themes.
     """
     late = orders.select("order_id", arrived_late().alias("late_delivery"))
-    written = reviews.where(is_detractor()).select(
-        "order_id", month_of("review_creation_date").alias("month"), _words()
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    terms = telling_words(_text(), stop_words, NEGATIONS.get(language, ()))
+    written = reviews.where(is_detractor() & (_text() != "")).select(
+        "order_id", month_of("review_creation_date").alias("month"), terms.alias("terms")
     )
-    remover = StopWordsRemover(
-        inputCol="words",
-        outputCol="terms",
-        stopWords=StopWordsRemover.loadDefaultStopWords(language),
-        caseSensitive=True,
-    )
-    telling = remover.transform(written).drop("words").where(F.size("terms") > 0)
-    complaints = materialize(lookup(telling, late, "order_id"))
+    complaints = materialize(lookup(written, late, "order_id")).where(F.size("terms") > 0)
     count = complaints.count()
     if not count:
         return reviews.sparkSession.createDataFrame([], _THEME_COLUMNS)
 
-    counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(complaints)
-    counted = materialize(counter.transform(complaints).drop("terms"))
+    # Every topic has a weight per bucket.
+    buckets = min(buckets_for(complaints, "terms", _BUCKETS_PER_TERM), MAX_BUCKETS // topics)
+    counted = materialize(complaints.withColumn("features", hashed_vector("terms", buckets)))
     learner = LDA(k=topics, seed=seed, **_LDA_SETTINGS)
     model = learner.fit(for_iterating(counted, count, rows_per_task=2_000))
-    vocabulary = counter.vocabulary
-    labels = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_LABEL_WORDS).collect())
-    ]
     weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    return (
-        model.transform(counted)
-        .select("month", "late_delivery", weights)
-        .groupBy(
-            F.col("topic").cast("long").alias("topic"),
-            F.get(F.lit(labels), "topic").alias("top_words"),
-            "month",
-            "late_delivery",
-        )
-        .agg(F.count("*").alias("reviews"), (100 * F.avg("weight")).alias("share_pct"))
+    weighed = materialize(model.transform(counted).drop("features")).select("*", weights)
+    labels = _topic_labels(model, weighed, buckets)
+    return weighed.groupBy(
+        F.col("topic").cast("long").alias("topic"),
+        F.get(F.lit(labels), "topic").alias("top_words"),
+        "month",
+        "late_delivery",
+    ).agg(F.count("*").alias("reviews"), (100 * F.avg("weight")).alias("share_pct"))
+
+
+def _topic_labels(model: LDAModel, weighed: DataFrame, buckets: int) -> list[str]:
+    """Each topic's heaviest buckets, each named by the term in it that weighs most in the topic."""
+    leading = [topic.termIndices for topic in sorted(model.describeTopics(_LABEL_WORDS).collect())]
+    names = dict(
+        weighed.select("topic", "weight", F.explode("terms").alias("term"))
+        .withColumn("bucket", bucket_of("term", buckets))
+        .where(F.col("bucket").isin([bucket for topic in leading for bucket in topic]))
+        .groupBy("topic", "bucket", "term")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(F.struct("topic", "bucket"))
+        .agg(F.max(F.struct("weight", "term"))["term"])
+        .collect()
     )
+    return [
+        ", ".join(filter(None, (names.get((topic, bucket)) for bucket in heaviest)))
+        for topic, heaviest in enumerate(leading)
+    ]
 
 
-def _words() -> Column:
-    return words(F.concat_ws(" ", "review_comment_title", "review_comment_message")).alias("words")
+def _text() -> Column:
+    return F.concat_ws("\n", "review_comment_title", "review_comment_message")

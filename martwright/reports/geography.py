@@ -17,10 +17,12 @@ from martwright.functions.rules import (
     is_on_time,
     mean_delivery_days,
 )
+from martwright.marts.marketplace import Marketplace
 from martwright.operators.frames import over_all
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import medians, top_per_group
 from martwright.operators.sites import central_sites
+from martwright.schema import GEOLOCATION
 from martwright.sources.scratch import materialize
 
 # The legs of an order's journey, each from one of its times to the next.
@@ -60,6 +62,13 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     return medians(points, ["zip_code_prefix"], coordinates, F.xxhash64("lat", "lng"), "points")
 
 
+def centroids_of(market: Marketplace) -> DataFrame:
+    """The :func:`zip_centroids` as a table: the warehouse's, if it was built from the same load."""
+    if marts := market.current_marts("zip_centroids"):
+        return marts.read("zip_centroids")
+    return materialize(zip_centroids(market.read(GEOLOCATION)))
+
+
 def with_location(rows: DataFrame, party: str, centroids: DataFrame) -> DataFrame:
     """Add ``<party>_lat`` and ``<party>_lng`` for ``<party>_zip_code_prefix``; null if unknown."""
     columns = ("zip_code_prefix", "lat", "lng")

@@ -10,7 +10,7 @@ from martwright.marts.operations import unit_economics
 from martwright.operators.frames import decimals_as_doubles
 from martwright.reports import geography
 from martwright.schema import GEOLOCATION, ITEMS, SELLERS
-from martwright.sources.scratch import keeps_only_result, materialize, scratch_scope
+from martwright.sources.scratch import keeps_only_result, scratch_scope
 from martwright.sources.store import open_layer
 
 
@@ -23,15 +23,18 @@ def top_states(spark: SparkSession, source: str, *, k: int = 3) -> DataFrame:
 @scratch_scope()
 def zip_centroids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one location per zip prefix, to which customers and sellers can be joined."""
-    centroids = geography.zip_centroids(Marketplace.open(spark, source).read(GEOLOCATION))
-    return open_layer(spark, target, layers.ANALYTICS).replace("zip_centroids", centroids)
+    market = Marketplace.open(spark, source)
+    with open_layer(spark, target, layers.ANALYTICS).transaction() as marts:
+        stored = marts.replace("zip_centroids", geography.zip_centroids(market.read(GEOLOCATION)))
+        marts.marks["zip_centroids"] = market.provenance("reported")
+    return stored
 
 
 @keeps_only_result
 def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
     """Relate freight, delivery time and rating to the distance between seller and customer."""
     market = Marketplace.open(spark, source)
-    centroids = materialize(geography.zip_centroids(market.read(GEOLOCATION)))
+    centroids = geography.centroids_of(market)
     orders = market.orders(address=True, delivery=True, score=True)
     items, sellers = market.table(ITEMS), market.table(SELLERS)
     return geography.delivery_by_distance(items, orders, sellers, centroids)
@@ -49,5 +52,4 @@ def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
 def warehouse_sites(spark: SparkSession, source: str) -> DataFrame:
     """Find for each state the distribution-centre site nearest to its delivered orders."""
     market = Marketplace.open(spark, source)
-    centroids = geography.zip_centroids(market.read(GEOLOCATION))
-    return geography.warehouse_sites(market.orders(address=True), centroids)
+    return geography.warehouse_sites(market.orders(address=True), geography.centroids_of(market))

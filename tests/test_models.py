@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martwright import Marketplace, open_layer
 from martwright.definitions import definition
@@ -109,7 +110,7 @@ def test_what_happens_to_test_orders_changes_no_prediction(spark, job, messy, tm
         assert row[3:] == pytest.approx(predictions[row.order_id], rel=1e-6)
 
 
-def test_an_open_order_gets_the_risk_it_will_be_judged_by(spark, messy, tmp_path, target):
+def test_an_open_order_starts_from_the_risk_it_will_be_judged_by(spark, messy, tmp_path, target):
     judged = jobs.late_delivery_model(spark, messy, target).select("order_id", "probability")
     known = dict(judged.collect())
     rows = messy_rows(seed=1)
@@ -118,7 +119,46 @@ def test_an_open_order_gets_the_risk_it_will_be_judged_by(spark, messy, tmp_path
         for order in query(messy, "unique_orders")
     ]
     risks = jobs.open_order_risk(spark, write_delivery(tmp_path / "reopened", rows), target)
-    assert_rows(risks.select("order_id", "probability"), known.items())
+    assert_rows(risks.select("order_id", "probability_at_purchase"), known.items())
+
+
+def test_risk_rises_with_the_time_gone_and_overdue_orders_come_first(spark, tmp_path):
+    def order(name, bought, promised, delivered=None):
+        status = "delivered" if delivered else "shipped"
+        return name, "c1", status, bought, None, None, delivered, promised
+
+    # Punctual orders take one to nine of their ten days.
+    past = [order(f"o{n}", "2023-01-10", "2023-01-20", f"2023-01-1{n}") for n in range(1, 10)]
+    waiting = [
+        order("overdue", "2024-03-01", "2024-03-11"),
+        order("nearly due", "2024-03-11 12:00", "2024-03-21 12:00"),
+        order("half way", "2024-03-15", "2024-03-25"),
+        order("just placed", "2024-03-20", "2024-03-30"),
+        order("undated", None, "2024-03-30"),
+        order("unpromised", "2024-03-01", None),
+    ]
+    source = write_delivery(tmp_path / "open", {ORDERS: past + waiting})
+    risks = {row.order_id: row for row in jobs.open_order_risk(spark, source).collect()}
+    assert list(risks)[:3] == ["overdue", "nearly due", "half way"] and len(risks) == 6
+    assert risks["overdue"][3:5] == (True, 1.0)
+    as_slow = {"nearly due": 0.2, "half way": 0.6, "just placed": 1, "undated": 1}
+    for name, punctual in as_slow.items():
+        prior = risks[name].probability_at_purchase
+        assert risks[name].probability == pytest.approx(prior / (prior + (1 - prior) * punctual))
+    assert risks["undated"].basis == "purchase_facts_only"
+    assert (risks["unpromised"].probability, risks["unpromised"].basis) == (None, "no_promise")
+
+
+def test_a_token_seen_once_changes_a_score(spark):
+    def examples(rows):
+        listed = spark.createDataFrame(rows, "tokens array<string>, label boolean")
+        return listed.select("*", linear.numbers(F.lit(0)))
+
+    common = [([f"word{n % 7}"], n % 2 == 0) for n in range(70)]
+    model = linear.fit_classifier(examples([*common, (["rare"], True)]), "label", weight_scale=1)
+    probes = examples([(["rare"], None), (["unseen"], None)])
+    rare, unseen = (row.probability for row in linear.with_probability(probes, model).collect())
+    assert rare > unseen + 0.05
 
 
 def test_a_stored_model_scores_new_text_whatever_its_case(spark, sample, target):
@@ -290,3 +330,13 @@ def test_planted_themes_are_found_and_tied_to_lateness(spark, tmp_path):
         for row in themes.where("share_pct > 80").collect()
     }
     assert found == {late: (100, set(words)) for late, words in vocabularies.items()}
+
+
+def test_a_negated_word_never_labels_a_theme_alone(spark, tmp_path):
+    # Made-up complaints.
+    messages = ["The finish is not lovely", "Isn’t very lovely.", "Works? No. Cracked, never again"]
+    rows = [(str(n), None, 1, None, messages[n % 3], "2024-01-21") for n in range(30)]
+    source = write_delivery(tmp_path / "planted", {REVIEWS: rows})
+    themes = jobs.complaint_topics(spark, source, topics=2)
+    labels = {word for row in themes.collect() for word in row.top_words.split(", ")}
+    assert labels == {"finish", "not lovely", "works", "cracked"}
