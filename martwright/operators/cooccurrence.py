@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
+from martwright.operators.overlaps import links_by_masks
 from martwright.operators.ranking import top_per_group
 from martwright.sources.scratch import materialize
 
 # Baskets up to this size are ordinary: an item in one has fewer partners there than this.
 ORDINARY_SIZE = 64
-_MASK_BITS = 63
+_BULK_PER_SIZE = 8
 _STEPS_PER_PLAN = 5
 
 
@@ -35,45 +36,18 @@ class Links(NamedTuple):
 def linked_items(members: DataFrame, min_shared: int, ordinary_size: int = ORDINARY_SIZE) -> Links:
     """Link every two items that share at least ``min_shared`` baskets.
 
-    The largest baskets are never expanded. Each item carries a bit mask of those that hold it, and
-    items with one mask form a class that is counted and connected as a whole. The other baskets
-    contribute only the links that the masks do not already imply.
+    Bulk baskets are compared in tiles that give out only counts and spanning edges. The others are
+    expanded into pairs, and contribute the links that the bulk ones alone do not make.
     """
-    large = _large_baskets(members, ordinary_size)
-    # Of identical baskets, min_shared already make every link that all of them make.
-    needed = top_per_group(large, ["size", "fingerprint"], ["basket"], min_shared)
-    bulk = needed.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
-    bit = F.lit(0).cast("long")
-    if bulk:
-        surplus = materialize(large.join(needed, "basket", "left_anti"))
-        members = lookup(members, surplus, "basket", "left_anti")
-        bits = F.map_from_arrays(
-            F.lit([row.basket for row in bulk]), F.lit([1 << n for n in range(len(bulk))])
-        )
-        bit = F.coalesce(F.try_element_at(bits, F.col("basket")), bit)
-    items = materialize(
-        members.groupBy("item").agg(F.bit_or(bit).alias("mask"), F.count("*").alias("baskets"))
-    )
+    findings = materialize(_findings(members, min_shared, ordinary_size))
+    return Links(_partners(findings), findings.where("a <> b").select("a", "b"))
 
-    frequent = items.where(F.col("baskets") >= min_shared)
-    ordinary = lookup(members.where(bit == 0), frequent, "item", "inner")
-    in_bulk = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    direct = materialize(
-        _shared_baskets(ordinary, F.struct("item", "mask"), ordinary_size)
-        .where((in_bulk < min_shared) & (in_bulk + F.col("shared") >= min_shared))
-        .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
-    )
-    edges = [direct]
-    counts = [
-        items.select("item", F.lit(0).alias("partners")),
-        direct.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("partners")),
-    ]
-    if bulk:
-        through_bulk = _class_links(items, len(bulk), min_shared, ordinary_size)
-        edges.append(through_bulk.edges)
-        counts.append(through_bulk.partners)
-    partners = union_all(counts).groupBy("item").agg(F.sum("partners").alias("partners"))
-    return Links(partners, union_all(edges))
+
+def partner_counts(
+    members: DataFrame, min_shared: int, ordinary_size: int = ORDINARY_SIZE
+) -> DataFrame:
+    """The ``partners`` of :func:`linked_items` alone, for which no link has to be stored."""
+    return _partners(_findings(members, min_shared, ordinary_size))
 
 
 def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -123,31 +97,56 @@ def _large_baskets(members: DataFrame, ordinary_size: int) -> DataFrame:
     )
 
 
-def _class_links(items: DataFrame, bits: int, min_shared: int, tile_size: int) -> Links:
-    """The links that the bulk baskets alone make, worked out on classes of equal masks."""
-    classes = materialize(
-        items.where(F.bit_count("mask") >= min_shared)
-        .groupBy("mask")
-        .agg(F.min("item").alias("leader"), F.count("*").alias("members"))
-    )
-    held = classes.withColumn("basket", F.explode(F.lit(list(range(bits)))))
-    held = held.where(F.getbit("mask", "basket") == 1)
-    linked = _shared_baskets(held, F.struct("leader", "mask", "members"), tile_size)
-    linked = materialize(linked.where(F.col("shared") >= min_shared))
-    reach = union_all(
-        [
-            classes.selectExpr("mask", "members - 1 AS members"),
-            linked.select("a.mask", "b.members"),
-            linked.select("b.mask", "a.members"),
-        ]
-    )
-    per_class = reach.groupBy("mask").agg(F.sum("members").alias("partners"))
-    spokes = lookup(items, classes, "mask", "inner").selectExpr("item AS a", "leader AS b")
-    return Links(
-        lookup(items, per_class, "mask", "inner").select("item", "partners"),
-        spokes.unionByName(linked.selectExpr("a.leader AS a", "b.leader AS b")),
+def _findings(members: DataFrame, min_shared: int, ordinary_size: int) -> DataFrame:
+    """Rows that connect ``a`` to ``b`` and give them ``for_a`` and ``for_b`` more partners."""
+    large = _large_baskets(members, ordinary_size)
+    # Of identical baskets, min_shared already make every link that all of them make.
+    needed = materialize(top_per_group(large, ["size", "fingerprint"], ["basket"], min_shared))
+    if has_bulk := not needed.isEmpty():
+        surplus = materialize(large.join(needed, "basket", "left_anti"))
+        members = lookup(lookup(members, surplus, "basket", "left_anti"), _bulk(needed), "basket")
+    else:
+        members = members.withColumn("bulk", F.lit(None).cast("long"))
+    items = materialize(
+        members.groupBy("item").agg(
+            F.sort_array(F.collect_list("bulk")).alias("mask"), F.count("*").alias("baskets")
+        )
     )
 
+    frequent = items.where(F.col("baskets") >= min_shared)
+    ordinary = lookup(members.where("bulk IS NULL"), frequent, "item", "inner")
+    in_bulk = F.size(F.array_intersect("a.mask", "b.mask"))
+    findings = [
+        items.selectExpr("item AS a", "item AS b", "0L AS for_a"),
+        _shared_baskets(ordinary, F.struct("item", "mask"), ordinary_size)
+        .where((in_bulk < min_shared) & (in_bulk + F.col("shared") >= min_shared))
+        .selectExpr("a.item AS a", "b.item AS b", "1L AS for_a", "1L AS for_b"),
+    ]
+    if has_bulk:
+        findings.append(links_by_masks(items, min_shared).withColumnRenamed("partners", "for_a"))
+    return union_all(findings)
+
+
+def _partners(findings: DataFrame) -> DataFrame:
+    gains = findings.selectExpr("stack(2, a, for_a, b, for_b) AS (item, partners)")
+    return gains.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def _bulk(large: DataFrame) -> DataFrame:
+    """Number as ``bulk`` those of the large baskets that are cheaper to mask than to expand.
+
+    An item's mask lists its bulk baskets, and should not be much longer than the partners that it
+    stands for. So the largest baskets are taken for as long as their size justifies their number.
+    """
+    powers = large.groupBy(F.floor(F.log2("size"))).count().collect()
+    least, taken = max(powers)[0] + 1, 0
+    for power, count in sorted(powers, reverse=True):
+        taken += count
+        if taken <= _BULK_PER_SIZE * 2**power:
+            least = power
+    chosen = large.where(F.col("size") >= 2**least)
+    return materialize(chosen.select("basket", F.monotonically_increasing_id().alias("bulk")))
+
 
 def _shared_baskets(rows: DataFrame, member: Column, tile_size: int) -> DataFrame:
     """For members ``a`` < ``b`` that meet at all, the number of baskets ``shared``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.ratios import ratio
 from martwright.operators.components import connected_components
-from martwright.operators.cooccurrence import basket_pagerank, linked_items
+from martwright.operators.cooccurrence import basket_pagerank, linked_items, partner_counts
 from martwright.operators.frames import scalar
 from martwright.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def copurchase_rank(sold_units: DataFrame, steps: int = 10, damping: float = 0.8
     """Each product's weighted PageRank among joint purchases, and its number of neighbours."""
     members = _members(sold_units)
     scores = basket_pagerank(members, steps, damping)
-    ranked = scores.join(linked_items(members, min_shared=1).partners, "item")
+    ranked = scores.join(partner_counts(members, min_shared=1), "item")
     return ranked.selectExpr("item AS product_id", "partners AS neighbours", "score")
 
 

@@ -4,13 +4,14 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components
-from martwright.operators.cooccurrence import basket_pagerank, linked_items
+from martwright.operators.cooccurrence import basket_pagerank, linked_items, partner_counts
 from martwright.sources.scratch import materialize
-from tests.support import assert_rows
+from tests.support import assert_rows, measured
 
 
 def random_baskets(seed, count, items, largest):
@@ -39,7 +40,8 @@ def families(nodes, edges):
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 @pytest.mark.parametrize("ordinary_size", [2, 9, 64], ids=["many bulk", "few bulk", "no bulk"])
-def test_links_equal_brute_force(spark, min_shared, ordinary_size):
+def test_links_equal_brute_force(spark, monkeypatch, min_shared, ordinary_size):
+    monkeypatch.setattr("martwright.operators.overlaps.TILE_CLASSES", 4)
     baskets = random_baskets(seed=min_shared, count=120, items=160, largest=11)
     baskets |= {f"copy {n}": baskets[str(n % 4)] for n in range(10)}
     items = {item for basket in baskets.values() for item in basket}
@@ -72,6 +74,23 @@ def test_a_large_basket_that_repeats_is_not_expanded(spark):
     assert links.edges.count() <= 2000
 
 
+@pytest.mark.parametrize(("orders", "share"), [(20, 0.15), (100, 0.05)])
+def test_partly_overlapping_bulk_orders_move_few_rows(spark, orders, share):
+    held = np.random.default_rng(orders).random((4000, orders)) < share
+    baskets = {str(n): map(str, np.flatnonzero(held[:, n])) for n in range(orders)}
+    members = members_of(spark, baskets)
+    shared = held.astype(np.float32) @ held.T
+    np.fill_diagonal(shared, 0)
+    with measured(spark) as total:
+        counted, links = materialize(partner_counts(members, 1)), linked_items(members, 2)
+    for found, least in ((counted, 1), (links.partners, 2)):
+        partners = (shared >= least).sum(axis=1)
+        assert_rows(found, [(str(n), partners[n]) for n in np.flatnonzero(held.any(axis=1))])
+    assert np.count_nonzero(shared) / 2 > 80 * held.sum()
+    assert 0 < total("number of output rows", "InsertInto") < 10 * held.sum()
+    assert 0 < total("shuffle records written", "Exchange") < 15 * held.sum()
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(302).toDF("node")
     chain = spark.range(300).selectExpr("id + 1 AS a", "id AS b")
