@@ -12,12 +12,9 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
-def definition(name: str, *more_roots: Path) -> str:
-    """The statement for ``name``, preceded by those it builds on as common table expressions.
-
-    ``more_roots`` are further folders whose ``*/sql/*.sql`` files may build on the library's.
-    """
-    files = _files(*more_roots)
+def definition(name: str) -> str:
+    """The statement for ``name``, preceded by those it builds on as common table expressions."""
+    files = _files()
     texts: dict[str, str] = {}
 
     def add(current: str) -> None:
@@ -38,6 +35,5 @@ def defined_names() -> list[str]:
     return sorted(_files())
 
 
-def _files(*more_roots: Path) -> dict[str, Path]:
-    roots = (Path(__file__).parent, *more_roots)
-    return {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.dedup import dedup_rows, has_key
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, matching
 from martwright.schema import Field, Table
+from martwright.sources.scratch import materialize
 
 NULL = "null"
 TOO_LONG = "too_long"
@@ -53,19 +54,21 @@ def domain_rules(fields: Sequence[Field]) -> list[Rule]:
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that hold a null or repeat, with their numbers of rows and of different rows.
 
-    ``problem`` is ``null_key``, ``conflict`` if the rows differ, or ``exact_repeat``.
+    ``problem`` is ``null_key``, ``conflict`` if the rows differ, or ``exact_repeat``. Repeated keys
+    are found first, so that only their rows are compared whole.
     """
     problem = (
         F.when(~has_key(keys), "null_key")
         .when(F.col("distinct_rows") > 1, "conflict")
         .when(F.col("row_count") > 1, "exact_repeat")
     )
+    repeated = df.where(has_key(keys)).groupBy(*keys).count().where("count > 1")
+    suspects = matching(df, materialize(repeated), keys).union(df.where(~has_key(keys)))
     return (
-        dedup_rows(df, count_as="_copies")
+        dedup_rows(suspects, count_as="_copies")
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .select(*keys, problem.alias("problem"), "row_count", "distinct_rows")
-        .where(F.isnotnull("problem"))
     )
 
 

@@ -9,8 +9,11 @@ from martwright.marts.marketplace import Marketplace
 from martwright.operators import integrity
 from martwright.operators.frames import union_all
 from martwright.schema import KEYED_TABLES, RAW_TABLES, Table
+from martwright.session import concurrently
+from martwright.sources.scratch import keeps_only_result
 
 
+@keeps_only_result
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find null and repeated keys, telling harmless exact repeats from conflicts."""
     read = Marketplace.open(spark, source).read
@@ -26,7 +29,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
             "distinct_rows",
         )
 
-    return union_all(map(findings, KEYED_TABLES))
+    return union_all(concurrently(spark, findings, KEYED_TABLES))
 
 
 def check_required_columns(spark: SparkSession, source: str) -> DataFrame:
