@@ -33,6 +33,8 @@ from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 from martwright.sources.store import PART, Snapshot, Store, Transaction, open_layer
 
+DELETE_OUTCOMES = "delete_outcomes"
+
 
 def loaded_layer(spark: SparkSession, source: str, target: str | None) -> Store | None:
     """The raw layer that a job should change: the target's, or without a target the source's."""
@@ -136,7 +138,7 @@ def delete_rows(layer: Transaction, requests: DataFrame) -> DataFrame:
     """Carry out delete requests on a layer's tables. Stores and returns each row's outcome."""
     tables = {table: layer.read(table.name).select(*table.columns) for table in KEYED_TABLES}
     deletion = delete_with_references(tables, requests)
-    outcomes = layer.replace("delete_outcomes", deletion.outcomes)
+    outcomes = layer.replace(DELETE_OUTCOMES, deletion.outcomes)
     changed = distinct_values(outcomes.where("outcome <> 'refused'"), F.col("table_name"))
     layer.replace_all(
         {

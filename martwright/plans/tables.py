@@ -50,21 +50,27 @@ def delete_with_references(
 ) -> DataFrame:
     """Carry out delete requests under the declared cascade, restrict and set-null rules.
 
-    Given a loaded warehouse, as target or else as source, this changes its raw tables. Otherwise
-    the first run stores the source's unique tables in the target. Either way runs add up.
-    ``changes`` names the folder with the requests if that is not the source. Returns what happened
-    to each affected row.
+    Given a loaded warehouse, as target or else as source, this changes its raw tables. Otherwise it
+    stores the source's unique tables without the rows that this or an earlier run on the target
+    deleted. Either way runs add up. ``changes`` names the folder with the requests if that is not
+    the source. Returns what happened to each affected row.
     """
+    requests = read_staged(spark, changes or source, DELETE_REQUESTS).drop("request_id")
+    if loaded := edits.loaded_layer(spark, source, target):
+        with loaded.transaction() as raw:
+            return edits.delete_rows(raw, requests)
     market = Marketplace.open(spark, source)
 
     def unique(table: Table) -> DataFrame:
         rows = _complete_categories(market) if table == CATEGORIES else market.table(table)
         return rows.select(*table.columns)
 
-    store = edits.loaded_layer(spark, source, target) or open_layer(spark, target, layers.KEYED)
-    with store.transaction() as layer:
-        layer.replace_all({t.name: unique(t) for t in KEYED_TABLES if t.name not in layer})
-        return edits.delete_rows(layer, read_staged(spark, changes or source, DELETE_REQUESTS))
+    with open_layer(spark, target, layers.KEYED).transaction() as keyed:
+        if edits.DELETE_OUTCOMES in keyed:
+            done = keyed.read(edits.DELETE_OUTCOMES).where("outcome = 'deleted'")
+            requests = requests.union(done.select("table_name", "row_key"))
+        keyed.replace_all({table.name: unique(table) for table in KEYED_TABLES})
+        return edits.delete_rows(keyed, requests)
 
 
 def _complete_categories(market: Marketplace) -> DataFrame:

@@ -196,7 +196,7 @@ def test_two_runs_of_deletions_add_up(spark, target, tmp_path, layer):
         request = 1, "sellers_stg", seller
         requests = write_delivery(tmp_path / seller, {DELETE_REQUESTS: [request]})
         outcomes = delete_with_references(spark, source, target, changes=requests)
-        assert_rows(outcomes, [("sellers_stg", seller, "deleted")])
+        assert ("sellers_stg", seller, "deleted") in outcomes.collect()
     assert_rows(open_layer(spark, target, layer).read("sellers").select("seller_id"), [("s3",)])
 
 
