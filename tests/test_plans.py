@@ -9,10 +9,14 @@ from martwright import Marketplace
 from martwright.marts.orders import with_customer
 from martwright.operators import joins
 from martwright.operators.dedup import least_per_key
+from martwright.operators.integrity import check_primary_key
+from martwright.operators.merge import replace_rows
 from martwright.operators.ranking import top_per_group
-from martwright.plans.load import load_raw_layer
+from martwright.plans.load import load_raw_layer, load_raw_layer_strict
+from martwright.reports.geography import centroids_of
 from martwright.reports.jobs.fulfilment import rating_by_delivery_time
-from tests.support import executed_plan, session_settings
+from martwright.reports.jobs.geography import zip_centroids
+from tests.support import executed_plan, measured, session_settings
 
 # Thresholds scaled down, so that a small table is planned like a huge one.
 LIKE_A_CLUSTER = {
@@ -87,3 +91,33 @@ def test_each_loaded_table_is_shuffled_once_and_filters_reach_the_scan(spark, sa
     # The orders, the items, and the payments together with the reviews.
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id"] * 3
     assert "EqualTo(order_status,delivered)" in plan
+
+
+def test_merging_unique_tables_reuses_their_partitioning(orders):
+    stored, changed = (least_per_key(df, ["order_id"]) for df in (orders, orders.sample(0.1, 1)))
+    plan = executed_plan(replace_rows(stored, changed, ["order_id"]))
+    assert "Exchange hashpartitioning(order_id" in plan and "greatest" not in plan
+
+
+def test_the_key_check_compares_only_the_rows_of_repeated_keys(spark, orders):
+    with measured(spark) as total:
+        assert check_primary_key(orders.union(orders.limit(5)), ["order_id"]).collect()
+    assert 0 < total("shuffle records written", r"Exchange hashpartitioning.*customer_id") <= 10
+
+
+def test_the_strict_load_deduplicates_once(spark, six_orders, target):
+    with measured(spark) as total:
+        assert load_raw_layer_strict(spark, six_orders, target).first().published
+    assert total("number of output rows", r"Aggregate.*\[min\(struct\(_no_customer_id") == 6
+
+
+def test_stored_centroids_serve_until_the_next_load(spark, messy, target):
+    def uses_stored():
+        files = centroids_of(Marketplace.open(spark, target)).inputFiles()
+        return "/analytics/tables/zip_centroids/" in files[0]
+
+    load_raw_layer(spark, messy, target)
+    zip_centroids(spark, target, target)
+    assert uses_stored()
+    load_raw_layer(spark, messy, target)
+    assert not uses_stored()
