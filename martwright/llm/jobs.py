@@ -78,7 +78,7 @@ def balanced_shards(spark: SparkSession, source: str, shards: int = 40) -> DataF
 def nearest_embeddings(
     spark: SparkSession, source: str, k: int = 10, query_every: int = 100, scale: int = 1024
 ) -> DataFrame:
-    """The exact best matches among all embeddings for those with ids divisible by ``query_every``."""
+    """The exact best matches of each embedding whose id is divisible by ``query_every``."""
     rows = read_table(spark, source, "embeddings").select(
         "vec_id", quantize("embedding", scale).alias("vector")
     )

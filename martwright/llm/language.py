@@ -1,9 +1,9 @@
 """Language identification with hyperdimensional vectors (Joshi, Halseth and Kanerva, QI 2016).
 
 Every letter has a fixed random vector of +1 and -1. A trigram's vector is the product of its
-letters' vectors, each rotated according to its place. A text's profile is the sum over its trigrams,
-and a language's prototype the sum of its texts' profiles at unit length. Vectors are kept as bits,
-which turns the product into an exclusive or.
+letters' vectors, each rotated according to its place. A text's profile is the sum over its
+trigrams, and a language's prototype the sum of its texts' profiles at unit length. Vectors are kept
+as bits, which turns the product into an exclusive or.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def learn_prototypes(
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{lang} has more than {MAX_LANGUAGES} values")
-    sizes = F.create_map(*(F.lit(part) for pair in counts for part in pair)).cast("map<string,long>")
+    sizes = F.create_map(*(F.lit(part) for row in counts for part in row)).cast("map<string,long>")
     sample = labelled.where(F.col("draw") * sizes[F.col("lang")] < texts_per_language)
 
     def bundle(texts: pa.Table) -> pa.Table:
@@ -74,7 +74,7 @@ def learn_prototypes(
 
     bundles = (
         sample.where("text IS NOT NULL")
-        .select("lang", F.pmod(F.xxhash64("text"), F.lit(_TASKS_PER_LANGUAGE)).alias("part"), "text")
+        .selectExpr("lang", f"pmod(xxhash64(text), {_TASKS_PER_LANGUAGE}) AS part", "text")
         .distinct()
         .groupBy("lang", "part")
         .applyInArrow(bundle, "lang string, part long, total array<double>")

@@ -43,7 +43,7 @@ def scan_licenses(
     min_similarity: float = 0.8,
     text: str = "text",
 ) -> DataFrame:
-    """Add ``licenses``: an array with a ``FINDING`` for every notice anywhere in the text, in order.
+    """Add ``licenses``: an array with a ``FINDING`` for every notice in the text, in order.
 
     ``templates`` are pairs of a license and its wording, which must hold one of the lower-case
     ``cues``. Of the ``winners`` that save most on a block, the closest in wording is reported if
@@ -135,7 +135,8 @@ class _Scanner:
             start = max(at - reach, 0)
             first, last, edits = _align(template.words, words[start : at + reach])
             if first <= last and _similarity(template, edits) >= self._similarity:
-                negations = _NEGATIONS.intersection(words[max(start + first - 2, 0) : start + first])
+                lead_in = words[max(start + first - 2, 0) : start + first]
+                negations = _NEGATIONS.intersection(lead_in)
                 edits = [("", word) for word in sorted(negations)] + edits
                 matches.append(_Match(template, savings[index], start + first, start + last, edits))
         return max(matches, key=lambda m: len(m.template.words) - 3 * len(m.edits), default=None)

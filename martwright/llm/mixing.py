@@ -84,7 +84,8 @@ def plan_mix(
         F.filter(middles, lambda middle: middle < F.col("target")),
         lambda middle: _time_of_demand(middle / F.col("target") * F.col("weight")),
     )
-    planned = lookup(ordered, targets, "source", nulls_match=True).withColumn("positions", positions)
+    joined = lookup(ordered, targets, "source", nulls_match=True)
+    planned = joined.withColumn("positions", positions)
     taken = (F.size("positions") * F.col("size")).alias("taken")
     return planned.select(
         F.col("id").alias(doc_id), "size", "source_size", "target", taken, "positions", "key"

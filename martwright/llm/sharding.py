@@ -47,7 +47,7 @@ def assign_shards(
     )
     boundaries = _Boundaries(groups, totals["rank"], totals["start"], shards)
     starts = _shard_starts(boundaries, shards, _least_capacity(boundaries, shards))
-    firsts = sorted(groups.where(F.col("start").isin(starts)).select("start", "first_row").collect())
+    firsts = sorted(groups.where(groups.start.isin(starts)).select("start", "first_row").collect())
 
     placed, _ = with_prefix_sums(
         rows, ["group", "order", "serial"], {"start": F.col("size"), "number": F.lit(1)}

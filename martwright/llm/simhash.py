@@ -1,9 +1,9 @@
 """Near-duplicate detection with SimHash (Charikar, STOC 2002) and a range join on bit counts.
 
-A fingerprint is cut into segments, and the number of set bits in each makes it a point on an integer
-grid. Flipping a bit moves the point by one step, so the Manhattan distance of two points never
-exceeds the Hamming distance of their fingerprints. Points that are near on the grid are found by an
-equi-join on cells, and only those are compared bit by bit.
+A fingerprint is cut into segments, and the number of set bits in each makes it a point on an
+integer grid. Flipping a bit moves the point by one step, so the Manhattan distance of two points
+never exceeds the Hamming distance of their fingerprints. Points that are near on the grid are found
+by an equi-join on cells, and only those are compared bit by bit.
 """
 
 from __future__ import annotations
@@ -49,9 +49,8 @@ def near_duplicate_groups(
     Null and empty texts share the fingerprint zero and link like any other. Repeated rows each get
     a row. A row without an id is linked as usual, and a group with no id at all has a null one.
     """
-    prints = materialize(
-        docs.select(F.col(doc_id).alias("id"), fingerprint(text, shingle_words).alias("fingerprint"))
-    )
+    value = fingerprint(text, shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(F.col(doc_id).alias("id"), value))
     return _with_group_minimum(prints, "id", max_distance).select(
         F.col("id").alias(doc_id), "fingerprint", F.col("minimum").alias("component_id")
     )

@@ -40,7 +40,7 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, flo
         {"through": F.sum("count").over(whole.orderBy("bucket")), "all": F.sum("count").over(whole)}
     )
     bucket = F.col("bucket")
-    middle = F.when(bucket > _ZERO_BUCKET, F.pow(_GROWTH, bucket) * 2 / (_GROWTH + 1)).otherwise(0.0)
+    middle = F.when(bucket > _ZERO_BUCKET, _GROWTH**bucket * 2 / (_GROWTH + 1)).otherwise(0.0)
     return running.groupBy(*keys).agg(
         F.sum("count").alias("count"),
         *(
