@@ -69,8 +69,8 @@ def write_token_files(
             for batch in chain([first], batches):
                 # A copy, since a view would keep the batch's texts in memory too.
                 keys.append(pa.concat_arrays([batch["id"]]))
-                for value in batch["text"]:
-                    ids = np.frombuffer(encode(value.as_py() or b""), ID_TYPE)
+                for encoded in encode(batch["text"]):
+                    ids = np.frombuffer(encoded, ID_TYPE)
                     out.write(ids.astype(dtype))
                     lengths.append(len(ids))
         with system.open_output_stream(f"{root}/{name}.idx") as out:
@@ -148,7 +148,7 @@ def _read_part(location: str, part: dict, dtype: np.dtype) -> Iterator[pa.Record
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's access to a folder that Hadoop names. Other schemes than ``file`` need its drivers."""
+    """Arrow's access to a folder that Hadoop names. Schemes but ``file`` need Arrow's support."""
     scheme, _, path = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), path

@@ -8,28 +8,39 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martwright.llm.rows import unpack_row, whole_row
-from martwright.llm.texts import TextFunction, decode, map_texts_with
+from martwright.llm.texts import decode
 
 ID_TYPE = np.dtype("<u4")
-# A worker forgets the words it has encoded once it knows this many, which take about 170 MB.
-CACHED_WORDS = 2**20
+# A worker remembers the ids of about this many words at most, in some 80 MB.
+CACHED_WORDS = 2**21
+_BYTES_AT_ONCE = 2**23
+_WORDS_AT_ONCE = 256
 
-_WORD_START = re.compile(r" (?=\S)")
 # The split pattern of word-end BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SEPARATOR = " ^"
+
+# What a byte tells of the character that it starts. From _VISIBLE on, that is no white space.
+_UNSURE, _SPACE, _VISIBLE, _LETTER, _PUNCTUATION = range(5)
+_KINDS = np.full(256, _UNSURE, np.uint8)
+_KINDS[ord(" ")] = _SPACE
+# White space beyond ASCII starts with C2, E1, E2 or E3.
+_KINDS[[*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0x100)]] = _VISIBLE
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(string.punctuation.encode())] = _PUNCTUATION
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,8 +51,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def text_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[], TextFunction]:
-    """Ship a tokenizer file. In a task, call the result to get a function from a text to its ids.
+def text_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[], Encoder]:
+    """Ship a tokenizer file. In a task, call the result to get the :class:`Encoder` for it.
 
     The ids are those of the whole text and then ``end_id``. No other token is added, and the name
     of a special token is ordinary text. Only the submitting machine needs the file.
@@ -63,17 +74,14 @@ def split_into_pieces(
     encoder = text_encoder(docs.sparkSession, tokenizer, end_id)
     width = capacity * ID_TYPE.itemsize
 
-    def prepare() -> TextFunction:
-        encode = encoder()
-
-        def cut(data: bytes) -> list[bytes]:
-            ids = encode(data)
-            return [ids[start : start + width] for start in range(0, len(ids), width)]
-
-        return cut
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array) -> pa.Array:
+        encoded = encoder()(texts)
+        pieces = ([ids[at : at + width] for at in range(0, len(ids), width)] for ids in encoded)
+        return pa.array(pieces, pa.list_(pa.binary()))
 
-    pieces = map_texts_with(prepare, "array<binary>", text)
-    exploded = docs.select(whole_row(), F.posexplode_outer(pieces).alias("piece", "ids"))
+    listed = F.posexplode_outer(cut(F.col(text).cast("binary")))
+    exploded = docs.select(whole_row(), listed.alias("piece", "ids"))
     measures = {
         "start": F.col("piece").cast("long") * capacity,
         "length": F.expr(f"octet_length(ids) div {ID_TYPE.itemsize}"),
@@ -81,19 +89,11 @@ def split_into_pieces(
     return unpack_row(exploded.withColumns(measures), "piece", *measures, "ids").drop(text)
 
 
-def _worker_encoder(shipped: Broadcast, end_id: int) -> TextFunction:
-    """A worker keeps a broadcast value from task to task, and with it the words it has seen."""
-    kept = shipped.value
-    if "encoder" not in kept:
-        kept["encoder"] = Encoder(kept["definition"], end_id)
-    return kept["encoder"]
-
-
 class Encoder:
     """Gives the same ids as its tokenizer, but encodes each distinct word only once.
 
-    That is sound if no token reaches across the space before a word. A tokenizer that is not known
-    to behave so is given whole texts.
+    That is sound if no token reaches across the cuts of :func:`_word_starts`. A tokenizer that is
+    not known to behave so is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -105,32 +105,68 @@ class Encoder:
         self._tokenizer.no_padding()
         self.by_word = _keeps_words_apart(json.loads(definition))
         self._end = np.array(end_id, ID_TYPE).tobytes()
-        self._separator = self._encode(_SEPARATOR) if self.by_word else None
-        self._words: dict[str, bytes] = {}
-
-    def __call__(self, data: bytes) -> bytes:
-        if not self.by_word:
-            return self._encode(decode(data)).tobytes() + self._end
-        first, *words = _WORD_START.split(decode(data))
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each UTF-8 text, followed by the end id."""
+        encode = self._by_words if self.by_word else self._whole
+        waiting, size = [], 0
+        for number, value in enumerate(texts, 1):
+            waiting.append(value.as_py() or b"")
+            size += len(waiting[-1])
+            if size >= _BYTES_AT_ONCE or number == len(texts) or not self.by_word:
+                yield from (ids.as_py() + self._end for ids in encode(waiting))
+                waiting, size = [], 0
+
+    def _by_words(self, texts: list[bytes]) -> pa.Array:
         if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        if new := list(set(words).difference(self._words)):
-            self._words.update(zip(new, self._encode_words(new)))
-        return b"".join([self._encode(first).tobytes(), *map(self._words.get, words), self._end])
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space. One call serves all, unless one is the separator."""
-        if len(self._separator) == 1:
-            ids = self._encode(f" {f'{_SEPARATOR} '.join(words)}{_SEPARATOR}")
-            ends = (np.flatnonzero(ids == self._separator) * ids.itemsize).tolist()
-            if len(ends) == len(words):
-                data, starts = ids.tobytes(), [0, *(end + ids.itemsize for end in ends)]
-                return [data[start:end] for start, end in zip(starts, ends)]
-        return [self._encode(f" {word}").tobytes() for word in words]
-
-    def _encode(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            older = slice(CACHED_WORDS // 2)
+            self._words, self._ids = self._words[older], self._ids[older]
+        data, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        starts, known = _word_starts(data, edges), len(self._words)
+        coded = pa.concat_arrays([self._words, _slices(data, starts)]).dictionary_encode()
+        self._words = coded.dictionary
+        learned = (
+            self._whole(self._words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
+            for first in range(known, len(self._words), _WORDS_AT_ONCE)
+        )
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        _, offsets, ids = self._ids.take(coded.indices[known:]).buffers()
+        return _slices(ids, np.frombuffer(offsets, np.int64)[starts.searchsorted(edges)])
+
+    def _whole(self, texts: Sequence[bytes]) -> pa.Array:
+        strings = list(map(decode, texts))
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return _slices(ids, np.cumsum([0, *map(len, lists)]) * ID_TYPE.itemsize)
+
+
+def _worker_encoder(shipped: Broadcast, end_id: int) -> Encoder:
+    """A worker keeps a broadcast value from task to task, and with it the words it has seen."""
+    kept = shipped.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["definition"], end_id)
+    return kept["encoder"]
+
+
+def _word_starts(data: bytes, edges: np.ndarray) -> np.ndarray:
+    """Cut at the texts' edges, before a space that leads a word, and after a word's last letter."""
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] >= _VISIBLE)
+    cuts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
+    # A space that ends a text leads no word.
+    cuts[edges - 1] = False
+    cuts[edges] = True
+    return np.flatnonzero(cuts)
+
+
+def _slices(data, offsets: np.ndarray) -> pa.Array:
+    """The stretches of a buffer between consecutive offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -146,15 +182,15 @@ def _keeps_words_apart(definition: dict) -> bool:
 
     def splits(step: dict) -> bool:
         if step["type"] == "ByteLevel":
-            return step.get("use_regex", True)
+            return step.get("use_regex", True) and not step["add_prefix_space"]
         words = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-        return step == {"type": "Split", **words} or step["type"].startswith("Whitespace")
+        return step == {"type": "Split", **words}
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         all(map(is_local, steps("normalizer", "normalizers")))
         and any(map(splits, splitters[:1]))
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and all(s["type"] == "ByteLevel" and not s["add_prefix_space"] for s in splitters[1:])
         and all(token["special"] for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )
