@@ -11,6 +11,7 @@ shouting, markup or stuttering over to words and languages that no example had.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -108,24 +109,27 @@ def train_quality_model(
     once, with the mean of its labels and the least of its texts. Without examples, all weights are
     zero. The result does not depend on how the inputs are partitioned.
     """
-    examples = materialize(
-        _examples(
-            docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")),
-            labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")),
-            max_examples,
-        )
+    examples = _examples(
+        docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")),
+        labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")),
+        max_examples,
+    )
+    turn = F.xxhash64("id", F.lit("turn"))
+    # Dealt once for all passes. A lost part of the cache is rebuilt, in the same order.
+    dealt = (
+        examples.withColumn("shard", F.pmod(turn, F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions(turn, "id")
+        .persist()
     )
     state = np.zeros((2, features.size), np.float32)
-    for number in range(passes):
-        dealt = examples.withColumn("turn", F.xxhash64("id", F.lit(number)))
-        learned = (
-            dealt.withColumn("shard", F.pmod("turn", F.lit(shards)))
-            .groupBy("shard")
-            .applyInArrow(_learner(state, features, ftrl), "shard long, state binary")
-        )
-        states = [np.frombuffer(row.state, np.float32) for row in sorted(learned.collect())]
-        if states:
-            state = np.mean(states, axis=0).reshape(state.shape)
+    try:
+        for _ in range(passes):
+            learned = dealt.mapInArrow(partial(_learn, state, features, ftrl), "state binary")
+            if states := [np.frombuffer(row.state, np.float32) for row in learned.collect()]:
+                state = np.mean(states, axis=0).reshape(state.shape)
+    finally:
+        dealt.unpersist()
     return QualityModel(features, ftrl.weights(*state))
 
 
@@ -159,14 +163,16 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return joined.groupBy("id", "label").agg(F.min("text").alias("text"))
 
 
-def _learner(start: np.ndarray, features: Features, ftrl: Ftrl):
-    def learn(shard: pa.Table) -> pa.Table:
-        state, ordered = start.copy(), shard.sort_by("turn")
-        for text, label in zip(ordered["text"], ordered["label"].to_pylist()):
+def _learn(
+    start: np.ndarray, features: Features, ftrl: Ftrl, shard: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    state, count = start.copy(), 0
+    for batch in shard:
+        count += len(batch)
+        for text, label in zip(batch["text"], batch["label"].to_pylist()):
             ftrl.update(state, *features.of(text.as_py() or b""), label)
-        return pa.table({"shard": shard["shard"][:1], "state": [state.tobytes()]})
-
-    return learn
+    if count:
+        yield pa.record_batch({"state": [state.tobytes()]})
 
 
 def _score(model: QualityModel, data: bytes) -> float:
