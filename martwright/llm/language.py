@@ -33,10 +33,15 @@ _TASKS_PER_LANGUAGE = 4
 
 
 class Prototypes(NamedTuple):
-    """The languages in ascending order, and a row of unit length for each."""
+    """The languages in ascending order, and for each a row of unit length and its variety.
+
+    Variety is the effective number of different trigrams. The greater it is, the longer a text must
+    be before its profile settles on the prototype.
+    """
 
     languages: list[str]
     vectors: np.ndarray
+    varieties: np.ndarray
 
 
 def learn_prototypes(
@@ -67,9 +72,11 @@ def learn_prototypes(
     sample = labelled.where(F.col("draw") * sizes[F.col("lang")] < texts_per_language)
 
     def bundle(texts: pa.Table) -> pa.Table:
-        profiler, total = _Profiler(dimensions), np.zeros(dimensions)
-        for data in sorted(texts["text"].to_pylist()):
-            total += _unit(profiler.profile(data))
+        # The last entry counts the trigrams, at the same scale as their profiles.
+        profiler, total = _Profiler(dimensions), np.zeros(dimensions + 1)
+        for profile, trigrams in map(profiler.profile, sorted(texts["text"].to_pylist())):
+            if trigrams:
+                total += np.append(profile, trigrams) / np.linalg.norm(profile)
         return pa.table({"lang": texts["lang"][:1], "part": texts["part"][:1], "total": [total]})
 
     bundles = (
@@ -83,8 +90,10 @@ def learn_prototypes(
     for language, _, total in sorted(bundles.collect()):
         if any(total):
             totals[language] = totals.get(language, 0) + np.array(total)
-    vectors = np.array([_unit(total) for total in totals.values()]).reshape(-1, dimensions)
-    return Prototypes(list(totals), vectors)
+    sums = np.array(list(totals.values())).reshape(-1, dimensions + 1)
+    lengths = np.linalg.norm(sums[:, :-1], axis=1)
+    varieties = dimensions * (sums[:, -1] / lengths) ** 2
+    return Prototypes(list(totals), sums[:, :-1] / lengths[:, None], varieties)
 
 
 def identify_languages(docs: DataFrame, prototypes: Prototypes, text: str = "text") -> DataFrame:
@@ -101,44 +110,47 @@ def keep_languages(
     docs: DataFrame,
     prototypes: Prototypes,
     wanted: Collection[str] | None = None,
-    min_score: float | None = None,
+    min_fit: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
     """Keep, unchanged, the rows in a ``wanted`` language: by default, any that was learned.
 
-    Texts that are null or have no letter go, and so do those scoring below ``min_score``. Its
-    default is three standard deviations of the cosine of unrelated vectors, which rejects unknown
-    scripts. If no language is either learned or wanted, all texts with a letter stay.
+    Texts that are null or have no letter go. So do those in an unknown language, which score less
+    than ``min_fit`` of what a text of their length is expected to, and those in an unknown script,
+    which score no better than chance. If no language is either learned or wanted, all texts with a
+    letter stay.
     """
     if wanted is None and not prototypes.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    if min_score is None:
-        min_score = 3 / prototypes.vectors.shape[1] ** 0.5
     accepted = set(prototypes.languages if wanted is None else wanted) - {UNDETERMINED}
     nearest = _nearest(prototypes, text)
-    return docs.where(nearest["lang"].isin(sorted(accepted)) & (nearest["score"] >= min_score))
+    # Three standard deviations of the cosine of unrelated vectors.
+    chance = F.lit(3 / prototypes.vectors.shape[1] ** 0.5)
+    # A few words may all be rare ones, so a short text has the benefit of the doubt.
+    needed = nearest["expected"] * (min_fit - F.try_divide(F.lit(2), F.sqrt(nearest["trigrams"])))
+    fits = nearest["score"] >= F.greatest(needed, chance)
+    return docs.where(nearest["lang"].isin(sorted(accepted)) & fits)
 
 
 def _nearest(prototypes: Prototypes, text: str) -> Column:
-    languages, vectors = prototypes
+    languages, vectors, varieties = prototypes
 
     def prepare() -> TextFunction:
         profiler = _Profiler(vectors.shape[1])
 
-        def nearest(data: bytes) -> tuple[str, float]:
-            profile = profiler.profile(data)
-            if not languages or not profile.any():
-                return UNDETERMINED, 0.0
-            cosines = vectors @ _unit(profile)
-            return languages[cosines.argmax()], min(max(cosines.max(), 0.0), 1.0)
+        def nearest(data: bytes) -> tuple[str, float, float, int]:
+            profile, trigrams = profiler.profile(data)
+            if not (languages and trigrams):
+                return UNDETERMINED, 0.0, 0.0, trigrams
+            cosines = vectors @ profile / np.linalg.norm(profile)
+            best = cosines.argmax()
+            expected = (trigrams / (trigrams + varieties[best])) ** 0.5
+            return languages[best], cosines[best].clip(0, 1), expected, trigrams
 
         return nearest
 
-    return map_texts_with(prepare, "lang string, score double", text)
-
-
-def _unit(vector: np.ndarray) -> np.ndarray:
-    return vector / (np.linalg.norm(vector) or 1)
+    columns = "lang string, score double, expected double, trigrams long"
+    return map_texts_with(prepare, columns, text)
 
 
 class _Profiler:
@@ -149,7 +161,8 @@ class _Profiler:
         points = np.arange(sys.maxunicode + 1, dtype="<u4")
         self._letter_or_space = np.where(np.char.isalpha(points.view("<U1")), points, _SPACE)
 
-    def profile(self, data: bytes) -> np.ndarray:
+    def profile(self, data: bytes) -> tuple[np.ndarray, int]:
+        """The sum of the trigrams' vectors, and their number."""
         trigrams, counts = self._trigrams(data)
         alphabet = np.union1d(trigrams[1], [_SPACE])
         vectors = self._letter_vectors(alphabet)
@@ -161,7 +174,7 @@ class _Profiler:
             part = slice(start, start + _TRIGRAMS_AT_ONCE)
             bits = np.unpackbits(bound[part].view(np.uint8), axis=1)
             minus += weights[part] @ bits.astype(np.float32)
-        return counts.sum() - 2 * minus
+        return counts.sum() - 2 * minus, counts.sum()
 
     def _trigrams(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The distinct trigrams as three rows of code points, last letter first, and their counts.

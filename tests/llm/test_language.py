@@ -26,7 +26,8 @@ def test_a_profile_is_the_sum_of_bound_rotated_letters():
     plain = " abab é abж "
     trigrams = zip(plain, plain[1:], plain[2:])
     expected = sum(vector(a, 2) * vector(b, 1) * vector(c, 0) for a, b, c in trigrams)
-    assert (profiler.profile("ABab, 12 É\nabЖ!".encode()) == expected).all()
+    profile, count = profiler.profile("ABab, 12 E\u0301\nabЖ!".encode())
+    assert (profile == expected).all() and count == len(plain) - 2
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, sample):
@@ -64,9 +65,11 @@ def test_the_whole_text_decides(spark, prototypes):
     assert identify_languages(frame(spark, [(1, text, "aa")]), prototypes).first().lang_pred == "cc"
 
 
-def test_unknown_scripts_and_unwanted_languages_go(spark, prototypes):
-    rows = [(1, prose(-1), "bb"), (2, prose(-2, 30, "bb"))]
+def test_unknown_and_unwanted_languages_go(spark, prototypes):
+    rows = [(0, "rimo"), (1, prose(-1), "bb"), (2, prose(-2, 30, "bb"))]
     rows += [(3, "αβγ δεζ ηθι κλμ"), (4, "42"), (5, None)]
+    # The same letters as the first language, in other syllables.
+    rows += [(6, prose(6, 300).translate(str.maketrans("rmnl", "mnlr")))]
     docs = with_clashes(frame(spark, rows))
     assert_rows(keep_languages(docs, prototypes), docs.where("doc_id < 3").collect())
     assert_rows(keep_languages(docs, prototypes, ["bb"]).select("doc_id"), [(2,)])
