@@ -38,10 +38,9 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-# Each license's SPDX identifier, where it has one, with its customary one-line notice or with the
-# grant or header that its steward publishes.
-NOTICES = (
-    ("All-Rights-Reserved", "All rights reserved."),
+# Each license's SPDX identifier, with its customary one-line notice or with the grant or header
+# that its steward publishes.
+_LICENSES = (
     ("MIT", "Released under the MIT License."),
     (
         "MIT",
@@ -92,3 +91,9 @@ NOTICES = (
         for code, terms in _CREATIVE_COMMONS
     ),
 )
+
+NOTICES = (
+    ("All-Rights-Reserved", "All rights reserved."),
+    *_LICENSES,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(_LICENSES)),
+)
