@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import language, quality_model
 from martwright.llm.licenses import scan_licenses
-from martwright.llm.mixing import plan_mix
+from martwright.llm.mixing import plan_mix, training_order
 from martwright.llm.packing import pack_pieces
 from martwright.llm.quality_rules import judge_documents
 from martwright.llm.search import quantize, top_inner_products
@@ -20,7 +20,8 @@ from martwright.llm.simhash import near_duplicate_groups
 from martwright.llm.texts import word_count
 from martwright.llm.token_files import read_token_files, write_token_files
 from martwright.llm.tokens import split_into_pieces, tokenizer_path
-from martwright.sources.scratch import keeps_only_result, scratch_path
+from martwright.operators.joins import lookup
+from martwright.sources.scratch import keeps_only_result, materialize, scratch_path
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -115,9 +116,10 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 @keeps_only_result
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document the curriculum takes, and when it first does."""
-    plan = plan_curriculum(read_table(spark, source, "documents"))
-    return plan.withColumn("first_position", F.get("positions", 0)).drop("positions", "key")
+    """How many words of each document the curriculum takes, and after how many it first does."""
+    plan = materialize(plan_curriculum(read_table(spark, source, "documents")))
+    firsts = training_order(plan).groupBy("key").agg(F.min("start").alias("first_start"))
+    return lookup(plan, firsts, "key").drop("positions", "key")
 
 
 @keeps_only_result

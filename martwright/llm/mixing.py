@@ -92,6 +92,21 @@ def plan_mix(
     )
 
 
+def training_order(plan: DataFrame) -> DataFrame:
+    """A row per time that a stored :func:`plan_mix` takes a document, range-sorted by position.
+
+    It has the ``key``, the ``size`` and the ``position``, the ``turn`` from 0, and as ``start`` the
+    size of all that comes before. Equal positions are ordered by key.
+    """
+    uses = plan.select("key", "size", F.explode("positions").alias("position"))
+    ordered, _ = with_prefix_sums(
+        materialize(uses.withColumn("serial", F.monotonically_increasing_id())),
+        ["position", "key", "serial"],
+        {"turn": F.lit(1), "start": F.col("size")},
+    )
+    return ordered.drop("serial")
+
+
 def apply_mix(
     docs: DataFrame,
     plan: DataFrame,
@@ -100,17 +115,16 @@ def apply_mix(
     text: str = "text",
     source: str = "source",
 ) -> DataFrame:
-    """The whole rows, each as often as :func:`plan_mix` takes it, range-sorted by position.
+    """The whole rows, each as often as :func:`plan_mix` takes it, in :func:`training_order`.
 
-    Equal positions are ordered by key. ``position`` names a column to keep the positions in.
+    ``position`` names a column to keep the positions in.
     """
-    plan = materialize(plan.select("key", "positions"))
-    uses = plan.select("key", F.explode("positions").alias("time"))
+    plan = materialize(plan.select("key", "size", "positions"))
     rows = rows_by_key(docs, row_key(doc_id, text, source), plan)
-    mixed = lookup(uses, rows, "key", "inner").orderBy("time", "key")
-    if position is None:
-        return unpack_row(mixed)
-    return unpack_row(mixed.withColumn("row", F.col("row").withField(position, F.col("time"))))
+    mixed = lookup(training_order(plan), rows, "key", "inner").orderBy("turn")
+    if position is not None:
+        mixed = mixed.withColumn("row", F.col("row").withField(position, F.col("position")))
+    return unpack_row(mixed)
 
 
 def _with_demand(sources: DataFrame, schedule: Column) -> DataFrame:
