@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -96,7 +97,7 @@ def train_quality_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     passes: int = 3,
-    shards: int = 8,
+    examples_per_shard: int = 2500,
     features: Features = Features(),
     ftrl: Ftrl = Ftrl(),
     doc_id: str = "doc_id",
@@ -109,12 +110,12 @@ def train_quality_model(
     once, with the mean of its labels and the least of its texts. Without examples, all weights are
     zero. The result does not depend on how the inputs are partitioned.
     """
-    examples = _examples(
+    examples, count = _examples(
         docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")),
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")),
         max_examples,
     )
-    turn = F.xxhash64("id", F.lit("turn"))
+    turn, shards = F.xxhash64("id", F.lit("turn")), max(ceil(count / examples_per_shard), 1)
     # Dealt once for all passes. A lost part of the cache is rebuilt, in the same order.
     dealt = (
         examples.withColumn("shard", F.pmod(turn, F.lit(shards)).cast("int"))
@@ -153,14 +154,15 @@ def keep_quality(
     return docs.where(quality_score(model, text) >= threshold)
 
 
-def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, int]:
     verdicts = labels.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     known = materialize(lookup(verdicts, texts.select("id").distinct(), "id", "left_semi"))
+    count = known.count()
     # Thinning to about twice the limit keeps the final choice small however many labels there are.
-    thinned = known.where(uniform("id") * known.count() < 2 * limit + 100)
+    thinned = known.where(uniform("id") * count < 2 * limit + 100)
     chosen = thinned.orderBy(uniform("id"), "id").limit(limit)
     joined = texts.join(F.broadcast(chosen), "id")
-    return joined.groupBy("id", "label").agg(F.min("text").alias("text"))
+    return joined.groupBy("id", "label").agg(F.min("text").alias("text")), min(count, limit)
 
 
 def _learn(

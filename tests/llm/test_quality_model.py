@@ -73,7 +73,7 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     docs = frame(spark, [(n, f"word{n}") for n in range(300)])
     marks = labels(spark, [(n, n % 2) for n in range(900)])
     first, second = (
-        train_quality_model(docs.repartition(n), marks.repartition(n), 20, 2, 2) for n in (1, 5)
+        train_quality_model(docs.repartition(n), marks.repartition(n), 20, 2, 10) for n in (1, 5)
     )
     assert (first.weights == second.weights).all()
     # Each example has a word of its own; all share one shape and the bias.
