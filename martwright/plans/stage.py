@@ -13,7 +13,7 @@ from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
 from martwright.schema import CSV_RECORDS, RAW_TABLES, REVIEWS, Table
 from martwright.session import concurrently
-from martwright.sources.csv_files import judge_csv_files
+from martwright.sources.csv_files import parse_csv_files
 from martwright.sources.csv_records import (
     FILE,
     bad_records,
@@ -48,11 +48,10 @@ def stage_files(spark: SparkSession, paths: Mapping[Table, str]) -> Staged:
     """Stage a CSV file, folder or pattern per table. A bad record is numbered by its first line."""
 
     def stage(table: Table) -> tuple[DataFrame, DataFrame]:
-        judged = judge_csv_files(spark, paths[table], table.fields)
-        bad = judged.where(F.isnotnull("reason"))
+        rows, bad, _ = parse_csv_files(spark, paths[table], table.fields)
         refused = materialize(bad.select("file_name").distinct())
         placed = {"target_table": F.lit(table.staging_name), "record_no": F.col("line_no")}
-        accepted = lookup(judged, refused, "file_name", "left_anti")
+        accepted = lookup(rows, refused, "file_name", "left_anti")
         return accepted.select(*table.columns), bad_records(bad.withColumns(placed))
 
     accepted, rejected = zip(*concurrently(spark, stage, paths))

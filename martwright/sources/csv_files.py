@@ -10,8 +10,11 @@ Spark's CSV reader is not used. It skips blank lines and accepts stray quotes, a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,21 @@ from martwright.sources.scratch import materialize
 
 # Up to this many blocks of files, their summaries are broadcast. That covers some 100 TB.
 _BROADCAST_BLOCKS = 1_000_000
+# The faults that count in a header too. Its names need not fit the columns' types.
+_STRUCTURAL = f"reason IN ('{MISQUOTED}', 'wrong_field_count')"
+_FAULT = ("file_name", "line_no", "reason", "record_text")
+
+
+class ParsedFiles(NamedTuple):
+    """The typed ``rows`` of the sound records with their ``file_name``, and the ``faults``.
+
+    A fault has the ``file_name``, ``line_no``, ``reason`` and ``record_text``. If the files are
+    ``certainly_sound``, there is no need to look for one.
+    """
+
+    rows: DataFrame
+    faults: DataFrame
+    certainly_sound: bool
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,36 +56,41 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     A ``ValueError`` names the file and line of the first bad record: one with a stray or unclosed
     quote, the wrong number of fields, as a blank line has, or a field that does not fit its type.
     """
-    judged = judge_csv_files(spark, path, [Field(each.name, each.dataType) for each in schema])
-    bad = judged.where(F.isnotnull("reason")).select("file_name", "line_no", "reason")
-    if first := bad.orderBy("file_name", "line_no").first():
-        raise ValueError(f"{first.file_name}, line {first.line_no}: {first.reason}")
-    return judged.select(*schema.names)
+    files = parse_csv_files(spark, path, [Field(each.name, each.dataType) for each in schema])
+    if not files.certainly_sound:
+        for first in files.faults.drop("record_text").orderBy("file_name", "line_no").take(1):
+            raise ValueError(f"{first.file_name}, line {first.line_no}: {first.reason}")
+    return files.rows.drop("file_name")
 
 
-def judge_csv_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Each record's ``file_name``, ``line_no`` and typed fields, or its ``reason`` and text.
+def parse_csv_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> ParsedFiles:
+    """Judge every record. A header is a fault only if it is misquoted or has the wrong length.
 
-    A header is left out, unless it is misquoted or has the wrong number of fields. Every line is
-    first parsed where it is read, as a record of its own. Only the blocks that turn out to hold
-    part of a longer record are read again and shuffled.
+    Every line is first parsed where it is read, as a record of its own. Only the blocks that turn
+    out to hold part of a longer record are read again and shuffled.
     """
-    lines = _lines(spark, path)
+    lines, columns = _lines(spark, path), ["file_name", *(field.name for field in fields)]
     parsed = materialize(_judged(lines, fields))
-    blocks = materialize(_blocks(parsed))
-    count, entangled = blocks.agg(F.count("*"), F.count_if("entangled")).first()
-
-    def placed(rows: DataFrame, which: str) -> DataFrame:
-        chosen = blocks.where(which).drop("entangled")
-        return rows.join(F.broadcast(chosen) if count <= _BROADCAST_BLOCKS else chosen, "block")
-
-    columns = ["file_name", "line_no", "reason", "record_text", *(field.name for field in fields)]
-    line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
-    records = placed(parsed, "NOT entangled").withColumn("line_no", line_no).select(*columns)
-    if entangled:
-        rejoined = _judged(_rejoined(placed(lines, "entangled")), fields)
-        records = records.unionByName(materialize(rejoined.select(*columns)))
-    return records.where(f"line_no > 1 OR reason IN ('{MISQUOTED}', 'wrong_field_count')")
+    blocks = _blocks(parsed)
+    plain, entangled = blocks[~blocks.entangled], blocks[blocks.entangled]
+
+    def placed(df: DataFrame, chosen: pd.DataFrame) -> DataFrame:
+        known = ["block", "first_position", "lines_before", "flips_before", "flips_in_file"]
+        summary = spark.createDataFrame(pa.table({name: chosen[name].values for name in known}))
+        is_small = len(chosen) <= _BROADCAST_BLOCKS
+        return df.join(F.broadcast(summary) if is_small else summary, "block")
+
+    headers = plain.first_position[plain.block_start == 0]
+    is_record = f"{_none_of('block', entangled.block)} AND {_none_of('position', headers)}"
+    rows = parsed.where(f"reason IS NULL AND {is_record}").selectExpr(*columns)
+    line_no = F.expr("lines_before + position - first_position + 1")
+    records = placed(parsed, plain).withColumn("line_no", line_no).selectExpr(*_FAULT)
+    if len(entangled):
+        rejoined = materialize(_judged(_rejoined(placed(lines, entangled)), fields))
+        rows = rows.union(rejoined.where("reason IS NULL AND line_no > 1").selectExpr(*columns))
+        records = records.union(rejoined.selectExpr(*_FAULT))
+    faults = records.where(f"reason IS NOT NULL AND (line_no > 1 OR {_STRUCTURAL})")
+    return ParsedFiles(rows, faults, entangled.empty and not plain.faulty.any())
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -107,24 +130,35 @@ def _judged(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """A row per block, which is ``entangled`` if it holds part of a record of several lines."""
-    before = "OVER (PARTITION BY file_name ORDER BY block_start)"
+def _blocks(lines: DataFrame) -> pd.DataFrame:
+    """Fetch a row per block, as many as Spark holds anyway to plan the scan.
+
+    A block is ``entangled`` if it holds part of a record of several lines.
+    """
+    first_record = "min(position) + if(block_start = 0, 1, 0)"
+    last_fault = "max(if(reason IS NULL, -1, position))"
     sums = lines.groupBy("file_name", "block_start", "block").agg(
-        F.count("*").alias("lines"),
-        F.sum("flips").alias("flips"),
-        F.min("position").alias("first_position"),
+        F.expr("count(*) AS lines"),
+        F.expr("sum(flips) AS flips"),
+        F.expr("min(position) AS first_position"),
+        F.expr(f"{last_fault} >= {first_record} OR count_if({_STRUCTURAL}) > 0 AS faulty"),
     )
-    return sums.selectExpr(
-        "block",
-        "first_position",
-        f"sum(lines) {before} - lines AS lines_before",
-        f"sum(flips) {before} - flips AS flips_before",
-        "sum(flips) OVER (PARTITION BY file_name) AS flips_in_file",
-        f"flips > 0 OR sum(flips) {before} % 2 = 1 AS entangled",
+    blocks = sums.toArrow().to_pandas().sort_values(["file_name", "block_start"])
+    files = blocks.groupby("file_name")
+    flips_before = files.flips.cumsum() - blocks.flips
+    return blocks.assign(
+        lines_before=files.lines.cumsum() - blocks.lines,
+        flips_before=flips_before,
+        flips_in_file=files.flips.transform("sum"),
+        entangled=(blocks.flips > 0) | (flips_before % 2 == 1),
     )
 
 
+def _none_of(column: str, values: Iterable[int]) -> str:
+    listed = ", ".join(f"{value}L" for value in values)
+    return f"{column} NOT IN ({listed})" if listed else "true"
+
+
 def _rejoined(lines: DataFrame) -> DataFrame:
     """The records that these lines make up, each under the number of its first line.
 
