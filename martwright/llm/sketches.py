@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -35,16 +35,23 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key, the ``count`` of values, and the least value with each named share up to it."""
-    whole = Window.partitionBy(*keys)
-    running = merge(sketches, keys).withColumns(
-        {"through": F.sum("count").over(whole.orderBy("bucket")), "all": F.sum("count").over(whole)}
-    )
-    bucket = F.col("bucket")
-    middle = F.when(bucket > _ZERO_BUCKET, _GROWTH**bucket * 2 / (_GROWTH + 1)).otherwise(0.0)
-    return running.groupBy(*keys).agg(
-        F.sum("count").alias("count"),
-        *(
-            F.min(F.when(F.col("through") >= share * F.col("all"), middle)).alias(name)
-            for name, share in shares.items()
-        ),
+    gathered = (
+        merge(sketches, keys)
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("bucket", "count"))), F.sum("count"))
+        .toDF(*keys, "buckets", "count")
     )
+
+    def quantile(share: float) -> Column:
+        def advance(walk: Column, entry: Column) -> Column:
+            moved = entry.withField("count", walk["count"] + entry["count"])
+            return F.when(walk["count"] < share * F.col("count"), moved).otherwise(walk)
+
+        later = F.slice("buckets", 2, F.size("buckets"))
+        return F.aggregate(later, F.get("buckets", 0), advance, lambda end: _middle(end["bucket"]))
+
+    return gathered.select(*keys, "count", *(quantile(s).alias(name) for name, s in shares.items()))
+
+
+def _middle(bucket: Column) -> Column:
+    return F.when(bucket > _ZERO_BUCKET, _GROWTH**bucket * 2 / (_GROWTH + 1)).otherwise(0.0)
