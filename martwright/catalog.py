@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -45,5 +45,5 @@ def jobs_of(module_name: str) -> dict[str, Job]:
     }
 
 
-def all_jobs() -> dict[str, Job]:
-    return {name: job for module in JOB_MODULES for name, job in jobs_of(module).items()}
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
+    return {name: job for module in modules for name, job in jobs_of(module).items()}

@@ -15,14 +15,14 @@ from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import open_layers, register_warehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command; ``arguments`` default to those of the process."""
+def main(arguments: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
+    """Carry out one command on the jobs of ``modules``; by default, that of the process."""
     parser = _parser()
     request = parser.parse_args(arguments)
     if request.command == "list":
-        _list_jobs()
+        _list_jobs(modules)
     elif request.command == "run":
-        _run_job(request, parser)
+        _run_job(request, parser, modules)
     elif request.command == "sql":
         spark = _session(request)
         register_warehouse(spark, request.target)
@@ -59,17 +59,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs() -> None:
+def _list_jobs(modules: Sequence[str]) -> None:
     lines = []
-    for module in JOB_MODULES:
+    for module in modules:
         lines.append(module)
         for name, job in jobs_of(module).items():
             lines.append(f"  {name:<30}{inspect.getdoc(job).splitlines()[0]}")
     print("\n".join(lines))
 
 
-def _run_job(request: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
-    job = all_jobs().get(request.job)
+def _run_job(
+    request: argparse.Namespace, parser: argparse.ArgumentParser, modules: Sequence[str]
+) -> None:
+    job = all_jobs(modules).get(request.job)
     if job is None:
         parser.error(f"there is no job named {request.job}; see 'martwright list'")
     options = {name: _typed(value) for name, value in request.option}

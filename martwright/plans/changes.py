@@ -46,7 +46,7 @@ def insert_absent_orders(
 ) -> DataFrame:
     """Add the first arrival of each order that the stored table lacks. Stored rows never change."""
     # The feed's first column is its arrival number, so an order's least row came first.
-    feed = read_staged(spark, changes or source, ORDER_UPDATES)
+    feed = edits.read_changes(spark, changes or source, ORDER_UPDATES)
     if loaded := edits.loaded_layer(spark, source, target):
         with loaded.transaction() as raw:
             arrivals = least_per_key(feed, ORDERS.key).select(*ORDERS.columns)
@@ -71,7 +71,7 @@ def upsert_orders(
     spark: SparkSession, source: str, target: str | None = None, *, changes: str | None = None
 ) -> DataFrame:
     """Bring each stored order up to its latest image, and say what this run did to it."""
-    feed = read_staged(spark, changes or source, ORDER_UPDATES)
+    feed = edits.read_changes(spark, changes or source, ORDER_UPDATES)
     if loaded := edits.loaded_layer(spark, source, target):
         with loaded.transaction() as raw:
             applied = raw.replace(_LAST_MERGED, edits.merge_orders(raw, feed))

@@ -31,6 +31,7 @@ from martwright.schema import (
 )
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
+from martwright.sources.staging import is_staged, read_staged
 from martwright.sources.store import PART, Snapshot, Store, Transaction, open_layer
 
 DELETE_OUTCOMES = "delete_outcomes"
@@ -42,6 +43,15 @@ def loaded_layer(spark: SparkSession, source: str, target: str | None) -> Store
     return raw if ORDERS.name in raw.snapshot() else None
 
 
+def read_changes(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The change feed or the delete requests, which a warehouse itself never holds."""
+    if not is_staged(spark, folder, table):
+        raise FileNotFoundError(
+            f"{folder} holds no {table.staging_name}; name their folder in the option 'changes'"
+        )
+    return read_staged(spark, folder, table)
+
+
 def insert_rows(raw: Transaction, delivered: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """Add staged rows to any of the tables by the rules of a load. Stored rows always win.
 

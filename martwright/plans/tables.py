@@ -18,7 +18,6 @@ from martwright.schema import (
     Table,
 )
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.staging import read_staged
 from martwright.sources.store import open_layer
 
 
@@ -55,7 +54,7 @@ def delete_with_references(
     deleted. Either way runs add up. ``changes`` names the folder with the requests if that is not
     the source. Returns what happened to each affected row.
     """
-    requests = read_staged(spark, changes or source, DELETE_REQUESTS).drop("request_id")
+    requests = edits.read_changes(spark, changes or source, DELETE_REQUESTS).drop("request_id")
     if loaded := edits.loaded_layer(spark, source, target):
         with loaded.transaction() as raw:
             return edits.delete_rows(raw, requests)
