@@ -113,18 +113,22 @@ def _findings(members: DataFrame, min_shared: int, ordinary_size: int) -> DataFr
         )
     )
 
-    frequent = items.where(F.col("baskets") >= min_shared)
+    frequent = items.where(items.baskets >= min_shared).selectExpr("item", "size(mask) AS in_bulk")
     ordinary = lookup(members.where("bulk IS NULL"), frequent, "item", "inner")
-    in_bulk = F.size(F.array_intersect("a.mask", "b.mask"))
-    findings = [
-        items.selectExpr("item AS a", "item AS b", "0L AS for_a"),
-        _shared_baskets(ordinary, F.struct("item", "mask"), ordinary_size)
-        .where((in_bulk < min_shared) & (in_bulk + F.col("shared") >= min_shared))
-        .selectExpr("a.item AS a", "b.item AS b", "1L AS for_a", "1L AS for_b"),
-    ]
+    pairs = _shared_baskets(ordinary, F.struct("in_bulk", "item"), ordinary_size).selectExpr(
+        "a.item AS a", "b.item AS b", "shared", "a.in_bulk > 0 AS both_in_bulk"
+    )
+    direct = pairs.where(f"NOT both_in_bulk AND shared >= {min_shared}").select("a", "b")
+    findings = [items.selectExpr("item AS a", "item AS b", "0L AS for_a")]
     if has_bulk:
-        findings.append(links_by_masks(items, min_shared).withColumnRenamed("partners", "for_a"))
-    return union_all(findings)
+        masks = materialize(items.where("size(mask) > 0").select("item", "mask"))
+        # The shorter mask is a's. It is joined first, so that a best seller's is never shuffled.
+        masked = lookup(pairs.where("both_in_bulk"), masks.toDF("a", "of_a"), "a")
+        masked = lookup(masked, masks.toDF("b", "of_b"), "b")
+        lacking = min_shared - F.size(F.array_intersect("of_a", "of_b"))
+        direct = direct.union(masked.where(lacking.between(1, F.col("shared"))).select("a", "b"))
+        findings.append(links_by_masks(masks, min_shared).withColumnRenamed("partners", "for_a"))
+    return union_all([*findings, direct.selectExpr("*", "1L AS for_a", "1L AS for_b")])
 
 
 def _partners(findings: DataFrame) -> DataFrame:
