@@ -74,13 +74,15 @@ def _run_job(
     job = all_jobs(modules).get(request.job)
     if job is None:
         parser.error(f"there is no job named {request.job}; see 'martwright list'")
-    options = {name: _typed(value) for name, value in request.option}
+    signature = inspect.signature(job)
+    texts = [name for name, each in signature.parameters.items() if isinstance(each.default, str)]
+    options = {name: value if name in texts else _typed(value) for name, value in request.option}
     if request.target:
         options["target"] = request.target
     if request.file:
         options["files"] = dict(request.file)
     try:
-        inspect.signature(job).bind(None, request.source, **options)
+        signature.bind(None, request.source, **options)
     except TypeError as mismatch:
         parser.error(f"{request.job} {mismatch}")
     with scratch_scope():

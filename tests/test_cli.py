@@ -31,6 +31,17 @@ def test_options_target_and_output_reach_the_job(spark, six_orders, tmp_path, ta
     assert len(open_layer(spark, target, "analytics").snapshot().tables) == 12
 
 
+def test_text_options_stay_text_and_files_are_gathered(spark, monkeypatch):
+    def job(spark, source, *, amounts="reported", files=None):
+        received.update(files, amounts=amounts)
+        return spark.range(0)
+
+    received = {}
+    monkeypatch.setattr("martwright.cli.all_jobs", lambda _: {"job": job})
+    main(["run", "job", "x", "--option", "amounts=true", "--file", "orders=/in/Sales.csv"])
+    assert received == {"amounts": "true", "orders": "/in/Sales.csv"}
+
+
 def test_the_warehouse_answers_sql(spark, six_orders, target, capsys):
     main(["run", "load_raw_layer", six_orders, "--target", target])
     main(["run", "monthly_metrics", f"{target}/raw", "--target", target])
