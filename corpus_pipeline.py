@@ -28,12 +28,12 @@ CURRICULUM_PHASES = 4
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, after training it on the delivery's ``labels``.
+    """Drop what the classifier rejects, after training it on the delivery's labelled documents.
 
     Only the text decides, so repeated rows share their fate. Null and empty texts are scored by the
     bias, and without any usable label everything stays.
     """
-    model = jobs.fit_quality(docs, jobs.read_table(spark, sf_dir, "labels"))
+    model = jobs.fit_quality(*(jobs.read_table(spark, sf_dir, t) for t in ("documents", "labels")))
     return keep_quality(docs, model, jobs.QUALITY_THRESHOLD)
 
 
