@@ -27,6 +27,7 @@ from martwright.functions.csv_fields import (
     record_fields,
     typed_fields,
 )
+from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
 from martwright.schema import Field
 from martwright.sources.scratch import materialize
@@ -35,7 +36,7 @@ from martwright.sources.scratch import materialize
 _BROADCAST_BLOCKS = 1_000_000
 # The faults that count in a header too. Its names need not fit the columns' types.
 _STRUCTURAL = f"reason IN ('{MISQUOTED}', 'wrong_field_count')"
-_FAULT = ("file_name", "line_no", "reason", "record_text")
+_FAULT = ("file_name", "line_no", "reason", "text AS record_text")
 
 
 class ParsedFiles(NamedTuple):
@@ -66,31 +67,12 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def parse_csv_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> ParsedFiles:
     """Judge every record. A header is a fault only if it is misquoted or has the wrong length.
 
-    Every line is first parsed where it is read, as a record of its own. Only the blocks that turn
-    out to hold part of a longer record are read again and shuffled.
+    Every line is first parsed where it is read, as a record of its own. Only lines that fail are
+    shuffled, to be joined into longer records. In the rare case that a line inside such a record
+    looks sound by itself, the files are parsed again and the blocks around those records shuffled.
     """
-    lines, columns = _lines(spark, path), ["file_name", *(field.name for field in fields)]
-    parsed = materialize(_judged(lines, fields))
-    blocks = _blocks(parsed)
-    plain, entangled = blocks[~blocks.entangled], blocks[blocks.entangled]
-
-    def placed(df: DataFrame, chosen: pd.DataFrame) -> DataFrame:
-        known = ["block", "first_position", "lines_before", "flips_before", "flips_in_file"]
-        summary = spark.createDataFrame(pa.table({name: chosen[name].values for name in known}))
-        is_small = len(chosen) <= _BROADCAST_BLOCKS
-        return df.join(F.broadcast(summary) if is_small else summary, "block")
-
-    headers = plain.first_position[plain.block_start == 0]
-    is_record = f"{_none_of('block', entangled.block)} AND {_none_of('position', headers)}"
-    rows = parsed.where(f"reason IS NULL AND {is_record}").selectExpr(*columns)
-    line_no = F.expr("lines_before + position - first_position + 1")
-    records = placed(parsed, plain).withColumn("line_no", line_no).selectExpr(*_FAULT)
-    if len(entangled):
-        rejoined = materialize(_judged(_rejoined(placed(lines, entangled)), fields))
-        rows = rows.union(rejoined.where("reason IS NULL AND line_no > 1").selectExpr(*columns))
-        records = records.union(rejoined.selectExpr(*_FAULT))
-    faults = records.where(f"reason IS NOT NULL AND (line_no > 1 OR {_STRUCTURAL})")
-    return ParsedFiles(rows, faults, entangled.empty and not plain.faulty.any())
+    lines = _lines(spark, path)
+    return _parse(lines, fields, whole_blocks=False) or _parse(lines, fields, whole_blocks=True)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -106,6 +88,33 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def _parse(lines: DataFrame, fields: Sequence[Field], whole_blocks: bool) -> ParsedFiles | None:
+    """None if the lines that fail are not enough to complete the records of several lines."""
+    doubted = "true" if whole_blocks else "reason IS NOT NULL"
+    # All later steps read this table, as another scan might cut the files into other blocks.
+    parsed = materialize(_judged(lines, fields, keep_text=doubted))
+    blocks = _blocks(parsed)
+    known = ["block", "first_position", "lines_before", "flips_before", "flips_in_file"]
+    summary = lines.sparkSession.createDataFrame(pa.table({n: blocks[n].values for n in known}))
+    numbered = parsed.join(
+        F.broadcast(summary) if len(blocks) <= _BROADCAST_BLOCKS else summary, "block"
+    ).withColumn("line_no", F.expr("lines_before + position - first_position + 1"))
+
+    suspect = f"({_one_of('block', blocks.block[blocks.entangled])} AND {doubted})"
+    is_header = _one_of("position", blocks.first_position[blocks.block_start == 0])
+    columns = ["file_name", *(f"value_{n} AS `{field.name}`" for n, field in enumerate(fields))]
+    rows = parsed.where(f"reason IS NULL AND NOT ({suspect} OR {is_header})").selectExpr(*columns)
+    records = numbered.where(f"NOT {suspect}").selectExpr(*_FAULT)
+    if blocks.entangled.any():
+        rejoined = materialize(_judged(_rejoined(numbered.where(suspect)), fields))
+        if not rejoined.where("incomplete").isEmpty():
+            return None
+        rows = rows.union(rejoined.where("reason IS NULL AND line_no > 1").selectExpr(*columns))
+        records = records.union(rejoined.selectExpr(*_FAULT))
+    faults = records.where(f"reason IS NOT NULL AND (line_no > 1 OR {_STRUCTURAL})")
+    return ParsedFiles(rows, faults, not blocks.faulty.any())
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line with its place. One with an odd number of quotes ``flips`` the quoting."""
     return spark.read.text(path, lineSep="\n").selectExpr(
@@ -118,15 +127,18 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _judged(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace ``text`` by the typed fields, with ``reason`` and ``record_text`` if it is bad."""
+def _judged(
+    records: DataFrame, fields: Sequence[Field], keep_text: str = "reason IS NOT NULL"
+) -> DataFrame:
+    """Add the typed fields of each ``text``, from ``value_0`` on, and its ``reason`` if bad."""
+    values = {f"value_{n}": value for n, value in enumerate(typed_fields(fields, EXPORT_NOTATION))}
     return (
-        records.withColumn("text", _without_return("text"))
-        .withColumn("fields", record_fields("text", bare_breaks=False))
-        .select("*", *typed_fields(fields, EXPORT_NOTATION))
-        .withColumn("reason", first_misfit(fields, [F.col(field.name) for field in fields]))
-        .withColumn("record_text", F.when(F.isnotnull("reason"), F.col("text")))
-        .drop("text", "fields")
+        records.withColumn("fields", _without_return("text"))
+        .withColumn("fields", record_fields("fields", bare_breaks=False))
+        .withColumns(values)
+        .withColumn("reason", first_misfit(fields, list(map(F.col, values))))
+        .withColumn("text", F.expr(f"if({keep_text}, text, NULL)"))
+        .drop("fields")
     )
 
 
@@ -154,9 +166,9 @@ def _blocks(lines: DataFrame) -> pd.DataFrame:
     )
 
 
-def _none_of(column: str, values: Iterable[int]) -> str:
+def _one_of(column: str, values: Iterable[int]) -> str:
     listed = ", ".join(f"{value}L" for value in values)
-    return f"{column} NOT IN ({listed})" if listed else "true"
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
@@ -167,7 +179,6 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("block").orderBy("position")
     flipped = F.col("flips_before") + F.sum("flips").over(in_block)
-    line_no = F.col("lines_before") + F.row_number().over(in_block)
     # With the quotes that it lacks at either end, each line can be judged alone.
     closed = F.concat(
         F.expr("""repeat('"', int((flipped - flips) % 2))"""),
@@ -177,7 +188,7 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     never_closed = F.expr("flipped % 2 = 1 AND flipped = flips_in_file")
     stray = ~is_well_quoted(closed, bare_breaks=False) | never_closed
     counted = materialize(
-        lines.withColumns({"flipped": flipped, "line_no": line_no}).select(
+        lines.withColumn("flipped", flipped).select(
             "file_name",
             "line_no",
             "text",
@@ -192,9 +203,13 @@ def _rejoined(lines: DataFrame) -> DataFrame:
         lookup(fragments, ends, "file_name")
         .where("last_line IS NULL OR line_no <= last_line")
         .groupBy("file_name", "record")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("text"))
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(in_order, "\n").alias("text"),
+            F.expr("max(line_no) - min(line_no) >= count(*) AS incomplete"),
+        )
     )
-    return counted.where("record IS NULL").drop("stray").unionByName(joined)
+    return union_all([counted.where("record IS NULL").drop("stray"), joined])
 
 
 def _without_return(line: str) -> Column:

@@ -134,8 +134,9 @@ def test_one_bad_record_fails_with_its_file_and_line(spark, tmp_path, kind):
         concurrently(spark, check, range(len(cases)))
 
 
-def test_only_blocks_with_part_of_a_long_record_are_shuffled(spark, tmp_path, monkeypatch):
-    rows = [(f"k{n}", "two\nlines" if n == 5000 else "one line") for n in range(10_000)]
+@pytest.mark.parametrize(("text", "most"), [("two\nlines", 2), ("holds\na,record\nitself", 600)])
+def test_only_lines_around_a_long_record_are_shuffled(spark, tmp_path, monkeypatch, text, most):
+    rows = [(f"k{n}", text if n == 5000 else "one line") for n in range(10_000)]
     file = tmp_path / "names.csv"
     file.write_text("\n".join(map(csv_record, [("a", "b"), *rows])))
     shuffled, rejoin = [], csv_files._rejoined
@@ -147,7 +148,7 @@ def test_only_blocks_with_part_of_a_long_record_are_shuffled(spark, tmp_path, mo
     monkeypatch.setattr(csv_files, "_rejoined", counting)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
         assert_rows(read_typed_csv(spark, str(file), CATEGORIES.struct), rows)
-    assert 0 < sum(shuffled) < 600
+    assert 0 < sum(shuffled) <= most
 
 
 def deliver(folder, files):
