@@ -25,8 +25,8 @@ from martwright.llm.rows import unpack_row, whole_row
 from martwright.llm.texts import decode
 
 ID_TYPE = np.dtype("<u4")
-# A worker remembers the ids of about this many words at most, in some 80 MB.
-CACHED_WORDS = 2**21
+# How much a worker remembers of words and their ids: some two million ordinary words.
+CACHE_BYTES = 80 * 2**20
 _BYTES_AT_ONCE = 2**23
 _WORDS_AT_ONCE = 256
 
@@ -119,9 +119,9 @@ class Encoder:
                 waiting, size = [], 0
 
     def _by_words(self, texts: list[bytes]) -> pa.Array:
-        if len(self._words) > CACHED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            older = slice(CACHED_WORDS // 2)
+            older = slice(len(self._words) // 2)
             self._words, self._ids = self._words[older], self._ids[older]
         data, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
         starts, known = _word_starts(data, edges), len(self._words)

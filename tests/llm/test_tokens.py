@@ -32,7 +32,7 @@ def awkward_texts(count):
 
 @pytest.mark.parametrize("name", [BYTES, "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 2000)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 80_000)
     monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 3000)
     encoder = Encoder(Path(tokenizer_path(name)).read_text(), 7)
     assert encoder.by_word
@@ -41,6 +41,16 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
         assert list(encoded) == list(map(as_bytes, plain_ids(name, texts, 7)))
 
 
+def test_texts_without_spaces_cannot_swell_the_cache(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 50_000)
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 3000)
+    encoder = Encoder(Path(tokenizer_path(BYTES)).read_text(), 7)
+    texts = [chr(0x4E00 + n) * 1000 for n in range(100)]
+    encoded = encoder(pa.array(texts, pa.binary()))
+    assert list(encoded) == list(map(as_bytes, plain_ids(BYTES, texts, 7)))
+    assert encoder._words.nbytes + encoder._ids.nbytes < 100_000
+
+
 @pytest.mark.parametrize("change", [{"use_regex": False}, {"add_prefix_space": True}], ids=str)
 def test_other_tokenizers_get_whole_texts(change):
     definition = json.loads(Path(tokenizer_path(BYTES)).read_text())
