@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.rows import uniform
-from martwright.llm.texts import TextFunction, decode, map_texts_with
+from martwright.llm.texts import TextFunction, decode, map_texts_with, text_bytes
 
 UNDETERMINED = "und"
 # Prototypes go to every task. More labels than this cannot be languages.
@@ -62,7 +62,7 @@ def learn_prototypes(
         raise ValueError("dimensions must be a multiple of 64, and at least 256")
     labelled = docs.select(
         F.col(lang).cast("string").alias("lang"),
-        F.col(text).cast("binary").alias("text"),
+        text_bytes(text).alias("text"),
         uniform(doc_id, text).alias("draw"),
     ).where("lang IS NOT NULL")
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)

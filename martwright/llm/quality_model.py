@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from martwright.llm.rows import uniform
-from martwright.llm.texts import map_texts
+from martwright.llm.texts import map_texts, text_bytes
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize, scratch_scope
 
@@ -111,7 +111,7 @@ def train_quality_model(
     zero. The result does not depend on how the inputs are partitioned.
     """
     examples, count = _examples(
-        docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")),
+        docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("text")),
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")),
         max_examples,
     )

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[bytes], object]
 
 
@@ -29,7 +32,20 @@ def map_texts_with(prepare: Callable[[], TextFunction], returns: str, text: str)
         for batch in batches:
             yield pa.array([function(value.as_py() or b"") for value in batch], arrow_type)
 
-    return each_text(F.col(text).cast("binary"))
+    return each_text(text_bytes(text))
+
+
+def text_bytes(text: str) -> Column:
+    """A text as the input of a Python step.
+
+    Spark's default batches suit short rows. With documents, they and their copies on both sides
+    take hundreds of megabytes per task outside the heap, so a session that has not chosen a size of
+    batch is given ``BATCH_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return F.col(text).cast("binary")
 
 
 def decode(data: bytes) -> str:

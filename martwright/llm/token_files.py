@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from martwright.llm.texts import text_bytes
 from martwright.llm.tokens import ID_TYPE, text_encoder
 from martwright.sources.folders import Folder
 
@@ -81,7 +82,7 @@ def write_token_files(
                 writer.write(table)
         yield pa.record_batch({"name": [name], "documents": [len(table)], "tokens": [sum(lengths)]})
 
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
+    texts = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("text"))
     order = ["id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write_part, "name string, documents long, tokens long")

@@ -16,18 +16,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martwright.llm.rows import unpack_row, whole_row
-from martwright.llm.texts import decode
+from martwright.llm.texts import decode, text_bytes
 
 ID_TYPE = np.dtype("<u4")
-# How much a worker remembers of words and their ids: some two million ordinary words.
-CACHE_BYTES = 80 * 2**20
-_BYTES_AT_ONCE = 2**23
+# How much a worker remembers of words and their ids: over a million ordinary words.
+CACHE_BYTES = 48 * 2**20
+_BYTES_AT_ONCE = 2**22
 _WORDS_AT_ONCE = 256
 
 # The split pattern of word-end BPE vocabularies. None of its matches holds white space.
@@ -80,7 +81,7 @@ def split_into_pieces(
         pieces = ([ids[at : at + width] for at in range(0, len(ids), width)] for ids in encoded)
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    listed = F.posexplode_outer(cut(F.col(text).cast("binary")))
+    listed = F.posexplode_outer(cut(text_bytes(text)))
     exploded = docs.select(whole_row(), listed.alias("piece", "ids"))
     measures = {
         "start": F.col("piece").cast("long") * capacity,
@@ -119,21 +120,31 @@ class Encoder:
                 waiting, size = [], 0
 
     def _by_words(self, texts: list[bytes]) -> pa.Array:
+        data, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        starts = _word_starts(data, edges)
+        coded = _slices(data, starts).dictionary_encode()
+        _, offsets, ids = self._recall(coded.dictionary).take(coded.indices).buffers()
+        return _slices(ids, np.frombuffer(offsets, np.int64)[starts.searchsorted(edges)])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not met before are encoded and remembered."""
         while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
             older = slice(len(self._words) // 2)
             self._words, self._ids = self._words[older], self._ids[older]
-        data, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        starts, known = _word_starts(data, edges), len(self._words)
-        coded = pa.concat_arrays([self._words, _slices(data, starts)]).dictionary_encode()
-        self._words = coded.dictionary
+        # Probing with the remembered words needs a hash table of only the few given ones.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         learned = (
-            self._whole(self._words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
-            for first in range(known, len(self._words), _WORDS_AT_ONCE)
+            self._whole(new[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
+            for first in range(0, len(new), _WORDS_AT_ONCE)
         )
         self._ids = pa.concat_arrays([self._ids, *learned])
-        _, offsets, ids = self._ids.take(coded.indices[known:]).buffers()
-        return _slices(ids, np.frombuffer(offsets, np.int64)[starts.searchsorted(edges)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
 
     def _whole(self, texts: Sequence[bytes]) -> pa.Array:
         strings = list(map(decode, texts))
