@@ -33,7 +33,10 @@ def plan_sequences(
 ) -> list[Run]:
     """Runs of sequences with exactly one place for each piece in the histogram."""
     large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}
-    stock = round_up(large, groups)
+    # The finest grouping that leaves few enough sizes. A dominant length uses up only one of them.
+    cardinalities = range(1, sum(large.values()) + 2)
+    finest = bisect_left(cardinalities, True, key=lambda n: len(round_up(large, n)) <= groups)
+    stock = round_up(large, cardinalities[finest])
     sizes = np.array(sorted(stock, reverse=True), np.int64)
     demand = np.array([sum(count for _, count in stock[size]) for size in sizes], float)
     runs = []
@@ -48,21 +51,19 @@ def plan_sequences(
     return _best_fit(runs, left, capacity)
 
 
-def round_up(histogram: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
-    """Cut the pieces, longest first, into groups of equal cardinality.
+def round_up(histogram: Mapping[int, int], cardinality: int) -> dict[int, deque[tuple[int, int]]]:
+    """Cut the pieces, longest first, into groups of equal ``cardinality``.
 
     Returns the (length, count) that each rounded size stands for. The size is a group's greatest
     length, and groups with the same one are merged.
     """
-    cardinality = -(-sum(histogram.values()) // groups)
     stock, size, room = {}, 0, 0
     for length, count in sorted(histogram.items(), reverse=True):
-        while count:
-            if not room:
-                size, room = length, cardinality
-            taken = min(count, room)
-            stock.setdefault(size, deque()).append((length, taken))
-            count, room = count - taken, room - taken
+        if room:
+            stock[size].append((length, min(count, room)))
+        if count > room:
+            size, stock[length] = length, deque([(length, count - room)])
+        room = (room - count) % cardinality
     return stock
 
 

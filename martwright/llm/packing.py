@@ -32,8 +32,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Lengths above ``small_share`` of the capacity are rounded up within ``groups`` groups of equal
-    cardinality and packed by the configuration program. The others fill the gaps by best fit.
+    Lengths above ``small_share`` of the capacity are rounded up within groups of equal cardinality,
+    to at most ``groups`` sizes, and packed by the configuration program. The others fill the gaps
+    by best fit.
 
     ``order`` breaks ties between equal lengths, nulls first. To keep a curriculum, ask for a few
     ``phases``: that many equal stretches of the order are packed apart, and numbered in turn.

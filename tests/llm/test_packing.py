@@ -50,11 +50,11 @@ def planned(histogram, capacity, groups=512):
 
 
 def test_groups_have_equal_cardinality_and_round_up():
-    stock = round_up({9: 1, 8: 3, 7: 1, 5: 7, 4: 1, 3: 2}, groups=5)
+    stock = round_up({9: 1, 8: 3, 7: 1, 5: 7, 4: 1, 3: 2}, cardinality=3)
     assert {size: list(lengths) for size, lengths in stock.items()} == {
         9: [(9, 1), (8, 2)],
         8: [(8, 1), (7, 1), (5, 1)],
-        5: [(5, 3), (5, 3)],
+        5: [(5, 6)],
         4: [(4, 1), (3, 2)],
     }
 
@@ -132,11 +132,13 @@ def test_odd_rows_come_back_from_their_sequences(spark):
 def test_phases_keep_their_order_when_one_length_dominates(spark, slices):
     pieces = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 30, id % 97 + 1) AS length")
     rows = pack_pieces(pieces, 100, ["id"], phases=3).collect()
-    # Each phase may end in a sequence that is not full.
-    assert count_sequences(rows, 100) <= best_fit_decreasing([row.length for row in rows], 100) + 3
-    first, middle, last = (
-        [row.sequence_id for row in rows if low < row.id < low + 900] for low in (0, 1050, 2100)
-    )
+    phases, before, total = ([], [], []), 0, sum(row.length for row in rows)
+    for row in sorted(rows):
+        phases[before // (total // 3 + 1)].append(row)
+        before += row.length
+    plain = sum(best_fit_decreasing([row.length for row in phase], 100) for phase in phases)
+    assert count_sequences(rows, 100) <= plain
+    first, middle, last = ([row.sequence_id for row in phase] for phase in phases)
     assert max(first) < min(middle) and max(middle) < min(last)
 
 
