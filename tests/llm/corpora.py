@@ -28,8 +28,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "12 34 !!",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße é",
-    "no break wide\x1cseparator \x85 next\x00null",
+    "ÉCOLE école İstanbul ΟΔΟΣ straße e\u0301",
+    "no\u00a0break\u2003wide\x1cseparator \x85 next\x00null",
     "  leading and trailing  \n\n  it's  ^ ^^ <|endoftext|> \n x",
     "😀 字字字 😀 字字字 😀 字字字",
     "line one\nline one\n \n \nline one\r\nline one",

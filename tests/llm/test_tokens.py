@@ -19,7 +19,7 @@ from tests.support import assert_rows
 
 BYTES = "byte_bpe_50k.json"
 FRAGMENTS = [
-    *"    \n\n\t\r\x0b\x1c\x85  　᠎​́",
+    *"    \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u180e\u200b\u0301",
     *"aZé9Σİ字😀.,^'_",
     *["'s", "'ll", "word", " ^", "<|endoftext|>", "12"],
 ]
