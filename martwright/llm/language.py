@@ -4,6 +4,9 @@ Every letter has a fixed random vector of +1 and -1. A trigram's vector is the p
 letters' vectors, each rotated according to its place. A text's profile is the sum over its
 trigrams, and a language's prototype the sum of its texts' profiles at unit length. Vectors are kept
 as bits, which turns the product into an exclusive or.
+
+A trigram weighs one plus the logarithm of its count. By plain counts, a slogan or a menu entry that
+a page repeats a few hundred times would outweigh all of its prose.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ MAX_LANGUAGES = 2000
 _SPACE = ord(" ")
 _LETTER_BITS = 21
 _TRIGRAMS_AT_ONCE = 64
+# Weights are rounded to sixteenths, so that their sums are exact in any order.
+_WEIGHT_STEPS = 16
 _TASKS_PER_LANGUAGE = 4
 
 
@@ -44,6 +49,14 @@ class Prototypes(NamedTuple):
     varieties: np.ndarray
 
 
+class _Profile(NamedTuple):
+    """The weighted sum of a text's trigram vectors, their number, and their total weight."""
+
+    vector: np.ndarray
+    trigrams: int
+    weight: float
+
+
 def learn_prototypes(
     docs: DataFrame,
     dimensions: int = 2048,
@@ -72,11 +85,11 @@ def learn_prototypes(
     sample = labelled.where(F.col("draw") * sizes[F.col("lang")] < texts_per_language)
 
     def bundle(texts: pa.Table) -> pa.Table:
-        # The last entry counts the trigrams, at the same scale as their profiles.
+        # The last entry is the trigrams' weight, at the same scale as their profiles.
         profiler, total = _Profiler(dimensions), np.zeros(dimensions + 1)
-        for profile, trigrams in map(profiler.profile, sorted(texts["text"].to_pylist())):
+        for profile, trigrams, weight in map(profiler.profile, sorted(texts["text"].to_pylist())):
             if trigrams:
-                total += np.append(profile, trigrams) / np.linalg.norm(profile)
+                total += np.append(profile, weight) / np.linalg.norm(profile)
         return pa.table({"lang": texts["lang"][:1], "part": texts["part"][:1], "total": [total]})
 
     bundles = (
@@ -110,7 +123,7 @@ def keep_languages(
     docs: DataFrame,
     prototypes: Prototypes,
     wanted: Collection[str] | None = None,
-    min_fit: float = 0.5,
+    min_fit: float = 0.6,
     text: str = "text",
 ) -> DataFrame:
     """Keep, unchanged, the rows in a ``wanted`` language: by default, any that was learned.
@@ -139,7 +152,7 @@ def _nearest(prototypes: Prototypes, text: str) -> Column:
         profiler = _Profiler(vectors.shape[1])
 
         def nearest(data: bytes) -> tuple[str, float, float, int]:
-            profile, trigrams = profiler.profile(data)
+            profile, trigrams, _ = profiler.profile(data)
             if not (languages and trigrams):
                 return UNDETERMINED, 0.0, 0.0, trigrams
             cosines = vectors @ profile / np.linalg.norm(profile)
@@ -161,20 +174,20 @@ class _Profiler:
         points = np.arange(sys.maxunicode + 1, dtype="<u4")
         self._letter_or_space = np.where(np.char.isalpha(points.view("<U1")), points, _SPACE)
 
-    def profile(self, data: bytes) -> tuple[np.ndarray, int]:
-        """The sum of the trigrams' vectors, and their number."""
+    def profile(self, data: bytes) -> _Profile:
         trigrams, counts = self._trigrams(data)
         alphabet = np.union1d(trigrams[1], [_SPACE])
         vectors = self._letter_vectors(alphabet)
         bound = 0
         for turns, letters in enumerate(alphabet.searchsorted(trigrams)):
             bound = bound ^ np.roll(vectors, turns, axis=1)[letters]
-        weights, minus = counts.astype(np.float32), np.zeros(self._dimensions)
+        damped = np.rint((1 + np.log(counts)) * _WEIGHT_STEPS) / _WEIGHT_STEPS
+        weights, minus = damped.astype(np.float32), np.zeros(self._dimensions)
         for start in range(0, len(counts), _TRIGRAMS_AT_ONCE):
             part = slice(start, start + _TRIGRAMS_AT_ONCE)
             bits = np.unpackbits(bound[part].view(np.uint8), axis=1)
             minus += weights[part] @ bits.astype(np.float32)
-        return counts.sum() - 2 * minus, counts.sum()
+        return _Profile(damped.sum() - 2 * minus, counts.sum(), damped.sum())
 
     def _trigrams(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The distinct trigrams as three rows of code points, last letter first, and their counts.

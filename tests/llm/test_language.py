@@ -1,5 +1,7 @@
 """Language identification: the profile's definition, and accuracy on held-out texts."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -24,9 +26,11 @@ def test_a_profile_is_the_sum_of_bound_rotated_letters():
         return np.roll(1 - 2 * bits.astype(int), 64 * turns)
 
     plain = " abab é abж "
-    trigrams = zip(plain, plain[1:], plain[2:])
-    expected = sum(vector(a, 2) * vector(b, 1) * vector(c, 0) for a, b, c in trigrams)
-    profile, count = profiler.profile("ABab, 12 E\u0301\nabЖ!".encode())
+    expected = sum(
+        vector(a, 2) * vector(b, 1) * vector(c, 0) * {1: 1, 2: 27 / 16}[times]
+        for (a, b, c), times in Counter(zip(plain, plain[1:], plain[2:])).items()
+    )
+    profile, count, _ = profiler.profile("ABab, 12 E\u0301\nabЖ!".encode())
     assert (profile == expected).all() and count == len(plain) - 2
 
 
@@ -65,6 +69,12 @@ def test_the_whole_text_decides(spark, prototypes):
     assert identify_languages(frame(spark, [(1, text, "aa")]), prototypes).first().lang_pred == "cc"
 
 
+def test_a_repeated_phrase_does_not_outweigh_the_prose(spark, prototypes):
+    docs = frame(spark, [(1, prose(7, 300, "bb") + " tari mone" * 400)])
+    assert identify_languages(docs, prototypes).first().lang_pred == "bb"
+    assert keep_languages(docs, prototypes).count() == 1
+
+
 def test_unknown_and_unwanted_languages_go(spark, prototypes):
     rows = [(0, "rimo"), (1, prose(-1), "bb"), (2, prose(-2, 30, "bb"))]
     rows += [(3, "αβγ δεζ ηθι κλμ"), (4, "42"), (5, None)]
