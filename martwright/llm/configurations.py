@@ -8,8 +8,8 @@ the work nor the plan grows with the number of pieces.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections import Counter, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -36,13 +36,13 @@ def plan_sequences(
     # The finest grouping that leaves few enough sizes. A dominant length uses up only one of them.
     cardinalities = range(1, sum(large.values()) + 2)
     finest = bisect_left(cardinalities, True, key=lambda n: len(round_up(large, n)) <= groups)
-    stock = round_up(large, cardinalities[finest])
-    sizes = np.array(sorted(stock, reverse=True), np.int64)
-    demand = np.array([sum(count for _, count in stock[size]) for size in sizes], float)
-    runs = []
-    for configuration, count in zip(*solve_configurations(sizes, demand, capacity)):
-        places = [stock[size] for size in sizes.repeat(configuration)]
-        runs += _substitute(places, int(count + 1e-6), capacity)
+    rounded = round_up(large, cardinalities[finest])
+    sizes, demand = np.fromiter(rounded, np.int64), np.fromiter(rounded.values(), float)
+    layouts = [
+        (sizes.repeat(configuration).tolist(), int(count + 1e-6))
+        for configuration, count in zip(*solve_configurations(sizes, demand, capacity))
+    ]
+    runs = _substitute(layouts, large, capacity)
     # The small pieces remain, and the few large ones that fractions of sequences would have held.
     left = Counter(histogram)
     for run in runs:
@@ -51,20 +51,20 @@ def plan_sequences(
     return _best_fit(runs, left, capacity)
 
 
-def round_up(histogram: Mapping[int, int], cardinality: int) -> dict[int, deque[tuple[int, int]]]:
+def round_up(histogram: Mapping[int, int], cardinality: int) -> dict[int, int]:
     """Cut the pieces, longest first, into groups of equal ``cardinality``.
 
-    Returns the (length, count) that each rounded size stands for. The size is a group's greatest
-    length, and groups with the same one are merged.
+    Returns how many pieces each rounded size stands for, greatest first. The size is a group's
+    greatest length, and groups with the same one are merged.
     """
-    stock, size, room = {}, 0, 0
+    demand, size, room = {}, 0, 0
     for length, count in sorted(histogram.items(), reverse=True):
         if room:
-            stock[size].append((length, min(count, room)))
+            demand[size] += min(count, room)
         if count > room:
-            size, stock[length] = length, deque([(length, count - room)])
+            size, demand[length] = length, count - room
         room = (room - count) % cardinality
-    return stock
+    return demand
 
 
 def solve_configurations(
@@ -141,24 +141,33 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
     return offers
 
 
-def _substitute(places: list[deque], count: int, capacity: int) -> list[Run]:
-    """Fill ``count`` sequences, each place from the stock of its size, with actual lengths."""
-    runs = [Run(capacity, count, ())] if count else []
-    for stock in places:
-        filled = []
-        for run in runs:
-            wanted = run.count
-            while wanted and stock:
-                length, held = stock.popleft()
-                taken = min(held, wanted)
-                if held > taken:
-                    stock.appendleft((length, held - taken))
-                filled.append(Run(run.free - length, taken, (*run.contents, (length, 1))))
-                wanted -= taken
-            if wanted:
-                filled.append(run._replace(count=wanted))
-        runs = filled
-    return [run for run in runs if run.contents]
+def _substitute(
+    layouts: list[tuple[list[int], int]], histogram: Mapping[int, int], capacity: int
+) -> list[Run]:
+    """Put actual lengths into the rounded places of each layout, for its count of sequences.
+
+    A place takes the longest piece left that spares the later places their sizes. So what rounding
+    up has wasted is passed along the sequence, and its last place can still use it.
+    """
+    stock, lengths, finished = dict(histogram), sorted(histogram), []
+    # Layouts that end in a short place come last, as they close their gaps most easily.
+    for places, count in sorted(layouts, key=lambda layout: layout[0][::-1], reverse=True):
+        runs, reserved = [Run(capacity, count, ())], sum(places)
+        for size in places:
+            filled, reserved = [], reserved - size
+            for free, wanted, contents in runs:
+                while wanted and (fitting := bisect_right(lengths, free - reserved)):
+                    length = lengths[fitting - 1]
+                    taken = min(stock[length], wanted)
+                    filled.append(Run(free - length, taken, (*contents, (length, 1))))
+                    stock[length], wanted = stock[length] - taken, wanted - taken
+                    if not stock[length]:
+                        del lengths[fitting - 1]
+                if wanted:
+                    filled.append(Run(free, wanted, contents))
+            runs = filled
+        finished += [run for run in runs if run.contents]
+    return finished
 
 
 def _best_fit(runs: list[Run], histogram: Mapping[int, int], capacity: int) -> list[Run]:

@@ -50,13 +50,9 @@ def planned(histogram, capacity, groups=512):
 
 
 def test_groups_have_equal_cardinality_and_round_up():
-    stock = round_up({9: 1, 8: 3, 7: 1, 5: 7, 4: 1, 3: 2}, cardinality=3)
-    assert {size: list(lengths) for size, lengths in stock.items()} == {
-        9: [(9, 1), (8, 2)],
-        8: [(8, 1), (7, 1), (5, 1)],
-        5: [(5, 6)],
-        4: [(4, 1), (3, 2)],
-    }
+    # The groups are 9 8 8, 8 7 5, twice 5 5 5, and 4 3 3.
+    demand = round_up({9: 1, 8: 3, 7: 1, 5: 7, 4: 1, 3: 2}, cardinality=3)
+    assert list(demand.items()) == [(9, 3), (8, 3), (5, 6), (4, 3)]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -86,6 +82,12 @@ def test_natural_lengths_waste_little(scale):
     assert planned(histogram, 512) <= 1.005 * scale * lengths.sum() / 512
 
 
+def test_room_lost_to_rounding_is_won_back():
+    # One size for every four lengths, as with 512 groups at a capacity of 2,048.
+    lengths = np.random.default_rng(0).lognormal(5, 1, 20_000).astype(int) % 512 + 1
+    assert planned(Counter(lengths.tolist()), 512, groups=128) <= 1.002 * lengths.sum() / 512
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_any_histogram_gets_a_valid_plan(seed):
     draw = random.Random(seed)
