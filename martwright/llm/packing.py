@@ -86,7 +86,7 @@ def _with_phase(sized: DataFrame, phases: int) -> DataFrame:
     if phases == 1:
         return sized.withColumn("phase", F.lit(0))
     numbered, totals = with_prefix_sums(sized, ["order", "serial"], {"before": F.col("length")})
-    span = totals["before"] // phases + 1
+    span = max(totals["before"] - 1, 0) // phases + 1
     return numbered.withColumn("phase", F.expr(f"before div {span}L")).drop("before")
 
 
