@@ -4,6 +4,9 @@ A block of text that holds a notice compresses better when the compressor alread
 So each block around a cue word is compressed with every template as a Zstandard raw dictionary, and
 the templates are ranked by the bytes they save. Compression cannot tell "version 2" from "version
 3", so the winners are then aligned with the text, and their differences in wording decide.
+
+Most cue words stand in ordinary prose. A block that lacks too many words of every template could
+not be confirmed, and is therefore no candidate.
 """
 
 from __future__ import annotations
@@ -71,6 +74,11 @@ class _Template(NamedTuple):
     size: int
     compressor: zstandard.ZstdCompressor
 
+    @property
+    def reach(self) -> int:
+        """How far from a cue to look, so that a notice that the block cuts is aligned whole."""
+        return 2 * len(self.words) + _STRIDE
+
 
 class _Match(NamedTuple):
     template: _Template
@@ -80,6 +88,28 @@ class _Match(NamedTuple):
     edits: list[tuple[str, str]]
 
 
+class _Vocabulary:
+    """The templates' words, from which their similarity to a block is cheaply bounded."""
+
+    def __init__(self, templates: list[_Template]):
+        words = sorted({word for template in templates for word in template.words})
+        self._numbers = {word: number for number, word in enumerate(words)}
+        counts = [[template.words.count(word) for word in words] for template in templates]
+        self._counts = np.array(counts, np.int32).reshape(len(templates), len(words))
+        self._lengths = self._counts.sum(axis=1)
+        self._reaches = np.array([template.reach for template in templates], np.int32)[:, None]
+        self._widest = int(self._reaches.max(initial=0))
+
+    def greatest_similarities(self, words: list[str], at: int) -> np.ndarray:
+        """Per template, the share of its words within reach of a cue. Any other costs an edit."""
+        nearest = [self._widest + 1] * len(self._numbers)
+        start = max(at - self._widest, 0)
+        for offset, word in enumerate(words[start : at + self._widest], start - at):
+            if (number := self._numbers.get(word)) is not None:
+                nearest[number] = min(nearest[number], abs(offset))
+        return (self._counts * (nearest <= self._reaches)).sum(axis=1) / self._lengths
+
+
 class _Scanner:
     def __init__(
         self, templates: list[tuple[str, str]], cues: frozenset, winners: int, similarity: float
@@ -96,6 +126,7 @@ class _Scanner:
             compressor = zstandard.ZstdCompressor(compression_params=settings, dict_data=known)
             first_cue = [word in cues for word in words].index(True)
             self._templates.append(_Template(name, words, first_cue, len(content), compressor))
+        self._vocabulary = _Vocabulary(self._templates)
         self._decisive = DECISIVE_WORDS.union(*(_words(name)[0] for name, _ in templates))
 
     def __call__(self, data: bytes) -> list[tuple]:
@@ -126,14 +157,15 @@ class _Scanner:
 
     def _closest(self, words: list[str], at: int) -> _Match | None:
         """Rank the templates around the cue ``words[at]``, and confirm the winners."""
+        possible = self._vocabulary.greatest_similarities(words, at) >= self._similarity
+        if not possible.any():
+            return None
         savings = [self._saving(template, words, at) for template in self._templates]
-        matches = []
-        for index in sorted(np.argsort(-np.array(savings), kind="stable")[: self._winners]):
+        winners, matches = np.argsort(-np.array(savings), kind="stable")[: self._winners], []
+        for index in sorted(winners[possible[winners]]):
             template = self._templates[index]
-            # A notice that the block's edge cuts through is aligned whole.
-            reach = 2 * len(template.words) + _STRIDE
-            start = max(at - reach, 0)
-            first, last, edits = _align(template.words, words[start : at + reach])
+            start = max(at - template.reach, 0)
+            first, last, edits = _align(template.words, words[start : at + template.reach])
             if first <= last and _similarity(template, edits) >= self._similarity:
                 lead_in = words[max(start + first - 2, 0) : start + first]
                 negations = _NEGATIONS.intersection(lead_in)

@@ -1,11 +1,12 @@
 """License scans on planted notices. The altered notices are made up for the test."""
 
+import random
 import textwrap
 
 import pytest
 
-from martwright.llm import jobs
-from martwright.llm.license_notices import NOTICES
+from martwright.llm import jobs, licenses
+from martwright.llm.license_notices import CUES, NOTICES
 from martwright.llm.licenses import scan_licenses
 from tests.llm.corpora import frame, odd_rows, prose, table_rows, with_clashes
 from tests.support import assert_rows
@@ -57,6 +58,20 @@ def test_all_notices_of_a_long_text_are_placed(spark):
     assert all(finding.saving > 0.3 and finding.similarity == 1 for finding in found)
 
 
+def test_only_blocks_that_could_not_be_confirmed_are_passed_over():
+    scanner, draw = licenses._Scanner(list(NOTICES), CUES, 8, 0.8), random.Random(0)
+    for planted in scanner._templates:
+        damaged = [draw.choices([word, "x", "license"], [8, 1, 1])[0] for word in planted.words]
+        words = [*prose(1, 30).split(), *damaged, *prose(2, 30).split()]
+        at = draw.randrange(len(words))
+        bounds = scanner._vocabulary.greatest_similarities(words, at)
+        for template, bound in zip(scanner._templates, bounds):
+            near = words[max(at - template.reach, 0) : at + template.reach]
+            assert licenses._similarity(template, licenses._align(template.words, near)[2]) <= bound
+    ordinary = "you need a license to drive here".split() * 100
+    assert scanner._vocabulary.greatest_similarities(ordinary, 353).max() < 0.8
+
+
 def test_own_templates_need_a_cue(spark):
     house = [("House", "Shared on the terms of the house.")]
     assert scan(spark, [house[0][1]], templates=house, cues={"terms"})[0][0].license == "House"
