@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from functools import partial
 from hashlib import shake_128
 from typing import NamedTuple
 
@@ -32,9 +34,9 @@ MAX_LANGUAGES = 2000
 _SPACE = ord(" ")
 _LETTER_BITS = 21
 _TRIGRAMS_AT_ONCE = 64
-# Weights are rounded to sixteenths, so that their sums are exact in any order.
+# Weights and unit profiles are rounded to these steps, so that their sums are exact in any order.
 _WEIGHT_STEPS = 16
-_TASKS_PER_LANGUAGE = 4
+_UNIT_STEPS = 2**24
 
 
 class Prototypes(NamedTuple):
@@ -84,29 +86,20 @@ def learn_prototypes(
     sizes = F.create_map(*(F.lit(part) for row in counts for part in row)).cast("map<string,long>")
     sample = labelled.where(F.col("draw") * sizes[F.col("lang")] < texts_per_language)
 
-    def bundle(texts: pa.Table) -> pa.Table:
-        # The last entry is the trigrams' weight, at the same scale as their profiles.
-        profiler, total = _Profiler(dimensions), np.zeros(dimensions + 1)
-        for profile, trigrams, weight in map(profiler.profile, sorted(texts["text"].to_pylist())):
-            if trigrams:
-                total += np.append(profile, weight) / np.linalg.norm(profile)
-        return pa.table({"lang": texts["lang"][:1], "part": texts["part"][:1], "total": [total]})
-
     bundles = (
-        sample.where("text IS NOT NULL")
-        .selectExpr("lang", f"pmod(xxhash64(text), {_TASKS_PER_LANGUAGE}) AS part", "text")
+        sample.select("lang", "text")
         .distinct()
-        .groupBy("lang", "part")
-        .applyInArrow(bundle, "lang string, part long, total array<double>")
+        .mapInArrow(partial(_bundle, dimensions), "lang string, place long, amount long")
+        .groupBy("lang", "place")
+        .agg(F.sum("amount").cast("double").alias("amount"))
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("place", "ascending")])
     )
-    totals: dict[str, np.ndarray] = {}
-    for language, _, total in sorted(bundles.collect()):
-        if any(total):
-            totals[language] = totals.get(language, 0) + np.array(total)
-    sums = np.array(list(totals.values())).reshape(-1, dimensions + 1)
+    sums = bundles["amount"].to_numpy().reshape(-1, dimensions + 1)
     lengths = np.linalg.norm(sums[:, :-1], axis=1)
     varieties = dimensions * (sums[:, -1] / lengths) ** 2
-    return Prototypes(list(totals), sums[:, :-1] / lengths[:, None], varieties)
+    languages = bundles["lang"].unique().to_pylist()
+    return Prototypes(languages, sums[:, :-1] / lengths[:, None], varieties)
 
 
 def identify_languages(docs: DataFrame, prototypes: Prototypes, text: str = "text") -> DataFrame:
@@ -145,6 +138,20 @@ def keep_languages(
     return docs.where(nearest["lang"].isin(sorted(accepted)) & fits)
 
 
+def _bundle(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a task's unit profiles by language. The last place is their weight, at the same scale."""
+    profiler, totals = _Profiler(dimensions), defaultdict(int)
+    for batch in batches:
+        for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            profile, trigrams, weight = profiler.profile(text.as_py() or b"")
+            if trigrams:
+                unit = np.append(profile, weight) / np.linalg.norm(profile)
+                totals[language] += np.rint(unit * _UNIT_STEPS).astype(np.int64)
+    places = np.arange(dimensions + 1)
+    for language, total in totals.items():
+        yield pa.record_batch({"lang": [language] * len(places), "place": places, "amount": total})
+
+
 def _nearest(prototypes: Prototypes, text: str) -> Column:
     languages, vectors, varieties = prototypes
 
