@@ -64,8 +64,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document is packed as often as it occurs, and a null text as the end id alone. The training
     order is that of the input's files and of the rows in them; sequence ids follow it by phase.
     """
+    # Spark pads file numbers to five digits only, so "part-100000" would sort before "part-20000".
+    file = F.input_file_name()
     turn = F.struct(
-        F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+        F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
     )
     pieces = jobs.training_pieces(docs.select("doc_id", "text", turn.alias("turn")))
     packed = pack_pieces(pieces, jobs.SEQUENCE_TOKENS, ["turn", "piece"], CURRICULUM_PHASES)
