@@ -3,6 +3,8 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -66,6 +68,15 @@ def test_a_run_equals_its_stages_and_leaves_only_its_result(spark, tmp_path):
     assert len(scratch_tables(spark) - before) == 1
 
 
+def test_the_training_order_holds_beyond_a_hundred_thousand_files(spark, tmp_path):
+    numbers = [7, 20_000, 99_999, 100_000]
+    for number in numbers:
+        rows = pa.table({"doc_id": [number], "text": [prose(0)]})
+        pq.write_table(rows, tmp_path / f"part-{number:05d}-c000.parquet")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+    assert_rows(packed.select("sequence_id", "doc_id"), list(enumerate(numbers)))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_no_rows(spark, sample, stage):
     docs = with_clashes(frame(spark, odd_rows()))
