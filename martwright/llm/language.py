@@ -32,6 +32,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
 _SPACE = ord(" ")
+_OTHER, _LETTER, _MARK = range(3)
+# The code points among which Unicode has the combining marks of any script.
+_MARK_RANGE = range(0x300, 0x1F000)
 _LETTER_BITS = 21
 _TRIGRAMS_AT_ONCE = 64
 # Weights and unit profiles are rounded to these steps, so that their sums are exact in any order.
@@ -179,31 +182,38 @@ class _Profiler:
     def __init__(self, dimensions: int):
         self._dimensions = dimensions
         points = np.arange(sys.maxunicode + 1, dtype="<u4")
-        self._letter_or_space = np.where(np.char.isalpha(points.view("<U1")), points, _SPACE)
+        self._kinds = np.full(len(points), _OTHER, np.uint8)
+        self._kinds[np.char.isalpha(points.view("<U1"))] = _LETTER
+        self._kinds[[p for p in _MARK_RANGE if unicodedata.category(chr(p))[0] == "M"]] = _MARK
 
     def profile(self, data: bytes) -> _Profile:
         trigrams, counts = self._trigrams(data)
         alphabet = np.union1d(trigrams[1], [_SPACE])
         vectors = self._letter_vectors(alphabet)
-        bound = 0
-        for turns, letters in enumerate(alphabet.searchsorted(trigrams)):
-            bound = bound ^ np.roll(vectors, turns, axis=1)[letters]
+        once, twice = (np.roll(vectors, turns, axis=1) for turns in (1, 2))
+        last, middle, first = alphabet.searchsorted(trigrams)
         damped = np.rint((1 + np.log(counts)) * _WEIGHT_STEPS) / _WEIGHT_STEPS
         weights, minus = damped.astype(np.float32), np.zeros(self._dimensions)
         for start in range(0, len(counts), _TRIGRAMS_AT_ONCE):
             part = slice(start, start + _TRIGRAMS_AT_ONCE)
-            bits = np.unpackbits(bound[part].view(np.uint8), axis=1)
+            bound = twice[first[part]] ^ once[middle[part]] ^ vectors[last[part]]
+            bits = np.unpackbits(bound.view(np.uint8), axis=1)
             minus += weights[part] @ bits.astype(np.float32)
         return _Profile(damped.sum() - 2 * minus, counts.sum(), damped.sum())
 
     def _trigrams(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The distinct trigrams as three rows of code points, last letter first, and their counts.
 
-        Whatever separates letters, and each end of the text, is one space.
+        Whatever separates letters, and each end of the text, is one space. A mark on a letter, such
+        as an Indic or Thai vowel sign, counts as a letter itself.
         """
         lowered = unicodedata.normalize("NFC", f" {decode(data).lower()} ")
-        points = self._letter_or_space.take(np.frombuffer(lowered.encode("utf-32-le"), "<u4"))
-        letter = points != _SPACE
+        points = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
+        kinds = self._kinds.take(points)
+        if not (bearers := kinds != _MARK).all():
+            kinds = kinds[bearers][bearers.cumsum() - 1]
+        letter = kinds == _LETTER
+        points = np.where(letter, points, _SPACE)
         points = points[letter | np.concatenate([[True], letter[:-1]])].astype(np.int64)
         keys = (points[:-2] << 2 * _LETTER_BITS) | (points[1:-1] << _LETTER_BITS) | points[2:]
         keys, counts = np.unique(keys, return_counts=True)

@@ -75,6 +75,19 @@ def test_a_repeated_phrase_does_not_outweigh_the_prose(spark, prototypes):
     assert keep_languages(docs, prototypes).count() == 1
 
 
+def test_vowel_signs_tell_languages_apart_but_are_no_letters_alone(spark):
+    # Two made-up languages with the same Devanagari consonants and different vowel signs.
+    def written(seed, signs):
+        return prose(seed).translate(str.maketrans("trmnklaioeu", "तरमनकल" + signs))
+
+    signs = {"xx": "\u093e\u093f\u0940\u0941\u0942", "yy": "\u0947\u0948\u094b\u094c\u0943"}
+    lessons = [(n, written(n, signs[lang]), lang) for n, lang in enumerate(list(signs) * 5)]
+    texts = [written(-1, signs["xx"]), written(-1, signs["yy"]), "\u2764\ufe0f 1\u0301 \u093e"]
+    learned = learn_prototypes(frame(spark, lessons))
+    found = identify_languages(frame(spark, enumerate(texts)), learned)
+    assert_rows(found.select("doc_id", "lang_pred"), [(0, "xx"), (1, "yy"), (2, "und")])
+
+
 def test_unknown_and_unwanted_languages_go(spark, prototypes):
     rows = [(0, "rimo"), (1, prose(-1), "bb"), (2, prose(-2, 30, "bb"))]
     rows += [(3, "αβγ δεζ ηθι κλμ"), (4, "42"), (5, None)]
