@@ -5,8 +5,8 @@ letters' vectors, each rotated according to its place. A text's profile is the s
 trigrams, and a language's prototype the sum of its texts' profiles at unit length. Vectors are kept
 as bits, which turns the product into an exclusive or.
 
-A trigram weighs one plus the logarithm of its count. By plain counts, a slogan or a menu entry that
-a page repeats a few hundred times would outweigh all of its prose.
+A trigram weighs one plus the rounded logarithm of its count. By plain counts, a slogan or a menu
+entry that a page repeats a few hundred times would outweigh all of its prose.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ _OTHER, _LETTER, _MARK = range(3)
 # The code points among which Unicode has the combining marks of any script.
 _MARK_RANGE = range(0x300, 0x1F000)
 _LETTER_BITS = 21
-_TRIGRAMS_AT_ONCE = 64
-# Weights and unit profiles are rounded to these steps, so that their sums are exact in any order.
-_WEIGHT_STEPS = 16
+# So many bits can be counted in a byte.
+_TRIGRAMS_AT_ONCE = 255
+# Unit profiles are rounded to these steps, so that their sums are exact in any order.
 _UNIT_STEPS = 2**24
 
 
@@ -59,7 +59,7 @@ class _Profile(NamedTuple):
 
     vector: np.ndarray
     trigrams: int
-    weight: float
+    weight: int
 
 
 def learn_prototypes(
@@ -191,15 +191,18 @@ class _Profiler:
         alphabet = np.union1d(trigrams[1], [_SPACE])
         vectors = self._letter_vectors(alphabet)
         once, twice = (np.roll(vectors, turns, axis=1) for turns in (1, 2))
-        last, middle, first = alphabet.searchsorted(trigrams)
-        damped = np.rint((1 + np.log(counts)) * _WEIGHT_STEPS) / _WEIGHT_STEPS
-        weights, minus = damped.astype(np.float32), np.zeros(self._dimensions)
-        for start in range(0, len(counts), _TRIGRAMS_AT_ONCE):
-            part = slice(start, start + _TRIGRAMS_AT_ONCE)
-            bound = twice[first[part]] ^ once[middle[part]] ^ vectors[last[part]]
-            bits = np.unpackbits(bound.view(np.uint8), axis=1)
-            minus += weights[part] @ bits.astype(np.float32)
-        return _Profile(damped.sum() - 2 * minus, counts.sum(), damped.sum())
+        letters = alphabet.searchsorted(trigrams)
+        weights = 1 + np.rint(np.log(counts)).astype(np.int64)
+        minus = np.zeros(self._dimensions, np.int64)
+        for weight in range(1, weights.max(initial=0) + 1):
+            alike = letters[:, weights == weight]
+            for start in range(0, alike.shape[1], _TRIGRAMS_AT_ONCE):
+                last, middle, first = alike[:, start : start + _TRIGRAMS_AT_ONCE]
+                bound = twice.take(first, 0) ^ once.take(middle, 0) ^ vectors.take(last, 0)
+                # With a byte for each bit, one addition of words counts eight dimensions.
+                words = np.unpackbits(bound.view(np.uint8), axis=1).view(np.uint64)
+                minus += weight * words.sum(axis=0).view(np.uint8).astype(np.int64)
+        return _Profile(weights.sum() - 2.0 * minus, counts.sum(), weights.sum())
 
     def _trigrams(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The distinct trigrams as three rows of code points, last letter first, and their counts.

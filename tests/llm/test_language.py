@@ -25,12 +25,13 @@ def test_a_profile_is_the_sum_of_bound_rotated_letters():
         bits = np.unpackbits(profiler._letter_vectors([ord(letter)]).view(np.uint8))
         return np.roll(1 - 2 * bits.astype(int), 64 * turns)
 
-    plain = " abab é abж "
+    rest = f"{prose(0, 300)} {''.join(map(chr, range(0x4E00, 0x5100)))}"
+    plain = f" abab é abж {rest} "
     expected = sum(
-        vector(a, 2) * vector(b, 1) * vector(c, 0) * {1: 1, 2: 27 / 16}[times]
+        vector(a, 2) * vector(b, 1) * vector(c, 0) * (1 + round(np.log(times)))
         for (a, b, c), times in Counter(zip(plain, plain[1:], plain[2:])).items()
     )
-    profile, count, _ = profiler.profile("ABab, 12 E\u0301\nabЖ!".encode())
+    profile, count, _ = profiler.profile(f"ABab, 12 E\u0301\nabЖ!{rest}".encode())
     assert (profile == expected).all() and count == len(plain) - 2
 
 
