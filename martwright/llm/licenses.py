@@ -1,12 +1,13 @@
 """Finding license notices by conditional compression.
 
 A block of text that holds a notice compresses better when the compressor already knows that notice.
-So each block around a cue word is compressed with every template as a Zstandard raw dictionary, and
+So each block around a cue word is compressed with the templates as Zstandard raw dictionaries, and
 the templates are ranked by the bytes they save. Compression cannot tell "version 2" from "version
-3", so the winners are then aligned with the text, and their differences in wording decide.
+3", and a short template's rank depends on the words around it. So the rank only orders the work:
+the templates are all aligned with the text, and their differences in wording decide.
 
-Most cue words stand in ordinary prose. A block that lacks too many words of every template could
-not be confirmed, and is therefore no candidate.
+Most cue words stand in ordinary prose. A template of which a block lacks too many words could not
+be confirmed, and only such a template is passed over.
 """
 
 from __future__ import annotations
@@ -42,16 +43,15 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = NOTICES,
     cues: Collection[str] = CUES,
-    winners: int = 8,
     min_similarity: float = 0.8,
     text: str = "text",
 ) -> DataFrame:
     """Add ``licenses``: an array with a ``FINDING`` for every notice in the text, in order.
 
     ``templates`` are pairs of a license and its wording, which must hold one of the lower-case
-    ``cues``. Of the ``winners`` that save most on a block, the closest in wording is reported if
-    its ``similarity``, one less the word edits per template word, reaches ``min_similarity``. Case,
-    punctuation and line breaks do not count, and ties go to the earlier template.
+    ``cues``. Of all templates whose ``similarity`` to a block, one less the word edits per template
+    word, reaches ``min_similarity``, the closest in wording is reported. Case, punctuation and line
+    breaks do not count, and ties go to the earlier template.
 
     ``start`` and ``end`` count code points, and ``saving`` is per byte of template. ``differences``
     lists template words that are missing as ``-word``, and others as ``+word``. The ``verdict`` is
@@ -63,7 +63,7 @@ def scan_licenses(
     for name, wording in templates:
         if not set(cues).intersection(_words(wording)[0]):
             raise ValueError(f"a template of {name} holds none of the cue words")
-    scanner = partial(_Scanner, list(templates), frozenset(cues), winners, min_similarity)
+    scanner = partial(_Scanner, list(templates), frozenset(cues), min_similarity)
     return docs.withColumn("licenses", map_texts_with(scanner, f"array<struct<{FINDING}>>", text))
 
 
@@ -111,10 +111,8 @@ class _Vocabulary:
 
 
 class _Scanner:
-    def __init__(
-        self, templates: list[tuple[str, str]], cues: frozenset, winners: int, similarity: float
-    ):
-        self._cues, self._winners, self._similarity = cues, winners, similarity
+    def __init__(self, templates: list[tuple[str, str]], cues: frozenset, similarity: float):
+        self._cues, self._similarity = cues, similarity
         # Fixed settings, since a level would choose different ones for each size of dictionary.
         settings = zstandard.ZstdCompressionParameters.from_level(9, source_size=4096)
         self._plain = zstandard.ZstdCompressor(compression_params=settings)
@@ -140,7 +138,7 @@ class _Scanner:
             if at >= covered and word in self._cues:
                 covered = at + _STRIDE
                 while self._cues.intersection(words[at:covered]) and (
-                    match := self._closest(words, at)
+                    match := self._notice(words, at)
                 ):
                     matches.append(match)
                     # Blanking a notice lets its neighbours be found in turn.
@@ -155,14 +153,26 @@ class _Scanner:
         saved = len(self._plain.compress(block)) - len(template.compressor.compress(block))
         return saved / template.size
 
+    def _notice(self, words: list[str], at: int) -> _Match | None:
+        """The closest notice within reach of the cue ``words[at]``, as judged from inside it.
+
+        From a neighbour's cue, the reach may end within a notice, which then passes for a relative.
+        """
+        match, tried = self._closest(words, at), set()
+        while match and not match.first <= at <= match.last and at not in tried:
+            tried.add(at)
+            at = min(match.first + match.template.first_cue, match.last)
+            match = self._closest(words, at)
+        return match
+
     def _closest(self, words: list[str], at: int) -> _Match | None:
-        """Rank the templates around the cue ``words[at]``, and confirm the winners."""
+        """Rank the templates that are possible around ``words[at]``, and align every one."""
         possible = self._vocabulary.greatest_similarities(words, at) >= self._similarity
         if not possible.any():
             return None
-        savings = [self._saving(template, words, at) for template in self._templates]
-        winners, matches = np.argsort(-np.array(savings), kind="stable")[: self._winners], []
-        for index in sorted(winners[possible[winners]]):
+        savings = {i: self._saving(self._templates[i], words, at) for i in np.flatnonzero(possible)}
+        found = {}
+        for index in sorted(savings, key=savings.get, reverse=True):
             template = self._templates[index]
             start = max(at - template.reach, 0)
             first, last, edits = _align(template.words, words[start : at + template.reach])
@@ -170,7 +180,8 @@ class _Scanner:
                 lead_in = words[max(start + first - 2, 0) : start + first]
                 negations = _NEGATIONS.intersection(lead_in)
                 edits = [("", word) for word in sorted(negations)] + edits
-                matches.append(_Match(template, savings[index], start + first, start + last, edits))
+                found[index] = _Match(template, savings[index], start + first, start + last, edits)
+        matches = [found[index] for index in sorted(found)]
         return max(matches, key=lambda m: len(m.template.words) - 3 * len(m.edits), default=None)
 
     def _finding(self, match: _Match, spans: list[tuple[int, int]]) -> tuple:

@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+import numpy as np
 import pytest
 
 from martwright.llm import jobs, licenses
@@ -11,12 +12,31 @@ from martwright.llm.licenses import scan_licenses
 from tests.llm.corpora import frame, odd_rows, prose, table_rows, with_clashes
 from tests.support import assert_rows
 
+SHORT_NOTICES = {
+    "All rights reserved.": ("All-Rights-Reserved", "exact"),
+    "Licensed under the MIT License.": ("MIT", "variant"),
+    "Released under the ISC License.": ("ISC", "exact"),
+    "Licensed under CC BY 4.0.": ("CC-BY-4.0", "exact"),
+    "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "exact"),
+    "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", "exact"),
+}
+
 
 def scan(spark, texts, **options):
     scanned = scan_licenses(frame(spark, enumerate(texts)), **options)
     return [row.licenses for row in scanned.orderBy("doc_id").collect()]
 
 
+def notices_in_prose(count):
+    """Made-up texts of one to three short notices, amid words that favour other templates."""
+    draw = random.Random(0)
+    fillers = f"{prose(0, 20)} general public creative commons international identifier".split()
+    for _ in range(count):
+        lines = draw.choices(list(SHORT_NOTICES), k=draw.randint(1, 3))
+        text = " ".join([*draw.choices(fillers, k=20), *lines, *draw.choices(fillers, k=20)])
+        yield text, [SHORT_NOTICES[line] for line in lines]
+
+
 def test_the_job_finds_what_a_literal_search_does(spark, sample):
     expected = []
     for row in table_rows(sample, "documents"):
@@ -37,6 +57,26 @@ def test_every_notice_is_told_from_its_relatives(spark):
     assert [[each[:2] for each in row] for row in found] == [[(name, "exact")] for name, _ in cases]
 
 
+def test_short_and_adjacent_notices_are_found_in_any_context(spark):
+    texts, expected = zip(*notices_in_prose(3000))
+    assert [[each[:2] for each in row] for row in scan(spark, texts)] == list(expected)
+
+
+def test_findings_are_those_of_aligning_every_template():
+    scanner, exhaustive = (licenses._Scanner(list(NOTICES), CUES, 0.8) for _ in range(2))
+    exhaustive._vocabulary.greatest_similarities = lambda words, at: np.ones(len(NOTICES))
+    for text, _ in notices_in_prose(200):
+        assert scanner(text.encode()) == exhaustive(text.encode())
+
+
+def test_a_notice_is_judged_whole_at_any_distance_from_another(spark):
+    cases = [(line, gap) for line in SHORT_NOTICES for gap in range(40)]
+    found = scan(spark, [f"All rights reserved. {prose(gap, gap)} {line}" for line, gap in cases])
+    expected = [[("All-Rights-Reserved", "exact"), SHORT_NOTICES[line]] for line, _ in cases]
+    assert [[each[:2] for each in row] for row in found] == expected
+    assert all(finding.saving > 0.3 for row in found for finding in row)
+
+
 def test_differences_in_wording_decide_the_verdict(spark):
     cases = {
         "Distributed under the MIT License.": ("MIT", "variant", "-released +distributed"),
@@ -59,7 +99,7 @@ def test_all_notices_of_a_long_text_are_placed(spark):
 
 
 def test_only_blocks_that_could_not_be_confirmed_are_passed_over():
-    scanner, draw = licenses._Scanner(list(NOTICES), CUES, 8, 0.8), random.Random(0)
+    scanner, draw = licenses._Scanner(list(NOTICES), CUES, 0.8), random.Random(0)
     for planted in scanner._templates:
         damaged = [draw.choices([word, "x", "license"], [8, 1, 1])[0] for word in planted.words]
         words = [*prose(1, 30).split(), *damaged, *prose(2, 30).split()]
