@@ -92,8 +92,24 @@ _LICENSES = (
     ),
 )
 
+# One-line notices cut down to the words that identify the license, since the lead-in varies freely.
+# The whole sentences above are needed too, as their length allows for more changed words.
+_WITHOUT_LEAD_IN = (
+    ("Apache-2.0", "Under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Under the Apache 2.0 License."),
+    ("BSD-2-Clause", "Under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Under the BSD 3-Clause License."),
+    ("MPL-2.0", "Under the Mozilla Public License, v. 2.0."),
+    *((name, f"Under the {title}, version {version}.") for name, title, version in _GNU),
+    *(
+        (f"CC-{code}-4.0", f"Under a Creative Commons {terms} 4.0 International License.")
+        for code, terms in _CREATIVE_COMMONS
+    ),
+)
+
 NOTICES = (
     ("All-Rights-Reserved", "All rights reserved."),
     *_LICENSES,
+    *_WITHOUT_LEAD_IN,
     *((name, f"SPDX-License-Identifier: {name}") for name in dict(_LICENSES)),
 )

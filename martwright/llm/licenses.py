@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ FINDING = (
 
 # A word or a version number. The number of a list item, at the start of its line, is no word.
 _WORD = re.compile(r"^[^\w\n]{0,12}\d{1,2}[.)] |(\d+(?:\.\d+)*|[^\W\d_]+)", re.MULTILINE)
-_NEGATIONS = frozenset({"not", "never", "nor"})
+_NEGATIONS = frozenset({"not", "never", "nor", "no longer"})
 # One block serves all cues within this many words.
 _STRIDE = 6
 # Zstandard stops entropy coding below 64 literals, so a short block can grow by losing a phrase to
@@ -87,6 +88,15 @@ class _Match(NamedTuple):
     last: int
     edits: list[tuple[str, str]]
 
+    def leads_in(self, other: _Match, words: list[str]) -> bool:
+        """Whether this is the other's notice, with some of its own lead-in standing before it."""
+        around = self.first < other.first and other.last <= self.last
+        if not around or self.template.name != other.template.name:
+            return False
+        # Words put in after the lead-in may have been aligned in its place.
+        before = words[max(self.first - len(self.edits), 0) : other.first]
+        return not set(before).isdisjoint(self.template.words[: -len(other.template.words)])
+
 
 class _Vocabulary:
     """The templates' words, from which their similarity to a block is cheaply bounded."""
@@ -177,18 +187,21 @@ class _Scanner:
             start = max(at - template.reach, 0)
             first, last, edits = _align(template.words, words[start : at + template.reach])
             if first <= last and _similarity(template, edits) >= self._similarity:
-                lead_in = words[max(start + first - 2, 0) : start + first]
-                negations = _NEGATIONS.intersection(lead_in)
-                edits = [("", word) for word in sorted(negations)] + edits
+                edits = [("", word) for word in _negations(words, start + first)] + edits
                 found[index] = _Match(template, savings[index], start + first, start + last, edits)
         matches = [found[index] for index in sorted(found)]
-        return max(matches, key=lambda m: len(m.template.words) - 3 * len(m.edits), default=None)
+        best = max(matches, key=lambda m: len(m.template.words) - 3 * len(m.edits), default=None)
+        # A wording without its lead-in must not hide a decisive change there.
+        longer = (m for m in matches if m.leads_in(best, words) and self._altered(m.edits))
+        return next(longer, best)
+
+    def _altered(self, edits: list[tuple[str, str]]) -> bool:
+        return any(word in self._decisive or word[:1].isdigit() for edit in edits for word in edit)
 
     def _finding(self, match: _Match, spans: list[tuple[int, int]]) -> tuple:
         template, saving, first, last, edits = match
         changed = [sign + word for edit in edits for sign, word in zip("-+", edit) if word]
-        altered = any(word[1:] in self._decisive or word[1].isdigit() for word in changed)
-        verdict = "altered" if altered else "variant" if edits else "exact"
+        verdict = "altered" if self._altered(edits) else "variant" if edits else "exact"
         place = spans[first][0], spans[last][1]
         similarity = _similarity(template, edits)
         return template.name, verdict, *place, saving, similarity, " ".join(changed)
@@ -200,6 +213,15 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [m[1].lower().removesuffix(".0") for m in found], [m.span() for m in found]
 
 
+def _negations(words: list[str], first: int) -> list[str]:
+    """What denies the notice at ``words[first]``, in the two words before it or before its verb."""
+    if words[max(first - 3, 0) : first] == ["under", "the", "terms"]:
+        first -= 3
+    lead_in = words[max(first - (3 if words[first] == "under" else 2), 0) : first]
+    found = _NEGATIONS.intersection([*lead_in, *map(" ".join, pairwise(lead_in))])
+    return " ".join(sorted(found)).split()
+
+
 def _similarity(template: _Template, edits: list) -> float:
     return (len(template.words) - len(edits)) / len(template.words)
 

@@ -90,6 +90,46 @@ def test_differences_in_wording_decide_the_verdict(spark):
     assert described == [*([verdict] for verdict in cases.values()), []]
 
 
+def test_one_line_notices_are_found_with_any_lead_in(spark):
+    titles = {
+        "the GNU General Public License, version 3": "GPL-3.0",
+        "the GNU General Public License v2": "GPL-2.0",
+        "the terms of the GNU General Public License, version 3": "GPL-3.0",
+        "the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "the Apache 2.0 License": "Apache-2.0",
+        "the Apache License 2.0": "Apache-2.0",
+        "the Mozilla Public License, version 2.0": "MPL-2.0",
+        "the BSD 3-Clause Licence": "BSD-3-Clause",
+        "the Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "the MIT License": "MIT",
+    }
+    leads = ["Licensed", "Released", "Our code is made available"]
+    cases = [(f"{lead} under {title}.", name) for title, name in titles.items() for lead in leads]
+    found = scan(spark, [f"{prose(line, 30)} {line} {prose(name, 30)}" for line, name in cases])
+    assert [[finding.license for finding in row] for row in found] == [[name] for _, name in cases]
+    assert all(finding.verdict != "altered" for (finding,) in found)
+
+
+def test_a_lead_in_that_denies_or_limits_a_notice_alters_it(spark):
+    cases = {
+        "It is not released under": "+not",
+        "It is not currently released under": "+not",
+        "It is no longer released under": "+no +longer",
+        "It is not released under the terms of": "+not -under +of",
+        "This work is only partly licensed under": "+only +partly",
+    }
+    found = scan(spark, [f"{lead} the GNU General Public License, version 3." for lead in cases])
+    described = [[(f.license, f.verdict, f.differences) for f in row] for row in found]
+    assert described == [[("GPL-3.0", "altered", changed)] for changed in cases.values()]
+    assert scan(spark, ["Released only under the BSD 2-Clause License."])[0][0].verdict == "altered"
+
+
+def test_the_end_of_a_notice_is_no_lead_in_to_the_next(spark):
+    (found,) = scan(spark, ["Licensed under CC BY 4.0. Under the BSD 2-Clause License."])
+    assert [each[:2] for each in found] == [("CC-BY-4.0", "exact"), ("BSD-2-Clause", "exact")]
+
+
 def test_all_notices_of_a_long_text_are_placed(spark):
     notices = ["All rights reserved", "All rights reserved", "Released under the MIT License"]
     text = f"é😀 {prose(1, 100_000)} {'. '.join(notices)}."
