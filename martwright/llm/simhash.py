@@ -93,7 +93,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, segment_bits: int = 2)
         reached.append(further.distinct() if steps else further)
     left = reached[-1].withColumnRenamed("fingerprint", "a")
     right = reached[max_distance // 2].withColumnRenamed("fingerprint", "b")
-    verified = left.join(right, "cell").where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
+    # Spark sizes each side as if a point had one cell, not dozens, and would broadcast it.
+    met = left.join(right.hint("merge"), "cell")
+    verified = met.where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
     return verified.select("a", "b").distinct()
 
 

@@ -10,7 +10,7 @@ import xxhash
 from martwright.llm import jobs
 from martwright.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import frame, odd_rows, prose, table_rows, with_clashes, words
-from tests.support import assert_rows
+from tests.support import assert_rows, measured
 
 
 def plain_fingerprint(text):
@@ -87,3 +87,10 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
+
+
+def test_dropping_copies_broadcasts_no_cells(spark):
+    docs = frame(spark, [(n, prose(n, 30)) for n in range(200)])
+    with measured(spark) as total:
+        assert drop_near_duplicates(docs).count() == 200
+    assert total("number of output rows", "BroadcastExchange") <= 5 * 200
