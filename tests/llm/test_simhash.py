@@ -94,3 +94,10 @@ def test_dropping_copies_broadcasts_no_cells(spark):
     with measured(spark) as total:
         assert drop_near_duplicates(docs).count() == 200
     assert total("number of output rows", "BroadcastExchange") <= 5 * 200
+
+
+def test_grouping_broadcasts_no_cells(spark):
+    docs = frame(spark, [(n, prose(n, 30)) for n in range(200)])
+    with measured(spark) as total:
+        assert near_duplicate_groups(docs).where("doc_id = component_id").count() == 200
+    assert total("number of output rows", "BroadcastExchange") <= 5 * 200
