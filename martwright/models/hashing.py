@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,33 @@ def bucket_of(token: ColumnOrName, buckets: int) -> Column:
     return F.pmod(F.xxhash64(token), F.lit(buckets)).cast("int")
 
 
+def occupied_buckets(df: DataFrame, tokens: str, buckets: int) -> np.ndarray:
+    """Fetch the numbers of the buckets that hold a token, in order: ``buckets`` of them at most."""
+    hit = df.select(F.explode(_buckets_hit(tokens, buckets)).alias("bucket")).distinct()
+    return np.sort(hit.toArrow()["bucket"].to_numpy())
+
+
 def hashed_vector(tokens: str, buckets: int, *measures: Column) -> Column:
     """A vector with a 1 in each token's bucket, followed by the ``measures``."""
-    hit = F.array_sort(F.array_distinct(F.transform(tokens, lambda t: bucket_of(t, buckets))))
+    return _sparse_vector(_buckets_hit(tokens, buckets), buckets, *measures)
+
+
+def packed_vector(tokens: str, buckets: int, occupied: np.ndarray, *measures: Column) -> Column:
+    """:func:`hashed_vector` with places only for the same rows' :func:`occupied_buckets`."""
+
+    @F.arrow_udf("array<int>")
+    def renumbered(hit: pa.Array) -> pa.Array:
+        places = np.searchsorted(occupied, hit.values.to_numpy())
+        return pa.ListArray.from_arrays(hit.offsets, pa.array(places, pa.int32()))
+
+    return _sparse_vector(renumbered(_buckets_hit(tokens, buckets)), len(occupied), *measures)
+
+
+def _buckets_hit(tokens: str, buckets: int) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(tokens, lambda t: bucket_of(t, buckets))))
+
+
+def _sparse_vector(hit: Column, buckets: int, *measures: Column) -> Column:
     places = F.array(*(F.lit(buckets + n) for n in range(len(measures))))
     # Spark has no function that makes a sparse vector, but can read one from its fields as JSON.
     fields = F.struct(

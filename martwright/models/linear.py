@@ -7,15 +7,17 @@ near the average, and one with thousands speaks for itself. Tokens are hashed, s
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, PipelineModel
+import numpy as np
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
-from martwright.models.hashing import buckets_for, hashed_vector
+from martwright.models.hashing import buckets_for, hashed_vector, occupied_buckets, packed_vector
 from martwright.models.training import for_iterating
 
 _OPTIMISER = {"standardization": False, "maxIter": 100, "tol": 1e-3}
@@ -68,18 +70,33 @@ def _fit(learner: Estimator, examples: DataFrame, label: str, weight_scale: floa
     count = rows.count()
     rows = for_iterating(rows, count)
     learner.setRegParam(1 / (count * weight_scale**2))
-    return PipelineModel([learner.fit(_with_features(rows, buckets_for(rows, "tokens")))])
+    # Every iteration brings a dense gradient to the driver. Most buckets are empty and keep the
+    # weight 0, so they are left out of the fit.
+    buckets = buckets_for(rows, "tokens")
+    occupied = occupied_buckets(rows, "tokens", buckets)
+    features = packed_vector("tokens", buckets, occupied, *_measures(rows))
+    fitted = learner.fit(rows.withColumn("features", features))
+    weights = np.zeros(buckets + _size(rows))
+    weights[occupied], weights[buckets:] = np.split(fitted.coefficients.toArray(), [len(occupied)])
+    return PipelineModel([_with_weights(fitted, weights)])
+
+
+def _with_weights(fitted: Model, weights: np.ndarray) -> Model:
+    """A linear model with other coefficients. Only its JVM class has a constructor for that."""
+    kind = fitted._java_obj.getClass().getName()
+    built = fitted._new_java_obj(kind, fitted.uid, Vectors.dense(weights), fitted.intercept)
+    return type(fitted)(built).copy(fitted.extractParamMap())
 
 
 def _scored(examples: DataFrame, model: PipelineModel) -> DataFrame:
     buckets = model.stages[-1].numFeatures - _size(examples)
-    return model.transform(_with_features(examples, buckets))
+    features = hashed_vector("tokens", buckets, *_measures(examples))
+    return model.transform(examples.withColumn("features", features))
 
 
 def _size(examples: DataFrame) -> int:
     return examples.schema["numbers"].metadata["size"]
 
 
-def _with_features(examples: DataFrame, buckets: int) -> DataFrame:
-    measures = (F.col("numbers")[n] for n in range(_size(examples)))
-    return examples.withColumn("features", hashed_vector("tokens", buckets, *measures))
+def _measures(examples: DataFrame) -> list[Column]:
+    return [F.col("numbers")[n] for n in range(_size(examples))]

@@ -6,11 +6,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from martwright import Marketplace, open_layer
 from martwright.definitions import definition
 from martwright.models import clusters, demand, jobs, linear, recommendations, reviews
+from martwright.models.hashing import hashed_vector
 from martwright.schema import ORDERS, REVIEWS
 from tests.deliveries import messy_rows
 from tests.support import arrow_rows, assert_rows, on_deliveries, query, write_delivery
@@ -161,6 +163,37 @@ def test_a_token_seen_once_changes_a_score(spark):
     assert rare > unseen + 0.05
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The learner, the rows and the length of the gradient of each fit."""
+    seen, fit = [], Estimator.fit
+
+    def watched(learner, rows):
+        model = fit(learner, rows)
+        seen.append((learner, rows, model.numFeatures))
+        return model
+
+    monkeypatch.setattr(Estimator, "fit", watched)
+    return seen
+
+
+@pytest.mark.parametrize("fit", [linear.fit_classifier])
+def test_leaving_empty_buckets_out_of_the_fit_changes_no_weight(spark, fits, fit):
+    examples = spark.range(300).select(
+        F.array(linear.token("a", F.col("id") % 7), linear.token("b", F.col("id") % 30)),
+        F.expr("id % 3 = 0 OR id % 11 = 0 AS label"),
+        linear.numbers(F.col("id") % 11 / 5 - 1),
+    )
+    (model,) = fit(examples.toDF("tokens", "label", "numbers"), "label", weight_scale=1).stages
+    ((learner, rows, gradient),) = fits
+    assert gradient <= 7 + 30 + 1
+    every_bucket = hashed_vector("tokens", model.numFeatures - 1, F.col("numbers")[0])
+    plain = learner.fit(rows.withColumn("features", every_bucket))
+    assert model.coefficients.toArray() == pytest.approx(plain.coefficients.toArray(), abs=1e-9)
+    assert model.intercept == pytest.approx(plain.intercept, abs=1e-9)
+    assert model.getRegParam() == plain.getRegParam()
+
+
 def test_a_stored_model_scores_new_text_whatever_its_case(spark, sample, target):
     jobs.review_text_model(spark, sample, target)
     model = jobs.load_model(open_layer(spark, target, "models").snapshot(), "review_text")
