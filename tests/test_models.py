@@ -194,6 +194,13 @@ def test_leaving_empty_buckets_out_of_the_fit_changes_no_weight(spark, fits, fit
     assert model.getRegParam() == plain.getRegParam()
 
 
+def test_open_orders_are_scored_after_a_fit_on_occupied_buckets(spark, messy, target, fits):
+    assert not jobs.open_order_risk(spark, messy, target).isEmpty()
+    ((*_, gradient),) = fits
+    stored = jobs.load_model(open_layer(spark, target, "models").snapshot(), "late_delivery")
+    assert gradient <= stored.stages[-1].numFeatures / 16
+
+
 def test_a_stored_model_scores_new_text_whatever_its_case(spark, sample, target):
     jobs.review_text_model(spark, sample, target)
     model = jobs.load_model(open_layer(spark, target, "models").snapshot(), "review_text")
