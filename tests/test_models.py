@@ -177,7 +177,7 @@ def fits(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("fit", [linear.fit_classifier])
+@pytest.mark.parametrize("fit", [linear.fit_classifier, linear.fit_regressor])
 def test_leaving_empty_buckets_out_of_the_fit_changes_no_weight(spark, fits, fit):
     examples = spark.range(300).select(
         F.array(linear.token("a", F.col("id") % 7), linear.token("b", F.col("id") % 30)),
