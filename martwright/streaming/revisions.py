@@ -1,87 +1,70 @@
 """Following a stream in which a row can supersede an earlier one of its key.
 
-When an order is cancelled, its old contribution has to be subtracted. Spark's streaming aggregates
-emit only new values, so a stateful operator keeps each key's holding row in Spark's state store,
-and emits the old one beside the new. A batch then costs what it brings, however long the history.
+When an order is cancelled, its old contribution has to be subtracted. A streaming aggregate keeps
+each key's holding row in Spark's state store and emits the new holders. Those are logged, and the
+rows that they oust are looked up in the pieces of the log that hold their keys. A new key, or a row
+that does not win, reads no history.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Callable, Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from martwright.operators.dedup import has_key
+from martwright.operators.dedup import has_key, nulls_last
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import Store, Transaction
 from martwright.streaming.batches import publish_batches
-
-# The operator travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from martwright.streaming.state import FIRST_SEEN, batch_time, stored_rows
 
 _LOG = "revisions"
-# Every column is written, and times at a fixed width, so that rows compare as they do in Spark.
+# Every column is written, and times in full, so that any change shows in a digest.
 _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def revisions(stream: DataFrame, keys: Sequence[str], best: Callable) -> DataFrame:
-    """Signed rows: ``sign`` 1 for a row that now holds for its key, -1 for the one that it ousts.
+class Revisions(NamedTuple):
+    """A stream of the rows that have become the ``holders`` of their ``keys``."""
+
+    holders: DataFrame
+    keys: Sequence[str]
 
-    ``best`` is ``min`` or ``max``, and compares whole rows column by column, nulls last. As that
-    does not depend on the order of arrival, neither does any sum over the signed rows. ``is_first``
-    marks a key's first row. Rows without a key are ignored.
-    """
 
-    def reduce_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Only a few rows of a hot key are then shuffled.
-        for batch in batches:
-            held: dict[str, str] = {}
-            for key, row in zip(batch["key"], batch["row"]):
-                held[key] = best(held[key], row, key=_comparable) if key in held else row
-            yield pd.DataFrame(held.items(), columns=["key", "row"])
-
-    def revise(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = state.get[0] if state.exists else None
-        for batch in batches:
-            after = best(filter(None, [after, *batch["row"]]), key=_comparable)
-        if after != before:
-            state.update((after,))
-            yield pd.DataFrame({"before": [before], "after": [after]})
-
-    changes = (
+def revisions(stream: DataFrame, keys: Sequence[str], best: Callable) -> Revisions:
+    """In each batch, the rows that now hold for their key and did not before.
+
+    ``best`` is ``min`` or ``max``, and compares whole rows column by column, nulls last, so the
+    result does not depend on the order of arrival. ``is_first`` marks a key's first holder, and
+    ``first_seen`` is the time of that one's batch. Rows without a key are ignored.
+    """
+    # Of equal rows the earliest wins, so a repeat revises nothing.
+    choose, direction = {min: (F.min, 1), max: (F.max, -1)}[best]
+    rest = [name for name in stream.columns if name not in keys]
+    claim = F.struct(nulls_last(rest).alias("row"), (direction * F.col("_batch")).alias("turn"))
+    holders = (
         stream.where(has_key(keys))
-        .select(
-            F.to_json(F.struct(*keys)).alias("key"), F.to_json(F.struct("*"), _JSON).alias("row")
+        .withColumn("_batch", batch_time())
+        .groupBy(*keys)
+        .agg(
+            choose(claim).alias("_claim"),
+            F.min("_batch").alias(FIRST_SEEN),
+            F.max("_batch").alias("_now"),
         )
-        .mapInPandas(reduce_locally, "key string, row string")
-        .groupBy("key")
-        .applyInPandasWithState(
-            revise,
-            outputStructType="before string, after string",
-            stateStructType="row string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        .where(F.col("_claim.turn") == direction * F.col("_now"))
+        .select(
+            *(name if name in keys else f"_claim.row.{name}" for name in stream.columns),
+            FIRST_SEEN,
+            (F.col(FIRST_SEEN) == F.col("_now")).alias("is_first"),
         )
     )
-    both = "stack(2, -1, before, 1, after) AS (sign, row)"
-    return (
-        changes.selectExpr(both, "before IS NULL AS is_first")
-        .where("row IS NOT NULL")
-        .withColumn("row", F.from_json("row", stream.schema, {**_JSON, "mode": "FAILFAST"}))
-        .select("row.*", "sign", "is_first")
-    )
+    return Revisions(holders, keys)
 
 
 def publish_revisions(
-    signed_rows: DataFrame,
+    changes: Revisions,
     store: Store,
     table: str,
     apply: Callable[[DataFrame, Transaction], object],
@@ -91,10 +74,11 @@ def publish_revisions(
 ) -> StreamingQuery:
     """Start a query in which ``apply`` adds each batch of :func:`revisions` to ``table``.
 
+    It is given signed rows: ``sign`` 1 for a row that now holds, -1 for the one that it ousts.
+
     Taking a row back must subtract what it once added, and that depends on the ``static`` tables it
-    was joined to. So the signed rows are also logged, and if those tables differ from the last
-    run's, ``table`` is first worked out anew from the log. No batch reads the log. ``start`` gives
-    a new or emptied table its first rows.
+    was joined to. So if those tables differ from the last run's, ``table`` is first worked out anew
+    from the log. ``start`` gives a new or emptied table its first rows.
     """
     digest = [list(_digest(frame)) for frame in static]
     if store.snapshot().marks.get("static") != digest:
@@ -104,18 +88,20 @@ def publish_revisions(
                 live.replace(table, live.read(table).limit(0))
             start(live)
             if _LOG in live:
-                holding = materialize(_netted(live.read(_LOG)))
+                holding = materialize(_netted(live.read(_LOG)).drop(FIRST_SEEN))
                 apply(holding.withColumn("is_first", F.lit(True)), live)
 
     def log_and_apply(batch: DataFrame, live: Transaction) -> None:
-        live.append(_LOG, batch.drop("is_first"), _netted)
-        apply(batch, live)
-
-    return publish_batches(signed_rows, store, log_and_apply, interval)
-
-
-def _comparable(row: str) -> list:
-    return [(value is None, value) for value in json.loads(row, parse_float=Decimal).values()]
+        rows = batch.withColumn("sign", F.lit(1))
+        earlier = stored_rows(live, _LOG, batch.where("NOT is_first"), changes.keys)
+        if earlier is not None:
+            ousted = _netted(earlier).withColumns({"sign": F.lit(-1), "is_first": F.lit(False)})
+            rows = rows.unionByName(materialize(ousted))
+        logged = rows.drop("is_first").sortWithinPartitions(FIRST_SEEN)
+        live.append(_LOG, logged, lambda pieces: _netted(pieces).orderBy(FIRST_SEEN))
+        apply(rows.drop(FIRST_SEEN), live)
+
+    return publish_batches(changes.holders, store, log_and_apply, interval)
 
 
 def _netted(log: DataFrame) -> DataFrame:

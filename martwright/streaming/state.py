@@ -16,9 +16,26 @@ from martwright.sources.store import Snapshot, Transaction
 FIRST_SEEN = "first_seen"
 
 
+def batch_time() -> Column:
+    """In a stream, the time of the batch in microseconds. A replayed batch keeps its time."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def stored_rows(
+    live: Snapshot, name: str, returning: DataFrame, keys: Sequence[str]
+) -> DataFrame | None:
+    """A table's rows for the ``returning`` keys, found by ``first_seen``. None without any."""
+    # There is one such time per batch, whatever the number of rows.
+    times = distinct_values(returning, F.col(FIRST_SEEN))
+    if not times:
+        return None
+    nearby = live.read(name).where(f"{FIRST_SEEN} IN ({', '.join(map(str, times))})")
+    return matching(nearby, returning, keys)
+
+
 def with_arrival_marks(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stream's rows, and from Spark's state a mark for each of their keys, for ``Arrivals``."""
-    stamped = stream.where(has_key(keys)).withColumn("_batch", F.unix_micros(F.current_timestamp()))
+    stamped = stream.where(has_key(keys)).withColumn("_batch", batch_time())
     marks = stamped.groupBy(*keys).agg(
         F.min("_batch").alias(FIRST_SEEN), (F.min("_batch") < F.max("_batch")).alias("_returning")
     )
@@ -40,12 +57,8 @@ class Arrivals:
 
     def earlier(self, live: Snapshot, name: str, like: DataFrame) -> DataFrame:
         """The stored rows of the batch's keys. ``like`` has the table's columns."""
-        # There is one such time per batch, whatever the number of rows.
-        times = distinct_values(self._returning, F.col(FIRST_SEEN))
-        if not times:
-            return like.limit(0)
-        nearby = live.read(name).where(f"{FIRST_SEEN} IN ({', '.join(map(str, times))})")
-        return matching(nearby, self._returning, self._keys)
+        stored = stored_rows(live, name, self._returning, self._keys)
+        return like.limit(0) if stored is None else stored
 
     def append(self, live: Transaction, name: str, rows: DataFrame) -> DataFrame:
         """Store rows for :meth:`earlier` to find, and return them as stored."""

@@ -159,6 +159,27 @@ def test_an_order_is_taken_back_rightly_after_its_items_have_changed(landing, si
     assert_rows(after(later, 3, "2017-01-09", "o1", "c1", "canceled"), [(1, 44.0)])
 
 
+def test_only_a_newer_image_revises_an_order_and_none_goes_through_python(landing, six_orders):
+    def image(number, bought):
+        return number, "2017-02-01", "o1", "c1", "delivered", bought
+
+    landing.add(ORDER_UPDATES, image(1, "2017-01-01"), image(2, "2017-01-02"))
+    landing.run(jobs.stream_daily_sales, six_orders)
+    landing.add(ORDER_UPDATES, image(2, "2017-01-02"), image(1, "2017-01-01"))
+    landing.add(ORDER_UPDATES, image(10, None))
+    with measured(landing.spark) as total:
+        assert_rows(landing.run(jobs.stream_daily_sales, six_orders), [(None, 1, 2, 165.0)])
+    log = open_layer(landing.spark, landing.target, "live_daily_sales").read("revisions")
+    assert_rows(log.select("update_id", "sign"), [(2, 1), (2, -1), (10, 1)])
+    assert total("number of output rows", "Pandas|Python") == 0
+    assert state_operators(landing, "live_daily_sales") == {"stateStoreSave"}
+
+
+def state_operators(landing, layer):
+    kept = landing.spark.read.format("state-metadata").load(f"{landing.target}/{layer}/checkpoint")
+    return {row.operatorName for row in kept.collect()}
+
+
 def test_a_silent_order_becomes_overdue_until_its_delivery_is_known(landing, empty):
     def after(*update):
         landing.add(ORDER_UPDATES, update)
