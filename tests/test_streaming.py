@@ -180,6 +180,14 @@ def state_operators(landing, layer):
     return {row.operatorName for row in kept.collect()}
 
 
+def test_an_aggregate_finds_the_least_order_with_nulls_last(landing, six_orders):
+    for customer, bought in [(None, "2017-01-01"), ("c2", None), ("c2", "2018-02-05")]:
+        landing.add(ORDERS, ("o2", customer, "delivered", bought))
+    persons = landing.run(jobs.stream_customer_cohorts, six_orders)
+    assert_rows(persons, [("u1", at("2018-02-01"), at("2018-02-05"), at("2018-02-05"), 1, 44.0)])
+    assert state_operators(landing, "live_customer_cohorts") == {"stateStoreSave"}
+
+
 def test_a_silent_order_becomes_overdue_until_its_delivery_is_known(landing, empty):
     def after(*update):
         landing.add(ORDER_UPDATES, update)
