@@ -37,6 +37,8 @@ _BROADCAST_BLOCKS = 1_000_000
 # The faults that count in a header too. Its names need not fit the columns' types.
 _STRUCTURAL = f"reason IN ('{MISQUOTED}', 'wrong_field_count')"
 _FAULT = ("file_name", "line_no", "reason", "text AS record_text")
+# A gzip file is read by one task, so a new one is begun after this many records.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 
 class ParsedFiles(NamedTuple):
@@ -75,9 +77,10 @@ def parse_csv_files(spark: SparkSession, path: str, fields: Sequence[Field]) ->
     return _parse(lines, fields, whole_blocks=False) or _parse(lines, fields, whole_blocks=True)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *, gzip: bool = False) -> None:
     """Export to a new folder from which :func:`read_typed_csv` gives back the same rows."""
     df.write.options(
+        **(_GZIP if gzip else {}),
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -92,7 +95,7 @@ def _parse(lines: DataFrame, fields: Sequence[Field], whole_blocks: bool) -> Par
     """None if the lines that fail are not enough to complete the records of several lines."""
     doubted = "true" if whole_blocks else "reason IS NOT NULL"
     # All later steps read this table, as another scan might cut the files into other blocks.
-    parsed = materialize(_judged(lines, fields, keep_text=doubted))
+    parsed = materialize(_judged(lines, fields, keep_text=doubted), dense=True)
     blocks = _blocks(parsed)
     known = ["block", "first_position", "lines_before", "flips_before", "flips_in_file"]
     summary = lines.sparkSession.createDataFrame(pa.table({n: blocks[n].values for n in known}))

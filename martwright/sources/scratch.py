@@ -38,15 +38,21 @@ def scratch_path(spark: SparkSession) -> str:
     return folder.path(name)
 
 
-def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+def dense_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if it has set one, or else zstd. Snappy cannot shrink hex ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
+def materialize(df: DataFrame, *partition_by: str, dense: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint, a
     Parquet table lets later steps read only the columns they need, and tells the optimizer its true
-    size when it decides what to broadcast.
+    size when it decides what to broadcast. A ``dense`` table is written with :func:`dense_codec`.
     """
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    codec = dense_codec(df.sparkSession) if dense else None
+    df.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from martwright.session import concurrently
 from martwright.sources.folders import Folder
-from martwright.sources.scratch import shared_folder
+from martwright.sources.scratch import dense_codec, shared_folder
 
 # The column by which one write is divided into folders.
 PART = "part"
@@ -219,12 +219,13 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         snapshot = self._new_snapshot(name)
-        rows.write.parquet(self._folder.path(snapshot))
+        rows.write.parquet(self._folder.path(snapshot), compression=dense_codec(self.spark))
         self._record(name, rows.schema, [*kept, snapshot])
         return self._read(name, [self._folder.path(snapshot)])
 
     def _write_parts(self, snapshot: str, rows: DataFrame) -> list[str]:
-        rows.write.partitionBy(PART).parquet(self._folder.path(snapshot))
+        path = self._folder.path(snapshot)
+        rows.write.partitionBy(PART).parquet(path, compression=dense_codec(self.spark))
         found = [f"{snapshot}/{child}" for child in self._folder.children(snapshot)]
         return [folder for folder in found if _part_of(folder)]
 

@@ -203,3 +203,11 @@ def test_review_text_stays_intact_beside_a_bad_record(spark, tmp_path, target):
     assert_rows(reviews.select("record_no", "review_comment_message"), enumerate(texts, 2))
     rejected = open_layer(spark, target, "staging").read("rejected_review_records")
     assert_rows(rejected.select("reason"), [("wrong_type:review_score",)])
+
+
+def test_a_gzip_export_gives_back_the_same_rows(spark, tmp_path):
+    rows = list(enumerate([*AWKWARD_TEXTS, LONG_TEXT]))
+    written = spark.createDataFrame(rows, "number int, text string")
+    write_csv(written, str(tmp_path / "texts"), gzip=True)
+    assert {file.suffix for file in (tmp_path / "texts").glob("part-*")} == {".gz"}
+    assert_rows(read_typed_csv(spark, str(tmp_path / "texts"), written.schema), rows)

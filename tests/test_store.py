@@ -151,3 +151,11 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_concurrent_results_keep_their_order(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [3, 0, 2]) == [3, 0, 2]
+
+
+def test_hex_ids_are_stored_densely_unless_the_session_names_a_codec(spark, store):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id")
+    store.replace("dense", ids)
+    assert store.folder.size("tables/dense") < 20 * 20_000
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert store.replace("chosen", ids).inputFiles()[0].endswith(".snappy.parquet")
