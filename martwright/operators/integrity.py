@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.dedup import dedup_rows, has_key
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import if_few, is_small, lookup, matching
 from martwright.schema import Field, Table
 from martwright.sources.scratch import materialize
 
@@ -118,21 +118,29 @@ def with_faults(
     table: Table,
     parent_keys: Callable[[Table], DataFrame],
     domains: bool = True,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``reason``, which lists every constraint that the row breaks and is null if it is sound.
 
     ``parent_keys`` gives a parent table with one row per key. With ``domains`` off, lengths and
     ranges are not checked.
+
+    ``keys_from`` is a stored table with all references that ``rows`` make. The dangling ones are
+    then found from those columns alone, and as long as they are few no whole row is shuffled.
     """
     rules = null_rules(list(dict.fromkeys([*table.key, *table.required])))
     if domains:
         rules += domain_rules(table.fields)
-    marked = rows
+    marked, by_keys = rows, keys_from is not None and not is_small(keys_from)
     for link in table.foreign_keys:
         column, found = link.column, f"_found_{link.column}"
-        parent = parent_keys(link.parent).select(column, F.lit(True).alias(found))
-        marked = lookup(marked, parent, column)
-        rules.append(Rule(ORPHAN, column, F.isnotnull(column) & F.isnull(found)))
+        parent, missing = parent_keys(link.parent).select(column), None
+        if by_keys:
+            missing = if_few(check_foreign_key(keys_from, parent, column).select("missing_value"))
+        sought = parent if missing is None else missing.toDF(column)
+        marked = lookup(marked, sought.withColumn(found, F.lit(True)), column)
+        dangles = F.isnull(found) if missing is None else F.isnotnull(found)
+        rules.append(Rule(ORPHAN, column, F.isnotnull(column) & dangles))
     listed = F.concat_ws(", ", *(rule.fault() for rule in rules))
     judged = marked.select(*rows.columns, listed.alias("reason"))
     return judged.withColumn("reason", F.nullif("reason", F.lit("")))

@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.scratch import materialize
+
 # Broadcasting this many bytes of keys is worth it if it saves shuffling a larger table.
 BROADCAST_KEY_BYTES = 128 * 2**20
 _OVERHEAD_PER_KEY = 32
+# The limit for :func:`if_few` is lower, since one query may hold several of its tables.
+FEW_ROWS_BYTES = 32 * 2**20
+# Up to this many bytes, shuffling a table costs less than the extra jobs that would avoid it.
+SMALL_TABLE_BYTES = 8 * 2**20
 
 
 def lookup(
@@ -68,6 +74,17 @@ def enrich(
     return lookup(batch, matching(dimension, batch if keys_from is None else keys_from, on), on)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table is too small for a shuffle of its rows to be worth avoiding."""
+    return _estimated_bytes(table) <= SMALL_TABLE_BYTES
+
+
+def if_few(rows: DataFrame) -> DataFrame | None:
+    """Rows that are usually few, stored and marked for broadcast. None if they prove too many."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if _measured_bytes(stored) <= FEW_ROWS_BYTES else None
+
+
 def _filter_by_keys(
     table: DataFrame, others: DataFrame, on: str | Sequence[str], how: str
 ) -> DataFrame:

@@ -134,7 +134,8 @@ def release_quarantined(raw: Transaction) -> dict[Table, DataFrame]:
     def release(table: Table) -> DataFrame:
         held = raw.read(table.quarantine_name)
         sound = _judged(raw, held.drop("reason"), table).where(F.isnull("reason")).drop("reason")
-        released = materialize(absent_rows(sound, table.key, raw.read(table.name)))
+        # Stored first, so that Spark sees how few they are and need not shuffle the table's keys.
+        released = materialize(absent_rows(materialize(sound), table.key, raw.read(table.name)))
         if _append(raw, table, released):
             staying = lookup(held, released, table.columns, "left_anti", nulls_match=True)
             raw.replace(table.quarantine_name, staying)

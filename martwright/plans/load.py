@@ -58,7 +58,7 @@ def load_with_quarantine(staged: Reader, store: Store) -> DataFrame:
         raw.drop(ORDER_VERSIONS)
 
         def load(table: Table) -> DataFrame:
-            judged = _judged(raw, candidates(staged, table), table)
+            judged = _judged(raw, candidates(staged, table), table, keys_from=staged(table))
             destination = F.when(F.isnull("reason"), table.name).otherwise(table.quarantine_name)
             return account(_store(raw, table, judged.withColumn(PART, destination)), table)
 
@@ -136,5 +136,9 @@ def _store(raw: Transaction, table: Table, routed: DataFrame) -> DataFrame:
     )
 
 
-def _judged(raw: Snapshot, rows: DataFrame, table: Table) -> DataFrame:
-    return integrity.with_faults(rows, table, lambda parent: raw.read(parent.name))
+def _judged(
+    raw: Snapshot, rows: DataFrame, table: Table, keys_from: DataFrame | None = None
+) -> DataFrame:
+    return integrity.with_faults(
+        rows, table, lambda parent: raw.read(parent.name), keys_from=keys_from
+    )

@@ -9,14 +9,15 @@ from martwright import Marketplace
 from martwright.marts.orders import with_customer
 from martwright.operators import joins
 from martwright.operators.dedup import least_per_key
-from martwright.operators.integrity import check_primary_key
+from martwright.operators.integrity import check_primary_key, with_faults
 from martwright.operators.merge import replace_rows
 from martwright.operators.ranking import top_per_group
 from martwright.plans.load import load_raw_layer, load_raw_layer_strict
 from martwright.reports.geography import centroids_of
 from martwright.reports.jobs.fulfilment import rating_by_delivery_time
 from martwright.reports.jobs.geography import zip_centroids
-from tests.support import executed_plan, measured, session_settings
+from martwright.schema import ITEMS
+from tests.support import assert_rows, executed_plan, measured, session_settings
 
 # Thresholds scaled down, so that a small table is planned like a huge one.
 LIKE_A_CLUSTER = {
@@ -121,3 +122,23 @@ def test_stored_centroids_serve_until_the_next_load(spark, messy, target):
     assert uses_stored()
     load_raw_layer(spark, messy, target)
     assert not uses_stored()
+
+
+@pytest.fixture(params=[True, False], ids=["few exceptions", "many exceptions"])
+def few(request, spark, monkeypatch):
+    """Every table counts as large, and its exceptional keys as few or as too many to broadcast."""
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", -1)
+    if not request.param:
+        monkeypatch.setattr(joins, "FEW_ROWS_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield request.param
+
+
+def test_references_are_checked_without_shuffling_whole_rows(spark, messy, few):
+    market = Marketplace.open(spark, messy)
+    items = market.read(ITEMS)
+    expected = with_faults(items, ITEMS, market.table).collect()
+    assert any("orphan" in (row.reason or "") for row in expected)
+    judged = with_faults(items, ITEMS, market.table, keys_from=items)
+    assert_rows(judged, expected)
+    assert ("Exchange hashpartitioning" not in executed_plan(judged)) == few
