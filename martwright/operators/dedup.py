@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import matching
+from martwright.operators.joins import if_few, is_small, lookup, matching
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -49,6 +49,22 @@ def least_per_key(df: DataFrame, keys: Sequence[str], count_as: str | None = Non
     return keyed.groupBy(*keys).agg(*aggregates).selectExpr(*columns)
 
 
+def least_of_stored(table: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:
+    """:func:`least_per_key` for a stored table, which is cheap to read again.
+
+    The hashes of the keys show which may repeat. If those are few, only their rows are shuffled.
+    """
+    hashed = table.where(has_key(keys)).withColumn("_hash", F.xxhash64(*keys))
+    shared = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    repeated = None if is_small(table) else if_few(shared)
+    if repeated is None:
+        return least_per_key(table, keys, count_as)
+    alone, rivals = (
+        lookup(hashed, repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi")
+    )
+    return least_per_key(rivals, keys, count_as).unionByName(alone.withColumn(count_as, F.lit(1)))
+
+
 def absent_rows(incoming: DataFrame, keys: Sequence[str], existing: DataFrame) -> DataFrame:
     """The least incoming row of each key that ``existing`` lacks."""
     taken = matching(existing.select(*keys), incoming, keys)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright import layers
 from martwright.marts.marketplace import Marketplace
 from martwright.operators import frames, integrity
-from martwright.operators.dedup import backfill_dimension, dedup_rows, has_key, least_per_key
+from martwright.operators.dedup import backfill_dimension, dedup_rows, has_key, least_of_stored
 from martwright.schema import CATEGORIES, LOAD_LEVELS, PRODUCTS, RAW_TABLES, Table
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
@@ -42,7 +42,7 @@ def candidates(staged: Reader, table: Table) -> DataFrame:
     rows = staged(table)
     if not table.key:
         return dedup_rows(rows, count_as="copies")
-    kept = least_per_key(rows, table.key, count_as="copies")
+    kept = least_of_stored(rows, table.key, count_as="copies")
     if table == CATEGORIES:
         completed = backfill_dimension(kept, staged(PRODUCTS), *table.key)
         kept = completed.withColumn("copies", F.zeroifnull("copies")).drop("backfilled")

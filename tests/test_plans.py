@@ -12,12 +12,12 @@ from martwright.operators.dedup import least_per_key
 from martwright.operators.integrity import check_primary_key, with_faults
 from martwright.operators.merge import replace_rows
 from martwright.operators.ranking import top_per_group
-from martwright.plans.load import load_raw_layer, load_raw_layer_strict
+from martwright.plans.load import candidates, load_raw_layer, load_raw_layer_strict
 from martwright.reports.geography import centroids_of
 from martwright.reports.jobs.fulfilment import rating_by_delivery_time
 from martwright.reports.jobs.geography import zip_centroids
 from martwright.schema import ITEMS
-from tests.support import assert_rows, executed_plan, measured, session_settings
+from tests.support import assert_rows, executed_plan, measured, query, session_settings
 
 # Thresholds scaled down, so that a small table is planned like a huge one.
 LIKE_A_CLUSTER = {
@@ -142,3 +142,17 @@ def test_references_are_checked_without_shuffling_whole_rows(spark, messy, few):
     judged = with_faults(items, ITEMS, market.table, keys_from=items)
     assert_rows(judged, expected)
     assert ("Exchange hashpartitioning" not in executed_plan(judged)) == few
+
+
+def test_a_load_compares_only_the_rows_of_repeated_keys(spark, few):
+    rows = [(f"o{n}", 1, "p1") for n in range(100)] + [(None, 1, "p1")] * 2
+    rivals = [("o0", 1, None), ("o0", 1, "p0")]
+    staged = spark.createDataFrame(rows + rivals, [*ITEMS.key, "product_id"])
+    with measured(spark) as total:
+        kept = candidates(lambda table: staged, ITEMS).collect()
+    assert_rows(kept, [("o0", 1, "p0", 3), *((*row, 1) for row in rows[1:])])
+    assert total("number of output rows", r"Aggregate.*\[min\(struct") == (1 if few else 100)
+
+
+def test_large_tables_are_loaded_by_the_same_rules(spark, messy, few):
+    assert_rows(load_raw_layer(spark, messy), query(messy, "load_raw_layer"))
