@@ -14,42 +14,91 @@ with a null name, for the whole market. No person is compared with the whole cat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import PERSON
 from martwright.operators.frames import over_all, union_all
-from martwright.operators.joins import lookup
+from martwright.operators.joins import if_few, lookup
 from martwright.operators.ranking import RunningTotal, top_per_group, with_running_totals
 from martwright.sources.scratch import materialize
 
 # The market's taste weighs as much as this many of a person's own purchases.
 PRIOR = 4.0
 
+# Up to this many products, a person's purchases travel in one row. Beyond, they buy in bulk.
+_BASKET = 64
+_OFFERS_PER_TASK = 1_000_000
 _STRETCH = 4096
 
 
 def product_recommendations(history: DataFrame, k: int = 10) -> DataFrame:
     """For each person in the lines of ``history``, the ``k`` best products they have not bought."""
     bought = materialize(history.select(PERSON, "product_id", "category").distinct())
-    # A left join, because Spark underrates the exploded places and must not broadcast them.
     shelves = materialize(_shelves(bought))
-    offers = lookup(_places_to_look(bought, k), shelves, ["shelf", "place"], nulls_match=True)
+    in_bulk = materialize(bought.groupBy(PERSON).count().where(F.col("count") > _BASKET))
+    ordinary, bulk = (
+        lookup(bought, in_bulk, PERSON, how, nulls_match=True) for how in ("left_anti", "left_semi")
+    )
+    # A purchase makes at most two shelves' worth of offers, which Spark cannot foresee.
+    tasks = bought.count() * 2 * (k + 1) // _OFFERS_PER_TASK
+    tasks = max(tasks, history.sparkSession.sparkContext.defaultParallelism)
+    candidates = [_ordinary_candidates(ordinary.repartition(tasks, PERSON), shelves, k)]
+    if not in_bulk.isEmpty():
+        candidates.append(_bulk_candidates(bulk, shelves, k))
+    order = [F.desc("score"), "product_id"]
+    best = union_all(top_per_group(each, [PERSON], order, k) for each in candidates)
+    return best.select(PERSON, "rank", "product_id", "score")
+
+
+def _score() -> Column:
+    """Of a product found on two shelves, its category's has the whole score, which is greater."""
     taste = F.col("own_in_category") * F.col("category_share") + PRIOR * F.col("market_share")
+    return taste / (F.col("own") + PRIOR)
+
+
+def _ordinary_candidates(bought: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Scored new products. The shelves' fronts come to the persons, so no offer is shuffled."""
+    shelf = F.col("shelf")
+    depth = F.when(F.isnull(shelf), F.col("own")).otherwise(F.col("own_in_category")) + k
+    places = (
+        bought.groupBy(PERSON)
+        .agg(
+            F.count("*").alias("own"),
+            F.collect_list("product_id").alias("owned"),
+            F.collect_list("category").alias("categories"),
+        )
+        .withColumn("shelf", F.explode(F.array_append(F.array_distinct("categories"), None)))
+        .withColumn("own_in_category", F.size(F.filter("categories", lambda each: each == shelf)))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+    )
+    fronts = shelves.where(F.col("place") <= _BASKET + k)
+    # Spark underrates the exploded places, and without a hint might broadcast those.
+    fronts = if_few(fronts) or fronts.hint("merge")
+    return (
+        lookup(places, fronts, ["shelf", "place"], "inner", nulls_match=True)
+        .where(~F.array_contains("owned", F.col("product_id")))
+        .groupBy(PERSON, "product_id")
+        .agg(F.max(_score()).alias("score"))
+        .where("score IS NOT NULL")
+    )
+
+
+def _bulk_candidates(bought: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The same for persons with any number of purchases, spread over many tasks."""
+    # A left join, because Spark underrates the exploded places and must not broadcast them.
+    offers = lookup(_places_to_look(bought, k), shelves, ["shelf", "place"], nulls_match=True)
     scored = union_all(
         [
-            offers.select(PERSON, "product_id", (taste / (F.col("own") + PRIOR)).alias("score")),
+            offers.select(PERSON, "product_id", _score().alias("score")),
             bought.select(PERSON, "product_id", F.lit(True).alias("owned")),
         ]
     )
-    # Of a product found on two shelves, its category's has the whole score.
-    candidates = (
+    return (
         scored.groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0 AND score IS NOT NULL")
     )
-    best = top_per_group(candidates, [PERSON], [F.desc("score"), "product_id"], k)
-    return best.select(PERSON, "rank", "product_id", "score")
 
 
 def _shelves(bought: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from martwright.models import clusters, demand, jobs, linear, recommendations, r
 from martwright.models.hashing import hashed_vector
 from martwright.schema import ORDERS, REVIEWS
 from tests.deliveries import messy_rows
-from tests.support import arrow_rows, assert_rows, on_deliveries, query, write_delivery
+from tests.support import arrow_rows, assert_rows, measured, on_deliveries, query, write_delivery
 
 ALL = on_deliveries("large_sample", "messy", "six_orders", "empty")
 
@@ -253,6 +253,20 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, source):
         assert [scores.pop(row.product_id) for row in lists[person]] == pytest.approx(best)
 
 
+def test_ordinary_buyers_get_the_same_lists_without_a_shuffle_of_offers(spark, monkeypatch):
+    draw = random.Random(3)
+    pairs = [(f"u{n // 2}", draw.randrange(150)) for n in range(2000)]
+    pairs += [("reseller", product) for product in range(145)]
+    rows = [(person, f"p{product}", f"c{product % 5}") for person, product in pairs]
+    history = spark.createDataFrame(rows, ["customer_unique_id", "product_id", "category"])
+    with measured(spark) as total:
+        lists = recommendations.product_recommendations(history).collect()
+    assert len(lists) == 1000 * 10 + 5
+    assert total("shuffle records written", "Exchange") < len(lists)
+    monkeypatch.setattr(recommendations, "_BASKET", 0)
+    assert_rows(recommendations.product_recommendations(history), lists)
+
+
 def test_returning_buyers_buy_from_their_lists(spark, large_sample):
     history, later = purchases_by_age(large_sample)
     known = {person for person, *_ in history}
