@@ -64,6 +64,17 @@ def without(table: DataFrame, unwanted: DataFrame, on: str | Sequence[str]) -> D
     return _filter_by_keys(table, unwanted, on, "left_anti")
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`matching` if ``wanted`` is much the smaller, and otherwise all of ``table``.
+
+    For a later step to which other rows do no harm: against many keys, the filter would shuffle
+    more than it saves.
+    """
+    if is_small(wanted) or 10 * _estimated_bytes(wanted.select(*on)) < _estimated_bytes(table):
+        return matching(table, wanted, on)
+    return table
+
+
 def enrich(
     batch: DataFrame, dimension: DataFrame, on: str, keys_from: DataFrame | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.schema import Table
 from martwright.sources.folders import Folder
-from martwright.sources.scratch import scratch_path, scratch_scope
+from martwright.sources.scratch import dense_codec, scratch_path, scratch_scope
 from martwright.sources.staging import staged_path
 from martwright.sources.store import Store, Transaction
 
@@ -54,7 +54,7 @@ def publish_batches(
             raise RuntimeError(_out_of_step(store, f"hold batch {published}, but {number} is due"))
         # Writing runs the stateful operators exactly once, which a repeated batch needs as well.
         path = scratch_path(store.spark)
-        batch.write.parquet(path)
+        batch.write.parquet(path, compression=dense_codec(store.spark))
         if number > published:
             store.prune()
             with store.transaction() as live:

@@ -13,7 +13,7 @@ from martwright.functions.rules import PURCHASED_AT, is_delivered
 from martwright.operators.dedup import absent_rows, has_key, nulls_last
 from martwright.operators.frames import union_all
 from martwright.operators.integrity import with_faults
-from martwright.operators.joins import enrich, matching
+from martwright.operators.joins import enrich, narrowed
 from martwright.schema import ITEMS, Table
 from martwright.sources.scratch import materialize
 from martwright.sources.store import Store, Transaction
@@ -47,10 +47,11 @@ def keep_order_items(
 
     def apply(batch: DataFrame, live: Transaction) -> None:
         def referred_to(parent: Table) -> DataFrame:
-            return matching(parents(parent).select(*parent.key), batch, parent.key).distinct()
+            return narrowed(parents(parent).select(*parent.key), batch, parent.key).distinct()
 
         arrivals = Arrivals(batch, ITEMS.key)
-        judged = materialize(with_faults(arrivals.rows, ITEMS, referred_to, domains=False))
+        judged = with_faults(arrivals.rows, ITEMS, referred_to, domains=False, keys_from=batch)
+        judged = materialize(judged, dense=True)
         sound = judged.where(F.isnull("reason")).drop("reason")
         stored = arrivals.earlier(live, ITEMS.name, like=sound)
         arrivals.append(live, ITEMS.name, absent_rows(sound, ITEMS.key, stored))

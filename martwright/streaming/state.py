@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions import ColumnOrName, as_column
 from martwright.operators.dedup import has_key
 from martwright.operators.frames import distinct_values, union_all
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import if_few, is_small, lookup, matching
 from martwright.sources.store import Snapshot, Transaction
 
 FIRST_SEEN = "first_seen"
@@ -34,12 +34,13 @@ def stored_rows(
 
 
 def with_arrival_marks(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream's rows, and from Spark's state a mark for each of their keys, for ``Arrivals``."""
+    """The stream's rows, and from Spark's state a mark for each returning key, for ``Arrivals``."""
     stamped = stream.where(has_key(keys)).withColumn("_batch", batch_time())
     marks = stamped.groupBy(*keys).agg(
         F.min("_batch").alias(FIRST_SEEN), (F.min("_batch") < F.max("_batch")).alias("_returning")
     )
-    return union_all([stream, marks])
+    rows = stream.withColumn(FIRST_SEEN, F.when(has_key(keys), batch_time()))
+    return union_all([rows, marks.where("_returning")])
 
 
 class Arrivals:
@@ -50,10 +51,12 @@ class Arrivals:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        marks = batch.where(F.isnotnull(FIRST_SEEN))
-        rows = batch.where(F.isnull(FIRST_SEEN)).drop(FIRST_SEEN, "_returning")
-        self.rows = lookup(rows, marks.select(*keys, FIRST_SEEN), keys)
-        self._keys, self._returning = keys, marks.where("_returning")
+        self._keys, self._returning = keys, batch.where("_returning")
+        marks = self._returning.select(*keys, F.col(FIRST_SEEN).alias("_earlier"))
+        if not is_small(batch):
+            marks = if_few(marks) or marks
+        rows = lookup(batch.where(F.isnull("_returning")).drop("_returning"), marks, keys)
+        self.rows = rows.withColumn(FIRST_SEEN, F.coalesce("_earlier", FIRST_SEEN)).drop("_earlier")
 
     def earlier(self, live: Snapshot, name: str, like: DataFrame) -> DataFrame:
         """The stored rows of the batch's keys. ``like`` has the table's columns."""

@@ -125,6 +125,23 @@ def test_each_sound_item_key_is_loaded_once(spark, landing, messy, target, monke
     assert_rows(quarantine.drop("reason"), [row for row in rows[ITEMS] if row not in sound])
 
 
+def test_large_batches_of_items_are_judged_by_their_keys(spark, landing, six_orders, monkeypatch):
+    def items(numbers, product, price):
+        return [("o1", number, product, "s1", None, price) for number in numbers]
+
+    monkeypatch.setattr("martwright.operators.joins.SMALL_TABLE_BYTES", -1)
+    landing.add(ITEMS, *items(range(1000), "p1", 9), *items([1000], "unknown", 1))
+    landing.run(jobs.stream_load_order_items, six_orders)
+    landing.add(ITEMS, *items(range(995, 1995), "p1", 5))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with measured(spark) as total:
+            loaded = landing.run(jobs.stream_load_order_items, six_orders)
+    assert_rows(loaded.groupBy("price").count(), [(9, 1000), (5, 995)])
+    quarantine = open_layer(spark, landing.target, "live_order_items").read(ITEMS.quarantine_name)
+    assert_rows(quarantine.select("order_item_id", "reason"), [(1000, "orphan:product_id")])
+    assert total("shuffle records written", r"Exchange hash.*(product|seller)_id") < 100
+
+
 def test_a_missing_landing_folder_is_named(landing, empty):
     with pytest.raises(FileNotFoundError, match="reviews_stg.parquet"):
         landing.run(jobs.stream_rolling_nps, empty)
