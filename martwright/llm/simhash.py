@@ -104,8 +104,10 @@ def _with_group_minimum(prints: DataFrame, value: str, max_distance: int) -> Dat
     classes = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("own")))
     linked = connected_components(classes, "fingerprint", close_pairs(classes, max_distance))
     minima = linked.groupBy("component").agg(F.min("own").alias("minimum"))
-    labels = lookup(linked, minima, "component", "inner").select("fingerprint", "minimum")
-    return lookup(prints, labels, "fingerprint", "inner")
+    # Each side has about a row per document, in files so small that Spark would broadcast it.
+    labels = lookup(linked, minima.hint("merge"), "component", "inner")
+    labels = labels.select("fingerprint", "minimum")
+    return lookup(prints, labels.hint("merge"), "fingerprint", "inner")
 
 
 def _cell(segment_bits: int) -> Column:

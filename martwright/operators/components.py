@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, shuffled_if_large
 from martwright.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     moves = []
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
-        move = materialize(_least_neighbours(edges, seed=len(moves)))
+        move = shuffled_if_large(materialize(_least_neighbours(edges, seed=len(moves))))
         moves.append(move)
         edges = materialize(_simple(_moved(_moved(edges, "a", move), "b", move)))
 
@@ -34,7 +34,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     components = labelled.groupBy("_label").agg(
         F.min(node).alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(labelled, components, "_label", "inner").drop("_label")
+    return lookup(labelled, components.hint("merge"), "_label", "inner").drop("_label")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -16,6 +16,8 @@ _OVERHEAD_PER_KEY = 32
 FEW_ROWS_BYTES = 32 * 2**20
 # Up to this many bytes, shuffling a table costs less than the extra jobs that would avoid it.
 SMALL_TABLE_BYTES = 8 * 2**20
+# Up to this many narrow rows, a broadcast takes a few megabytes of the submitting machine's memory.
+BROADCAST_ROWS = 20_000
 
 
 def lookup(
@@ -96,6 +98,16 @@ def if_few(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(stored) if _measured_bytes(stored) <= FEW_ROWS_BYTES else None
 
 
+def shuffled_if_large(table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """``table``, marked so that its next join broadcasts neither side, unless it has few rows.
+
+    Spark goes by the size of compressed files, and a broadcast needs many times that in memory.
+    ``sized_like`` is a frame with about as many rows that is cheaper to count than ``table``.
+    """
+    rows = (table if sized_like is None else sized_like).count()
+    return table.hint("merge") if rows > BROADCAST_ROWS else table
+
+
 def _filter_by_keys(
     table: DataFrame, others: DataFrame, on: str | Sequence[str], how: str
 ) -> DataFrame:

@@ -101,3 +101,11 @@ def test_grouping_broadcasts_no_cells(spark):
     with measured(spark) as total:
         assert near_duplicate_groups(docs).where("doc_id = component_id").count() == 200
     assert total("number of output rows", "BroadcastExchange") <= 5 * 200
+
+
+def test_grouping_broadcasts_no_table_with_a_row_per_document(spark):
+    docs = frame(spark, [(n, prose(n % 150, 30)) for n in range(200)])
+    with measured(spark) as total:
+        groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert_rows(groups, [(n, n % 150) for n in range(200)])
+    assert total("number of output rows", "BroadcastExchange") == 0

@@ -110,3 +110,12 @@ def test_pagerank_equals_the_iteration_over_all_pairs(spark):
         for (a, b), weight in weights.items():
             scores[b] += 0.8 * previous[a] * weight / strength[a]
     assert_rows(basket_pagerank(members_of(spark, baskets), steps=7, damping=0.8), scores.items())
+
+
+def test_the_nodes_of_a_large_graph_are_not_broadcast(spark):
+    nodes = spark.range(30_000).toDF("node")
+    couples = spark.range(0, 30_000, 2).selectExpr("id AS a", "id + 1 AS b")
+    with measured(spark) as total:
+        found = connected_components(nodes, "node", couples)
+        assert found.where("component = node - node % 2 AND component_size = 2").count() == 30_000
+    assert total("number of output rows", "BroadcastExchange") == 0
