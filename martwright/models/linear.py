@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseMatrix, SparseVector, Vector, Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,22 +76,31 @@ def _fit(learner: Estimator, examples: DataFrame, label: str, weight_scale: floa
     occupied = occupied_buckets(rows, "tokens", buckets)
     features = packed_vector("tokens", buckets, occupied, *_measures(rows))
     fitted = learner.fit(rows.withColumn("features", features))
-    weights = np.zeros(buckets + _size(rows))
-    weights[occupied], weights[buckets:] = np.split(fitted.coefficients.toArray(), [len(occupied)])
+    # They are left out of the model too, since loading it fetches all that it holds.
+    places = np.concatenate([occupied, buckets + np.arange(_size(rows))])
+    weights = SparseVector(buckets + _size(rows), places, fitted.coefficients.toArray())
     return PipelineModel([_with_weights(fitted, weights)])
 
 
-def _with_weights(fitted: Model, weights: np.ndarray) -> Model:
+def _with_weights(fitted: Model, weights: Vector) -> Model:
     """A linear model with other coefficients. Only its JVM class has a constructor for that."""
     kind = fitted._java_obj.getClass().getName()
-    built = fitted._new_java_obj(kind, fitted.uid, Vectors.dense(weights), fitted.intercept)
+    parts = weights, fitted.intercept
+    if isinstance(fitted, LogisticRegressionModel) and isinstance(weights, SparseVector):
+        # A classifier keeps its weights sparse only if it is given them as a matrix of one row.
+        ends = [0, len(weights.indices)]
+        row = SparseMatrix(1, weights.size, ends, weights.indices, weights.values, True)
+        parts = row, fitted.interceptVector, fitted.numClasses, False
+    built = fitted._new_java_obj(kind, fitted.uid, *parts)
     return type(fitted)(built).copy(fitted.extractParamMap())
 
 
 def _scored(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    buckets = model.stages[-1].numFeatures - _size(examples)
-    features = hashed_vector("tokens", buckets, *_measures(examples))
-    return model.transform(examples.withColumn("features", features))
+    *preparing, fitted = model.stages
+    features = hashed_vector("tokens", fitted.numFeatures - _size(examples), *_measures(examples))
+    # Sparse weights would be walked through for every row; dense ones are looked up.
+    dense = _with_weights(fitted, Vectors.dense(fitted.coefficients.toArray()))
+    return PipelineModel([*preparing, dense]).transform(examples.withColumn("features", features))
 
 
 def _size(examples: DataFrame) -> int:

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import functions as F
 
 from martwright import Marketplace, open_layer
@@ -201,6 +201,26 @@ def test_open_orders_are_scored_after_a_fit_on_occupied_buckets(spark, messy, ta
     assert gradient <= stored.stages[-1].numFeatures / 16
 
 
+@pytest.mark.parametrize(
+    ("fit", "score"),
+    [
+        (linear.fit_classifier, linear.with_probability),
+        (linear.fit_regressor, linear.with_prediction),
+    ],
+)
+def test_a_stored_model_holds_no_empty_buckets_and_scores_the_same(spark, tmp_path, fit, score):
+    examples = spark.range(300).select(
+        F.array(linear.token("a", F.col("id") % 30)).alias("tokens"),
+        F.expr("id % 3 = 0 OR id % 11 = 0 AS label"),
+        linear.numbers(F.col("id") % 11 / 5 - 1),
+    )
+    model = fit(examples, "label", weight_scale=1)
+    model.save(str(tmp_path / "model"))
+    stored = PipelineModel.load(str(tmp_path / "model"))
+    assert len(stored.stages[-1].coefficients.values) <= 30 + 1
+    assert score(examples, stored).collect() == score(examples, model).collect()
+
+
 def test_a_stored_model_scores_new_text_whatever_its_case(spark, sample, target):
     jobs.review_text_model(spark, sample, target)
     model = jobs.load_model(open_layer(spark, target, "models").snapshot(), "review_text")
