@@ -20,7 +20,7 @@ from martwright.marts.marketplace import Marketplace
 from martwright.models import linear
 from martwright.models.linear import log_ratio, numbers, token
 from martwright.operators.frames import scalar
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, shuffled_if_large
 from martwright.reports.geography import centroids_of, shipping_km, with_location
 from martwright.schema import ITEMS, PRODUCTS, SELLERS
 from martwright.sources.scratch import materialize
@@ -38,10 +38,11 @@ def with_purchase_facts(orders: DataFrame, market: Marketplace) -> DataFrame:
     centroids = centroids_of(market)
     placed = materialize(with_location(orders, "customer", centroids))
     sellers = with_location(market.table(SELLERS), "seller", centroids)
+    products = market.table(PRODUCTS, "product_weight_g")
     items = market.table(ITEMS, "product_id", "seller_id")
-    items = lookup(items, market.table(PRODUCTS, "product_weight_g"), "product_id")
-    items = lookup(items, sellers, "seller_id")
-    destinations = placed.select("order_id", "customer_lat", "customer_lng")
+    items = lookup(items, shuffled_if_large(products, market.read(PRODUCTS)), "product_id")
+    items = lookup(items, shuffled_if_large(sellers, market.read(SELLERS)), "seller_id")
+    destinations = shuffled_if_large(placed.select("order_id", "customer_lat", "customer_lng"))
     origin = F.struct(shipping_km().alias("km"), "seller_id", "seller_state")
     contents = (
         lookup(items, destinations, "order_id", "inner")

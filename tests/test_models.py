@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from martwright import Marketplace, open_layer
 from martwright.definitions import definition
-from martwright.models import clusters, demand, jobs, linear, recommendations, reviews
+from martwright.models import clusters, delivery, demand, jobs, linear, recommendations, reviews
 from martwright.models.hashing import hashed_vector
-from martwright.schema import ORDERS, REVIEWS
+from martwright.schema import ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS
 from tests.deliveries import messy_rows
 from tests.support import arrow_rows, assert_rows, measured, on_deliveries, query, write_delivery
 
@@ -221,6 +221,21 @@ def test_a_stored_model_holds_no_empty_buckets_and_scores_the_same(spark, tmp_pa
     assert score(examples, stored).collect() == score(examples, model).collect()
 
 
+def test_purchase_facts_broadcast_no_large_table(spark, tmp_path):
+    many = range(25_000)
+    rows = {
+        ORDERS: [(f"o{n}", "c1", "delivered") for n in many],
+        ITEMS: [(f"o{n}", 1, f"p{n}", f"s{n}") for n in range(100)],
+        PRODUCTS: [(f"p{n}",) for n in many],
+        SELLERS: [(f"s{n}",) for n in many],
+    }
+    market = Marketplace.open(spark, write_delivery(tmp_path / "large", rows))
+    with measured(spark) as total:
+        facts = delivery.with_purchase_facts(market.orders(address=True), market).collect()
+    assert Counter(row["items"] for row in facts) == {1: 100, None: 24_900}
+    assert total("number of output rows", "BroadcastExchange") <= 1000
+
+
 def test_a_stored_model_scores_new_text_whatever_its_case(spark, sample, target):
     jobs.review_text_model(spark, sample, target)
     model = jobs.load_model(open_layer(spark, target, "models").snapshot(), "review_text")
