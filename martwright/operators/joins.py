@@ -80,11 +80,16 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 def enrich(
     batch: DataFrame, dimension: DataFrame, on: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """A left :func:`lookup` from a small batch into a large stored dimension.
+    """A left :func:`lookup` from a batch into a large stored dimension.
 
+    The dimension is first cut to the batch's keys, unless the batch is large and has a tenth as
+    many rows or more: gathering that many keys and filtering by them costs more than the join.
     ``keys_from`` is a frame with the batch's keys that is cheaper to read than the batch itself.
     """
-    return lookup(batch, matching(dimension, batch if keys_from is None else keys_from, on), on)
+    keys = batch if keys_from is None else keys_from
+    if is_small(keys) or 10 * keys.count() < dimension.count():
+        dimension = matching(dimension, keys, on)
+    return lookup(batch, dimension, on)
 
 
 def is_small(table: DataFrame) -> bool:

@@ -57,6 +57,17 @@ def test_a_hot_key_in_a_large_batch_is_split_too(spark, orders):
     assert "skew=true" in executed_plan(enriched.agg(F.max("order_id"), F.max("number")))
 
 
+@pytest.mark.parametrize(("accounts", "is_filtered"), [(SIZE, False), (11 * SIZE, True)])
+def test_a_large_batch_filters_only_a_much_larger_dimension(
+    spark, orders, monkeypatch, accounts, is_filtered
+):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    customers = spark.range(accounts).selectExpr("string(id) AS customer_id", "id AS number")
+    total = joins.enrich(orders, customers, "customer_id").agg(F.sum("number"))
+    assert ("LeftSemi" in executed_plan(total)) == is_filtered
+    assert_rows(total, [(sum(n for n in range(SIZE) if n % 3),)])
+
+
 @pytest.mark.parametrize(("wanted", "is_broadcast"), [(100, True), (10_000, False)])
 def test_keys_are_broadcast_only_up_to_a_limit(spark, orders, monkeypatch, wanted, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", 100_000)
